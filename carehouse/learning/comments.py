@@ -1,4 +1,4 @@
-"""What the wording of feedback says: the rating it implies, and the themes that recur in it."""
+"""The rating that the wording of a comment implies."""
 
 from __future__ import annotations
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carehouse.functions.measures import total_or_zero
 from carehouse.model.operational import PATIENT
 from carehouse.operators.rows import require_present, union_all
+from carehouse.plans.parallel import for_each
 from carehouse.sources.folders import checkpoint, materialize
 
 # Patients are pooled into grid cells this many standard deviations wide before clustering.
@@ -18,6 +19,18 @@ CELL_WIDTH = 0.1
 # K-means can settle on a poor split, so the best of several starts is kept.
 STARTS = 3
 
+# What `patient_usage` returns, stated independently in DuckDB SQL for the tests.
+PATIENT_USAGE_SQL = """
+    SELECT patientfullname, patientbirthdate, count(*) AS appointment_count,
+        count(*) FILTER (status = 'No-show') / count(*) AS no_show_share,
+        (SELECT coalesce(sum(amount), 0)::DECIMAL(20, 2) FROM billing b
+            WHERE b.patientfullname = a.patientfullname AND b.patientbirthdate = a.patientbirthdate
+                AND amount > 0) AS billed
+    FROM appointments a
+    WHERE patientfullname IS NOT NULL AND patientbirthdate IS NOT NULL
+    GROUP BY patientfullname, patientbirthdate
+"""
+
 
 def patient_usage(appointments: DataFrame, billing: DataFrame) -> DataFrame:
     """Per patient with appointments: how many, the share missed, and the sum of positive bills."""
@@ -52,8 +65,10 @@ def segment_patients(appointments: DataFrame, billing: DataFrame, segments: int
     cells = checkpoint(
         usage.groupBy(cell.alias("cell")).count().withColumn("features", array_to_vector("cell"))
     )
-    learner = KMeans(k=segments, weightCol="count", maxIter=30, tol=CELL_WIDTH / 10)
-    models = [learner.setSeed(seed).fit(cells) for seed in range(STARTS)]
+    learners = [
+        KMeans(k=segments, weightCol="count", seed=seed, tol=CELL_WIDTH / 10) for seed in range(STARTS)
+    ]
+    models = for_each(usage.sparkSession, lambda learner: learner.fit(cells), learners)
     best = min(models, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]

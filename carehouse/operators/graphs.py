@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carehouse.operators.rows import union_all
 from carehouse.operators.skew import summarize
 from carehouse.sources.folders import checkpoint, materialize
 
@@ -49,25 +50,29 @@ def page_rank(
 ) -> DataFrame:
     """`node` and `score` for each distinct `node`, given edges with a `weight`. Scores sum to 1.
 
-    A node without outgoing edges spreads its score evenly over all nodes.
+    Whatever does not travel along an edge in an iteration, because of damping or a dead end, is
+    spread evenly over all nodes again. A score is thus a blend of walks of 0, 1, 2, ... steps from
+    an even start. Taking the walks first and blending them last needs no total between iterations.
     """
     outflow = summarize(edges, ["source"], F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share")
-    # A loop that carries nothing keeps nodes without incoming edges in each iteration's result.
-    links = checkpoint(shares.union(nodes.selectExpr("node", "node", "0D")))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    links = checkpoint(edges.join(outflow, "source").select("source", "target", share))
     node_count = nodes.count()
 
-    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
-    for _ in range(iterations if node_count else 0):
-        received = checkpoint(
-            links.join(_per_node(scores.toDF("source", "score"), node_count), "source")
-            .groupBy("target")
-            .agg(F.expr("sum(score * share) AS received"))
-        )
-        passed_on = received.agg(F.sum("received")).first()[0]
-        evenly = (1 - damping * passed_on) / node_count
-        scores = received.select("target", F.col("received") * damping + evenly)
-    return scores.toDF("node", "score")
+    walks = [nodes.select("node", F.lit(1 / max(node_count, 1)).alias("mass"))]
+    for _ in range(iterations):
+        moved = links.join(_per_node(walks[-1].toDF("source", "mass"), node_count), "source")
+        arrived = moved.groupBy("target").agg(F.expr("sum(mass * share)"))
+        walks.append(checkpoint(arrived.toDF("node", "mass")))
+    masses = union_all(walk.withColumn("steps", F.lit(steps)) for steps, walk in enumerate(walks))
+
+    surviving = dict(masses.groupBy("steps").sum("mass").collect())
+    blend = [1.0]
+    for _ in range(iterations):
+        under_way = sum(part * surviving.get(steps, 0) for steps, part in enumerate(blend, start=1))
+        blend.insert(0, 1 - under_way)
+    blended = F.col("mass") * F.lit(blend)[F.col("steps")]
+    return masses.groupBy("node").agg(F.sum(blended).alias("score"))
 
 
 def label_communities(nodes: DataFrame, edges: DataFrame, iterations: int = 8) -> DataFrame:
@@ -77,15 +82,9 @@ def label_communities(nodes: DataFrame, edges: DataFrame, iterations: int = 8) -
     hub that touches everybody pulls nobody into its community. A node also votes for its own
     label as strongly as its best edge, which keeps pairs from swapping labels for ever.
     """
-    arcs = checkpoint(_both_ways(edges).groupBy("source", "target").agg(F.sum("weight").alias("w")))
-    degrees = summarize(arcs, ["source"], F.sum("w"))
-    votes = (
-        arcs.join(degrees.toDF("source", "source_degree"), "source")
-        .join(degrees.toDF("target", "target_degree"), "target")
-        # Whole numbers add up the same in any order, so ties fall the same way on every run.
-        .selectExpr("source", "target", "ceil(1e9 * w / sqrt(1D * source_degree * target_degree))")
-        .toDF("source", "target", "vote")
-    )
+    # Whole numbers add up the same in any order, so ties fall the same way on every run.
+    vote = "ceil(1e9 * weight / sqrt(1D * source_degree * target_degree)) AS vote"
+    votes = _both_ways(with_degrees(edges).selectExpr("source", "target", vote))
     own = votes.select("target", "vote").union(nodes.selectExpr("node", "1L"))
     loops = own.groupBy("target").agg(F.max("vote").alias("vote")).select("target", "target", "vote")
     ballots = materialize(votes.union(loops))
@@ -103,13 +102,21 @@ def label_communities(nodes: DataFrame, edges: DataFrame, iterations: int = 8) -
     return labels.toDF("node", "community")
 
 
+def with_degrees(edges: DataFrame) -> DataFrame:
+    """Add `source_degree` and `target_degree`: the summed `weight` of all edges at each end."""
+    degrees = summarize(_both_ways(edges), ["source"], F.sum("weight"))
+    return edges.join(degrees.toDF("source", "source_degree"), "source").join(
+        degrees.toDF("target", "target_degree"), "target"
+    )
+
+
 def _per_node(state: DataFrame, node_count: int) -> DataFrame:
     return F.broadcast(state) if node_count <= BROADCAST_NODES else state
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    reverse = edges.withColumns({"source": F.col("target"), "target": F.col("source")})
-    return edges.unionByName(reverse)
+    others = [name for name in edges.columns if name not in ("source", "target")]
+    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

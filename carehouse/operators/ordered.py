@@ -29,21 +29,21 @@ def with_previous(
     chunk: Sequence[Column | str],
 ) -> DataFrame:
     """Add `column`: the `value` of the group's previous row in `order`, null for its first row."""
-    in_chunk = Window.partitionBy(*group, *chunk).orderBy(*order)
-    in_group = Window.partitionBy(*group).orderBy(*order)
-    marked = rows.withColumns(
+    in_chunk = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    previous = F.lag(value).over(in_chunk)
+    marked = rows.withColumn("_chunk", F.struct(*chunk)).withColumns(
         {
-            column: F.lag(value).over(in_chunk),
+            column: previous,
             "_first": F.row_number().over(in_chunk) == 1,
             "_last": F.lead(F.lit(False), default=True).over(in_chunk),
         }
     )
-    chunk_starts = (
-        marked.where("_first OR _last")
-        .withColumn(column, F.lag(value).over(in_group))
-        .where("_first")
+    # The ends of all chunks then form one more chunk, in which each first row follows a last row.
+    return (
+        marked.withColumn("_chunk", F.expr("if(_first OR _last, NULL, _chunk)"))
+        .withColumn(column, F.when(F.col("_first"), previous).otherwise(F.col(column)))
+        .drop("_chunk", "_first", "_last")
     )
-    return marked.where("NOT _first").unionByName(chunk_starts).drop("_first", "_last")
 
 
 def chunk_totals(rows: DataFrame, weight: Column, group: Sequence[str], chunk: str) -> DataFrame:

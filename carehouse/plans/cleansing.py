@@ -6,6 +6,7 @@ condition is true: a null specialty, amount or billing date removes nothing by i
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from carehouse.functions.conditions import any_null
 from carehouse.functions.dates import first_day_from, months_before
+from carehouse.model.warehouse import DEFAULT_SPECIALTIES
 from carehouse.operators.rows import delete_where, keep_first
-from carehouse.operators.skew import summarize
 
 BILL_RETENTION_MONTHS = 12
 
@@ -22,10 +23,9 @@ BILL_RETENTION_MONTHS = 12
 DOCTOR_DUPLICATE_KEY = ("effective_date", "fullname", "specialty")
 
 
-def doctor_rules() -> dict[str, Column]:
-    """Rules for staged doctors that went through `mark_allowed`."""
+def doctor_rules(allowed: Collection[str] = DEFAULT_SPECIALTIES) -> dict[str, Column]:
     return {
-        "specialty_not_allowed": F.isnotnull("specialty") & F.isnull("allowed"),
+        "specialty_not_allowed": ~F.col("specialty").isin(*allowed),
         "missing_value": any_null(["fullname", "phone", "email"]),
     }
 
@@ -44,16 +44,10 @@ def bill_rules(as_of: datetime, months: int = BILL_RETENTION_MONTHS) -> dict[str
     }
 
 
-def mark_allowed(doctors: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Add `allowed`: true if the doctor's specialty is on the allow-list, else null."""
-    marks = summarize(allowed, ["specialty"]).withColumn("allowed", F.lit(True))
-    return doctors.join(marks, "specialty", "left")
-
-
-def clean_doctors(doctors: DataFrame, allowed: DataFrame) -> DataFrame:
+def clean_doctors(doctors: DataFrame, allowed: Collection[str] = DEFAULT_SPECIALTIES) -> DataFrame:
     """Remove faulty doctors, then all but the first of those sharing a name and a specialty."""
-    valid = delete_where(mark_allowed(doctors, allowed), *doctor_rules().values())
-    return keep_first(valid.select(*doctors.columns), DOCTOR_DUPLICATE_KEY, "doctorid")
+    valid = delete_where(doctors, *doctor_rules(allowed).values())
+    return keep_first(valid, DOCTOR_DUPLICATE_KEY, "doctorid")
 
 
 def clean_patients(patients: DataFrame, as_of: datetime) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carehouse.model.staging import STAGED_PATIENT
 from carehouse.model.warehouse import DIM_DOCTOR, TRACKED_DOCTOR_COLUMNS
 from carehouse.operators.keys import assign_keys
-from carehouse.operators.rows import absent_from, keep_last, require_present, union_all
+from carehouse.operators.rows import keep_last, require_present, union_all
 from carehouse.operators.versions import merge_versions
 
 
@@ -74,9 +74,10 @@ def latest_of_known_doctors(doctors: DataFrame, dim_doctor: DataFrame) -> DataFr
 
     A name registered under two specialties would otherwise switch between them on every run.
     """
-    known = dim_doctor.where("iscurrent").select("fullname")
-    latest = keep_last(doctors.join(known, "fullname", "left_semi"), ["fullname"], "doctorid")
-    return absent_from(doctors, known, ["fullname"]).unionByName(latest)
+    known = dim_doctor.where("iscurrent").selectExpr("fullname", "true AS known")
+    marked = doctors.join(known, "fullname", "left")
+    # `known` is null for a new name, and rows with a null in the key all stay.
+    return keep_last(marked, ["fullname", "known"], "doctorid").drop("known")
 
 
 def merge_doctors(dim_doctor: DataFrame, doctors: DataFrame, above: int) -> DataFrame:

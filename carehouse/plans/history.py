@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carehouse.model.warehouse import ALLOWED_SPECIALTIES, DIM_DOCTOR
+from carehouse.model.warehouse import DEFAULT_SPECIALTIES, DIM_DOCTOR
 from carehouse.operators.rows import delete_where, keep_last
 from carehouse.plans.cleansing import clean_doctors
 from carehouse.plans.dimensions import merge_doctors
-from carehouse.plans.staging import allow_list
 from carehouse.plans.warehouse import Warehouse
 from carehouse.plans.warehouse_load import load_warehouse
 
@@ -20,10 +19,11 @@ from carehouse.plans.warehouse_load import load_warehouse
 CREATED_ON = {"billing": "billingdate", "appointmentfeedback": "feedbackdate"}
 
 
-def clean_extracts(extracts: DataFrame, also_allowed: DataFrame | None = None) -> DataFrame:
+def clean_extracts(
+    extracts: DataFrame, allowed: Collection[str] = DEFAULT_SPECIALTIES
+) -> DataFrame:
     """Cleanse each extract by itself, with its day as `effective_date`."""
-    dated = extracts.withColumnRenamed("extractdate", "effective_date")
-    return clean_doctors(dated, allow_list(extracts.sparkSession, also_allowed))
+    return clean_doctors(extracts.withColumnRenamed("extractdate", "effective_date"), allowed)
 
 
 def merge_extracts(warehouse: Warehouse, extracts: DataFrame, every_row: bool = True) -> None:
@@ -36,12 +36,8 @@ def merge_extracts(warehouse: Warehouse, extracts: DataFrame, every_row: bool =
     warehouse.create()
     run = warehouse.begin_run("extracts")
     stored = warehouse.stored[DIM_DOCTOR]
-    if run in stored.batches():
-        warehouse.finish_run(run)
-        run = warehouse.begin_run("extracts")
-
     dimension = stored.read()
-    doctors = clean_extracts(extracts, warehouse.read(ALLOWED_SPECIALTIES))
+    doctors = clean_extracts(extracts, warehouse.allowed_specialties())
     if not every_row:
         doctors = keep_last(doctors, ["fullname", "effective_date"], "doctorid")
     current = dimension.where("iscurrent").selectExpr("fullname", "effective_date AS current_since")

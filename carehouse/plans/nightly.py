@@ -39,5 +39,5 @@ def store_report(report: DataFrame, location: str, name: str) -> DataFrame:
     """Store a new edition of a report beside the earlier ones, and read it back."""
     table = Table(name, tuple(Field(column.name, column.dataType) for column in report.schema))
     editions = SnapshotTable(report.sparkSession, location, table)
-    editions.write(max(editions.batches(), default=0) + 1, report)
+    editions.write(editions.next_batch(), report)
     return editions.read().select(*report.columns)

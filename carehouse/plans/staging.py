@@ -6,7 +6,7 @@ are left behind. `write_staging` stores an extract for those who want to keep or
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
 from datetime import datetime
 from functools import cached_property
 
@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from carehouse.functions.dates import run_time
 from carehouse.model.spec import Table
 from carehouse.model.staging import STAGING_TABLES
-from carehouse.model.warehouse import ALLOWED_SPECIALTIES, DEFAULT_SPECIALTIES
+from carehouse.model.warehouse import DEFAULT_SPECIALTIES
 from carehouse.operators.rows import with_defaults
 from carehouse.plans.cleansing import clean_bills, clean_doctors, clean_patients
 from carehouse.plans.parallel import for_each
-from carehouse.sources.literals import literal_rows
 from carehouse.sources.parquet import read_table, table_path
 
 
@@ -52,12 +51,6 @@ def write_staging(
     return dict(for_each(spark, write, [name for name in STAGING_TABLES if name in sources]))
 
 
-def allow_list(spark: SparkSession, also_allowed: DataFrame | None = None) -> DataFrame:
-    """The default specialties, and those of a stored allow-list if one is given."""
-    defaults = literal_rows(spark, zip(DEFAULT_SPECIALTIES), ALLOWED_SPECIALTIES.schema)
-    return defaults if also_allowed is None else defaults.union(also_allowed.select("specialty"))
-
-
 class Staging:
     """The staged and cleansed rows of one run. Only the sources that get used must be given."""
 
@@ -65,20 +58,16 @@ class Staging:
         self,
         sources: Mapping[str, DataFrame],
         as_of: datetime,
-        also_allowed: DataFrame | None = None,
+        allowed: Collection[str] = DEFAULT_SPECIALTIES,
     ):
         self.sources = sources
         self.as_of = as_of
-        self._also_allowed = also_allowed
+        self.allowed = allowed
 
     def extract(self, source: str) -> DataFrame:
         """One source in the staging layout, before cleansing."""
         return stage(self.sources[source], STAGING_TABLES[source], self.as_of)
 
-    @cached_property
-    def allowed(self) -> DataFrame:
-        return allow_list(self.sources["doctors"].sparkSession, self._also_allowed)
-
     @cached_property
     def doctors(self) -> DataFrame:
         return clean_doctors(self.extract("doctors"), self.allowed)
@@ -102,3 +91,12 @@ class Staging:
     @cached_property
     def feedback(self) -> DataFrame:
         return self.extract("appointmentfeedback")
+
+    def event_dates(self) -> Iterator[DataFrame]:
+        """The columns that feed the date dimension, from those sources that are given."""
+        if "appointments" in self.sources:
+            yield self.appointments.select("appointment_date")
+        if "billing" in self.sources:
+            yield self.bills.select("billing_date")
+        if "appointmentfeedback" in self.sources:
+            yield self.feedback.select("feedback_date")

@@ -44,7 +44,7 @@ def typed_values(table: Table) -> list[Column]:
     """The columns of `table`, from the `values` of its valid records."""
     values = F.col("values")
     return [
-        parse_value(values[index], field.type).alias(field.name)
+        parse_value(F.get(values, index), field.type).alias(field.name)
         for index, field in enumerate(table.fields)
     ]
 

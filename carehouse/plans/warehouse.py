@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carehouse.model.spec import Table
-from carehouse.model.warehouse import ALLOWED_SPECIALTIES, DIM_DOCTOR, WAREHOUSE_TABLES
+from carehouse.model.warehouse import (
+    ALLOWED_SPECIALTIES,
+    DEFAULT_SPECIALTIES,
+    DIM_DOCTOR,
+    WAREHOUSE_TABLES,
+)
 from carehouse.operators.constraints import enforce_constraints
 from carehouse.sources.folders import Folder
+from carehouse.sources.literals import literal_rows
 from carehouse.sources.stored import SnapshotTable, StoredTable
 
 FINISHED = "finished"
@@ -45,14 +53,31 @@ class Warehouse:
         """Store a run's rows, unless they break a key, NOT NULL or length rule."""
         self.stored[table].write(run, rows, check=lambda found: enforce_constraints(found, table))
 
+    def allowed_specialties(self) -> list[str]:
+        """The default specialties and those added to the allow-list."""
+        return sorted(self._listed_specialties().union(DEFAULT_SPECIALTIES))
+
+    def allow_specialties(self, specialties: Iterable[str]) -> None:
+        """Add to the stored allow-list those that it lacks."""
+        missing = sorted(set(specialties) - self._listed_specialties())
+        if missing:
+            rows = literal_rows(self.spark, zip(missing), ALLOWED_SPECIALTIES.schema).coalesce(1)
+            self.write(ALLOWED_SPECIALTIES, self.stored[ALLOWED_SPECIALTIES].next_batch(), rows)
+
+    def _listed_specialties(self) -> set[str]:
+        # The list is kept by hand and does not grow with the data.
+        return {row.specialty for row in self.read(ALLOWED_SPECIALTIES).collect()}
+
     def begin_run(self, label: str) -> int:
-        """The number of the last run if it stopped early under the same `label`, else a new one."""
-        marks = set(self._runs.names())
-        last = max((int(mark.partition("-")[0]) for mark in marks), default=0)
-        if f"{last}-{label}" in marks and f"{last}-{FINISHED}" not in marks:
-            return last
-        self._runs.touch(f"{last + 1}-{label}")
-        return last + 1
+        run = _last_run(self._runs.names()) + 1
+        self._runs.touch(f"{run}-{label}")
+        return run
+
+    def stopped_run(self, label: str) -> int | None:
+        """The last run, if it began under `label` and did not finish."""
+        marks = self._runs.names()
+        run = _last_run(marks)
+        return run if f"{run}-{label}" in marks and f"{run}-{FINISHED}" not in marks else None
 
     def finish_run(self, run: int) -> None:
         self._runs.touch(f"{run}-{FINISHED}")
@@ -61,3 +86,7 @@ class Warehouse:
         """Make the tables, as they are now, available to SQL as temporary views of their names."""
         for table in self.stored:
             self.read(table).createOrReplaceTempView(table.name)
+
+
+def _last_run(marks: Iterable[str]) -> int:
+    return max((int(mark.partition("-")[0]) for mark in marks), default=0)

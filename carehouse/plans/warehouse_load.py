@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carehouse.model.spec import Table
 from carehouse.model.warehouse import (
     ALLOWED_SPECIALTIES,
+    DEFAULT_SPECIALTIES,
     DIM_APPOINTMENT,
     DIM_DATETIME,
     DIM_DOCTOR,
@@ -27,15 +28,19 @@ from carehouse.operators.keys import assign_keys
 from carehouse.operators.rows import absent_from
 from carehouse.plans import dimensions, facts
 from carehouse.plans.parallel import for_each
-from carehouse.plans.staging import Staging, allow_list
+from carehouse.plans.staging import Staging
 from carehouse.plans.warehouse import Warehouse
 
 
 class Reload(Enum):
     """What a run does with source rows that an earlier run already loaded."""
 
-    INCREMENTAL = "incremental"  # Leaves them out, so repeating a run changes nothing.
-    APPEND = "append"  # Loads them again under new keys, as a plain insert-only job would.
+    # Leaves them out, so repeating a run changes nothing.
+    INCREMENTAL = "incremental"
+    # The same result, faster for sources with only recent rows: older stored files are skipped.
+    RECENT = "recent"
+    # Loads them again under new keys, as a plain insert-only job would.
+    APPEND = "append"
 
 
 # The sources that a table's rows come from. A run that has none of them leaves the table alone.
@@ -51,8 +56,8 @@ FED_BY = {
     FACT_SATISFACTION: ("appointmentfeedback",),
 }
 
-# Tables of distinct values, which gain no value twice in either mode.
-VALUE_LISTS = (ALLOWED_SPECIALTIES, DIM_SPECIALTY, DIM_DATETIME)
+# Dimensions of distinct values, which gain no value twice in any mode.
+VALUE_LISTS = (DIM_SPECIALTY, DIM_DATETIME)
 
 
 def load_warehouse(
@@ -88,102 +93,80 @@ class WarehouseRun:
         warehouse.create()
         self.warehouse = warehouse
         self.reload = reload
-        self.number = warehouse.begin_run(f"{reload.value}-{as_of:%Y%m%dT%H%M%S}")
-        self.staging = Staging(sources, as_of, warehouse.read(ALLOWED_SPECIALTIES))
+        label = f"{reload.value}-{as_of:%Y%m%dT%H%M%S}"
+        self.number = warehouse.stopped_run(label) or warehouse.begin_run(label)
+        allowed = warehouse.allowed_specialties() if "doctors" in sources else ()
+        self.staging = Staging(sources, as_of, allowed)
 
     def load(self, tables: Collection[Table] = WAREHOUSE_TABLES) -> None:
         """Write those of `tables` that this run has not written yet, independent ones together."""
-        due = {
+        fed = {
             table
             for table in (ALLOWED_SPECIALTIES, *tables)
             if any(source in self.staging.sources for source in FED_BY[table])
-            and self.number not in self.warehouse.stored[table].batches()
         }
         first_tier, *later_tiers = TIERS
         for tier in ((ALLOWED_SPECIALTIES, *first_tier), *later_tiers):
-            for_each(self.warehouse.spark, self._load_table, [t for t in tier if t in due])
+            for_each(self.warehouse.spark, self._load_table, [t for t in tier if t in fed])
 
     def finish(self) -> None:
         self.warehouse.finish_run(self.number)
 
     def _load_table(self, table: Table) -> None:
-        stored = self.warehouse.stored[table]
-        if table is DIM_DOCTOR:
-            rows = dimensions.merge_doctors(stored.read(), self._doctors(), stored.highest_id())
-        else:
-            rows = self._without_loaded(table, self._candidates(table))
-        if table.id and table is not DIM_DOCTOR:
-            rows = assign_keys(rows, table.id, _grain(table), stored.highest_id())
-        self.warehouse.write(table, self.number, rows)
-
-    def _doctors(self) -> DataFrame:
-        if self.reload is Reload.APPEND:
-            return self.staging.doctors
-        stored = self.warehouse.read(DIM_DOCTOR)
-        return dimensions.latest_of_known_doctors(self.staging.doctors, stored)
+        if table is ALLOWED_SPECIALTIES:
+            self.warehouse.allow_specialties(DEFAULT_SPECIALTIES)
+        elif self.number not in self.warehouse.stored[table].batches():
+            rows = self._merged_doctors() if table is DIM_DOCTOR else self._new_rows(table)
+            self.warehouse.write(table, self.number, rows)
+
+    def _merged_doctors(self) -> DataFrame:
+        stored, doctors = self.warehouse.stored[DIM_DOCTOR], self.staging.doctors
+        if stored.batches() and self.reload is not Reload.APPEND:
+            doctors = dimensions.latest_of_known_doctors(doctors, stored.read())
+        return dimensions.merge_doctors(stored.read(), doctors, stored.highest_id())
+
+    def _new_rows(self, table: Table) -> DataFrame:
+        stored, rows = self.warehouse.stored[table], self._candidates(table)
+        if stored.batches() and (table in VALUE_LISTS or self.reload is not Reload.APPEND):
+            rows = absent_from(rows, self._loaded_before(table), table.natural_key)
+        grain = table.natural_key + (("appointment_id",) if table is FACT_SATISFACTION else ())
+        return assign_keys(rows, table.id, grain, stored.highest_id())
 
     def _candidates(self, table: Table) -> DataFrame:
         """The rows that the sources yield for `table`, loaded before or not."""
         staging, read = self.staging, self.warehouse.read
-
-        def shared_dimensions() -> list[DataFrame]:
-            return [read(DIM_PATIENT), read(DIM_DOCTOR), read(DIM_DATETIME)]
-
-        builders = {
-            ALLOWED_SPECIALTIES: lambda: allow_list(self.warehouse.spark),
-            DIM_SPECIALTY: lambda: dimensions.specialty_rows(staging.doctors),
-            DIM_PATIENT: lambda: staging.patients,
-            DIM_DATETIME: lambda: dimensions.datetime_rows(self._staged_dates()),
-            DIM_INSURANCE: lambda: dimensions.with_patient_id(staging.policies, read(DIM_PATIENT)),
-            DIM_APPOINTMENT: lambda: dimensions.appointment_rows(
-                staging.appointments, *shared_dimensions()
-            ),
-            FACT_BILLING: lambda: facts.billing_rows(
-                staging.bills, *shared_dimensions(), self._linkable_appointments()
-            ),
-            FACT_SATISFACTION: lambda: facts.satisfaction_rows(
-                staging.feedback, *shared_dimensions(), self._linkable_appointments()
-            ),
-        }
-        return builders[table]()
-
-    def _staged_dates(self) -> list[DataFrame]:
-        staging, dates = self.staging, []
-        if "appointments" in staging.sources:
-            dates.append(staging.appointments.select("appointment_date"))
-        if "billing" in staging.sources:
-            dates.append(staging.bills.select("billing_date"))
-        if "appointmentfeedback" in staging.sources:
-            dates.append(staging.feedback.select("feedback_date"))
-        return dates
+        if table is DIM_SPECIALTY:
+            return dimensions.specialty_rows(staging.doctors)
+        if table is DIM_PATIENT:
+            return staging.patients
+        if table is DIM_DATETIME:
+            return dimensions.datetime_rows(staging.event_dates())
+        if table is DIM_INSURANCE:
+            return dimensions.with_patient_id(staging.policies, read(DIM_PATIENT))
+        shared = read(DIM_PATIENT), read(DIM_DOCTOR), read(DIM_DATETIME)
+        if table is DIM_APPOINTMENT:
+            return dimensions.appointment_rows(staging.appointments, *shared)
+        if table is FACT_BILLING:
+            return facts.billing_rows(staging.bills, *shared, self._linkable_appointments())
+        return facts.satisfaction_rows(staging.feedback, *shared, self._linkable_appointments())
 
     def _linkable_appointments(self) -> DataFrame:
         """The appointments that a new fact may refer to.
 
-        An incremental run stores an appointment once, so a late bill must find it under whichever
-        version its doctor had then. An append run stores it anew under the current version.
+        An append run stores each anew under its doctor's current version. Other runs store it only
+        once, so a late bill must find it under whichever version the doctor had then.
         """
         appointments = self.warehouse.read(DIM_APPOINTMENT)
-        if self.reload is Reload.INCREMENTAL:
+        if self.reload is not Reload.APPEND:
             return appointments
         current = self.warehouse.read(DIM_DOCTOR).where("iscurrent")
         return appointments.join(current, "doctor_id", "left_semi")
 
-    def _without_loaded(self, table: Table, rows: DataFrame) -> DataFrame:
-        stored = self.warehouse.stored[table]
-        if not stored.batches():
-            return rows
-        if table in VALUE_LISTS:
-            return absent_from(rows, stored.read(), table.natural_key)
-        if self.reload is Reload.APPEND:
-            return rows
-        # A source that holds only recent rows lets the scan skip the files of older ones.
+    def _loaded_before(self, table: Table) -> DataFrame:
+        """The stored rows that this run's sources could repeat."""
+        loaded = self.warehouse.read(table)
+        if self.reload is not Reload.RECENT or table in VALUE_LISTS:
+            return loaded
         (source,), source_id = FED_BY[table], table.natural_key[0]
         span = self.staging.sources[source].agg(F.min(source_id), F.max(source_id)).first()
-        nearby = stored.read().where(F.col(source_id).between(*span))
-        return absent_from(rows, nearby, table.natural_key)
-
-
-def _grain(table: Table) -> tuple[str, ...]:
-    """The columns that tell one run's rows apart."""
-    return (*table.natural_key, "appointment_id") if table is FACT_SATISFACTION else table.natural_key
+        return loaded.where(F.col(source_id).between(*span))

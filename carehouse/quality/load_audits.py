@@ -6,24 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.functions.conditions import first_true
-from carehouse.functions.measures import total_or_zero
+from carehouse.functions.measures import rounded_mean, total_or_zero
 from carehouse.model.staging import STAGED_PATIENT
 from carehouse.operators.rows import absent_from, union_all
-from carehouse.plans.cleansing import bill_rules, doctor_rules, mark_allowed, patient_rules
+from carehouse.plans.cleansing import bill_rules, doctor_rules, patient_rules
 from carehouse.plans.staging import Staging
-from carehouse.plans.star import PreviewStar
+from carehouse.plans.star import PreviewStar, Star, rating_count, rating_points
 
 
 def rejected_rows(staging: Staging) -> DataFrame:
     """Each doctor, patient and bill that cleansing removes, with the first reason that applies."""
     removed_doctors = absent_from(staging.extract("doctors"), staging.doctors, ["doctorid"])
+    doctor_reasons = {**doctor_rules(staging.allowed), "duplicate": F.lit(True)}
     checks = [
-        (
-            "doctors",
-            "doctorid",
-            mark_allowed(removed_doctors, staging.allowed),
-            {**doctor_rules(), "duplicate": F.lit(True)},
-        ),
+        ("doctors", "doctorid", removed_doctors, doctor_reasons),
         ("patients", "patientid", staging.extract("patients"), patient_rules(staging.as_of)),
         ("billing", "billid", staging.extract("billing"), bill_rules(staging.as_of)),
     ]
@@ -72,3 +68,18 @@ def multiplied_feedback(star: PreviewStar) -> DataFrame:
     return star.ratings.where("fact_rows > 1").select(
         "feedbackid", "rating", "fact_rows", "patient_rows", "linked_rows"
     )
+
+
+def rating_bias(star: Star) -> DataFrame:
+    """Per specialty: the warehouse's mean rating beside the mean with each feedback counted once."""
+    per_feedback = (
+        star.ratings.where("specialty IS NOT NULL AND rating IS NOT NULL")
+        .groupBy("specialty", "feedbackid", "rating")
+        .agg(F.sum("fact_rows").alias("fact_rows"))
+    )
+    return per_feedback.groupBy("specialty").agg(
+        F.count("*").alias("ratings"),
+        rating_count().alias("rating_facts"),
+        rounded_mean(F.sum("rating"), F.count("*")).alias("avg_rating_once"),
+        rounded_mean(rating_points(), rating_count()).alias("avg_rating_reported"),
+    )

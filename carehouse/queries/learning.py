@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carehouse.learning import comments, costs, demand, risks, segments
+from carehouse.learning import comments, costs, demand, risks, segments, themes
 from carehouse.model.operational import APPOINTMENTS, BILLING, DOCTORS, FEEDBACK, INSURANCE
 from carehouse.queries import SNAPSHOT_TIME
 from carehouse.sources.parquet import read_table
@@ -41,7 +41,7 @@ def rating_from_comments(spark: SparkSession, data_dir: str, cutoff: date = CUTO
 
 def feedback_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes that recur in comments, with the ratings that go with each."""
-    return comments.recurring_themes(read_table(spark, data_dir, FEEDBACK))
+    return themes.recurring_themes(read_table(spark, data_dir, FEEDBACK))
 
 
 def appointment_demand_forecast(

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carehouse.model.operational import APPOINTMENTS, BILLING, OPERATIONAL_TABLES, PATIENTS
-from carehouse.quality import billing_checks, identity, load_audits, source_checks
+from carehouse.quality import billing_checks, identity, load_audits, source_checks, warehouse_checks
 from carehouse.queries import SNAPSHOT_TIME
 from carehouse.queries.analytics import preview
+from carehouse.queries.warehouse_tables import first_load
 from carehouse.sources.parquet import read_table, read_tables
 
 
@@ -34,6 +35,20 @@ def feedback_fanout_audit(
     return load_audits.multiplied_feedback(preview(spark, data_dir, as_of))
 
 
+def satisfaction_fanout_bias(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """How far that multiple counting moves each specialty's mean rating."""
+    return load_audits.rating_bias(preview(spark, data_dir, as_of))
+
+
+def warehouse_integrity_check(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Load a warehouse and check that every stored key finds its dimension row."""
+    return warehouse_checks.key_coverage(first_load(spark, data_dir, as_of))
+
+
 def natural_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys that several rows of a table hold, and whether those rows conflict."""
     return source_checks.repeated_keys(read_tables(spark, data_dir, OPERATIONAL_TABLES))

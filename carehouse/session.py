@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A duty doctor or a stand-in patient is worth splitting even at the price of one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One warehouse run generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # No job ships classes of its own, and looking for them slows every compilation on an executor.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -33,6 +33,9 @@ class StoredTable:
         parts = (name.partition("=") for name in self.folder.names())
         return sorted(int(number) for prefix, _, number in parts if prefix == BATCH)
 
+    def next_batch(self) -> int:
+        return max(self.batches(), default=0) + 1
+
     def read(self) -> DataFrame:
         """The rows stored now, with their `batch`. Later batches do not show in the result."""
         return self.read_batches(self.batches())
@@ -66,9 +69,9 @@ class StoredTable:
         Ids rise from batch to batch, so only the newest batch that has rows is scanned.
         """
         for batch in reversed(self.batches()):
-            highest = self.read_batches([batch]).agg(F.max(self.table.id)).first()[0]
-            if highest is not None:
-                return max(highest, 0)
+            ids = self.read_batches([batch]).select(self.table.id)
+            if highest := ids.orderBy(F.desc(self.table.id)).first():
+                return max(highest[0], 0)
         return 0
 
 

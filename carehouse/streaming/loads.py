@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carehouse.plans.history import merge_extracts
 from carehouse.plans.ingest import load_csv
 from carehouse.plans.warehouse import Warehouse
-from carehouse.plans.warehouse_load import load_warehouse
+from carehouse.plans.warehouse_load import Reload, load_warehouse
 from carehouse.streaming.feeds import start
 
 
@@ -46,6 +46,7 @@ def follow_bills(
     """
 
     def load(batch: DataFrame, _: int) -> None:
-        load_warehouse(batch.sparkSession, {"billing": batch}, location, as_of or datetime.now())
+        run_time = as_of or datetime.now()
+        load_warehouse(batch.sparkSession, {"billing": batch}, location, run_time, Reload.RECENT)
 
     return start(billing, load, location, "bills", every)

@@ -14,10 +14,13 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            # Tests run many plans on few rows, where the optimizing compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": (
+                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -136,3 +136,13 @@ def final_plan(rows):
     """Run a DataFrame and describe the physical plan that adaptive execution ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def edit_distance(one, other):
+    costs = list(range(len(other) + 1))
+    for row, letter in enumerate(one, start=1):
+        diagonal, costs[0] = costs[0], row
+        for column, other_letter in enumerate(other, start=1):
+            best = min(costs[column] + 1, costs[column - 1] + 1, diagonal + (letter != other_letter))
+            diagonal, costs[column] = costs[column], best
+    return costs[-1]
