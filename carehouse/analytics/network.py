@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.model.operational import PATIENT, VISIT
-from carehouse.operators.graphs import label_communities, page_rank
+from carehouse.operators.graphs import label_communities, page_rank, with_ends
 from carehouse.operators.ordered import id_chunk, with_previous
 from carehouse.operators.rows import require_present
-from carehouse.operators.skew import summarize
+from carehouse.operators.skew import skew_join
 from carehouse.sources.folders import materialize
 
 
@@ -41,11 +41,11 @@ def care_teams(appointments: DataFrame) -> DataFrame:
     )
     doctors = appointments.selectExpr("doctorfullname AS node").where("node IS NOT NULL").distinct()
     members = label_communities(materialize(doctors), ties)
-    teams = summarize(
-        members, ["community"], F.min("node").alias("team"), F.count("*").alias("team_size")
+    teams = members.groupBy("community").agg(
+        F.min("node").alias("team"), F.count("*").alias("team_size")
     )
     return (
-        members.join(teams, "community")
+        skew_join(members, teams, ["community"])
         .join(_cohesion(ties, members), "node", "left")
         .selectExpr("node AS doctor_name", "team", "team_size", "cohesion")
     )
@@ -65,8 +65,7 @@ def _steps(visits: DataFrame) -> DataFrame:
 
 def _cohesion(ties: DataFrame, members: DataFrame) -> DataFrame:
     return (
-        ties.join(members.toDF("source", "source_team"), "source")
-        .join(members.toDF("target", "target_team"), "target")
+        with_ends(ties, members, "team")
         .withColumn("node", F.explode(F.array("source", "target")))
         .groupBy("node")
         .agg(F.expr("sum(if(source_team = target_team, weight, 0)) / sum(weight) AS cohesion"))

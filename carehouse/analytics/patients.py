@@ -12,7 +12,7 @@ from carehouse.functions.dates import month_number
 from carehouse.functions.measures import total
 from carehouse.model.operational import PATIENT, RECORD
 from carehouse.operators.rows import require_present
-from carehouse.operators.skew import summarize
+from carehouse.operators.skew import skew_join
 
 
 def completed_visits(appointments: DataFrame) -> DataFrame:
@@ -53,16 +53,12 @@ def uncovered_appointments(
     appointments: DataFrame, policies: DataFrame, first_day: date
 ) -> DataFrame:
     """Uncancelled appointments from `first_day` on whose patient has no policy valid on the day."""
-    cover = summarize(
-        policies,
-        PATIENT,
-        F.count("*").alias("policies"),
-        F.max("expirationdate").alias("last_expiration"),
+    cover = policies.groupBy(*PATIENT).agg(
+        F.count("*").alias("policies"), F.max("expirationdate").alias("last_expiration")
     )
+    upcoming = appointments.where(F.col("appointmentdate") >= first_day)
     return (
-        appointments.where(F.col("appointmentdate") >= first_day)
-        .where("status IS DISTINCT FROM 'Cancelled'")
-        .join(cover, list(PATIENT), "left")
+        skew_join(upcoming.where("status IS DISTINCT FROM 'Cancelled'"), cover, PATIENT, "left")
         .where("last_expiration IS NULL OR last_expiration < appointmentdate")
         .fillna(0, "policies")
         .select("appointmentid", "patientfullname", "appointmentdate", "policies", "last_expiration")
@@ -75,7 +71,7 @@ def prescribed_for_diagnosis(prescriptions: DataFrame, records: DataFrame) -> Da
     orders = prescriptions.where("medication IS NOT NULL").groupBy(*RECORD, "medication").count()
     for_diagnosis = F.sum("prescription_count").over(Window.partitionBy("diagnosis"))
     return (
-        orders.join(diagnoses, list(RECORD))
+        skew_join(orders, diagnoses, RECORD)
         .groupBy("diagnosis", "medication")
         .agg(
             F.sum("count").alias("prescription_count"),
@@ -92,21 +88,22 @@ def episodes(appointments: DataFrame, longest_gap_days: int = 30) -> DataFrame:
     of those days are attached afterwards.
     """
     visit_day = [*PATIENT, "appointmentdate"]
-    visits = completed_visits(appointments).select(*visit_day, "doctorfullname").distinct()
+    visits = completed_visits(appointments).select(*visit_day, "doctorfullname")
     by_date = Window.partitionBy(*PATIENT).orderBy("appointmentdate")
     gap = F.datediff("appointmentdate", F.lag("appointmentdate").over(by_date))
+    opens = F.when(gap <= longest_gap_days, None).otherwise(F.col("appointmentdate"))
     days = (
         visits.select(*visit_day)
         .distinct()
-        .withColumn("opens", F.when(gap <= longest_gap_days, None).otherwise(F.col("appointmentdate")))
+        .withColumns({"opens": opens, "day_number": F.row_number().over(by_date).cast("long")})
         .withColumn("first_date", F.max("opens").over(by_date))
     )
     return (
-        visits.join(days, visit_day)
+        skew_join(visits, days, visit_day)
         .groupBy(*PATIENT, "first_date")
         .agg(
             F.max("appointmentdate").alias("last_date"),
-            F.count_distinct("appointmentdate").alias("visit_days"),
+            F.expr("max(day_number) - min(day_number) + 1 AS visit_days"),
             F.count_distinct("doctorfullname").alias("doctor_count"),
         )
     )

@@ -65,12 +65,10 @@ def frequent_values(rows: DataFrame, columns: list[str], share: float = 0.001) -
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns),
     )
-    merged = sketches.selectExpr(
-        "sum(rows) AS rows",
-        *(f"approx_top_k_combine({name}, {tracked}) AS {name}" for name in columns),
-    )
     return (
-        merged.unpivot("rows", columns, "column_name", "sketch")
+        sketches.unpivot("rows", columns, "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.expr("sum(rows) AS rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr("rows", "column_name", f"inline(approx_top_k_estimate(sketch, {tracked}))")
         .where(F.isnotnull("item") & (F.col("count") >= F.col("rows") * share * 0.75))
         .selectExpr("column_name", "item AS value", "count AS estimated_rows")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.model.operational import VISIT
-from carehouse.operators.skew import summarize
+from carehouse.operators.skew import skew_join
 from carehouse.sources.folders import materialize
 
 # Fitted in this order, each on what the ones before it leave unexplained.
@@ -27,25 +27,19 @@ def estimate_bills(
     Factors are medians, so bills that are a hundred times too large do not move them; an unseen
     value has the factor 1.
     """
-    specialties = summarize(
-        doctors.selectExpr("doctorid", "fullname AS doctorfullname", "specialty"),
-        ["doctorfullname"],
-        F.max_by("specialty", "doctorid").alias("specialty"),
-    )
-    visits = appointments.withColumn("reason", F.lower(F.trim("reason"))).join(
-        specialties, "doctorfullname", "left"
+    specialties = doctors.groupBy(F.col("fullname").alias("doctorfullname")).agg(
+        F.max_by("specialty", "doctorid").alias("specialty")
     )
+    tidied = appointments.withColumn("reason", F.lower(F.trim("reason")))
+    visits = skew_join(tidied, specialties, ["doctorfullname"], "left")
     before_cutoff = F.col("appointmentdate") < cutoff
-    first_bills = summarize(
-        billing.where(before_cutoff & (F.col("amount") > 0)),
-        VISIT,
-        F.log(F.min_by("amount", "billid")).alias("actual"),
-    )
-    past = materialize(
-        visits.where(before_cutoff & (F.col("status") == "Completed"))
-        .join(first_bills, list(VISIT))
-        .select(*PRICE_FACTORS, "actual")
+    first_bills = (
+        billing.where(before_cutoff & (F.col("amount") > 0))
+        .groupBy(*VISIT)
+        .agg(F.log(F.min_by("amount", "billid")).alias("actual"))
     )
+    completed = visits.where(before_cutoff & (F.col("status") == "Completed"))
+    past = materialize(skew_join(completed, first_bills, VISIT).select(*PRICE_FACTORS, "actual"))
     future = visits.where(~before_cutoff)
 
     base = past.agg(F.percentile_approx("actual", 0.5)).first()[0]
@@ -61,5 +55,5 @@ def estimate_bills(
 
 
 def _apply(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
-    adjusted = F.expr("fitted + nvl(effect, 0)")
-    return rows.join(effects, factor, "left").withColumn("fitted", adjusted).drop("effect")
+    joined = skew_join(rows, effects, [factor], "left")
+    return joined.withColumn("fitted", F.expr("fitted + nvl(effect, 0)")).drop("effect")

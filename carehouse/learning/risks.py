@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.model.operational import PATIENT
-from carehouse.operators.skew import summarize
+from carehouse.operators.skew import skew_join
 
 FEATURE_SLOTS = 2**12
 
@@ -41,8 +41,8 @@ def overdue_risk(billing: DataFrame, policies: DataFrame, cutoff: date) -> DataF
 
     It is learnt from earlier ones by amount, insurance and the patient's payment record.
     """
-    cover = summarize(
-        policies, PATIENT, F.count("*").alias("policies"), F.max("expirationdate").alias("expiry")
+    cover = policies.groupBy(*PATIENT).agg(
+        F.count("*").alias("policies"), F.max("expirationdate").alias("expiry")
     )
     traits = {
         "amount_band": F.floor(F.log2("amount") * 1.5),
@@ -51,7 +51,7 @@ def overdue_risk(billing: DataFrame, policies: DataFrame, cutoff: date) -> DataF
         ),
     }
     outcome = F.expr("CASE status WHEN 'Overdue' THEN 1 WHEN 'Paid' THEN 0 END")
-    bills = billing.join(cover, list(PATIENT), "left")
+    bills = skew_join(billing, cover, PATIENT, "left")
     scored = _predict(bills, "billid", "billingdate", cutoff, outcome, traits)
     return scored.toDF("billid", "overdue_probability")
 
@@ -83,15 +83,15 @@ def _predict(
         rate = (hits + PRIOR_OUTCOMES * base_rate) / (tries + PRIOR_OUTCOMES)
         return F.round(F.log(rate / (1 - rate)), 1)
 
-    records = summarize(past, PATIENT, F.sum("label").alias("hits"), F.count("*").alias("tries"))
+    records = past.groupBy(*PATIENT).agg(F.sum("label").alias("hits"), F.count("*").alias("tries"))
     # Rows with equal features are fitted as one weighted row, so iterations cost next to nothing.
     training = (
-        past.join(records, list(PATIENT), "left")
+        skew_join(past, records, PATIENT, "left")
         .withColumn("record", record(F.expr("nvl(hits - label, 0)"), F.expr("nvl(tries - 1, 0)")))
         .groupBy(*traits, "record", "label")
         .count()
     )
-    scoring = future.join(records, list(PATIENT), "left").withColumn(
+    scoring = skew_join(future, records, PATIENT, "left").withColumn(
         "record", record(F.expr("nvl(hits, 0)"), F.expr("nvl(tries, 0)"))
     )
     hasher = FeatureHasher(

@@ -57,16 +57,18 @@ def segment_patients(appointments: DataFrame, billing: DataFrame, segments: int
     usage = materialize(patient_usage(appointments, billing))
     traits = [F.log1p("appointment_count"), F.col("no_show_share"), F.log1p("billed")]
     spreads = usage.agg(*map(F.stddev_pop, traits)).first()
-    if not any(spreads):
-        return usage.withColumn("segment", F.lit(0))
-
     scaled = [trait / (spread or 1) for trait, spread in zip(traits, spreads)]
     cell = F.array(*(F.round(trait / CELL_WIDTH) * CELL_WIDTH for trait in scaled))
     cells = checkpoint(
         usage.groupBy(cell.alias("cell")).count().withColumn("features", array_to_vector("cell"))
     )
+    segments = min(segments, cells.count())
+    if segments < 2:
+        return usage.withColumn("segment", F.lit(0))
+
     learners = [
-        KMeans(k=segments, weightCol="count", seed=seed, tol=CELL_WIDTH / 10) for seed in range(STARTS)
+        KMeans(k=segments, weightCol="count", seed=seed, tol=CELL_WIDTH / 10)
+        for seed in range(STARTS)
     ]
     models = for_each(usage.sparkSession, lambda learner: learner.fit(cells), learners)
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -11,6 +11,7 @@ from carehouse.operators.graphs import label_communities, with_degrees
 from carehouse.sources.folders import materialize
 
 LOW_RATING = 2
+LOW_SHARE = "try_divide(sum(low_ratings), sum(ratings))"
 
 # A word recurs if at least this share of the comments, and at least two, contain it.
 RECURRING_SHARE = 0.002
@@ -31,36 +32,30 @@ def recurring_themes(feedback: DataFrame, language: str = "english") -> DataFram
     `terms`; their number is found, not set. A comment counts for every theme it has a word of.
     `low_rating_lift` is the theme's share of low ratings over that of all comments.
     """
-    stop_words = StopWordsRemover(
-        inputCol="words", outputCol="terms", stopWords=StopWordsRemover.loadDefaultStopWords(language)
-    )
-    worded = feedback.where("comments IS NOT NULL").withColumn("words", words("comments"))
-    comments = materialize(
-        stop_words.transform(worded)
-        .where("size(terms) > 0")
-        .withColumn("rating", F.when(has_valid_rating(), F.col("rating")))
-        .select("feedbackid", "rating", (F.col("rating") <= LOW_RATING).cast("int").alias("low"), "terms")
-    )
-    comment_count, usual_low_share = comments.selectExpr("count(*)", "avg(low)").first()
+    wordings = materialize(_wordings(feedback, language))
+    comments, usual_low_share = wordings.selectExpr("nvl(sum(comments), 0)", LOW_SHARE).first()
 
-    mentions = comments.withColumn("node", F.explode(F.array_distinct("terms")))
+    mentions = wordings.withColumn("node", F.explode(F.array_distinct("terms"))).drop("terms")
     vocabulary = materialize(
-        mentions.groupBy("node").count().where(F.col("count") >= max(2, RECURRING_SHARE * comment_count))
+        mentions.groupBy("node")
+        .agg(F.sum("comments").alias("count"))
+        .where(F.col("count") >= max(2, RECURRING_SHARE * comments))
     )
-    themes = label_communities(vocabulary.select("node"), _associations(comments, vocabulary))
+    themes = label_communities(vocabulary.select("node"), _associations(wordings, vocabulary))
+    members = materialize(themes.join(vocabulary, "node"))
     ratings = (
-        mentions.join(themes, "node")
-        .select("community", "feedbackid", "rating", "low")
+        skew_join(mentions, members.drop("count"), ["node"])
+        .drop("node")
         .distinct()
         .groupBy("community")
         .agg(
-            F.count("*").alias("comments"),
-            F.avg("rating").alias("avg_rating"),
-            F.avg("low").alias("low_rating_share"),
+            F.expr("sum(comments) AS comments"),
+            F.expr("try_divide(sum(points), sum(ratings)) AS avg_rating"),
+            F.expr(LOW_SHARE).alias("low_rating_share"),
         )
     )
     return (
-        _names(themes.join(vocabulary, "node"))
+        _names(members)
         .join(ratings, "community")
         .drop("community")
         .withColumn("low_rating_lift", F.try_divide("low_rating_share", F.lit(usual_low_share)))
@@ -68,23 +63,38 @@ def recurring_themes(feedback: DataFrame, language: str = "english") -> DataFram
     )
 
 
-def _associations(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Edges between recurring words that meet in clearly more comments than chance explains."""
-    neighbours = F.expr(
-        f"""array_distinct(flatten(transform(sequence(1, {REACH}), gap -> zip_with(
-            terms, slice(terms, gap + 1, size(terms)),
-            (one, other) -> struct(least(one, other) AS source, greatest(one, other) AS target)
-        ))))"""
+def _wordings(feedback: DataFrame, language: str) -> DataFrame:
+    """One row per distinct comment: its `terms`, how often it was given, and with which ratings."""
+    rating = F.when(has_valid_rating(), F.col("rating"))
+    texts = feedback.where("comments IS NOT NULL").groupBy(F.col("comments").alias("text"))
+    counted = texts.agg(
+        F.min("feedbackid").alias("wording_id"),
+        F.count("*").alias("comments"),
+        F.count(rating).alias("ratings"),
+        F.sum(rating).alias("points"),
+        F.count_if(rating <= LOW_RATING).alias("low_ratings"),
     )
-    known = vocabulary.select("node")
-    meetings = materialize(
-        comments.select(F.inline(neighbours))
+    stop_words = StopWordsRemover.loadDefaultStopWords(language)
+    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words)
+    worded = remover.transform(counted.withColumn("words", words("text")))
+    return worded.where("size(terms) > 0").drop("text", "words")
+
+
+def _associations(wordings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Edges between recurring words that meet in clearly more comments than chance explains."""
+    # Pairs are text here, because removing repeats from an array of structs takes quadratic time.
+    pairs = f"""array_distinct(flatten(transform(sequence(1, {REACH}), gap -> zip_with(
+        terms, slice(terms, gap + 1, size(terms)),
+        (one, other) -> if(one < other, one || ' ' || other, other || ' ' || one)
+    ))))"""
+    counted = (
+        wordings.selectExpr("comments", f"explode({pairs}) AS pair")
+        .groupBy("pair")
+        .agg(F.sum("comments").alias("weight"))
+        .selectExpr("split_part(pair, ' ', 1) source", "split_part(pair, ' ', 2) target", "weight")
         .where("source <> target")
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
-        .join(known.toDF("source"), "source")
-        .join(known.toDF("target"), "target")
     )
+    meetings = materialize(with_ends(counted, vocabulary, "count").select(*counted.columns))
     all_meetings = meetings.agg(F.sum("weight")).first()[0] or 1
     by_chance = F.col("source_degree") / (2 * all_meetings) * F.col("target_degree")
     # Three standard deviations on top keep rare words from being tied by accident.

@@ -1,6 +1,7 @@
 """Graph algorithms over edge lists with the columns `source` and `target`.
 
-Each iteration is checkpointed, so plans stay short and a lost executor costs one step at most.
+Each iteration is stored in the shared folder, so plans stay short and a lost executor costs one
+step at most.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.operators.rows import union_all
-from carehouse.operators.skew import summarize
+from carehouse.operators.skew import skew_join
 from carehouse.sources.folders import checkpoint, materialize
 
 # Per-node state of up to this many rows is broadcast, which spares shuffling the edges.
@@ -19,27 +20,26 @@ BROADCAST_NODES = 200_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for each node linked to another; a component is named by a member.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each step replaces every node
-    by the member of its neighbourhood with the lowest hash. That shrinks any graph, long chains
-    included, by a constant factor, and never gathers a component in one task.
+    Each step replaces every node by the lowest member of its neighbourhood, so a component is never
+    gathered in one task. Steps alternate between the nodes' own order, which collapses a star
+    around its lowest node at once, and a hashed order, which shrinks any graph, long chains
+    included, by a constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    remaining = checkpoint(_simple(edges))
+    # Written tables, because a checkpoint would keep a size estimate that each step cubes.
+    remaining = materialize(_simple(edges))
     steps = []
     while not remaining.isEmpty():
-        arcs = _both_ways(remaining)
-        choices = arcs.select("source", F.explode(F.array("source", "target")).alias("choice"))
-        lowest = F.min_by("choice", F.xxhash64(F.lit(len(steps)), "choice"))
-        step = summarize(choices, ["source"], lowest).toDF("node", "component")
+        choices = _both_ways(remaining).selectExpr("source", "explode(array(source, target)) choice")
+        order = F.xxhash64(F.lit(len(steps)), "choice") if len(steps) % 2 else "choice"
+        step = choices.groupBy("source").agg(F.min_by("choice", order)).toDF("node", "component")
         steps.append(step)
-        contracted = remaining.join(step.toDF("source", "new_source"), "source").join(
-            step.toDF("target", "new_target"), "target"
-        )
-        remaining = checkpoint(_simple(contracted.select("new_source", "new_target")))
+        contracted = with_ends(remaining, step, "component")
+        remaining = materialize(_simple(contracted.select("source_component", "target_component")))
 
     components = remaining.toDF("node", "component").limit(0)
     for step in reversed(steps):
         later = components.toDF("component", "final")
-        components = step.join(later, "component", "left").select(
+        components = skew_join(step, later, ["component"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
@@ -54,9 +54,9 @@ def page_rank(
     spread evenly over all nodes again. A score is thus a blend of walks of 0, 1, 2, ... steps from
     an even start. Taking the walks first and blending them last needs no total between iterations.
     """
-    outflow = summarize(edges, ["source"], F.sum("weight").alias("outflow"))
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = checkpoint(edges.join(outflow, "source").select("source", "target", share))
+    links = checkpoint(skew_join(edges, outflow, ["source"]).select("source", "target", share))
     node_count = nodes.count()
 
     walks = [nodes.select("node", F.lit(1 / max(node_count, 1)).alias("mass"))]
@@ -79,35 +79,41 @@ def label_communities(nodes: DataFrame, edges: DataFrame, iterations: int = 8) -
     """`node` and `community` for each distinct `node`, by label propagation over weighted edges.
 
     Direction is ignored. An edge votes with its weight relative to the degrees of both ends, so a
-    hub that touches everybody pulls nobody into its community. A node also votes for its own
-    label as strongly as its best edge, which keeps pairs from swapping labels for ever.
+    hub that touches everybody pulls nobody into its community. Nodes start out labelled by their
+    strongest edge. In each iteration a different quarter of them keep their label, or the two
+    halves of a community could swap labels for ever.
     """
     # Whole numbers add up the same in any order, so ties fall the same way on every run.
     vote = "ceil(1e9 * weight / sqrt(1D * source_degree * target_degree)) AS vote"
     votes = _both_ways(with_degrees(edges).selectExpr("source", "target", vote))
-    own = votes.select("target", "vote").union(nodes.selectExpr("node", "1L"))
-    loops = own.groupBy("target").agg(F.max("vote").alias("vote")).select("target", "target", "vote")
-    ballots = materialize(votes.union(loops))
+    # A loop without a vote hands each node its own label.
+    ballots = materialize(votes.union(nodes.selectExpr("node", "node", "0L")))
     node_count = nodes.count()
 
-    labels = nodes.select("node", "node")
-    for _ in range(iterations):
+    strongest = "max_by(least(source, target), struct(vote, xxhash64(source))) AS label"
+    labels = ballots.groupBy("target").agg(F.expr(strongest))
+    for iteration in range(iterations):
         tallies = (
             ballots.join(_per_node(labels.toDF("source", "label"), node_count), "source")
             .groupBy("target", "label")
-            .agg(F.sum("vote").alias("votes"))
+            .agg(F.expr("sum(vote) AS votes"), F.expr("any(source = target) AS own"))
         )
-        winner = F.expr("max_by(label, struct(votes, xxhash64(label)))")
-        labels = checkpoint(tallies.groupBy("target").agg(winner))
+        rests = f"pmod(xxhash64({iteration}, target), 4) = 0"
+        winner = f"max_by(label, struct(own AND {rests}, votes, xxhash64(label))) AS label"
+        labels = checkpoint(tallies.groupBy("target").agg(F.expr(winner)))
     return labels.toDF("node", "community")
 
 
 def with_degrees(edges: DataFrame) -> DataFrame:
     """Add `source_degree` and `target_degree`: the summed `weight` of all edges at each end."""
-    degrees = summarize(_both_ways(edges), ["source"], F.sum("weight"))
-    return edges.join(degrees.toDF("source", "source_degree"), "source").join(
-        degrees.toDF("target", "target_degree"), "target"
-    )
+    return with_ends(edges, _both_ways(edges).groupBy("source").sum("weight"), "degree")
+
+
+def with_ends(edges: DataFrame, per_node: DataFrame, name: str) -> DataFrame:
+    """Add `source_<name>` and `target_<name>` from a DataFrame of nodes and their values."""
+    for end in ("source", "target"):
+        edges = skew_join(edges, per_node.toDF(end, f"{end}_{name}"), [end])
+    return edges
 
 
 def _per_node(state: DataFrame, node_count: int) -> DataFrame:

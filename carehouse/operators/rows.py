@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.functions.conditions import any_null
-from carehouse.operators.skew import summarize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,8 +53,9 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _keep_one(rows, key, order, F.max_by)
 
 
-def _keep_one(rows: DataFrame, key: Sequence[str], order: str, pick) -> DataFrame:
+def _keep_one(
+    rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[str, str], Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
-    keyed = rows.withColumn("_alone", F.when(any_null(key), F.col(order)))
-    kept = summarize(keyed, [*key, "_alone"], *(pick(name, order).alias(name) for name in others))
-    return kept.select(*rows.columns)
+    groups = rows.groupBy(*key, F.when(any_null(key), F.col(order)))
+    return groups.agg(*(pick(name, order).alias(name) for name in others)).select(*rows.columns)

@@ -1,23 +1,23 @@
-"""Aggregation for joining back to rows that have hot keys."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def summarize(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, in a form that lets Spark split a hot key in a following join.
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
 
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle. A
-    plain `groupBy(key)` is already partitioned for a join on that key, gets no shuffle, and so
-    pins all rows of a hot key on the other side to one task. Grouping by the key's hash as well
-    gives the same groups under another partitioning, at the price of shuffling the summary once
-    more if it is too large to broadcast.
+    Spark leaves a skewed join whole if it shares its partitioning with a neighbouring step, as it
+    does when `lookup` was just grouped by `key` or the result is grouped by it next. Joining on the
+    key's hash as well matches the same rows under a partitioning that nothing else uses. A `lookup`
+    that turns out small is still broadcast.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    if not aggregates:
-        return hashed.select(*key, "_hash").distinct().drop("_hash")
-    return hashed.groupBy(*key, "_hash").agg(*aggregates).drop("_hash")
+    key_hash = F.xxhash64(*key)
+    left, right = rows.withColumn("_hash", key_hash), lookup.withColumn("_hash", key_hash)
+    return left.join(right, ["_hash", *key], how).drop("_hash")

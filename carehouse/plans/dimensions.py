@@ -14,6 +14,7 @@ from carehouse.model.staging import STAGED_PATIENT
 from carehouse.model.warehouse import DIM_DOCTOR, TRACKED_DOCTOR_COLUMNS
 from carehouse.operators.keys import assign_keys
 from carehouse.operators.rows import keep_last, require_present, union_all
+from carehouse.operators.skew import skew_join
 from carehouse.operators.versions import merge_versions
 
 
@@ -22,13 +23,13 @@ def with_patient_id(rows: DataFrame, dim_patient: DataFrame) -> DataFrame:
     patients = dim_patient.selectExpr(
         "patient_id", "fullname AS patient_fullname", "birthdate AS patient_birthdate"
     )
-    return rows.join(patients, list(STAGED_PATIENT))
+    return skew_join(rows, patients, STAGED_PATIENT)
 
 
 def with_doctor_id(rows: DataFrame, dim_doctor: DataFrame) -> DataFrame:
     """Bind each row to the version of its doctor that is current now; orphans drop out."""
     doctors = dim_doctor.where("iscurrent").selectExpr("doctor_id", "fullname AS doctor_fullname")
-    return rows.join(doctors, "doctor_fullname")
+    return skew_join(rows, doctors, ["doctor_fullname"])
 
 
 def with_datetime_id(
@@ -75,7 +76,7 @@ def latest_of_known_doctors(doctors: DataFrame, dim_doctor: DataFrame) -> DataFr
     A name registered under two specialties would otherwise switch between them on every run.
     """
     known = dim_doctor.where("iscurrent").selectExpr("fullname", "true AS known")
-    marked = doctors.join(known, "fullname", "left")
+    marked = skew_join(doctors, known, ["fullname"], "left")
     # `known` is null for a new name, and rows with a null in the key all stay.
     return keep_last(marked, ["fullname", "known"], "doctorid").drop("known")
 

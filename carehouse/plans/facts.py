@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.model.staging import STAGED_VISIT
-from carehouse.operators.skew import summarize
+from carehouse.operators.skew import skew_join
 from carehouse.plans.dimensions import with_datetime_id, with_doctor_id, with_patient_id
 
 
@@ -16,9 +16,9 @@ def link_appointments(bills: DataFrame, dim_appointment: DataFrame) -> DataFrame
     If a visit was booked several times, the lowest source id wins; it is added as `appointmentid`.
     """
     first = F.min(F.struct("appointmentid", "appointment_id")).alias("booking")
-    visits = summarize(dim_appointment, STAGED_VISIT, first)
+    visits = dim_appointment.groupBy(*STAGED_VISIT).agg(first)
     return (
-        bills.join(visits, list(STAGED_VISIT), "left")
+        skew_join(bills, visits, STAGED_VISIT, "left")
         .withColumns(
             {
                 "appointment_id": F.coalesce("appointment_id", "booking.appointment_id"),
@@ -61,5 +61,5 @@ def satisfaction_rows(
     namesakes = dim_patient.selectExpr("patient_id", "fullname AS patient_fullname")
     visit = ["patient_id", "doctor_fullname", "appointment_date"]
     dated = with_datetime_id(feedback, dim_datetime, "feedback_date", how="left")
-    resolved = with_doctor_id(dated.join(namesakes, "patient_fullname"), dim_doctor)
-    return resolved.join(dim_appointment.select("appointment_id", *visit), visit, "left")
+    resolved = with_doctor_id(skew_join(dated, namesakes, ["patient_fullname"]), dim_doctor)
+    return skew_join(resolved, dim_appointment.select("appointment_id", *visit), visit, "left")

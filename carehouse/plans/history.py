@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carehouse.model.warehouse import DEFAULT_SPECIALTIES, DIM_DOCTOR
 from carehouse.operators.rows import delete_where, keep_last
+from carehouse.operators.skew import skew_join
 from carehouse.plans.cleansing import clean_doctors
 from carehouse.plans.dimensions import merge_doctors
 from carehouse.plans.warehouse import Warehouse
@@ -42,7 +43,7 @@ def merge_extracts(warehouse: Warehouse, extracts: DataFrame, every_row: bool =
         doctors = keep_last(doctors, ["fullname", "effective_date"], "doctorid")
     current = dimension.where("iscurrent").selectExpr("fullname", "effective_date AS current_since")
     newer = delete_where(
-        doctors.join(current, "fullname", "left"), F.expr("effective_date <= current_since")
+        skew_join(doctors, current, ["fullname"], "left"), F.expr("effective_date <= current_since")
     )
     warehouse.write(DIM_DOCTOR, run, merge_doctors(dimension, newer, stored.highest_id()))
     warehouse.finish_run(run)

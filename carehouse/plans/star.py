@@ -29,7 +29,7 @@ from carehouse.model.warehouse import (
     FACT_SATISFACTION,
 )
 from carehouse.operators.rows import keep_last
-from carehouse.operators.skew import summarize
+from carehouse.operators.skew import skew_join
 from carehouse.plans.parallel import for_each
 from carehouse.plans.staging import Staging
 from carehouse.plans.warehouse import Warehouse
@@ -96,14 +96,14 @@ class StoredStar:
             "fullname AS patient_fullname",
             "birthdate AS patient_birthdate",
         )
-        joined = rows.join(doctors, "doctor_id").join(patients, "patient_id")
+        joined = skew_join(skew_join(rows, doctors, ["doctor_id"]), patients, ["patient_id"])
         return joined.withColumn("fact_rows", F.lit(1).cast("long"))
 
     def _with_booking(self, facts: DataFrame) -> DataFrame:
         # The aggregate tells Spark that the key is unique, so it drops the join if nothing uses it.
         source_id = F.min("appointmentid").alias("appointmentid")
-        bookings = summarize(self._read(DIM_APPOINTMENT), ["appointment_id"], source_id)
-        return facts.join(bookings, "appointment_id", "left")
+        bookings = self._read(DIM_APPOINTMENT).groupBy("appointment_id").agg(source_id)
+        return skew_join(facts, bookings, ["appointment_id"], "left")
 
 
 class PreviewStar:
@@ -125,21 +125,20 @@ class PreviewStar:
     def registrations(self) -> DataFrame:
         """Per patient name and birth date: `registrations`, its accepted patients rows."""
         patients = self.staging.patients.select("fullname", "birthdate").toDF(*STAGED_PATIENT)
-        return summarize(patients, STAGED_PATIENT, F.count("*").alias("registrations"))
+        return patients.groupBy(*STAGED_PATIENT).agg(F.count("*").alias("registrations"))
 
     @cached_property
     def namesakes(self) -> DataFrame:
         """Per patient name: `patient_rows`, its accepted patients rows of any birth date."""
         names = self.staging.patients.selectExpr("fullname AS patient_fullname")
-        return summarize(names, ["patient_fullname"], F.count("*").alias("patient_rows"))
+        return names.groupBy("patient_fullname").agg(F.count("*").alias("patient_rows"))
 
     @cached_property
     def rated_visits(self) -> DataFrame:
         """Per visit as feedback names it: its warehouse appointments and their distinct patients."""
         bookings = self.staging.appointments.groupBy(*STAGED_VISIT).count()
-        return summarize(
-            bookings.join(self.registrations, list(STAGED_PATIENT)),
-            RATED_VISIT,
+        registered = skew_join(bookings, self.registrations, STAGED_PATIENT)
+        return registered.groupBy(*RATED_VISIT).agg(
             F.sum(F.col("count") * F.col("registrations")).alias("linked_rows"),
             F.sum("registrations").alias("linked_patients"),
         )
@@ -171,18 +170,18 @@ class PreviewStar:
 
         A namesake who had the visit gets a fact per booking of it, and any other gets one.
         """
+        named = skew_join(feedback, self.namesakes, ["patient_fullname"])
         counted = (
-            feedback.join(self.namesakes, "patient_fullname")
-            .join(self.rated_visits, list(RATED_VISIT), "left")
+            skew_join(named, self.rated_visits, RATED_VISIT, "left")
             .fillna(0, ["linked_rows", "linked_patients"])
             .withColumn("fact_rows", F.expr("linked_rows + patient_rows - linked_patients"))
         )
         return self._with_doctor(counted)
 
     def _weighted(self, rows: DataFrame) -> DataFrame:
-        registered = rows.join(self.registrations, list(STAGED_PATIENT))
+        registered = skew_join(rows, self.registrations, STAGED_PATIENT)
         return self._with_doctor(registered.withColumnRenamed("registrations", "fact_rows"))
 
     def _with_doctor(self, rows: DataFrame) -> DataFrame:
         named = rows.withColumnRenamed("doctor_fullname", "doctor_name")
-        return named.join(self.doctors, "doctor_name")
+        return skew_join(named, self.doctors, ["doctor_name"])

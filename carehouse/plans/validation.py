@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from carehouse.functions.csv_fields import is_well_formed, parse_value, split_fields, unquote
 from carehouse.model.operational import CSV_FILE, OPERATIONAL_TABLES
 from carehouse.model.spec import Table
-from carehouse.operators.skew import summarize
+from carehouse.operators.skew import skew_join
 
 
 def validate_records(records: DataFrame, tables: Sequence[Table] = OPERATIONAL_TABLES) -> DataFrame:
@@ -52,8 +52,8 @@ def typed_values(table: Table) -> list[Column]:
 def mark_rejected(checked: DataFrame) -> DataFrame:
     """Add `rejected` to validated records: whether their file holds any invalid record."""
     invalid = checked.where("problem IS NOT NULL")
-    bad_files = summarize(invalid, CSV_FILE).withColumn("rejected", F.lit(True))
-    return checked.join(bad_files, list(CSV_FILE), "left").fillna(False, "rejected")
+    bad_files = invalid.selectExpr(*CSV_FILE, "true AS rejected").distinct()
+    return skew_join(checked, bad_files, CSV_FILE, "left").fillna(False, "rejected")
 
 
 def rejected_files(checked: DataFrame) -> DataFrame:

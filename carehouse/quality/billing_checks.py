@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carehouse.model.operational import VISIT
 from carehouse.operators.ordered import with_running_total
 from carehouse.operators.rows import require_present, union_all
-from carehouse.operators.skew import summarize
+from carehouse.operators.skew import skew_join
 
 
 def visits_without_bill(appointments: DataFrame, billing: DataFrame, today: date) -> DataFrame:
@@ -40,16 +40,14 @@ def repeated_charges(billing: DataFrame) -> DataFrame:
         .where("amount > 0")
         .withColumn("paid", F.expr("status <=> 'Paid'"))
     )
-    originals = summarize(
-        bills,
-        charge,
+    originals = bills.groupBy(*charge).agg(
         F.count("*").alias("copies"),
         F.min("billid").alias("original_billid"),
         F.min_by("billingdate", "billid").alias("original_date"),
         F.min_by("paid", "billid").alias("original_paid"),
-    ).where("copies > 1")
+    )
     return (
-        bills.join(originals, charge)
+        skew_join(bills, originals.where("copies > 1"), charge)
         .where("billid <> original_billid")
         .selectExpr(
             "billid",
@@ -67,7 +65,7 @@ def unusually_high_bills(billing: DataFrame, spreads: int = 3) -> DataFrame:
         "billid", "doctorfullname AS doctor_name", "amount"
     )
     return (
-        bills.join(_quartiles(bills), "doctor_name")
+        skew_join(bills, _quartiles(bills), ["doctor_name"])
         .where(F.col("amount") > F.col("q3") + spreads * (F.col("q3") - F.col("q1")))
         .select("billid", "doctor_name", "amount", "q1", "q3")
     )
@@ -86,15 +84,16 @@ def audit_sample(billing: DataFrame, one_in: int = 50) -> DataFrame:
         F.sha2(F.col("billid").cast("string"), 256).alias("digest"),
     )
     wanted = F.ceil(F.col("group_total") / one_in)
-    # Digests are uniform, so their first two digits cut any doctor's bills into 256 even chunks,
-    # and only the lowest few of those need sorting.
+    # Digests are uniform, so their first three digits cut a doctor's bills into even chunks. Those
+    # beyond three times the sampled share are lumped together: only small groups reach into them.
+    lump_from = f"{min(3 * 16**3 // one_in, 16**3 - 1):03x}"
     ranked = with_running_total(
         digested,
         "place",
         F.lit(1),
         group=["doctor"],
         order=["digest"],
-        chunk=F.substring("digest", 1, 2),
+        chunk=F.least(F.substring("digest", 1, 3), F.lit(lump_from)),
         keep_chunks=F.col("total_before") < wanted,
     )
     return ranked.where(F.col("place") <= wanted).select(
@@ -127,4 +126,4 @@ def _quartiles(bills: DataFrame) -> DataFrame:
         F.min(F.when(F.col("through") >= place, F.col("amount"))).alias(name)
         for name, place in places.items()
     )
-    return summarize(running, ["doctor_name"], *reached)
+    return running.groupBy("doctor_name").agg(*reached)

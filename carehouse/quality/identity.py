@@ -11,8 +11,8 @@ from carehouse.model.operational import PATIENT
 from carehouse.operators.fuzzy import near_matches
 from carehouse.operators.graphs import connected_components
 from carehouse.operators.rows import absent_from, keep_first, require_present
-from carehouse.operators.skew import summarize
-from carehouse.sources.folders import checkpoint
+from carehouse.operators.skew import skew_join
+from carehouse.sources.folders import checkpoint, materialize
 
 LINKING_DETAILS = ("fullname", "phone", "email")
 
@@ -60,18 +60,20 @@ def cluster_registrations(patients: DataFrame) -> DataFrame:
     details = patients.unpivot(["patientid", "birthdate"], list(LINKING_DETAILS), "kind", "value")
     details = details.where("birthdate IS NOT NULL AND value <> ''")
     # Tying all holders of a detail to the first one connects them without listing their pairs.
-    shared = summarize(
-        details, detail, F.min("patientid").alias("first"), F.count("*").alias("holders")
-    ).where("holders > 1")
-    components = connected_components(details.join(shared, detail).select("patientid", "first"))
+    shared = (
+        details.groupBy(*detail)
+        .agg(F.min("patientid").alias("first"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+    links = skew_join(details, shared, detail).select("patientid", "first")
 
-    members = checkpoint(components.toDF("patientid", "component"))
-    clusters = summarize(
-        members, ["component"], F.min("patientid").alias("lowest"), F.count("*").alias("size")
+    members = materialize(connected_components(links).toDF("patientid", "component"))
+    clusters = members.groupBy("component").agg(
+        F.min("patientid").alias("lowest"), F.count("*").alias("size")
     )
     return (
         patients.select("patientid")
-        .join(members.join(clusters, "component"), "patientid", "left")
+        .join(skew_join(members, clusters, ["component"]), "patientid", "left")
         .selectExpr(
             "patientid",
             "coalesce(lowest, patientid) AS cluster_id",

@@ -9,6 +9,7 @@ from carehouse.functions.conditions import first_true
 from carehouse.functions.measures import rounded_mean, total_or_zero
 from carehouse.model.staging import STAGED_PATIENT
 from carehouse.operators.rows import absent_from, union_all
+from carehouse.operators.skew import skew_join
 from carehouse.plans.cleansing import bill_rules, doctor_rules, patient_rules
 from carehouse.plans.staging import Staging
 from carehouse.plans.star import PreviewStar, Star, rating_count, rating_points
@@ -36,11 +37,9 @@ def rejected_rows(staging: Staging) -> DataFrame:
 
 def reconcile_billing(star: PreviewStar) -> DataFrame:
     """Account for every source bill by billing month and outcome, in rows and in money."""
-    bills = (
-        star.staging.extract("billing")
-        .join(star.registrations, list(STAGED_PATIENT), "left")
-        .join(star.doctors, F.col("doctor_fullname") == F.col("doctor_name"), "left")
-    )
+    doctors = star.doctors.withColumn("doctor_fullname", F.col("doctor_name"))
+    bills = skew_join(star.staging.extract("billing"), star.registrations, STAGED_PATIENT, "left")
+    bills = skew_join(bills, doctors, ["doctor_fullname"], "left")
     outcome = first_true(
         {
             **bill_rules(star.staging.as_of),

@@ -24,8 +24,8 @@ from carehouse.model.operational import (
     VISIT,
 )
 from carehouse.model.spec import Table
-from carehouse.operators.rows import absent_from, keep_last, require_present, union_all
-from carehouse.operators.skew import summarize
+from carehouse.operators.rows import keep_last, require_present, union_all
+from carehouse.operators.skew import skew_join
 from carehouse.plans.validation import mark_rejected, typed_values, validate_records
 
 
@@ -54,8 +54,8 @@ def broken_references(sources: Mapping[str, DataFrame]) -> DataFrame:
 
     def broken(reference: Reference) -> DataFrame:
         child, columns, parent, parent_columns = reference
-        parents = summarize(sources[parent.name], parent_columns).toDF(*columns)
-        return absent_from(sources[child.name], parents, columns).select(
+        parents = sources[parent.name].select(*parent_columns).distinct().toDF(*columns)
+        return skew_join(sources[child.name], parents, columns, "left_anti").select(
             F.lit(child.name).alias("child_table"),
             F.col(child.id).alias("row_id"),
             F.lit(parent.name).alias("parent_table"),
@@ -105,7 +105,7 @@ def ignored_changes(records: DataFrame, stored: DataFrame, table: Table) -> Data
         for name in details
     )
     return (
-        delivered.join(newest, key)
+        skew_join(delivered, newest, key)
         .select("csvid", table.id, F.inline(F.array(*comparisons)))
         .where("stored_value IS DISTINCT FROM delivered_value")
         .select("csvid", "column_name", table.id, "stored_value", "delivered_value")

@@ -31,7 +31,7 @@ CHOICES = {
     "doctors.fullname": DOCTOR_NAMES,
     "doctorfullname": [*DOCTOR_NAMES, "Unknown"],
     "patients.fullname": PATIENT_NAMES,
-    "patientfullname": [*PATIENT_NAMES, "Pia Mooor", "Nobody"],
+    "patientfullname": [*PATIENT_NAMES, "Pia Mooor", "pia moor", "Nobody"],
     "birthdate": BIRTHDAYS,
     "patientbirthdate": BIRTHDAYS,
     "specialty": ["Cardiology", "Neurology", "Pediatrics", "cardiology", "Oncology", "", None],

@@ -30,12 +30,13 @@ def plain_page_rank(nodes, weights, iterations):
 
 
 def test_components_follow_long_chains_and_stars(spark):
-    edges = [*pairwise(range(120)), *((1000, n) for n in range(1001, 1050)), (7, 7), (-1, -1), (-2, -3)]
+    chain, star = range(3000), range(5000, 9000)
+    edges = [*pairwise(chain), *((7000, leaf) for leaf in star), (7, 7), (-1, -1), (-2, -3)]
     found = defaultdict(set)
     frame = spark.createDataFrame(edges, "source long, target long")
     for node, component in graphs.connected_components(frame).collect():
         found[component].add(node)
-    assert sorted(found.values(), key=min) == [{-3, -2}, set(range(120)), set(range(1000, 1050))]
+    assert sorted(found.values(), key=min) == [{-3, -2}, set(chain), set(star)]
 
 
 def test_page_rank_is_the_same_beyond_the_broadcast_limit(spark, monkeypatch):

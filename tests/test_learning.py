@@ -1,6 +1,7 @@
 """Models against held-out rows, against leaks from those rows, and on odd or missing input."""
 
 import math
+import random
 from datetime import date, timedelta
 
 import numpy as np
@@ -188,22 +189,28 @@ def test_segments_of_fewer_kinds_of_patient_than_segments(spark, visits, expecte
 
 
 def test_planted_themes_are_found_with_their_ratings(spark):
-    # Made-up comments.
+    # Made-up comments, each with three words of one theme and that theme's rating.
     planted = {
-        "The parking was full": 1,
-        "Parking fees, and the garage was full!": 2,
-        "garage fees": None,
-        "A kind nurse": 5,
-        "The nurse was gentle and KIND": 4,
-        "": 1,
-        None: 1,
+        1: ["parking", "garage", "fees", "full", "ticket"],
+        3: ["queue", "delay", "hours", "waiting"],
+        5: ["kind", "gentle", "nurse", "🙂"],
+        99: ["invoice", "amount", "insurer"],
     }
-    rows = [{"comments": text, "rating": rating} for text, rating in planted.items()] * 200
-    found = themes.recurring_themes(make(spark, FEEDBACK, *rows)).collect()
-    assert [(set(row.terms.split(", ")), *row[2:]) for row in found] == [
-        ({"parking", "full", "fees", "garage"}, 600, 1.5, 1.0, 2.0),
-        ({"kind", "nurse", "gentle"}, 400, 4.5, 0.0, 0.0),
+    draw = random.Random(6)
+    rows = [
+        {"comments": "The {}, and {} was {}!".format(*draw.sample(words, 3)).upper(), "rating": rating}
+        for rating, words in planted.items()
+        for _ in range(200)
     ]
+    rows += [{"comments": text, "rating": 1} for text in ("", "it was", None)]
+    found = themes.recurring_themes(make(spark, FEEDBACK, *rows)).collect()
+    assert found[0].theme in planted[1]
+    assert {frozenset(row.terms.split(", ")): row[2:] for row in found} == {
+        frozenset(planted[1]): (200, 1.0, 1.0, 3.0),
+        frozenset(planted[3]): (200, 3.0, 0.0, 0.0),
+        frozenset(planted[5]): (200, 5.0, 0.0, 0.0),
+        frozenset(planted[99]): (200, None, None, None),
+    }
 
 
 def test_no_comments_give_no_themes(spark, empty_dir):

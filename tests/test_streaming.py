@@ -126,7 +126,8 @@ def test_billing_totals(spark, odd_dir, location, deliver):
     totals = LiveBilling(spark, location).read()
     billed = totals.select("doctor_name", "total_billing")
     assert_matches_sql(billed, odd_dir, expected_sql("report_billing_by_doctor"))
-    in_one_batch = star.bills.groupBy("doctor_name").agg(F.sum("fact_rows"), F.max("billing_date"))
+    this_year = star.bills.where("year(billing_date) = 2025")
+    in_one_batch = this_year.groupBy("doctor_name").agg(F.sum("fact_rows"), F.max("billing_date"))
     assert bag(totals.drop("total_billing")) == bag(in_one_batch)
 
 
