@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,24 +11,25 @@ from carehouse.model.staging import STAGED_VISIT
 from carehouse.operators.skew import skew_join
 from carehouse.plans.dimensions import with_datetime_id, with_doctor_id, with_patient_id
 
+# How a row whose patient is already resolved names a visit.
+PATIENT_VISIT = ("patient_id", "doctor_fullname", "appointment_date")
+
 
-def link_appointments(bills: DataFrame, dim_appointment: DataFrame) -> DataFrame:
+def link_appointments(
+    bills: DataFrame, dim_appointment: DataFrame, visit: Sequence[str] = STAGED_VISIT
+) -> DataFrame:
     """Fill in each staged bill's null `appointment_id`, without losing or multiplying bills.
 
     If a visit was booked several times, the lowest source id wins; it is added as `appointmentid`.
+    If that booking is stored several times, any of its rows is taken.
     """
-    first = F.min(F.struct("appointmentid", "appointment_id")).alias("booking")
-    visits = dim_appointment.groupBy(*STAGED_VISIT).agg(first)
-    return (
-        skew_join(bills, visits, STAGED_VISIT, "left")
-        .withColumns(
-            {
-                "appointment_id": F.coalesce("appointment_id", "booking.appointment_id"),
-                "appointmentid": F.col("booking.appointmentid"),
-            }
-        )
-        .drop("booking")
+    bookings = dim_appointment.groupBy(*visit).agg(
+        F.min("appointmentid").alias("appointmentid"),
+        F.min_by("appointment_id", "appointmentid").alias("booked_as"),
     )
+    linked = skew_join(bills, bookings, visit, "left")
+    filled = F.coalesce("appointment_id", "booked_as")
+    return linked.withColumn("appointment_id", filled).drop("booked_as")
 
 
 def billing_rows(
@@ -42,7 +45,7 @@ def billing_rows(
     """
     dated = with_datetime_id(bills, dim_datetime, "billing_date")
     resolved = with_doctor_id(with_patient_id(dated, dim_patient), dim_doctor)
-    linked = link_appointments(resolved, dim_appointment)
+    linked = link_appointments(resolved, dim_appointment, PATIENT_VISIT)
     return linked.withColumn("billing_year", F.year("billing_date"))
 
 
@@ -59,7 +62,7 @@ def satisfaction_rows(
     had no such visit. The date key is that of the feedback date, null without one.
     """
     namesakes = dim_patient.selectExpr("patient_id", "fullname AS patient_fullname")
-    visit = ["patient_id", "doctor_fullname", "appointment_date"]
     dated = with_datetime_id(feedback, dim_datetime, "feedback_date", how="left")
     resolved = with_doctor_id(skew_join(dated, namesakes, ["patient_fullname"]), dim_doctor)
-    return skew_join(resolved, dim_appointment.select("appointment_id", *visit), visit, "left")
+    bookings = dim_appointment.select("appointment_id", *PATIENT_VISIT)
+    return skew_join(resolved, bookings, PATIENT_VISIT, "left")

@@ -26,12 +26,16 @@ def validate_records(records: DataFrame, tables: Sequence[Table] = OPERATIONAL_T
         .withColumn("fields", split_fields(F.col("rawtext")))
         .withColumn("values", F.transform("fields", unquote))
     )
-    fault = F.when(
-        is_well_formed(F.col("rawtext"), F.col("fields")), by_table(tables, _first_fault)
-    ).otherwise(_fault("quoting"))
-    # A filter cannot move below a generator. Without this one, a filter on `problem` would be
-    # rewritten in terms of `rawtext` and split each record again for every check.
-    return split.select("csvid", *CSV_FILE, "recordno", "values", F.inline(F.array(fault)))
+    well_formed = is_well_formed(F.col("rawtext"), F.col("fields"))
+
+    def fault(values: Column) -> Column:
+        misfit = by_table(tables, lambda table: _first_fault(table, values))
+        return F.when(well_formed, misfit).otherwise(_fault("quoting"))
+
+    # As a plain column, the checks would compile into one method too large for the JVM to optimize,
+    # and a filter on `problem` would move below them and split each record again for every check.
+    verdict = F.inline(F.transform(F.array("values"), fault))
+    return split.select("csvid", *CSV_FILE, "recordno", "values", verdict)
 
 
 def by_table(tables: Sequence[Table], expression: Callable[[Table], Column]) -> Column:
@@ -40,13 +44,14 @@ def by_table(tables: Sequence[Table], expression: Callable[[Table], Column]) ->
     return F.coalesce(*(F.when(tablename == table.name, expression(table)) for table in tables))
 
 
+def typed_value(table: Table, name: str) -> Column:
+    """One column of `table`, from the `values` of its valid records."""
+    index = table.field_names.index(name)
+    return parse_value(F.get("values", index), table.fields[index].type)
+
+
 def typed_values(table: Table) -> list[Column]:
-    """The columns of `table`, from the `values` of its valid records."""
-    values = F.col("values")
-    return [
-        parse_value(F.get(values, index), field.type).alias(field.name)
-        for index, field in enumerate(table.fields)
-    ]
+    return [typed_value(table, name).alias(name) for name in table.field_names]
 
 
 def mark_rejected(checked: DataFrame) -> DataFrame:
@@ -69,8 +74,7 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     )
 
 
-def _first_fault(table: Table) -> Column:
-    values = F.col("values")
+def _first_fault(table: Table, values: Column) -> Column:
     fault = F.when(F.size(values) != len(table.fields), _fault("field_count"))
     for index, field in enumerate(table.fields):
         value = values[index]

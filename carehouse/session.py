@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One warehouse run generates more than the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # The JVM leaves longer methods interpreted, which is slower than not fusing their operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No job ships classes of its own, and looking for them slows every compilation on an executor.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -1,5 +1,6 @@
 """Every job that has an SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -50,16 +51,22 @@ def check(spark, name, data_dir):
     assert_matches_sql(result, data_dir, sql.expected_sql(name), GENERATED_KEYS.get(name))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, f"{data_root}/sf0.01")
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_odd_tables(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, odd_dir, empty_dir):
+    """The selected comparisons, run a few at a time because one job on few rows uses one core."""
+    folders = {"sample": f"{data_root}/sf0.01", "odd": odd_dir, "empty": empty_dir}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                check, spark, case["name"], folders[case["tables"]]
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_job_matches_its_sql(checks, name, tables):
+    checks[name, tables].result()
