@@ -10,7 +10,7 @@ from carehouse.plans.star import Star, fact_amount, rating_count, rating_points
 
 
 def scorecard(star: Star) -> DataFrame:
-    """Each doctor's billing beside their satisfaction. The two facts are summed before they meet."""
+    """Each doctor's billing beside their satisfaction. The facts are summed before they meet."""
     billed = star.bills.groupBy("doctor_name").agg(
         F.sum("fact_rows").alias("billing_facts"), total(fact_amount()).alias("total_billing")
     )

@@ -17,7 +17,8 @@ from carehouse.operators.skew import skew_join
 
 def completed_visits(appointments: DataFrame) -> DataFrame:
     """Completed, dated appointments of an identified patient, registered or not."""
-    return require_present(appointments, [*PATIENT, "appointmentdate"]).where("status = 'Completed'")
+    completed = appointments.where("status = 'Completed'")
+    return require_present(completed, [*PATIENT, "appointmentdate"])
 
 
 def summaries(sources: Mapping[str, DataFrame], today: date) -> DataFrame:
@@ -39,7 +40,9 @@ def summaries(sources: Mapping[str, DataFrame], today: date) -> DataFrame:
         ),
         per_patient(sources["prescriptions"], F.count_distinct("medication").alias("medications")),
         per_patient(sources["billing"], total("amount").alias("total_billed")),
-        per_patient(sources["insurancedetails"], (F.max("expirationdate") >= today).alias("insured")),
+        per_patient(
+            sources["insurancedetails"], (F.max("expirationdate") >= today).alias("insured")
+        ),
     ]
     summary = per_patient(registered, F.count("*").alias("registrations"))
     for history in histories:
@@ -61,7 +64,9 @@ def uncovered_appointments(
         skew_join(upcoming.where("status IS DISTINCT FROM 'Cancelled'"), cover, PATIENT, "left")
         .where("last_expiration IS NULL OR last_expiration < appointmentdate")
         .fillna(0, "policies")
-        .select("appointmentid", "patientfullname", "appointmentdate", "policies", "last_expiration")
+        .select(
+            "appointmentid", "patientfullname", "appointmentdate", "policies", "last_expiration"
+        )
     )
 
 
@@ -121,6 +126,8 @@ def cohort_retention(appointments: DataFrame) -> DataFrame:
     return (
         active_months.groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_patients"))
-        .withColumn("cohort_size", F.max("active_patients").over(Window.partitionBy("cohort_month")))
+        .withColumn(
+            "cohort_size", F.max("active_patients").over(Window.partitionBy("cohort_month"))
+        )
         .withColumn("retention", F.col("active_patients") / F.col("cohort_size"))
     )

@@ -16,7 +16,7 @@ from carehouse.plans.star import Star, fact_amount
 
 
 def rollup_by_specialty(star: Star) -> DataFrame:
-    """Billing by specialty, year and month, with subtotals and a grand total told apart by `grain`."""
+    """Billing by specialty, year and month, with subtotals and a total told apart by `grain`."""
     levels = ["specialty", "billing_year", "billing_month"]
     monthly = star.bills.groupBy(
         "specialty",

@@ -16,7 +16,7 @@ HLL_PRECISION_BITS = 14
 # The rank of a reported quantile is off by at most this share of the rows.
 QUANTILE_RANK_ERROR = 0.0005
 
-# Sketches of frequent names are large, so they are merged in this many groups before the last merge.
+# Sketches of frequent names are large, so they are first merged in this many groups.
 MERGE_GROUPS = 256
 
 
@@ -59,7 +59,7 @@ def frequent_values(rows: DataFrame, columns: list[str], share: float = 0.001) -
     None is missed, and none with less than half that share is reported. `estimated_rows` is off by
     less than a quarter of that share.
     """
-    # The sketch's error is at most 3.5 / slots of the rows, and it has a third more slots than this.
+    # The sketch errs by at most 3.5 / slots of the rows, and has a third more slots than this.
     tracked = math.ceil(11 / share)
     sketches = rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).agg(
         F.count("*").alias("rows"),
@@ -68,7 +68,10 @@ def frequent_values(rows: DataFrame, columns: list[str], share: float = 0.001) -
     return (
         sketches.unpivot("rows", columns, "column_name", "sketch")
         .groupBy("column_name")
-        .agg(F.expr("sum(rows) AS rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .agg(
+            F.expr("sum(rows) AS rows"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        )
         .selectExpr("rows", "column_name", f"inline(approx_top_k_estimate(sketch, {tracked}))")
         .where(F.isnotnull("item") & (F.col("count") >= F.col("rows") * share * 0.75))
         .selectExpr("column_name", "item AS value", "count AS estimated_rows")

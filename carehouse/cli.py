@@ -6,6 +6,7 @@ import argparse
 import os
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _invent(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a delivery of invented CSV files."""
     counts = {table.name: options.rows for table in OPERATIONAL_TABLES}
-    export_tables(spark, Inventor(spark, options.seed, options.today).hospital(counts), options.folder)
+    tables = Inventor(spark, options.seed, options.today).hospital(counts)
+    export_tables(spark, tables, options.folder)
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,13 +88,39 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     run_nightly(records, options.location, options.as_of)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a statement on the operational tables and on the warehouse, whose database is `dwh`."""
+    if options.warehouse:
+        Warehouse(spark, options.warehouse).register()
+    if options.store:
+        OperationalStore(spark, options.store).register("operational")
+        spark.catalog.setCurrentDatabase("operational")
+    _deliver(spark.sql(options.statement), options)
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made job, such as quality.duplicate_bills, on a folder of Parquet tables."""
+    module, _, name = options.name.partition(".")
+    job = getattr(import_module(f"carehouse.queries.{module}"), name)
+    _deliver(job(spark, options.folder), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.out:
+        result.write.parquet(options.out)
+    else:
+        result.show(truncate=False)
+
+
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, DataFrame]:
     if options.store:
         return OperationalStore(spark, options.store).sources()
     if options.parquet:
         return read_tables(spark, options.parquet, OPERATIONAL_TABLES)
     credentials = {
-        option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ
+        option: os.environ[name]
+        for option, name in CREDENTIAL_VARIABLES.items()
+        if name in os.environ
     }
     return attach_schema(spark, options.database, options.schema, credentials)
 
@@ -112,6 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     kinds.add_argument("--parquet", help="folder of <table>.parquet")
     kinds.add_argument("--database", help="JDBC URL or catalog name")
     source.add_argument("--schema", default="public", help="schema of --database")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--out", help="new folder for the whole result; else its top is shown")
 
     def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
@@ -147,4 +177,13 @@ def _parser() -> argparse.ArgumentParser:
     nightly = add("nightly", _nightly, clock)
     nightly.add_argument("delivery")
     nightly.add_argument("location")
+
+    sql = add("sql", _sql, output)
+    sql.add_argument("statement")
+    sql.add_argument("--store")
+    sql.add_argument("--warehouse")
+
+    job = add("job", _job, output)
+    job.add_argument("name")
+    job.add_argument("folder")
     return parser

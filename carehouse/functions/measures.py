@@ -18,10 +18,9 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.coalesce(total(amount), F.lit(0).cast(TOTAL))
 
 
-def rounded_mean(value_sum: Column | str, count: Column | str) -> Column:
+def rounded_mean(value_sum: Column, count: Column) -> Column:
     """A mean of integers, rounded once to two places, half away from zero; null for no values.
 
     Spark's own decimal mean rounds to four places first, which turns 1.004999 into 1.01.
     """
-    exact_sum = (F.col(value_sum) if isinstance(value_sum, str) else value_sum).cast("decimal(20,0)")
-    return F.round(F.try_divide(exact_sum, count), 2).cast("decimal(12,2)")
+    return F.round(F.try_divide(value_sum.cast("decimal(20,0)"), count), 2).cast("decimal(12,2)")

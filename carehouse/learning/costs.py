@@ -21,7 +21,7 @@ PRIOR_VISITS = 1
 def estimate_bills(
     appointments: DataFrame, billing: DataFrame, doctors: DataFrame, cutoff: date
 ) -> DataFrame:
-    """`estimated_amount` of each appointment from `cutoff` on, learnt from earlier completed visits.
+    """`estimated_amount` of each appointment from `cutoff` on, learnt from earlier visits.
 
     A price is a base amount times a factor each for the reason, the specialty and the doctor.
     Factors are medians, so bills that are a hundred times too large do not move them; an unseen

@@ -69,7 +69,9 @@ def _predict(
     The features are the categorical `traits` and the patient's rate of the outcome before the
     cut-off. A training row's own outcome is left out of that rate, or it would predict itself.
     """
-    categories = [F.coalesce(trait.cast("string"), F.lit("")).alias(n) for n, trait in traits.items()]
+    categories = [
+        F.coalesce(trait.cast("string"), F.lit("")).alias(name) for name, trait in traits.items()
+    ]
     described = rows.select(row_id, day, *PATIENT, outcome.alias("label"), *categories)
     past = described.where((F.col(day) < cutoff) & F.isnotnull("label"))
     future = described.where(F.col(day) >= cutoff).drop("label")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carehouse.learning.comments import has_valid_rating, words
-from carehouse.operators.graphs import label_communities, with_degrees
+from carehouse.operators.graphs import label_communities, with_degrees, with_ends
+from carehouse.operators.skew import skew_join
 from carehouse.sources.folders import materialize
 
 LOW_RATING = 2

@@ -65,4 +65,5 @@ def _with_signatures(rows: DataFrame, text: str, cuts: Sequence[tuple[int, ...]]
         F.substr(text, middle_start + middle_shift + 1, start_of(second) - middle_start),
         F.substr(text, start_of(second + 1) + end_shift + 1),
     )
-    return rows.withColumn("_cut", F.explode(listed)).withColumn("_signature", signature).drop("_cut")
+    each_cut = rows.withColumn("_cut", F.explode(listed))
+    return each_cut.withColumn("_signature", signature).drop("_cut")

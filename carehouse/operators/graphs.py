@@ -16,6 +16,8 @@ from carehouse.sources.folders import checkpoint, materialize
 # Per-node state of up to this many rows is broadcast, which spares shuffling the edges.
 BROADCAST_NODES = 200_000
 
+ENDS = ("source", "target")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for each node linked to another; a component is named by a member.
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = materialize(_simple(edges))
     steps = []
     while not remaining.isEmpty():
-        choices = _both_ways(remaining).selectExpr("source", "explode(array(source, target)) choice")
+        choices = _both_ways(remaining).withColumn("choice", F.explode(F.array(*ENDS)))
         order = F.xxhash64(F.lit(len(steps)), "choice") if len(steps) % 2 else "choice"
         step = choices.groupBy("source").agg(F.min_by("choice", order)).toDF("node", "component")
         steps.append(step)
@@ -111,7 +113,7 @@ def with_degrees(edges: DataFrame) -> DataFrame:
 
 def with_ends(edges: DataFrame, per_node: DataFrame, name: str) -> DataFrame:
     """Add `source_<name>` and `target_<name>` from a DataFrame of nodes and their values."""
-    for end in ("source", "target"):
+    for end in ENDS:
         edges = skew_join(edges, per_node.toDF(end, f"{end}_{name}"), [end])
     return edges
 
@@ -121,11 +123,11 @@ def _per_node(state: DataFrame, node_count: int) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    others = [name for name in edges.columns if name not in ("source", "target")]
+    others = [name for name in edges.columns if name not in ENDS]
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Undirected edges without loops and repeats."""
-    ends = edges.toDF("one", "other").where("one <> other")
-    return ends.selectExpr("least(one, other) AS source", "greatest(one, other) AS target").distinct()
+    proper = edges.toDF(*ENDS).where("source <> target")
+    return proper.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct()

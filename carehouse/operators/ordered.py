@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ID_CHUNK_BITS = 18
+ID_CHUNK_BITS = 16
 
 
 def id_chunk(serial_id: str) -> Column:
@@ -28,22 +28,24 @@ def with_previous(
     order: Sequence[Column | str],
     chunk: Sequence[Column | str],
 ) -> DataFrame:
-    """Add `column`: the `value` of the group's previous row in `order`, null for its first row."""
-    in_chunk = Window.partitionBy(*group, "_chunk").orderBy(*order)
-    previous = F.lag(value).over(in_chunk)
-    marked = rows.withColumn("_chunk", F.struct(*chunk)).withColumns(
-        {
-            column: previous,
-            "_first": F.row_number().over(in_chunk) == 1,
-            "_last": F.lead(F.lit(False), default=True).over(in_chunk),
-        }
-    )
-    # The ends of all chunks then form one more chunk, in which each first row follows a last row.
-    return (
-        marked.withColumn("_chunk", F.expr("if(_first OR _last, NULL, _chunk)"))
-        .withColumn(column, F.when(F.col("_first"), previous).otherwise(F.col(column)))
-        .drop("_chunk", "_first", "_last")
-    )
+    """Add `column`: the `value` of the group's previous row in `order`, null for its first row.
+
+    `chunk` runs from coarse to fine, such as a day and then a range of ids. A first pass settles
+    all rows inside the finest chunks. Each further pass drops a level and lines up only the rows
+    that are still the first or last of their chunk.
+    """
+    marked = rows.withColumns({column: F.lit(None), "_first": F.lit(True), "_last": F.lit(True)})
+    settled_in = F.when(F.expr("NOT (_first OR _last)"), F.struct(*chunk))
+    window = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    one_pass = {
+        column: F.when(F.col("_first"), F.lag(value).over(window)).otherwise(F.col(column)),
+        "_first": F.col("_first") & F.lag(F.lit(False), default=True).over(window),
+        "_last": F.col("_last") & F.lead(F.lit(False), default=True).over(window),
+    }
+    for levels in reversed(range(len(chunk) + 1)):
+        marked = marked.withColumn("_chunk", F.struct(*chunk[:levels], settled_in))
+        marked = marked.withColumns(one_pass)
+    return marked.drop("_chunk", "_first", "_last")
 
 
 def chunk_totals(rows: DataFrame, weight: Column, group: Sequence[str], chunk: str) -> DataFrame:

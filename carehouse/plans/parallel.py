@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs side by side, so that small tables do not leave the cluster idle."""
+"""Submit independent Spark jobs side by side, so small tables do not leave the cluster idle."""
 
 from __future__ import annotations
 

@@ -41,7 +41,7 @@ def stage(source: DataFrame, table: Table, as_of: datetime) -> DataFrame:
 def write_staging(
     spark: SparkSession, sources: Mapping[str, DataFrame], folder: str, as_of: datetime
 ) -> dict[str, DataFrame]:
-    """Store an uncleansed extract of each source in `folder`; the result is keyed by staging table."""
+    """Store an uncleansed extract of each source in `folder`; return them by staging table."""
 
     def write(source: str) -> tuple[str, DataFrame]:
         table = STAGING_TABLES[source]

@@ -17,7 +17,7 @@ from datetime import datetime
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.model.staging import STAGED_PATIENT, STAGED_VISIT
@@ -135,7 +135,7 @@ class PreviewStar:
 
     @cached_property
     def rated_visits(self) -> DataFrame:
-        """Per visit as feedback names it: its warehouse appointments and their distinct patients."""
+        """Per visit as feedback names it: its warehouse appointments and their patients."""
         bookings = self.staging.appointments.groupBy(*STAGED_VISIT).count()
         registered = skew_join(bookings, self.registrations, STAGED_PATIENT)
         return registered.groupBy(*RATED_VISIT).agg(

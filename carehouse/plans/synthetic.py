@@ -199,9 +199,12 @@ class Inventor:
 
     def _people(self, table: Table, count: int) -> tuple[DataFrame, Draws]:
         rows, draws = self._rows(table, count)
-        named = rows.withColumn("fullname", invented.full_name(draws))
-        contact = {"phone": invented.phone(draws), "email": invented.email(draws, F.col("fullname"))}
-        return named.withColumns(contact), draws
+        people = (
+            rows.withColumn("fullname", invented.full_name(draws))
+            .withColumn("phone", invented.phone(draws))
+            .withColumn("email", invented.email(draws, F.col("fullname")))
+        )
+        return people, draws
 
     def _day_this_year(self, draws: Draws) -> Column:
         return draws.day("date", self.today.replace(month=1, day=1), self.today)

@@ -31,13 +31,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._runs = Folder(spark, f"{location}/runs")
-        self.stored = {
-            table: StoredTable(spark, f"{location}/dwh", table) for table in WAREHOUSE_TABLES
-        }
-        self.stored[DIM_DOCTOR] = SnapshotTable(spark, f"{location}/dwh", DIM_DOCTOR)
-        self.stored[ALLOWED_SPECIALTIES] = StoredTable(
-            spark, f"{location}/lookup", ALLOWED_SPECIALTIES
-        )
+        self.stored: dict[Table, StoredTable] = {}
+        for table in (*WAREHOUSE_TABLES, ALLOWED_SPECIALTIES):
+            kind = SnapshotTable if table is DIM_DOCTOR else StoredTable
+            self.stored[table] = kind(spark, f"{location}/{_namespace(table)}", table)
 
     def create(self) -> None:
         """Create the missing namespaces and tables. Existing ones are left alone."""
@@ -82,10 +79,14 @@ class Warehouse:
     def finish_run(self, run: int) -> None:
         self._runs.touch(f"{run}-{FINISHED}")
 
-    def create_views(self) -> None:
-        """Make the tables, as they are now, available to SQL as temporary views of their names."""
-        for table in self.stored:
-            self.read(table).createOrReplaceTempView(table.name)
+    def register(self, prefix: str = "") -> None:
+        """Make the tables, as they are now, available to SQL in the session's catalog."""
+        for table, stored in self.stored.items():
+            stored.register(prefix + _namespace(table))
+
+
+def _namespace(table: Table) -> str:
+    return "lookup" if table is ALLOWED_SPECIALTIES else "dwh"
 
 
 def _last_run(marks: Iterable[str]) -> int:

@@ -60,7 +60,7 @@ def repeated_charges(billing: DataFrame) -> DataFrame:
 
 
 def unusually_high_bills(billing: DataFrame, spreads: int = 3) -> DataFrame:
-    """Positive bills more than `spreads` interquartile ranges above their doctor's third quartile."""
+    """Positive bills over `spreads` interquartile ranges above their doctor's third quartile."""
     bills = billing.where("doctorfullname IS NOT NULL AND amount > 0").selectExpr(
         "billid", "doctorfullname AS doctor_name", "amount"
     )

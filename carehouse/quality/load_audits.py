@@ -70,7 +70,7 @@ def multiplied_feedback(star: PreviewStar) -> DataFrame:
 
 
 def rating_bias(star: Star) -> DataFrame:
-    """Per specialty: the warehouse's mean rating beside the mean with each feedback counted once."""
+    """Per specialty: the reported mean rating beside the mean with each feedback counted once."""
     per_feedback = (
         star.ratings.where("specialty IS NOT NULL AND rating IS NOT NULL")
         .groupBy("specialty", "feedbackid", "rating")

@@ -20,18 +20,19 @@ FOREIGN_KEYS = tuple(
 
 
 def key_coverage(warehouse: Warehouse) -> DataFrame:
-    """Per foreign key: its table's rows, those in which it is null, and those in which it dangles."""
+    """Per foreign key: its table's rows, and those in which it is null or dangles."""
 
     def coverage(table: Table, dimension: Table) -> DataFrame:
         key = dimension.id
         uses = warehouse.read(table).groupBy(key).count()
         members = warehouse.read(dimension).selectExpr(key, "true AS found")
+        dangling = F.isnotnull(key) & F.isnull("found")
         return uses.join(members, key, "left").select(
             F.lit(table.name).alias("table_name"),
             F.lit(key).alias("key_column"),
             F.expr("sum(count) AS row_count"),
             F.expr(f"sum(count) FILTER (WHERE {key} IS NULL) AS null_keys"),
-            F.expr(f"sum(count) FILTER (WHERE {key} IS NOT NULL AND found IS NULL) AS dangling_keys"),
+            F.sum(F.when(dangling, F.col("count"))).alias("dangling_keys"),
         )
 
     return union_all(coverage(*pair) for pair in FOREIGN_KEYS).fillna(0)

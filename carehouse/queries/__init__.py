@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of Parquet source tables, each callable as `job(spark, data_dir)`.
 
-Jobs that store tables do so in a new workspace under the folder in `spark.checkpoint.dir`, and
-return what they wrote. To fill a lasting location, call `carehouse.plans` or the command line.
+Jobs that store tables return what they wrote. Unless given a `location`, they write to a new
+workspace under the folder in `spark.checkpoint.dir`.
 """
 
 from datetime import datetime

@@ -29,7 +29,9 @@ def preview(spark: SparkSession, data_dir: str, as_of: datetime) -> PreviewStar:
     return PreviewStar(read_tables(spark, data_dir, WAREHOUSE_SOURCES), as_of)
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def revenue_rollup(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Billing by specialty, year and month, with subtotals and a grand total."""
     return revenue.rollup_by_specialty(preview(spark, data_dir, as_of))
 
@@ -69,7 +71,9 @@ def receivables_aging(
     return revenue.aged_receivables(read_table(spark, data_dir, BILLING), as_of.date())
 
 
-def doctor_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def doctor_scorecard(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Each doctor's billing and satisfaction side by side."""
     return doctors.scorecard(preview(spark, data_dir, as_of))
 
@@ -91,8 +95,10 @@ def doctor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.care_teams(read_table(spark, data_dir, APPOINTMENTS))
 
 
-def patient_summary(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """One line per registered patient across visits, diagnoses, medications, bills and insurance."""
+def patient_summary(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """One line per registered patient: visits, diagnoses, medications, bills and insurance."""
     return patients.summaries(read_tables(spark, data_dir, OPERATIONAL_TABLES), as_of.date())
 
 

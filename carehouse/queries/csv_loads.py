@@ -29,9 +29,11 @@ from carehouse.sources.folders import new_workspace
 from carehouse.sources.parquet import read_table, read_tables
 
 
-def operational_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def operational_csv_load(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Load all deliveries into the eight tables; count what became of each table's records."""
-    return ingest.load_summary(_load(spark, data_dir, OPERATIONAL_TABLES))
+    return ingest.load_summary(_load(spark, data_dir, OPERATIONAL_TABLES, location))
 
 
 def operational_csv_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def load_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_medical_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add and return the delivered medical records that are new for their patient, doctor and day."""
+    """Add and return the delivered records that are new for their patient, doctor and day."""
     return _added_rows(spark, data_dir, MEDICAL_RECORDS)
 
 
@@ -113,15 +115,17 @@ def csv_ignored_patient_changes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the eight tables as CSV and profile every column of the files, to show nothing is lost."""
+    """Export the eight tables as CSV and profile the files' columns, to show nothing is lost."""
     folder = new_workspace(spark, "export")
     export_tables(spark, read_tables(spark, data_dir, OPERATIONAL_TABLES), folder)
     return profile_columns(spark, read_export(spark, folder))
 
 
-def _load(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> ingest.OperationalStore:
+def _load(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table], location: str | None = None
+) -> ingest.OperationalStore:
     records = read_table(spark, data_dir, CSV_RECORDS)
-    location = new_workspace(spark, "operational")
+    location = location or new_workspace(spark, "operational")
     return ingest.load_csv(records, location, read_tables(spark, data_dir, tables), tables)
 
 

@@ -52,6 +52,6 @@ def appointment_demand_forecast(
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of patients by how often they come, how often they miss and what they are billed."""
+    """Five segments of patients by their appointments, their no-shows and their bills."""
     appointments = read_table(spark, data_dir, APPOINTMENTS)
     return segments.segment_patients(appointments, read_table(spark, data_dir, BILLING))

@@ -59,7 +59,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_checks.broken_references(read_tables(spark, data_dir, OPERATIONAL_TABLES))
 
 
-def unbilled_visits(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def unbilled_visits(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Completed visits for which no bill was ever raised."""
     appointments = read_table(spark, data_dir, APPOINTMENTS)
     billing = read_table(spark, data_dir, BILLING)

@@ -31,7 +31,7 @@ SATISFACTION_SOURCES = (DOCTORS, PATIENTS, APPOINTMENTS, FEEDBACK)
 def report_billing_by_doctor(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Total billed per doctor this calendar year, largest first, from a freshly loaded warehouse."""
+    """Total billed per doctor this calendar year, largest first, from a new warehouse."""
     warehouse = first_load(spark, data_dir, as_of, [DOCTORS, PATIENTS, BILLING])
     return reports.billing_by_doctor(warehouse, as_of)
 
@@ -39,8 +39,9 @@ def report_billing_by_doctor(
 def report_satisfaction_by_specialty(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Mean rating per specialty, highest first, from a freshly loaded warehouse."""
-    return reports.satisfaction_by_specialty(first_load(spark, data_dir, as_of, SATISFACTION_SOURCES))
+    """Mean rating per specialty, highest first, from a new warehouse."""
+    warehouse = first_load(spark, data_dir, as_of, SATISFACTION_SOURCES)
+    return reports.satisfaction_by_specialty(warehouse)
 
 
 def satisfaction_after_repeated_loads(
@@ -72,12 +73,12 @@ def report_upcoming_appointments(
 
 
 def csv_to_reports_run(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, location: str | None = None
 ) -> DataFrame:
-    """Load the deliveries, fill the warehouse and store all four reports; return the billing one."""
+    """Load the deliveries and the warehouse, store all four reports and return the billing one."""
     stored_reports = run_nightly(
         read_table(spark, data_dir, CSV_RECORDS),
-        new_workspace(spark, "nightly"),
+        location or new_workspace(spark, "nightly"),
         as_of,
         initial=read_tables(spark, data_dir, OPERATIONAL_TABLES),
     )

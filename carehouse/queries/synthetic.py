@@ -99,7 +99,10 @@ def _row_counts(spark: SparkSession, data_dir: str, tables: Sequence[Table]) ->
 
 
 def _parents(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> list[Parents]:
-    return for_each(spark, lambda table: Parents.of(read_table(spark, data_dir, table), table), tables)
+    def numbered(table: Table) -> Parents:
+        return Parents.of(read_table(spark, data_dir, table), table)
+
+    return for_each(spark, numbered, tables)
 
 
 def _export(spark: SparkSession, made: Mapping[Table, DataFrame]) -> DataFrame:

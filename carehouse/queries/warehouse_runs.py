@@ -9,23 +9,29 @@ from pyspark.sql import functions as F
 
 from carehouse.functions.measures import total
 from carehouse.model.operational import BILLING, DOCTOR_EXTRACTS, DOCTORS, WAREHOUSE_SOURCES
-from carehouse.model.warehouse import DIM_DATETIME, FACT_BILLING, FACT_SATISFACTION, WAREHOUSE_TABLES
+from carehouse.model.warehouse import (
+    DIM_DATETIME,
+    FACT_BILLING,
+    FACT_SATISFACTION,
+    WAREHOUSE_TABLES,
+)
 from carehouse.operators.rows import union_all
 from carehouse.plans.history import created_by, doctors_on
 from carehouse.plans.star import StoredStar
 from carehouse.plans.warehouse import Warehouse
 from carehouse.plans.warehouse_load import Reload, WarehouseRun, load_warehouse
 from carehouse.queries import PREVIOUS_RUN_TIME, SNAPSHOT_TIME
-from carehouse.queries.warehouse_tables import first_load
 from carehouse.sources.folders import new_workspace
 from carehouse.sources.parquet import read_table, read_tables
 
 
 def warehouse_first_load(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, location: str | None = None
 ) -> DataFrame:
     """Fill an empty warehouse, and count the rows written to each of its eight tables."""
-    warehouse = first_load(spark, data_dir, as_of)
+    location = location or new_workspace(spark, "warehouse")
+    sources = read_tables(spark, data_dir, WAREHOUSE_SOURCES)
+    warehouse = load_warehouse(spark, sources, location, as_of)
     return union_all(
         warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
         for table in WAREHOUSE_TABLES

@@ -21,12 +21,12 @@ from carehouse.model.operational import (
 from carehouse.model.spec import Table, bigint
 from carehouse.model.staging import STG_BILLING
 from carehouse.model.warehouse import (
+    DIM_APPOINTMENT,
     DIM_DATETIME,
     DIM_DOCTOR,
     DIM_INSURANCE,
     DIM_PATIENT,
     DIM_SPECIALTY,
-    DIM_APPOINTMENT,
     TRACKED_DOCTOR_COLUMNS,
     WAREHOUSE_TABLES,
 )
@@ -54,11 +54,13 @@ def first_load(
     tables: Sequence[Table] = WAREHOUSE_TABLES,
 ) -> Warehouse:
     """A new warehouse with those of `tables` that `sources` feed."""
-    location = new_workspace(spark, "warehouse")
-    return load_warehouse(spark, read_tables(spark, data_dir, sources), location, as_of, tables=tables)
+    scans = read_tables(spark, data_dir, sources)
+    return load_warehouse(spark, scans, new_workspace(spark, "warehouse"), as_of, tables=tables)
 
 
-def staging_extract(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def staging_extract(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Store all six staging tables, uncleansed, and return the staged bills."""
     sources = read_tables(spark, data_dir, WAREHOUSE_SOURCES)
     return write_staging(spark, sources, new_workspace(spark, "staging"), as_of)[STG_BILLING.name]
@@ -71,7 +73,9 @@ def dim_specialty_load(
     return _loaded_alone(spark, data_dir, as_of, [DOCTORS], DIM_SPECIALTY)
 
 
-def dim_doctor_load(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def dim_doctor_load(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The doctor dimension after one load, in which a name can already have several versions."""
     return _loaded_alone(spark, data_dir, as_of, [DOCTORS], DIM_DOCTOR)
 
@@ -118,7 +122,9 @@ def dim_doctor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DIM_DOCTOR).select(*DIM_DOCTOR.columns)
 
 
-def dim_patient_load(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def dim_patient_load(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The patient dimension: every accepted registration under a new key."""
     return _loaded_alone(spark, data_dir, as_of, [PATIENTS], DIM_PATIENT)
 
@@ -164,7 +170,8 @@ def billing_appointment_backfill(
     """Each cleansed bill with the source id of its warehouse appointment, null if it has none."""
     warehouse = first_load(spark, data_dir, as_of, [DOCTORS, PATIENTS, APPOINTMENTS])
     bills = Staging(read_tables(spark, data_dir, [BILLING]), as_of).bills
-    return link_appointments(bills, warehouse.read(DIM_APPOINTMENT)).select("billid", "appointmentid")
+    linked = link_appointments(bills, warehouse.read(DIM_APPOINTMENT))
+    return linked.select("billid", "appointmentid")
 
 
 def fact_billing_load(
@@ -206,7 +213,7 @@ def fact_satisfaction_load(
 def surrogate_key_assignment(
     spark: SparkSession, data_dir: str, previous: datetime = PREVIOUS_RUN_TIME
 ) -> DataFrame:
-    """Key all bills from 1 without gaps, in two loads: those billed by the previous run, then the rest."""
+    """Key all bills from 1 without gaps: first those billed by the previous run, then the rest."""
     billing = read_table(spark, data_dir, BILLING)
     keyed = StoredTable(spark, new_workspace(spark, "keys"), KEYED_BILLS)
     billed_before = F.col("billingdate") <= previous.date()

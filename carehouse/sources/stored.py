@@ -27,6 +27,7 @@ class StoredTable:
         self.spark = spark
         self.table = table
         self.folder = Folder(spark, f"{location}/{table.name}")
+        self._location = location
 
     def batches(self) -> list[int]:
         """Numbers of the finished batches, ascending."""
@@ -74,9 +75,33 @@ class StoredTable:
                 return max(highest[0], 0)
         return 0
 
+    def register(self, database: str) -> None:
+        """Make the batches stored by now available to SQL as `<database>.<table>`."""
+        self._register_batches(database, self.table.name)
+
+    def _register_batches(self, database: str, name: str) -> None:
+        self.folder.create()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {self._location!r}")
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {database}.{name}
+            ({self.table.schema.toDDL()}, {BATCH} INT) USING parquet
+            PARTITIONED BY ({", ".join([BATCH, *self.table.partition_by])})
+            LOCATION {self.folder.path!r}"""
+        )
+        self.spark.catalog.recoverPartitions(f"{database}.{name}")
+
 
 class SnapshotTable(StoredTable):
     """A table whose rows can change: each batch holds its whole content at that time."""
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()[-1:])
+
+    def register(self, database: str) -> None:
+        """Register the newest batch as the view `<table>`, and all as `<table>_snapshots`."""
+        name = self.table.name
+        self._register_batches(database, f"{name}_snapshots")
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {database}.{name} AS
+            SELECT * FROM {database}.{name}_snapshots WHERE {BATCH} = {self.next_batch() - 1}"""
+        )

@@ -94,7 +94,7 @@ class LiveSatisfaction:
         self._totals = RunningTotals(spark, location, SPECIALTY_RATINGS)
 
     def read(self) -> DataFrame:
-        mean = rounded_mean("points", "ratings").alias("avg_rating")
+        mean = rounded_mean(F.col("points"), F.col("ratings")).alias("avg_rating")
         return self._totals.read().fillna(0, "ratings").select("specialty", "ratings", mean)
 
     def follow(
@@ -127,8 +127,8 @@ class LiveWorkload:
 
     def follow(self, appointments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count streamed bookings. One that does not identify its patient is a visit of its own."""
-        bookings = require_present(appointments, ["doctorfullname", "appointmentdate"])
-        return start(bookings.select(*VISIT), self._add, self._location, WEEKLY_WORKLOAD.name, every)
+        dated = require_present(appointments.select(*VISIT), ["doctorfullname", "appointmentdate"])
+        return start(dated, self._add, self._location, WEEKLY_WORKLOAD.name, every)
 
     def _add(self, batch: DataFrame, number: int) -> None:
         counted = self._ledger.earlier(number, batch).where("visits > 0")

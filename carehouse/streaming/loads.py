@@ -17,7 +17,9 @@ from carehouse.plans.warehouse_load import Reload, load_warehouse
 from carehouse.streaming.feeds import start
 
 
-def follow_deliveries(records: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def follow_deliveries(
+    records: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
     """Load streamed CSV records into the operational tables. A day must arrive whole."""
 
     def load(batch: DataFrame, _: int) -> None:
@@ -29,7 +31,7 @@ def follow_deliveries(records: DataFrame, location: str, every: str | None = Non
 def follow_doctor_extracts(
     extracts: DataFrame, location: str, every: str | None = None
 ) -> StreamingQuery:
-    """Version each name's current row of streamed extracts. They must arrive whole, oldest first."""
+    """Version each name's last row of streamed extracts, which must arrive whole, oldest first."""
 
     def merge(batch: DataFrame, _: int) -> None:
         merge_extracts(Warehouse(batch.sparkSession, location), batch, every_row=False)

@@ -56,8 +56,9 @@ class VisitBillMatches:
         timely = billing.withColumn(
             "days_to_bill", F.datediff("billingdate", "appointmentdate")
         ).where(F.col("days_to_bill").between(0, within_days))
-        arrivals = require_present(union_all([appointments, timely]), VISIT)
-        return start(arrivals.select(*ARRIVALS.columns), self._add, self._location, MATCHES.name, every)
+        both = union_all([appointments, timely])
+        arrivals = require_present(both.select(*ARRIVALS.columns), VISIT)
+        return start(arrivals, self._add, self._location, MATCHES.name, every)
 
     def _add(self, batch: DataFrame, number: int) -> None:
         new = self._ledger.record(number, batch)

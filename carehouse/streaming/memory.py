@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carehouse.model.spec import Table
 from carehouse.operators.rows import keep_last
+from carehouse.sources.folders import materialize
 from carehouse.sources.stored import BATCH, StoredTable
 
 BATCHES_PER_FULL_COPY = 32
@@ -21,30 +22,38 @@ class RunningTotals(StoredTable):
     never has to go back far.
     """
 
-    def __init__(self, spark: SparkSession, location: str, table: Table, maxima: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, location: str, table: Table, maxima: Sequence[str] = ()
+    ):
         super().__init__(spark, location, table)
+        self._key = list(table.natural_key)
         self._maxima = maxima
 
     def read(self) -> DataFrame:
-        batches = self.batches()
-        last_full = max((n for n in batches if n % BATCHES_PER_FULL_COPY == 0), default=0)
-        recent = [n for n in batches if n >= last_full]
-        rows = self.read_batches(recent)
-        newest = keep_last(rows, self.table.natural_key, BATCH) if len(recent) > 1 else rows
-        return newest.drop(BATCH)
+        return self._newest(self._since_full_copy())
 
     def add(self, batch: int, changes: DataFrame) -> None:
         """Add `changes` to the stored measures; those named in `maxima` keep the larger value."""
-        key = list(self.table.natural_key)
-        entries = self.read().withColumn("changed", F.lit(batch % BATCHES_PER_FULL_COPY == 0))
-        entries = entries.unionByName(changes.withColumn("changed", F.lit(True)))
-        measures = (
-            (F.max if name in self._maxima else F.sum)(name).alias(name)
-            for name in self.table.columns
-            if name not in key
+        stored = self._since_full_copy()
+        if batch % BATCHES_PER_FULL_COPY:
+            # With their size known, few changed keys are broadcast and the others never shuffled.
+            changes = materialize(self._combine(changes))
+            stored = stored.join(changes, self._key, "left_semi")
+        self.write(batch, self._combine(self._newest(stored).unionByName(changes)))
+
+    def _since_full_copy(self) -> DataFrame:
+        batches = self.batches()
+        last_full = max((n for n in batches if n % BATCHES_PER_FULL_COPY == 0), default=0)
+        return self.read_batches([n for n in batches if n >= last_full])
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, self._key, BATCH).drop(BATCH)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        measures = [name for name in self.table.columns if name not in self._key]
+        return rows.groupBy(*self._key).agg(
+            *((F.max if name in self._maxima else F.sum)(name).alias(name) for name in measures)
         )
-        totals = entries.groupBy(*key).agg(*measures, F.max("changed").alias("changed"))
-        self.write(batch, totals.where("changed"))
 
 
 class DatedLedger(StoredTable):

@@ -17,9 +17,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
-            # Tests run many plans on few rows, where the optimizing compiler costs more than it saves.
+            # On many plans with few rows, the optimizing compiler costs more than it saves.
             "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                f"-Dderby.system.home={scratch}"
             ),
         },
     )

@@ -20,10 +20,13 @@ VISIT_DAYS = [
 OTHER_DAYS = [
     *VISIT_DAYS,
     *map(date.fromisoformat, ["2024-02-28", "2024-02-29", "2024-05-31", "2024-06-01"]),
-    *map(date.fromisoformat, ["0001-01-01", "1582-10-10", "2025-01-01", "2025-12-31", "9999-12-31"]),
+    *map(date.fromisoformat, ["0001-01-01", "1582-10-10", "2025-01-01", "2025-12-31"]),
+    date.max,
 ]
 AMOUNTS = ["-0.01", "0.00", "0.01", "10.00", "10.00", "10.01", "12.50", "500.00", "99999999.99"]
-TEXTS = ["", " ", "NULL", 'a "b", c', "x\ny", "x\r\ny", "\r", "back\\", '\\"', "\t", "#", "é🙂", "\0"]
+TEXTS = [
+    "", " ", "NULL", 'a "b", c', "x\ny", "x\r\ny", "\r", "back\\", '\\"', "\t", "#", "é🙂", "\0"
+]
 EXTRACT_DAYS = [date(2024, 5, 31), date(2024, 8, 31), date(2025, 2, 28)]
 DELIVERY_DAYS = [date(2025, 5, 29), date(2025, 5, 30), date(2025, 5, 31)]
 

@@ -143,6 +143,8 @@ def edit_distance(one, other):
     for row, letter in enumerate(one, start=1):
         diagonal, costs[0] = costs[0], row
         for column, other_letter in enumerate(other, start=1):
-            best = min(costs[column] + 1, costs[column - 1] + 1, diagonal + (letter != other_letter))
+            best = min(
+                costs[column] + 1, costs[column - 1] + 1, diagonal + (letter != other_letter)
+            )
             diagonal, costs[column] = costs[column], best
     return costs[-1]

@@ -1,4 +1,4 @@
-"""Parsing, reading and writing the delivery format. All records are made up, some broken on purpose."""
+"""The delivery format. All records are made up, and some are broken on purpose."""
 
 from collections import Counter
 from datetime import date
@@ -93,7 +93,9 @@ def test_any_values_survive_quoting(spark, rows):
 
 def test_exported_files_read_back_equal_and_pass_the_load(spark, location):
     texts = [None, *TEXTS, '"', "\n\n", "x\r", "﻿x", "long " * 20_000]
-    rows = make(spark, MEDICAL_RECORDS, *({"treatment": a, "notes": b} for a, b in product(texts, texts)))
+    rows = make(
+        spark, MEDICAL_RECORDS, *({"treatment": a, "notes": b} for a, b in product(texts, texts))
+    )
     write_csv(rows, MEDICAL_RECORDS, location)
     written = bag(rows, *MEDICAL_RECORDS.field_names)
 
@@ -104,10 +106,14 @@ def test_exported_files_read_back_equal_and_pass_the_load(spark, location):
 
 @pytest.mark.parametrize("line_break", ["\n", "\r\n"])
 def test_records_are_reassembled_across_file_splits(spark, tmp_path, line_break):
-    texts = ["header", *(csv_record([n, 'line "one"\r\n\n' * (n % 9)]) for n in range(60)), '"cut\noff']
+    texts = [
+        "header", *(csv_record([n, 'line "one"\r\n\n' * (n % 9)]) for n in range(60)), '"cut\noff'
+    ]
     (tmp_path / "Doctors_01.CSV").write_bytes(line_break.join(texts).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        records = bag(read_delivery(spark, str(tmp_path), VISITED), "tablename", "recordno", "rawtext")
+        records = bag(
+            read_delivery(spark, str(tmp_path), VISITED), "tablename", "recordno", "rawtext"
+        )
     assert records == Counter(("doctors", n, text) for n, text in enumerate(texts))
 
 
@@ -118,7 +124,11 @@ def test_a_missing_delivery_is_an_error(spark, location):
 
 @pytest.mark.parametrize(
     "record, message",
-    [(",,,,abc,,", "billing.amount"), (",,,,,," + "x" * 51, "billing.status"), ("a,", "FAILED_READ")],
+    [
+        (",,,,abc,,", "billing.amount"),
+        (",,,,,," + "x" * 51, "billing.status"),
+        ("a,", "FAILED_READ"),
+    ],
 )
 def test_the_typed_reader_fails_on_a_bad_record(spark, tmp_path, record, message):
     (tmp_path / "billing").mkdir()

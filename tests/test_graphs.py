@@ -22,7 +22,9 @@ def plain_page_rank(nodes, weights, iterations):
         outflow[source] += weight
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
-        received = dict.fromkeys(nodes, sum(scores[n] for n in nodes if not outflow[n]) / len(nodes))
+        received = dict.fromkeys(
+            nodes, sum(scores[n] for n in nodes if not outflow[n]) / len(nodes)
+        )
         for (source, target), weight in weights.items():
             received[target] += scores[source] * weight / outflow[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
@@ -45,7 +47,9 @@ def test_page_rank_is_the_same_beyond_the_broadcast_limit(spark, monkeypatch):
     nodes = ["a", "b", "dead end", "isolated"]
     scores = graphs.page_rank(
         spark.createDataFrame(zip(nodes), "node string"),
-        spark.createDataFrame([(*e, w) for e, w in weights.items()], ["source", "target", "weight"]),
+        spark.createDataFrame(
+            [(*e, w) for e, w in weights.items()], ["source", "target", "weight"]
+        ),
         iterations=4,
     )
     assert dict(scores.collect()) == pytest.approx(plain_page_rank(nodes, weights, 4), rel=1e-12)
@@ -65,7 +69,8 @@ def test_flow_rank_equals_twenty_plain_iterations(spark, odd_dir):
 
     ranked = doctor_patient_flow_rank(spark, odd_dir).collect()
     assert {row.doctor_name: row.inflow for row in ranked} == {
-        doctor: sum(w for (_, target), w in weights.items() if target == doctor) for doctor in doctors
+        doctor: sum(w for (_, target), w in weights.items() if target == doctor)
+        for doctor in doctors
     }
     assert {row.doctor_name: row.score for row in ranked} == pytest.approx(
         plain_page_rank(doctors, weights, 20), rel=1e-12
@@ -79,7 +84,11 @@ def test_planted_teams_are_found_despite_a_duty_doctor_and_a_stand_in_patient(sp
     paths = {f"patient {n}": draw.choices([*teams[n % 4], "duty"], k=8) for n in range(200)}
     paths.update({"stand-in": draw.choices(everyone, k=800), "loyal": ["alone"] * 2})
     rows = [
-        {"patientfullname": name, "doctorfullname": doctor, "appointmentdate": VISITED + timedelta(n)}
+        {
+            "patientfullname": name,
+            "doctorfullname": doctor,
+            "appointmentdate": VISITED + timedelta(n),
+        }
         for name, path in paths.items()
         for n, doctor in enumerate(path)
     ]
@@ -98,23 +107,31 @@ def test_orphans_get_their_nearest_registered_name(spark, odd_dir):
     patients = [row for row in read_rows(odd_dir, PATIENTS) if row["fullname"] is not None]
     registered = {(row["fullname"], row["birthdate"]) for row in patients}
     named = Counter(
-        (row["patientfullname"], row["patientbirthdate"]) for row in read_rows(odd_dir, APPOINTMENTS)
+        (row["patientfullname"], row["patientbirthdate"])
+        for row in read_rows(odd_dir, APPOINTMENTS)
     )
     expected = Counter()
     for (name, born), count in named.items():
         if None not in (name, born) and (name, born) not in registered:
             candidates = [
-                (edit_distance(name.translate(fold), row["fullname"].translate(fold)), *row.values())
+                (
+                    edit_distance(name.translate(fold), row["fullname"].translate(fold)),
+                    *row.values(),
+                )
                 for row in patients
                 if row["birthdate"] == born
             ]
-            edits, patientid, match, *_ = min((c for c in candidates if c[0] <= 2), default=[None] * 3)
+            edits, patientid, match, *_ = min(
+                (c for c in candidates if c[0] <= 2), default=[None] * 3
+            )
             expected[name, born, count, patientid, match, edits] += 1
 
     assert {row[-1] for row in expected} >= {None, 0, 1}
     assert bag(orphan_patient_matches(spark, odd_dir)) == expected
 
 
-@pytest.mark.parametrize("job", [doctor_patient_flow_rank, doctor_communities, orphan_patient_matches])
+@pytest.mark.parametrize(
+    "job", [doctor_patient_flow_rank, doctor_communities, orphan_patient_matches]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

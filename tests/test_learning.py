@@ -90,7 +90,9 @@ def test_bill_estimates_beat_the_median(spark, data_dir):
 
 
 def test_bill_estimates_cover_odd_rows_without_seeing_their_bills(spark, odd_dir):
-    visits, bills, doctors = (read_table(spark, odd_dir, t) for t in (APPOINTMENTS, BILLING, DOCTORS))
+    visits, bills, doctors = (
+        read_table(spark, odd_dir, t) for t in (APPOINTMENTS, BILLING, DOCTORS)
+    )
     scored = costs.estimate_bills(visits, bills, doctors, CUTOFF)
     assert_scores(scored, ids_from_cutoff(odd_dir, APPOINTMENTS, "appointmentdate"), 0, math.inf)
     earlier_bills = without_future(bills, "appointmentdate", "amount")
@@ -129,13 +131,16 @@ def test_models_without_training_rows_still_score(spark):
     assert_scores(risks.no_show_risk(visits, CUTOFF), [1], 0, 1)
     assert_scores(risks.overdue_risk(bills, make(spark, INSURANCE), CUTOFF), [1], 0, 1)
     assert_scores(costs.estimate_bills(visits, bills, make(spark, DOCTORS), CUTOFF), [1], 0, 0)
-    assert_scores(comments.estimate_ratings(make(spark, FEEDBACK, {"comments": ""}), CUTOFF), [1], 3, 3)
+    assert_scores(
+        comments.estimate_ratings(make(spark, FEEDBACK, {"comments": ""}), CUTOFF), [1], 3, 3
+    )
 
 
 def test_the_forecast_beats_flat_baselines(spark, data_dir):
     daily = query(
         data_dir,
-        """SELECT doctorfullname AS doctor_name, appointmentdate AS forecast_date, count(*) AS actual
+        """SELECT doctorfullname AS doctor_name, appointmentdate AS forecast_date,
+               count(*) AS actual
            FROM appointments WHERE doctorfullname IS NOT NULL AND appointmentdate IS NOT NULL
            GROUP BY ALL""",
     )
@@ -198,7 +203,10 @@ def test_planted_themes_are_found_with_their_ratings(spark):
     }
     draw = random.Random(6)
     rows = [
-        {"comments": "The {}, and {} was {}!".format(*draw.sample(words, 3)).upper(), "rating": rating}
+        {
+            "comments": "The {}, and {} was {}!".format(*draw.sample(words, 3)).upper(),
+            "rating": rating,
+        }
         for rating, words in planted.items()
         for _ in range(200)
     ]

@@ -41,9 +41,12 @@ def test_absent_rows_keep_their_repeats_and_null_keys(spark):
 
 def test_keep_first_keeps_whole_rows_and_all_null_keys(spark):
     rows = spark.createDataFrame(
-        [(2, "a", "x"), (1, "a", None), (3, None, "y"), (4, None, "y")], "id long, k string, v string"
+        [(2, "a", "x"), (1, "a", None), (3, None, "y"), (4, None, "y")],
+        "id long, k string, v string",
     )
-    assert set(bag(keep_first(rows, ["k"], "id"))) == {(1, "a", None), (3, None, "y"), (4, None, "y")}
+    assert set(bag(keep_first(rows, ["k"], "id"))) == {
+        (1, "a", None), (3, None, "y"), (4, None, "y")
+    }
 
 
 def test_one_pass_insert_decision_equals_loading_batch_by_batch(spark):
@@ -78,7 +81,7 @@ def test_chunked_windows_equal_plain_ones(spark, chunk_size):
 
     frame = spark.createDataFrame(rows, "g string, n int, v int")
     chunk = F.floor(F.col("n") / chunk_size)
-    lagged = with_previous(frame, "before", "v", ["g"], ["n"], [chunk])
+    lagged = with_previous(frame, "before", "v", ["g"], ["n"], [F.floor(chunk / 5), chunk])
     summed = with_running_total(lagged, "so_far", F.expr("nvl(v, 0)"), ["g"], ["n"], chunk)
     assert {row.n: (row.before, row.so_far) for row in summed.collect()} == expected
 
@@ -87,7 +90,12 @@ def test_version_merge_equals_applying_changes_one_at_a_time(spark):
     draw = random.Random(3)
     ids = draw.sample(range(6 << ID_CHUNK_BITS), 900)
     changes = [
-        (i, draw.choice([0, 0, 0, *range(40)]), draw.choice(["x", "x", "y", None]), day(draw.randrange(4)))
+        (
+            i,
+            draw.choice([0, 0, 0, *range(40)]),
+            draw.choice(["x", "x", "y", None]),
+            day(draw.randrange(4)),
+        )
         for i in ids
     ]
     history = defaultdict(list)
@@ -108,7 +116,9 @@ def test_version_merge_equals_applying_changes_one_at_a_time(spark):
 
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_lookup_equals_a_search(spark, forward):
-    entries = [("a", day(2), 1), ("a", day(5), 2), ("b", day(0), 3), (None, day(1), 4), ("a", None, 5)]
+    entries = [
+        ("a", day(2), 1), ("a", day(5), 2), ("b", day(0), 3), (None, day(1), 4), ("a", None, 5)
+    ]
     probes = list(product(["a", "b", "c", None], [None, *map(day, range(8))]))
 
     def search(key, when):

@@ -55,7 +55,9 @@ def check(spark, name, data_dir):
 def checks(request, spark, data_root, odd_dir, empty_dir):
     """The selected comparisons, run a few at a time because one job on few rows uses one core."""
     folders = {"sample": f"{data_root}/sf0.01", "odd": odd_dir, "empty": empty_dir}
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(

@@ -105,6 +105,8 @@ def test_warehouse_reports_put_nulls_first_and_cover_the_whole_year(spark, locat
 
 
 def test_means_are_rounded_once_and_away_from_zero(spark):
-    sums = spark.createDataFrame([(20101, 20001), (201, 200), (-201, 200), (None, 0)], "s long, n long")
+    sums = spark.createDataFrame(
+        [(20101, 20001), (201, 200), (-201, 200), (None, 0)], "s long, n long"
+    )
     means = bag(sums.select(rounded_mean(F.col("s"), F.col("n"))))
     assert means == Counter([Decimal("1.00"), Decimal("1.01"), Decimal("-1.01"), None])

@@ -43,7 +43,7 @@ from tests.support import NOW, assert_matches_sql, bag, fill, read_rows, write_p
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
-    """Land rows and run a job on them. With `crash`, it dies once after writing, and is restarted."""
+    """Land rows and run a job on them. With `crash`, it dies after writing and is restarted."""
     file_numbers = count()
     for_each_batch = DataStreamWriter.foreachBatch
 
@@ -96,7 +96,9 @@ def test_doctor_extracts(spark, location, deliver):
     )
     for rows, crash in ((extracts[:3], False), (extracts[3:], True)):
         deliver(
-            lambda feed: loads.follow_doctor_extracts(feed, location), {DOCTOR_EXTRACTS: rows}, crash
+            lambda feed: loads.follow_doctor_extracts(feed, location),
+            {DOCTOR_EXTRACTS: rows},
+            crash,
         )
     versions = Warehouse(spark, location).read(DIM_DOCTOR)
     assert bag(versions, "fullname", "phone", *DIM_DOCTOR.columns[-3:]) == Counter(
@@ -110,7 +112,9 @@ def test_doctor_extracts(spark, location, deliver):
 
 
 def test_billing_facts(spark, odd_dir, location, deliver):
-    warehouse = load_warehouse(spark, read_tables(spark, odd_dir, [DOCTORS, PATIENTS]), location, NOW)
+    warehouse = load_warehouse(
+        spark, read_tables(spark, odd_dir, [DOCTORS, PATIENTS]), location, NOW
+    )
     bills = read_rows(odd_dir, BILLING)
     for rows, crash in ((bills[:400], True), (bills[400:], False)):
         deliver(lambda feed: loads.follow_bills(feed, location, NOW), {BILLING: rows}, crash)
@@ -122,7 +126,9 @@ def test_billing_facts(spark, odd_dir, location, deliver):
 def test_billing_totals(spark, odd_dir, location, deliver):
     star, bills = preview(spark, odd_dir, NOW), read_rows(odd_dir, BILLING)
     for rows, crash in ((bills[:20], False), (bills[20:680], True), (bills[680:], False)):
-        deliver(lambda feed: LiveBilling(spark, location).follow(feed, star), {BILLING: rows}, crash)
+        deliver(
+            lambda feed: LiveBilling(spark, location).follow(feed, star), {BILLING: rows}, crash
+        )
     totals = LiveBilling(spark, location).read()
     billed = totals.select("doctor_name", "total_billing")
     assert_matches_sql(billed, odd_dir, expected_sql("report_billing_by_doctor"))
@@ -152,7 +158,9 @@ def test_weekly_workload(spark, odd_dir, location, deliver):
 
     report = LiveWorkload(spark, location)
     for start in (0, 250, 500):
-        deliver(report.follow, {APPOINTMENTS: appointments[start : start + 250]}, crash=start == 250)
+        deliver(
+            report.follow, {APPOINTMENTS: appointments[start : start + 250]}, crash=start == 250
+        )
     assert bag(report.read()) == Counter((*w, len(v), len(set(v))) for w, v in weeks.items())
 
 

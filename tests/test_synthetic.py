@@ -38,7 +38,7 @@ def rows_of(result, table, data_dir):
 
 
 def drawn_parents(ids, table, data_dir):
-    """The parent of each id, checked to come about as often from the lower half as from the upper."""
+    """The parent of each id, checked to come from the lower half about half of the time."""
     parents = {row[table.id]: row for row in read_rows(data_dir, table)}
     middle = sorted(parents)[len(parents) // 2]
     assert 0.43 <= sum(i < middle for i in ids) / len(ids) <= 0.57
@@ -49,7 +49,9 @@ def test_people_have_even_shares_and_adult_ages(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     people = synthetic.synthesize_people(spark, data_dir).collect()
     doctors, patients = rows_of(people, DOCTORS, data_dir), rows_of(people, PATIENTS, data_dir)
-    for rows, column, values in ((doctors, "specialty", DEFAULT_SPECIALTIES), (patients, "gender", "MF")):
+    for rows, column, values in (
+        (doctors, "specialty", DEFAULT_SPECIALTIES), (patients, "gender", "MF")
+    ):
         shares = {value: n / len(rows) for value, n in Counter(row[column] for row in rows).items()}
         assert shares == pytest.approx(dict.fromkeys(values, 1 / len(values)), abs=0.06)
     assert all(date(1934, 6, 1) <= row.birthdate <= date(2007, 5, 31) for row in patients)
@@ -100,7 +102,9 @@ def test_no_parents_give_no_children(spark):
 
 def test_a_whole_hospital_is_complete_valid_and_consistent(spark):
     counts = {table.name: 40 + n for n, table in enumerate(OPERATIONAL_TABLES)}
-    made = {name: rows.collect() for name, rows in Inventor(spark, 3, TODAY).hospital(counts).items()}
+    made = {
+        name: rows.collect() for name, rows in Inventor(spark, 3, TODAY).hospital(counts).items()
+    }
     assert {name: len(rows) for name, rows in made.items()} == counts
     for table in OPERATIONAL_TABLES:
         for field in table.fields:
@@ -109,4 +113,6 @@ def test_a_whole_hospital_is_complete_valid_and_consistent(spark):
     for child, columns, parent, parent_columns in REFERENCES:
         keys = {tuple(row[name] for name in parent_columns) for row in made[parent.name]}
         assert {tuple(row[name] for name in columns) for row in made[child.name]} <= keys
-    assert all(re.fullmatch(r"[A-Za-z]{2}-\d{5}-\d{4}", r.policynumber) for r in made[INSURANCE.name])
+    assert all(
+        re.fullmatch(r"[A-Za-z]{2}-\d{5}-\d{4}", r.policynumber) for r in made[INSURANCE.name]
+    )

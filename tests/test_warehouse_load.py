@@ -63,14 +63,16 @@ def test_date_keys_are_those_of_the_billing_and_feedback_dates(loaded):
         assert set(bag(dated.selectExpr(f"{day} <=> full_datetime"))) == {True}
 
 
-@pytest.mark.parametrize("analysis", [revenue.rollup_by_specialty, doctors.scorecard, doctors.attendance])
+@pytest.mark.parametrize(
+    "analysis", [revenue.rollup_by_specialty, doctors.scorecard, doctors.attendance]
+)
 def test_analyses_agree_on_the_stored_star_and_its_preview(odd_sources, loaded, analysis):
     assert bag(analysis(StoredStar(loaded))) == bag(analysis(PreviewStar(odd_sources, NOW)))
 
 
 def test_tables_can_be_queried_in_sql(spark, loaded):
-    loaded.create_views()
-    joined = spark.sql("SELECT * FROM fact_billing JOIN dim_doctor USING (doctor_id)")
+    loaded.register("odd_")
+    joined = spark.sql("FROM odd_dwh.fact_billing JOIN odd_dwh.dim_doctor USING (doctor_id)")
     assert joined.count() == loaded.read(FACT_BILLING).count() > 0
 
 
@@ -122,9 +124,24 @@ def test_append_mode_reloads_everything_but_values_and_unchanged_doctors(spark,
     }
 
 
+def test_registering_again_shows_sql_the_newest_run(spark, location):
+    for as_of, phone, patients in ((NOW, "old", [{}]), (LATER, "new", [{}, {}])):
+        sources = make_sources(spark, doctors=[{"phone": phone}], patients=patients)
+        warehouse = load_warehouse(
+            spark, sources, location, as_of, tables=[DIM_DOCTOR, DIM_PATIENT]
+        )
+        warehouse.register("twice_")
+        assert spark.table("twice_dwh.dim_patient").count() == len(patients)
+        assert bag(
+            spark.sql("SELECT phone FROM twice_dwh.dim_doctor WHERE iscurrent")
+        ) == {phone: 1}
+
+
 def test_the_stored_allow_list_can_be_extended(spark, location):
     Warehouse(spark, location).allow_specialties(["Oncology", "Neurology"])
-    sources = {"doctors": make(spark, DOCTORS, {}, {"specialty": "Oncology"}, {"specialty": "Other"})}
+    sources = {
+        "doctors": make(spark, DOCTORS, {}, {"specialty": "Oncology"}, {"specialty": "Other"})
+    }
     warehouse = load_warehouse(spark, sources, location, NOW, tables=[DIM_SPECIALTY])
     assert set(bag(warehouse.read(DIM_SPECIALTY), "specialty")) == {"Cardiology", "Oncology"}
     assert warehouse.read(ALLOWED_SPECIALTIES).count() == 6
