@@ -21,7 +21,7 @@ from carehouse.plans.warehouse import Warehouse
 from carehouse.plans.warehouse_load import Reload, load_warehouse
 from carehouse.quality.warehouse_checks import key_coverage
 from carehouse.session import build_session
-from carehouse.sources.csv_files import read_delivery
+from carehouse.sources.deliveries import read_delivery
 from carehouse.sources.folders import materialize
 from carehouse.sources.parquet import read_tables
 from carehouse.sources.remote import attach_schema

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carehouse.operators.skew import skew_join
+
 ID_CHUNK_BITS = 16
 
 
@@ -88,7 +90,7 @@ def with_running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        chunked.join(totals, [*group, "_chunk"])
+        skew_join(chunked, totals, [*group, "_chunk"])
         .withColumn(column, F.col("total_before") + F.sum(weight).over(so_far))
         .drop("_chunk", "chunk_total", "total_before")
     )

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 
 from carehouse.model.operational import BILLING, CSV_RECORDS, DOCTORS, FEEDBACK, MEDICAL_RECORDS
 from carehouse.plans.validation import typed_values, validate_records
-from carehouse.sources.csv_files import read_csv, read_delivery, write_csv
+from carehouse.sources.csv_files import read_csv, write_csv
+from carehouse.sources.deliveries import read_delivery
 from tests.odd_tables import TEXTS, csv_record
 from tests.support import VISITED, bag, make, settings
 
