@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carehouse.model.spec import Field
+
 # One field and the comma after it, starting where the previous field ended. The quantifiers are
 # possessive, so matching takes linear time and constant stack on fields of any length.
 FIELD_PATTERN = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
@@ -41,8 +43,20 @@ def unquote(field: Column) -> Column:
     )
 
 
-def parse_value(value: Column, data_type: T.DataType) -> Column:
-    """`value` as `data_type`, or null if it does not fit. Decimals round half away from zero."""
-    if isinstance(data_type, T.StringType):
+def parsed(value: str, field: Field) -> str:
+    """SQL for the text `value` as the field's type, null if it is not one.
+
+    Decimals round half away from zero. Expressions that exist once per column are built as SQL,
+    because the same `Column`s for all tables take thousands of calls into the JVM.
+    """
+    if isinstance(field.type, T.StringType):
         return value
-    return F.when(value.rlike(VALUE_PATTERNS[type(data_type)]), value.try_cast(data_type))
+    pattern, type_name = VALUE_PATTERNS[type(field.type)], field.type.simpleString()
+    return f"CASE WHEN {value} RLIKE r'{pattern}' THEN try_cast({value} AS {type_name}) END"
+
+
+def misfits(value: str, field: Field) -> str:
+    """SQL that is true if the text `value` is too long for the field or not of its type."""
+    if field.max_length:
+        return f"length({value}) > {field.max_length}"
+    return f"isnotnull({value}) AND isnull({parsed(value, field)})"

@@ -6,9 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from carehouse.functions.csv_fields import is_well_formed, parse_value, split_fields, unquote
+from carehouse.functions.csv_fields import is_well_formed, misfits, parsed, split_fields, unquote
 from carehouse.model.operational import CSV_FILE, OPERATIONAL_TABLES
 from carehouse.model.spec import Table
 from carehouse.operators.skew import skew_join
@@ -27,31 +26,32 @@ def validate_records(records: DataFrame, tables: Sequence[Table] = OPERATIONAL_T
         .withColumn("values", F.transform("fields", unquote))
     )
     well_formed = is_well_formed(F.col("rawtext"), F.col("fields"))
-
-    def fault(values: Column) -> Column:
-        misfit = by_table(tables, lambda table: _first_fault(table, values))
-        return F.when(well_formed, misfit).otherwise(_fault("quoting"))
-
+    fault = F.when(well_formed, by_table(tables, _first_fault)).otherwise(F.expr(_fault("quoting")))
     # As a plain column, the checks would compile into one method too large for the JVM to optimize,
     # and a filter on `problem` would move below them and split each record again for every check.
-    verdict = F.inline(F.transform(F.array("values"), fault))
+    verdict = F.inline(F.transform(F.array("csvid"), lambda _: fault))
     return split.select("csvid", *CSV_FILE, "recordno", "values", verdict)
 
 
-def by_table(tables: Sequence[Table], expression: Callable[[Table], Column]) -> Column:
-    """For each record, the expression built for its own table."""
-    tablename = F.col("tablename")
-    return F.coalesce(*(F.when(tablename == table.name, expression(table)) for table in tables))
+def by_table(tables: Sequence[Table], sql: Callable[[Table], str]) -> Column:
+    """For each record, the SQL expression built for its own table."""
+    branches = " ".join(f"WHEN '{table.name}' THEN {sql(table)}" for table in tables)
+    return F.expr(f"CASE tablename {branches} END")
+
+
+def text_value(table: Table, name: str) -> str:
+    """SQL for one column of `table` among the `values` of a validated record."""
+    return f"get(`values`, {table.field_names.index(name)})"
 
 
-def typed_value(table: Table, name: str) -> Column:
-    """One column of `table`, from the `values` of its valid records."""
-    index = table.field_names.index(name)
-    return parse_value(F.get("values", index), table.fields[index].type)
+def typed_value(table: Table, name: str) -> str:
+    """Like `text_value`, in the column's type."""
+    return parsed(text_value(table, name), table.fields[table.field_names.index(name)])
 
 
-def typed_values(table: Table) -> list[Column]:
-    return [typed_value(table, name).alias(name) for name in table.field_names]
+def typed_values(table: Table) -> list[str]:
+    """A select list that turns valid records into rows of `table`, without the id."""
+    return [f"{typed_value(table, name)} AS {name}" for name in table.field_names]
 
 
 def mark_rejected(checked: DataFrame) -> DataFrame:
@@ -74,18 +74,14 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     )
 
 
-def _first_fault(table: Table, values: Column) -> Column:
-    fault = F.when(F.size(values) != len(table.fields), _fault("field_count"))
-    for index, field in enumerate(table.fields):
-        value = values[index]
-        if field.max_length:
-            fault = fault.when(F.length(value) > field.max_length, _fault("too_long", field.name))
-        elif not isinstance(field.type, StringType):
-            misfit = value.isNotNull() & parse_value(value, field.type).isNull()
-            fault = fault.when(misfit, _fault("bad_value", field.name))
-    return fault
+def _first_fault(table: Table) -> str:
+    branches = [f"WHEN size(`values`) <> {len(table.fields)} THEN {_fault('field_count')}"]
+    for field in table.fields:
+        fault = _fault("too_long" if field.max_length else "bad_value", field.name)
+        branches.append(f"WHEN {misfits(text_value(table, field.name), field)} THEN {fault}")
+    return f"CASE {' '.join(branches)} END"
 
 
-def _fault(problem: str, column_name: str | None = None) -> Column:
+def _fault(problem: str, column_name: str | None = None) -> str:
     name = f"'{column_name}'" if column_name else "string(NULL)"
-    return F.expr(f"struct('{problem}' AS problem, {name} AS column_name)")
+    return f"struct('{problem}' AS problem, {name} AS column_name)"

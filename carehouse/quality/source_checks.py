@@ -94,7 +94,7 @@ def ignored_changes(records: DataFrame, stored: DataFrame, table: Table) -> Data
     key = list(table.natural_key)
     details = [name for name in table.field_names if name not in key]
     accepted = mark_rejected(validate_records(records, [table])).where("NOT rejected")
-    delivered = accepted.select("csvid", *typed_values(table)).alias("delivered")
+    delivered = accepted.selectExpr("csvid", *typed_values(table)).alias("delivered")
     newest = keep_last(require_present(stored, key), key, table.id).alias("stored")
     comparisons = (
         F.struct(

@@ -32,7 +32,7 @@ def parsed(spark, table, column, texts):
     """What each text becomes as the only value of a record; 'bad_value' if it is refused."""
     position = table.field_names.index(column)
     records = ["," * position + text + "," * (len(table.fields) - position - 1) for text in texts]
-    rows = validated(spark, table, records).select("problem", *typed_values(table)).collect()
+    rows = validated(spark, table, records).selectExpr("problem", *typed_values(table)).collect()
     return {text: row.problem or row[column] for text, row in zip(texts, rows)}
 
 
@@ -102,7 +102,8 @@ def test_exported_files_read_back_equal_and_pass_the_load(spark, location):
 
     assert bag(read_csv(spark, MEDICAL_RECORDS, location)) == written
     checked = validate_records(read_delivery(spark, location, VISITED), [MEDICAL_RECORDS])
-    assert bag(checked.where("problem IS NULL"), *typed_values(MEDICAL_RECORDS)) == written
+    loadable = checked.where("problem IS NULL").selectExpr(*typed_values(MEDICAL_RECORDS))
+    assert bag(loadable) == written
 
 
 @pytest.mark.parametrize("line_break", ["\n", "\r\n"])
