@@ -63,7 +63,7 @@ def page_rank(
 
     walks = [nodes.select("node", F.lit(1 / max(node_count, 1)).alias("mass"))]
     for _ in range(iterations):
-        moved = links.join(_per_node(walks[-1].toDF("source", "mass"), node_count), "source")
+        moved = _with_source_state(links, walks[-1].toDF("source", "mass"), node_count)
         arrived = moved.groupBy("target").agg(F.expr("sum(mass * share)"))
         walks.append(checkpoint(arrived.toDF("node", "mass")))
     masses = union_all(walk.withColumn("steps", F.lit(steps)) for steps, walk in enumerate(walks))
@@ -96,7 +96,7 @@ def label_communities(nodes: DataFrame, edges: DataFrame, iterations: int = 8) -
     labels = ballots.groupBy("target").agg(F.expr(strongest))
     for iteration in range(iterations):
         tallies = (
-            ballots.join(_per_node(labels.toDF("source", "label"), node_count), "source")
+            _with_source_state(ballots, labels.toDF("source", "label"), node_count)
             .groupBy("target", "label")
             .agg(F.expr("sum(vote) AS votes"), F.expr("any(source = target) AS own"))
         )
@@ -118,8 +118,10 @@ def with_ends(edges: DataFrame, per_node: DataFrame, name: str) -> DataFrame:
     return edges
 
 
-def _per_node(state: DataFrame, node_count: int) -> DataFrame:
-    return F.broadcast(state) if node_count <= BROADCAST_NODES else state
+def _with_source_state(edges: DataFrame, state: DataFrame, node_count: int) -> DataFrame:
+    if node_count <= BROADCAST_NODES:
+        return edges.join(F.broadcast(state), "source")
+    return skew_join(edges, state, ["source"])
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

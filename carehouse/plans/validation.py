@@ -13,15 +13,20 @@ from carehouse.model.spec import Table
 from carehouse.operators.skew import skew_join
 
 
+def data_records(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The records meant for `tables`, without the files' headers."""
+    names = [table.name for table in tables]
+    return records.where((F.col("recordno") != 0) & F.col("tablename").isin(names))
+
+
 def validate_records(records: DataFrame, tables: Sequence[Table] = OPERATIONAL_TABLES) -> DataFrame:
     """The data records meant for `tables`, with `values` (as text), `problem` and `column_name`.
 
     `problem` is null for a valid record. Otherwise it is 'quoting', 'field_count', or, for the
     leftmost column whose value does not fit, 'too_long' or 'bad_value'.
     """
-    wanted = (F.col("recordno") != 0) & F.col("tablename").isin([table.name for table in tables])
     split = (
-        records.where(wanted)
+        data_records(records, tables)
         .withColumn("fields", split_fields(F.col("rawtext")))
         .withColumn("values", F.transform("fields", unquote))
     )

@@ -14,10 +14,12 @@ class Folder:
     """A folder, which need not exist yet. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        given = self._hadoop_path(path)
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._files.makeQualified(given)
+        # Absolute, because a catalog resolves relative paths against its own folder.
+        self.path: str = self._root.toString()
 
     def create(self) -> None:
         self._files.mkdirs(self._root)

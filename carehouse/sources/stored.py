@@ -27,7 +27,6 @@ class StoredTable:
         self.spark = spark
         self.table = table
         self.folder = Folder(spark, f"{location}/{table.name}")
-        self._location = location
 
     def batches(self) -> list[int]:
         """Numbers of the finished batches, ascending."""
@@ -81,7 +80,8 @@ class StoredTable:
 
     def _register_batches(self, database: str, name: str) -> None:
         self.folder.create()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {self._location!r}")
+        location = self.folder.path.rpartition("/")[0]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location!r}")
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {database}.{name}
             ({self.table.schema.toDDL()}, {BATCH} INT) USING parquet

@@ -113,10 +113,8 @@ def test_records_are_reassembled_across_file_splits(spark, tmp_path, line_break)
     ]
     (tmp_path / "Doctors_01.CSV").write_bytes(line_break.join(texts).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        records = bag(
-            read_delivery(spark, str(tmp_path), VISITED), "tablename", "recordno", "rawtext"
-        )
-    assert records == Counter(("doctors", n, text) for n, text in enumerate(texts))
+        records = bag(read_delivery(spark, str(tmp_path), VISITED).drop("csvid", "delivered"))
+    assert records == Counter(("doctors", "Doctors_01.CSV", *record) for record in enumerate(texts))
 
 
 def test_a_missing_delivery_is_an_error(spark, location):

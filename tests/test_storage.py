@@ -1,3 +1,4 @@
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -29,6 +30,13 @@ def test_a_snapshot_table_shows_its_newest_batch(spark, location):
     assert bag(table.read(), "phone") == {"new": 1}
 
 
+def test_a_table_at_a_relative_location_can_be_registered(spark, location):
+    table = StoredTable(spark, os.path.relpath(f"{location}/ward 7"), DOCTORS)
+    table.write(1, make(spark, DOCTORS, {}))
+    table.register("relative")
+    assert bag(spark.table("relative.doctors")) == bag(table.read()) != {}
+
+
 def test_renaming_never_replaces(spark, tmp_path):
     (tmp_path / "old").mkdir()
     (tmp_path / "new").mkdir()
