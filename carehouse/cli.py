@@ -11,6 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from carehouse.model.operational import OPERATIONAL_TABLES, WAREHOUSE_SOURCES
+from carehouse.operators.constraints import enforce_constraints
 from carehouse.plans.export import export_tables
 from carehouse.plans.ingest import OperationalStore, load_csv, load_summary
 from carehouse.plans.nightly import run_nightly
@@ -62,8 +63,12 @@ def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Check the warehouse's foreign keys; exit with an error if one dangles."""
-    coverage = materialize(key_coverage(Warehouse(spark, options.warehouse)))
+    """Check the whole warehouse's keys, required columns and lengths; fail if a rule is broken."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for_each(
+        spark, lambda table: enforce_constraints(warehouse.read(table), table), warehouse.stored
+    )
+    coverage = materialize(key_coverage(warehouse))
     coverage.orderBy("table_name", "key_column").show(truncate=False)
     if not coverage.where("dangling_keys > 0").isEmpty():
         raise SystemExit("the warehouse has dangling keys")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.model.operational import VISIT
@@ -42,18 +42,23 @@ def estimate_bills(
     past = materialize(skew_join(completed, first_bills, VISIT).select(*PRICE_FACTORS, "actual"))
     future = visits.where(~before_cutoff)
 
-    base = past.agg(F.percentile_approx("actual", 0.5)).first()[0]
+    base = past.agg(_median(F.col("actual"))).first()[0]
     if base is None:
         return future.select("appointmentid", F.lit(0.0).alias("estimated_amount"))
     past, future = (rows.withColumn("fitted", F.lit(base)) for rows in (past, future))
     for factor in PRICE_FACTORS:
-        median = F.percentile_approx(F.col("actual") - F.col("fitted"), 0.5, accuracy=1000)
+        median = _median(F.col("actual") - F.col("fitted"))
         trust = F.count("*") / (F.count("*") + PRIOR_VISITS)
         effects = materialize(past.groupBy(factor).agg((median * trust).alias("effect")))
         past, future = (_apply(rows, effects, factor) for rows in (past, future))
     return future.select("appointmentid", F.exp("fitted").alias("estimated_amount"))
 
 
+def _median(log_ratio: Column) -> Column:
+    """Exact to a percent. Rounding leaves a few thousand distinct values to count at most."""
+    return F.median(F.rint(log_ratio * 100)) / 100
+
+
 def _apply(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     joined = skew_join(rows, effects, [factor], "left")
     return joined.withColumn("fitted", F.expr("fitted + nvl(effect, 0)")).drop("effect")

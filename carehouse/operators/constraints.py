@@ -14,10 +14,13 @@ class ConstraintError(ValueError):
     """Rows break a rule of their table."""
 
 
-def violations(rows: DataFrame, table: Table) -> DataFrame:
+def violations(rows: DataFrame, table: Table, lengths: bool = True) -> DataFrame:
     """One row per primary key whose rows break a rule, with the first such `rule`."""
     key = [table.id] if table.id else list(table.natural_key)
-    rules = _row_rules(table, key)
+    required = [*key, *(field.name for field in table.fields if field.required)]
+    rules = {f"{name} is null": F.isnull(name) for name in required}
+    if lengths:
+        rules.update(_length_rules(table))
     broken = F.coalesce(*(F.when(rule, index) for index, rule in enumerate(rules.values())))
     per_key = rows.groupBy(*key).agg(F.count("*").alias("copies"), F.min(broken).alias("broken"))
     rule = F.when(F.col("copies") > 1, "key is repeated").otherwise(
@@ -26,20 +29,18 @@ def violations(rows: DataFrame, table: Table) -> DataFrame:
     return per_key.select(*key, rule.alias("rule")).where("rule IS NOT NULL")
 
 
-def enforce_constraints(rows: DataFrame, table: Table) -> None:
+def enforce_constraints(rows: DataFrame, table: Table, lengths: bool = True) -> None:
     """Raise `ConstraintError`, naming some offending keys, if any row breaks a rule."""
-    found = violations(rows, table)
+    found = violations(rows, table, lengths)
     examples = found.orderBy(*found.columns).take(EXAMPLES_IN_ERROR)
     if examples:
         details = "; ".join(f"{row.rule} at key {row[0]!r}" for row in examples)
         raise ConstraintError(f"{table.name}: {details}")
 
 
-def _row_rules(table: Table, key: list[str]) -> dict[str, Column]:
-    required = [*key, *(field.name for field in table.fields if field.required)]
-    rules = {f"{name} is null": F.isnull(name) for name in required}
-    for field in table.fields:
-        if field.max_length:
-            too_long = F.length(field.name) > field.max_length
-            rules[f"{field.name} is longer than {field.max_length}"] = too_long
-    return rules
+def _length_rules(table: Table) -> dict[str, Column]:
+    return {
+        f"{field.name} is longer than {field.max_length}": F.length(field.name) > field.max_length
+        for field in table.fields
+        if field.max_length
+    }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,8 +48,12 @@ class Warehouse:
         return self.stored[table].read()
 
     def write(self, table: Table, run: int, rows: DataFrame) -> None:
-        """Store a run's rows, unless they break a key, NOT NULL or length rule."""
-        self.stored[table].write(run, rows, check=lambda found: enforce_constraints(found, table))
+        """Store a run's rows, unless a key is repeated or a required column is null.
+
+        Text is not read again to measure it: it is copied from columns with the same limits.
+        """
+        check = partial(enforce_constraints, table=table, lengths=False)
+        self.stored[table].write(run, rows, check)
 
     def allowed_specialties(self) -> list[str]:
         """The default specialties and those added to the allow-list."""

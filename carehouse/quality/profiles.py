@@ -6,27 +6,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType, StructField
 
-from carehouse.model.spec import Table, flag, text
+from carehouse.model.spec import Table, flag, integer, text
 from carehouse.operators.rows import union_all
 from carehouse.sources.literals import literal_rows
 
-COLUMNS = Table("columns", (text("table_name"), text("column_name"), flag("is_text")))
+COLUMNS = Table(
+    "columns", (integer("column_no"), text("table_name"), text("column_name"), flag("is_text"))
+)
 
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: rows, nulls, exact distinct values and, for text, the total code points."""
-    column = ["table_name", "column_name"]
-    cells = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", *(f"string({c}) AS {c}" for c in rows.columns))
-        .unpivot("table_name", None, "column_name", "value")
-        for name, rows in tables.items()
-    )
+    columns, cells = [], []
+    for name, rows in tables.items():
+        numbered = list(enumerate(rows.schema, start=len(columns)))
+        columns += [(n, name, field.name, field.dataType == StringType()) for n, field in numbered]
+        pairs = ", ".join(f"{n}, {_as_text(field)}" for n, field in numbered)
+        cells.append(rows.selectExpr(f"stack({len(numbered)}, {pairs}) AS (column_no, value)"))
     measured = (
-        cells.groupBy(*column, "value")
+        union_all(cells)
+        .groupBy("column_no", "value")
         .count()
-        .groupBy(*column)
+        .groupBy("column_no")
         .agg(
             F.expr("sum(count) AS row_count"),
             F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
@@ -34,15 +37,16 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
             F.expr("sum(count * length(value)) AS char_count"),
         )
     )
-    declared = [
-        (name, field.name, isinstance(field.dataType, StringType))
-        for name, rows in tables.items()
-        for field in rows.schema
-    ]
     return (
-        literal_rows(spark, declared, COLUMNS.schema)
-        .join(measured, column, "left")
+        literal_rows(spark, columns, COLUMNS.schema)
+        .join(measured, "column_no", "left")
         .fillna(0)
         .withColumn("char_count", F.when(F.col("is_text"), F.col("char_count")))
-        .drop("is_text")
+        .drop("column_no", "is_text")
     )
+
+
+def _as_text(field: StructField) -> str:
+    """SQL for text that tells a column's values apart. Day numbers are cheaper than formatting."""
+    name = f"`{field.name}`"
+    return f"string(unix_date({name}))" if field.dataType == DateType() else f"string({name})"

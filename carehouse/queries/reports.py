@@ -17,6 +17,7 @@ from carehouse.model.operational import (
     OPERATIONAL_TABLES,
     PATIENTS,
 )
+from carehouse.model.warehouse import WAREHOUSE_TABLES
 from carehouse.plans import reports
 from carehouse.plans.history import replay_loads
 from carehouse.plans.nightly import run_nightly
@@ -40,7 +41,7 @@ def report_satisfaction_by_specialty(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Mean rating per specialty, highest first, from a new warehouse."""
-    warehouse = first_load(spark, data_dir, as_of, SATISFACTION_SOURCES)
+    warehouse = first_load(spark, data_dir, as_of, SATISFACTION_SOURCES, WAREHOUSE_TABLES)
     return reports.satisfaction_by_specialty(warehouse)
 
 

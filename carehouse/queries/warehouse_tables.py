@@ -43,6 +43,9 @@ from carehouse.sources.folders import new_workspace
 from carehouse.sources.parquet import read_table, read_tables
 from carehouse.sources.stored import StoredTable
 
+# No table refers to the specialty dimension, so it is loaded only where it is asked for.
+LINKED_TABLES = tuple(table for table in WAREHOUSE_TABLES if table is not DIM_SPECIALTY)
+
 KEYED_BILLS = Table("keyed_bills", id="billing_id", fields=(bigint("billid"), *BILLING.fields))
 
 
@@ -51,7 +54,7 @@ def first_load(
     data_dir: str,
     as_of: datetime,
     sources: Sequence[Table] = WAREHOUSE_SOURCES,
-    tables: Sequence[Table] = WAREHOUSE_TABLES,
+    tables: Sequence[Table] = LINKED_TABLES,
 ) -> Warehouse:
     """A new warehouse with those of `tables` that `sources` feed."""
     scans = read_tables(spark, data_dir, sources)

@@ -182,6 +182,22 @@ def test_visit_bill_pairs(spark, odd_dir, location, deliver):
     assert expected and bag(matches.read()) == expected
 
 
+def test_a_running_stream_takes_its_files_one_at_a_time(spark, tmp_path, location):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number, row in enumerate(fill(APPOINTMENTS, [{}, {}])):
+        write_parquet(landing / f"{number}.parquet", APPOINTMENTS, [row])
+    report = LiveWorkload(spark, location)
+    feed = read_feed(spark, str(landing), APPOINTMENTS, files_per_batch=1)
+    query = report.follow(feed, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and query.lastProgress.batchId >= 1
+    finally:
+        query.stop()
+    assert bag(report.read(), "bookings", "visits") == {(2, 1): 1}
+
+
 def test_totals_store_changed_keys_only_between_full_copies(spark, location, monkeypatch):
     monkeypatch.setattr(memory, "BATCHES_PER_FULL_COPY", 3)
     totals = memory.RunningTotals(spark, location, SPECIALTY_RATINGS)

@@ -4,8 +4,10 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from carehouse.analytics import doctors, revenue
+from carehouse.cli import main
 from carehouse.model.operational import DOCTORS, WAREHOUSE_SOURCES
 from carehouse.model.warehouse import (
     ALLOWED_SPECIALTIES,
@@ -18,6 +20,7 @@ from carehouse.model.warehouse import (
     WAREHOUSE_TABLES,
 )
 from carehouse.operators.constraints import ConstraintError
+from carehouse.operators.keys import assign_keys
 from carehouse.plans.parallel import for_each
 from carehouse.plans.star import PreviewStar, StoredStar
 from carehouse.plans.warehouse import Warehouse
@@ -147,13 +150,30 @@ def test_the_stored_allow_list_can_be_extended(spark, location):
     assert warehouse.read(ALLOWED_SPECIALTIES).count() == 6
 
 
-def test_a_batch_that_breaks_a_rule_fails_the_run_and_stays_invisible(spark, location):
-    sources = make_sources(spark, patients=[{}, {"gender": "unknown"}])
-    with pytest.raises(ConstraintError, match="gender is longer than 1"):
+@pytest.mark.parametrize(
+    "spoilt, rule",
+    [({"patient_id": 1}, "key is repeated"), ({"fullname": None}, "fullname is null")],
+)
+def test_a_batch_that_breaks_a_rule_fails_the_run_and_stays_invisible(
+    spark, location, monkeypatch, spoilt, rule
+):
+    def faulty_keys(*arguments):
+        return assign_keys(*arguments).withColumns({k: F.lit(v) for k, v in spoilt.items()})
+
+    monkeypatch.setattr("carehouse.plans.warehouse_load.assign_keys", faulty_keys)
+    sources = make_sources(spark, patients=[{}, {}])
+    with pytest.raises(ConstraintError, match=rule):
         load_warehouse(spark, sources, location, NOW, tables=[DIM_PATIENT])
     assert Warehouse(spark, location).read(DIM_PATIENT).isEmpty()
 
 
+def test_the_check_command_finds_text_beyond_its_limit(spark, location):
+    sources = make_sources(spark, patients=[{}, {"gender": "unknown"}])
+    load_warehouse(spark, sources, location, NOW, tables=[DIM_PATIENT])
+    with pytest.raises(ConstraintError, match="gender is longer than 1"):
+        main(["check", location])
+
+
 def test_dangling_keys_are_counted(spark, location):
     warehouse = Warehouse(spark, location)
     stray = make(spark, FACT_BILLING, {"billid": 1, "doctor_id": 9, "billing_year": 2025})
