@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An appointment this many days old counts half as much as today's.
@@ -49,7 +49,7 @@ def forecast_demand(appointments: DataFrame, last_day: date, horizon_days: int =
     )
 
 
-def _recency(age):
+def _recency(age: int | Column) -> float | Column:
     return 0.5 ** (age / HALF_LIFE_DAYS)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carehouse.model.operational import PATIENT
 from carehouse.operators.skew import skew_join
+from carehouse.sources.folders import checkpoint
 
 FEATURE_SLOTS = 2**12
 
@@ -87,7 +88,7 @@ def _predict(
 
     records = past.groupBy(*PATIENT).agg(F.sum("label").alias("hits"), F.count("*").alias("tries"))
     # Rows with equal features are fitted as one weighted row, so iterations cost next to nothing.
-    training = (
+    training = checkpoint(
         skew_join(past, records, PATIENT, "left")
         .withColumn("record", record(F.expr("nvl(hits - label, 0)"), F.expr("nvl(tries - 1, 0)")))
         .groupBy(*traits, "record", "label")

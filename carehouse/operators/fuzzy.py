@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
@@ -53,7 +53,7 @@ def _with_signatures(rows: DataFrame, text: str, cuts: Sequence[tuple[int, ...]]
     first, second, middle_shift, end_shift = (F.col("_cut")[index] for index in range(4))
     length = F.length(text) - end_shift
 
-    def start_of(segment):
+    def start_of(segment: Column) -> Column:
         return F.floor(segment * length / SEGMENTS).cast("int")
 
     middle_start = start_of(first + 1)

@@ -114,6 +114,7 @@ class PreviewStar:
 
     def __init__(self, sources: Mapping[str, DataFrame], as_of: datetime):
         self.staging = Staging(sources, as_of)
+        self._pinned: set[str] = set()
 
     @cached_property
     def doctors(self) -> DataFrame:
@@ -157,9 +158,10 @@ class PreviewStar:
 
     def pin(self, *lookups: str) -> None:
         """Compute the named lookups once, for a job that resolves many batches against them."""
-        frames = [getattr(self, name) for name in lookups]
-        for name, rows in zip(lookups, for_each(frames[0].sparkSession, materialize, frames)):
+        due = {name: getattr(self, name) for name in lookups if name not in self._pinned}
+        for name, rows in zip(due, for_each(self.doctors.sparkSession, materialize, due.values())):
             setattr(self, name, rows)
+            self._pinned.add(name)
 
     def resolve_bills(self, bills: DataFrame) -> DataFrame:
         """The `bills` view of any cleansed staged bills."""

@@ -24,7 +24,7 @@ def rejected_rows(staging: Staging) -> DataFrame:
         ("patients", "patientid", staging.extract("patients"), patient_rules(staging.as_of)),
         ("billing", "billid", staging.extract("billing"), bill_rules(staging.as_of)),
     ]
-    judged = union_all(
+    explained = union_all(
         rows.select(
             F.lit(name).alias("table_name"),
             F.col(row_id).alias("row_id"),
@@ -32,7 +32,7 @@ def rejected_rows(staging: Staging) -> DataFrame:
         )
         for name, row_id, rows, rules in checks
     )
-    return judged.where("reason IS NOT NULL")
+    return explained.where("reason IS NOT NULL")
 
 
 def reconcile_billing(star: PreviewStar) -> DataFrame:

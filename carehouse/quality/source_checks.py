@@ -29,31 +29,31 @@ from carehouse.operators.skew import skew_join
 from carehouse.plans.validation import mark_rejected, typed_values, validate_records
 
 
-class Reference(NamedTuple):
+class ForeignKey(NamedTuple):
     child: Table
     columns: tuple[str, ...]
     parent: Table
     parent_columns: tuple[str, ...]
 
 
-REFERENCES = (
-    Reference(APPOINTMENTS, ("doctorfullname",), DOCTORS, DOCTORS.natural_key),
-    Reference(MEDICAL_RECORDS, ("doctorfullname",), DOCTORS, DOCTORS.natural_key),
-    Reference(APPOINTMENTS, PATIENT, PATIENTS, PATIENTS.natural_key),
-    Reference(MEDICAL_RECORDS, PATIENT, PATIENTS, PATIENTS.natural_key),
-    Reference(BILLING, PATIENT, PATIENTS, PATIENTS.natural_key),
-    Reference(INSURANCE, PATIENT, PATIENTS, PATIENTS.natural_key),
-    Reference(BILLING, VISIT, APPOINTMENTS, VISIT),
-    Reference(FEEDBACK, FEEDBACK.natural_key, APPOINTMENTS, FEEDBACK.natural_key),
-    Reference(PRESCRIPTIONS, RECORD, MEDICAL_RECORDS, RECORD),
+FOREIGN_KEYS = (
+    ForeignKey(APPOINTMENTS, ("doctorfullname",), DOCTORS, DOCTORS.natural_key),
+    ForeignKey(MEDICAL_RECORDS, ("doctorfullname",), DOCTORS, DOCTORS.natural_key),
+    ForeignKey(APPOINTMENTS, PATIENT, PATIENTS, PATIENTS.natural_key),
+    ForeignKey(MEDICAL_RECORDS, PATIENT, PATIENTS, PATIENTS.natural_key),
+    ForeignKey(BILLING, PATIENT, PATIENTS, PATIENTS.natural_key),
+    ForeignKey(INSURANCE, PATIENT, PATIENTS, PATIENTS.natural_key),
+    ForeignKey(BILLING, VISIT, APPOINTMENTS, VISIT),
+    ForeignKey(FEEDBACK, FEEDBACK.natural_key, APPOINTMENTS, FEEDBACK.natural_key),
+    ForeignKey(PRESCRIPTIONS, RECORD, MEDICAL_RECORDS, RECORD),
 )
 
 
 def broken_references(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per child row and reference that has a 'null_key' or finds 'no_parent'."""
+    """One row per child row and foreign key that has a 'null_key' or finds 'no_parent'."""
 
-    def broken(reference: Reference) -> DataFrame:
-        child, columns, parent, parent_columns = reference
+    def broken(foreign_key: ForeignKey) -> DataFrame:
+        child, columns, parent, parent_columns = foreign_key
         parents = sources[parent.name].select(*parent_columns).distinct().toDF(*columns)
         return skew_join(sources[child.name], parents, columns, "left_anti").select(
             F.lit(child.name).alias("child_table"),
@@ -62,7 +62,7 @@ def broken_references(sources: Mapping[str, DataFrame]) -> DataFrame:
             F.when(any_null(columns), "null_key").otherwise("no_parent").alias("problem"),
         )
 
-    return union_all(map(broken, REFERENCES))
+    return union_all(map(broken, FOREIGN_KEYS))
 
 
 def repeated_keys(sources: Mapping[str, DataFrame]) -> DataFrame:

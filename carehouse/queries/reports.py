@@ -18,12 +18,13 @@ from carehouse.model.operational import (
     PATIENTS,
 )
 from carehouse.model.warehouse import WAREHOUSE_TABLES
+from carehouse.operators.skew import skew_join
 from carehouse.plans import reports
 from carehouse.plans.history import replay_loads
 from carehouse.plans.nightly import run_nightly
 from carehouse.queries import SNAPSHOT_TIME
 from carehouse.queries.warehouse_tables import first_load
-from carehouse.sources.folders import new_workspace
+from carehouse.sources.folders import materialize, new_workspace
 from carehouse.sources.parquet import read_table, read_tables
 
 SATISFACTION_SOURCES = (DOCTORS, PATIENTS, APPOINTMENTS, FEEDBACK)
@@ -52,7 +53,12 @@ def satisfaction_after_repeated_loads(
 
     Each rating stays under the specialty that its doctor had in the run that loaded it.
     """
-    sources = read_tables(spark, data_dir, SATISFACTION_SOURCES)
+    sources = dict(read_tables(spark, data_dir, SATISFACTION_SOURCES))
+    # An unrated appointment cannot affect this report, so it need not go through every run.
+    rated = sources[FEEDBACK.name].select(*FEEDBACK.natural_key).distinct()
+    sources[APPOINTMENTS.name] = materialize(
+        skew_join(sources[APPOINTMENTS.name], rated, FEEDBACK.natural_key, "left_semi")
+    )
     extracts = read_table(spark, data_dir, DOCTOR_EXTRACTS)
     warehouse = replay_loads(spark, sources, extracts, new_workspace(spark, "warehouse"), as_of)
     return reports.satisfaction_by_specialty(warehouse)

@@ -1,6 +1,7 @@
 SELECT 'doctors' AS table_name, doctorid AS row_id,
     CASE
-        WHEN specialty NOT IN ('Cardiology', 'Neurology', 'Orthopedics', 'Pediatrics', 'Dermatology')
+        WHEN specialty NOT IN
+            ('Cardiology', 'Neurology', 'Orthopedics', 'Pediatrics', 'Dermatology')
             THEN 'specialty_not_allowed'
         WHEN fullname IS NULL OR phone IS NULL OR email IS NULL THEN 'missing_value'
         ELSE 'duplicate'

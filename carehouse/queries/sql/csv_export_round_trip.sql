@@ -1,26 +1,34 @@
 WITH cells (tablename, column_name, cell) AS (
-    SELECT 'doctors', * FROM (SELECT COLUMNS(* EXCLUDE doctorid)::VARCHAR FROM doctors)
+    SELECT 'doctors', *
+    FROM (SELECT COLUMNS(* EXCLUDE doctorid)::VARCHAR FROM doctors)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'patients', * FROM (SELECT COLUMNS(* EXCLUDE patientid)::VARCHAR FROM patients)
+    SELECT 'patients', *
+    FROM (SELECT COLUMNS(* EXCLUDE patientid)::VARCHAR FROM patients)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'appointments', * FROM (SELECT COLUMNS(* EXCLUDE appointmentid)::VARCHAR FROM appointments)
+    SELECT 'appointments', *
+    FROM (SELECT COLUMNS(* EXCLUDE appointmentid)::VARCHAR FROM appointments)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'medicalrecords', * FROM (SELECT COLUMNS(* EXCLUDE recordid)::VARCHAR FROM medicalrecords)
+    SELECT 'medicalrecords', *
+    FROM (SELECT COLUMNS(* EXCLUDE recordid)::VARCHAR FROM medicalrecords)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'billing', * FROM (SELECT COLUMNS(* EXCLUDE billid)::VARCHAR FROM billing)
+    SELECT 'billing', *
+    FROM (SELECT COLUMNS(* EXCLUDE billid)::VARCHAR FROM billing)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'prescriptions', * FROM (SELECT COLUMNS(* EXCLUDE prescriptionid)::VARCHAR FROM prescriptions)
+    SELECT 'prescriptions', *
+    FROM (SELECT COLUMNS(* EXCLUDE prescriptionid)::VARCHAR FROM prescriptions)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'insurancedetails', * FROM (SELECT COLUMNS(* EXCLUDE insuranceid)::VARCHAR FROM insurancedetails)
+    SELECT 'insurancedetails', *
+    FROM (SELECT COLUMNS(* EXCLUDE insuranceid)::VARCHAR FROM insurancedetails)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'appointmentfeedback', * FROM (SELECT COLUMNS(* EXCLUDE feedbackid)::VARCHAR FROM appointmentfeedback)
+    SELECT 'appointmentfeedback', *
+    FROM (SELECT COLUMNS(* EXCLUDE feedbackid)::VARCHAR FROM appointmentfeedback)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT l.tablename AS table_name, l.column_name,

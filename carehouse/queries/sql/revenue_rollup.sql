@@ -5,7 +5,8 @@ SELECT
     specialty, billing_year, billing_month, count(*) AS fact_rows,
     sum(amount)::DECIMAL(20, 2) AS total_amount
 FROM (
-    SELECT *, year(billingdate)::INTEGER AS billing_year, month(billingdate)::INTEGER AS billing_month
+    SELECT *, year(billingdate)::INTEGER AS billing_year,
+        month(billingdate)::INTEGER AS billing_month
     FROM billing_facts
 )
 GROUP BY ROLLUP (specialty, billing_year, billing_month)

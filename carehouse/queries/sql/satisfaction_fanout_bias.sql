@@ -1,7 +1,9 @@
 WITH sums AS (
     SELECT specialty, count(*) AS ratings, sum(facts)::BIGINT AS rating_facts,
         sum(rating) AS points, sum(rating * facts) AS fact_points
-    FROM (SELECT specialty, feedbackid, rating, count(*) AS facts FROM satisfaction_facts GROUP BY ALL)
+    FROM (
+        SELECT specialty, feedbackid, rating, count(*) AS facts FROM satisfaction_facts GROUP BY ALL
+    )
     WHERE specialty IS NOT NULL AND rating IS NOT NULL
     GROUP BY specialty
 )

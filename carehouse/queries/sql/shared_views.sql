@@ -6,18 +6,20 @@ doctor_copies AS (
     SELECT *, false AS is_today FROM doctor_extracts
 ),
 kept_copies AS (
-    SELECT *, doctorid = max(doctorid) OVER (PARTITION BY is_today, extractdate, fullname) AS is_last
+    SELECT *,
+        doctorid = max(doctorid) OVER (PARTITION BY is_today, extractdate, fullname) AS is_last
     FROM (
         SELECT * FROM doctor_copies
         WHERE fullname IS NOT NULL AND phone IS NOT NULL AND email IS NOT NULL
             AND (specialty IS NULL OR specialty IN
                 ('Cardiology', 'Neurology', 'Orthopedics', 'Pediatrics', 'Dermatology'))
-        QUALIFY specialty IS NULL
-            OR doctorid = min(doctorid) OVER (PARTITION BY is_today, extractdate, fullname, specialty)
+        QUALIFY specialty IS NULL OR doctorid = min(doctorid)
+            OVER (PARTITION BY is_today, extractdate, fullname, specialty)
     )
 ),
 current_doctors AS (
-    SELECT fullname AS doctor_name, specialty, phone, email FROM kept_copies WHERE is_today AND is_last
+    SELECT fullname AS doctor_name, specialty, phone, email FROM kept_copies
+    WHERE is_today AND is_last
 ),
 previous_doctors AS (
     SELECT fullname AS doctor_name, specialty, phone, email FROM kept_copies

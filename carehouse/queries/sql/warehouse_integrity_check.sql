@@ -9,10 +9,12 @@ SELECT *, 0::BIGINT AS dangling_keys FROM (
     SELECT 'fact_billing', unnest(['patient_id', 'doctor_id', 'datetime_id', 'appointment_id']),
         count(*), unnest([0, 0, 0, count(*) - count(booked)])
     FROM billing_facts
-    LEFT JOIN (SELECT DISTINCT * EXCLUDE (appointmentid, reason, status), 1 AS booked FROM appointments)
-        USING (patientfullname, patientbirthdate, doctorfullname, appointmentdate)
+    LEFT JOIN (
+        SELECT DISTINCT * EXCLUDE (appointmentid, reason, status), 1 AS booked FROM appointments
+    ) USING (patientfullname, patientbirthdate, doctorfullname, appointmentdate)
     UNION ALL
-    SELECT 'fact_satisfaction', unnest(['patient_id', 'doctor_id', 'datetime_id', 'appointment_id']),
+    SELECT 'fact_satisfaction',
+        unnest(['patient_id', 'doctor_id', 'datetime_id', 'appointment_id']),
         count(*), unnest([0, 0, count(*) - count(feedbackdate), count(*) - count(appointmentid)])
     FROM satisfaction_facts
 )

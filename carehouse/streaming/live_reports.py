@@ -57,7 +57,10 @@ BOOKED_VISITS = Table(
 
 
 class LiveBilling:
-    """This year's billing facts per doctor: their number, their sum and the latest billing date."""
+    """A year's billing facts per doctor: their number, their sum and the latest billing date.
+
+    The year is that of the run time. Give each year a location of its own.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._location = location

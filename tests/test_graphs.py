@@ -16,6 +16,11 @@ from carehouse.queries.quality import orphan_patient_matches
 from tests.support import VISITED, bag, edit_distance, make, read_rows
 
 
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, data_root, odd_dir):
+    return f"{data_root}/sf0.01" if request.param == "sample" else odd_dir
+
+
 def plain_page_rank(nodes, weights, iterations):
     outflow = Counter()
     for (source, _), weight in weights.items():
@@ -55,10 +60,10 @@ def test_page_rank_is_the_same_beyond_the_broadcast_limit(spark, monkeypatch):
     assert dict(scores.collect()) == pytest.approx(plain_page_rank(nodes, weights, 4), rel=1e-12)
 
 
-def test_flow_rank_equals_twenty_plain_iterations(spark, odd_dir):
+def test_flow_rank_equals_twenty_plain_iterations(spark, data_dir):
     visits = [
         row
-        for row in read_rows(odd_dir, APPOINTMENTS)
+        for row in read_rows(data_dir, APPOINTMENTS)
         if row["status"] == "Completed" and all(row[name] is not None for name in VISIT)
     ]
     paths = defaultdict(list)
@@ -67,7 +72,7 @@ def test_flow_rank_equals_twenty_plain_iterations(spark, odd_dir):
     weights = Counter((a, b) for path in paths.values() for a, b in pairwise(path) if a != b)
     doctors = {row["doctorfullname"] for row in visits}
 
-    ranked = doctor_patient_flow_rank(spark, odd_dir).collect()
+    ranked = doctor_patient_flow_rank(spark, data_dir).collect()
     assert {row.doctor_name: row.inflow for row in ranked} == {
         doctor: sum(w for (_, target), w in weights.items() if target == doctor)
         for doctor in doctors
@@ -102,13 +107,13 @@ def test_planted_teams_are_found_despite_a_duty_doctor_and_a_stand_in_patient(sp
     assert tuple(found["alone"]) == ("alone", "alone", 1, None)
 
 
-def test_orphans_get_their_nearest_registered_name(spark, odd_dir):
+def test_orphans_get_their_nearest_registered_name(spark, data_dir):
     fold = str.maketrans(ascii_uppercase, ascii_lowercase)
-    patients = [row for row in read_rows(odd_dir, PATIENTS) if row["fullname"] is not None]
+    patients = [row for row in read_rows(data_dir, PATIENTS) if row["fullname"] is not None]
     registered = {(row["fullname"], row["birthdate"]) for row in patients}
     named = Counter(
         (row["patientfullname"], row["patientbirthdate"])
-        for row in read_rows(odd_dir, APPOINTMENTS)
+        for row in read_rows(data_dir, APPOINTMENTS)
     )
     expected = Counter()
     for (name, born), count in named.items():
@@ -127,7 +132,7 @@ def test_orphans_get_their_nearest_registered_name(spark, odd_dir):
             expected[name, born, count, patientid, match, edits] += 1
 
     assert {row[-1] for row in expected} >= {None, 0, 1}
-    assert bag(orphan_patient_matches(spark, odd_dir)) == expected
+    assert bag(orphan_patient_matches(spark, data_dir)) == expected
 
 
 @pytest.mark.parametrize(

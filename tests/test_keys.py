@@ -41,5 +41,14 @@ def test_numbering_restarts_within_each_group(spark):
     }
 
 
+@pytest.mark.parametrize("issue", [assign_keys, number_rows])
+def test_keys_stay_the_same_when_shuffle_output_is_lost(spark, issue):
+    keyed = issue(spark.range(20_000).repartition(5), "key", ["id"])
+    before = bag(keyed)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(keyed) == before
+
+
 def test_numbering_no_rows(spark):
     assert number_rows(spark.range(0), "n", ["id"]).collect() == []

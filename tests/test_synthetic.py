@@ -17,7 +17,7 @@ from carehouse.model.operational import (
 )
 from carehouse.model.warehouse import DEFAULT_SPECIALTIES
 from carehouse.plans.synthetic import Inventor, Parents
-from carehouse.quality.source_checks import REFERENCES
+from carehouse.quality.source_checks import FOREIGN_KEYS
 from carehouse.queries import synthetic
 from carehouse.sources.parquet import read_table
 from tests.support import NOW, bag, make, read_rows
@@ -110,7 +110,7 @@ def test_a_whole_hospital_is_complete_valid_and_consistent(spark):
         for field in table.fields:
             values = [row[field.name] for row in made[table.name]]
             assert all(value and len(str(value)) <= (field.max_length or 200) for value in values)
-    for child, columns, parent, parent_columns in REFERENCES:
+    for child, columns, parent, parent_columns in FOREIGN_KEYS:
         keys = {tuple(row[name] for name in parent_columns) for row in made[parent.name]}
         assert {tuple(row[name] for name in columns) for row in made[child.name]} <= keys
     assert all(
