@@ -25,6 +25,9 @@ ASSOCIATION = 1.5
 
 NAMING_WORDS = 8
 
+# What is left of "n/a" and similar ways of saying nothing.
+PLACEHOLDERS = ["n", "na", "null"]
+
 
 def recurring_themes(feedback: DataFrame, language: str = "english") -> DataFrame:
     """One row per theme, those with the most low ratings first.
@@ -75,7 +78,7 @@ def _wordings(feedback: DataFrame, language: str) -> DataFrame:
         F.sum(rating).alias("points"),
         F.count_if(rating <= LOW_RATING).alias("low_ratings"),
     )
-    stop_words = StopWordsRemover.loadDefaultStopWords(language)
+    stop_words = StopWordsRemover.loadDefaultStopWords(language) + PLACEHOLDERS
     remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words)
     worded = remover.transform(counted.withColumn("words", words("text")))
     return worded.where("size(terms) > 0").drop("text", "words")
