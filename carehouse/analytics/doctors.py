@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carehouse.functions.measures import total
+from carehouse.model.warehouse import TRACKED_DOCTOR_COLUMNS
+from carehouse.operators.rows import keep_last
 from carehouse.plans.star import Star, fact_amount, rating_count, rating_points
 
 
@@ -44,3 +46,23 @@ def attendance(star: Star) -> DataFrame:
         )
         .withColumn("no_show_rate", F.expr("try_divide(no_shows, completed + no_shows)"))
     )
+
+
+def change_log(doctor_history: DataFrame) -> DataFrame:
+    """One row per doctor, day and tracked column whose value changed on that day.
+
+    `doctor_history` is the doctor dimension or cleansed extracts. Only a day's last state counts,
+    so versions that opened and closed on the same day do not show.
+    """
+    daily = keep_last(doctor_history, ["fullname", "effective_date"], "doctorid")
+    by_day = Window.partitionBy("fullname").orderBy("effective_date")
+    comparisons = ", ".join(f"'{name}', earlier.{name}, {name}" for name in TRACKED_DOCTOR_COLUMNS)
+    return (
+        daily.withColumn("earlier", F.lag(F.struct(*TRACKED_DOCTOR_COLUMNS)).over(by_day))
+        .where("earlier IS NOT NULL")
+        .selectExpr(
+            "fullname", "effective_date", f"stack({len(TRACKED_DOCTOR_COLUMNS)}, {comparisons})"
+        )
+        .toDF("doctor_name", "changed_on", "column_name", "old_value", "new_value")
+        .where("old_value IS DISTINCT FROM new_value")
+    )

@@ -85,6 +85,11 @@ def attendance_by_specialty(
     return doctors.attendance(preview(spark, data_dir, as_of))
 
 
+def doctor_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which specialty, phone or email of which doctor changed from one extract to the next."""
+    return doctors.change_log(clean_extracts(read_table(spark, data_dir, DOCTOR_EXTRACTS)))
+
+
 def doctor_patient_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each doctor is in the flow of patients from one doctor to the next."""
     return network.flow_rank(read_table(spark, data_dir, APPOINTMENTS))

@@ -109,7 +109,9 @@ def test_exported_files_read_back_equal_and_pass_the_load(spark, location):
 @pytest.mark.parametrize("line_break", ["\n", "\r\n"])
 def test_records_are_reassembled_across_file_splits(spark, tmp_path, line_break):
     texts = [
-        "header", *(csv_record([n, 'line "one"\r\n\n' * (n % 9)]) for n in range(60)), '"cut\noff'
+        'a header with a stray "',
+        *(csv_record([n, 'line "one"\r\n\n' * (n % 9)]) for n in range(60)),
+        '"cut\noff',
     ]
     (tmp_path / "Doctors_01.CSV").write_bytes(line_break.join(texts).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
