@@ -45,6 +45,7 @@ def test_renaming_never_replaces(spark, tmp_path):
 
 
 def cluster_session(settings):
+    """A made-up session that claims to run on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
