@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +36,27 @@ class Folder:
         """Create an empty file unless it exists."""
         self._files.createNewFile(self._hadoop_path(self._root, name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file under a name that is not taken."""
+        stream = self._files.create(self._hadoop_path(self._root, name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not taken."""
         source, target = self._hadoop_path(self._root, old), self._hadoop_path(self._root, new)
         if self._files.exists(target) or not self._files.rename(source, target):
             raise OSError(f"could not rename {old} to {new} in {self.path}")
 
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[str]:
+        """A hidden path to write to, which becomes the entry `name` unless the block raises."""
+        pending = f"_pending/{uuid.uuid4().hex}"
+        yield f"{self.path}/{pending}"
+        self.rename(pending, name)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for data that must outlive an executor.

@@ -7,7 +7,6 @@ Stored files are never changed or removed. A table takes one writer at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +55,11 @@ class StoredTable:
         """
         if batch in self.batches():
             return
-        pending = f"_pending/{uuid.uuid4().hex}"
-        path = f"{self.folder.path}/{pending}"
-        rows.to(self.table.schema).write.parquet(path, partitionBy=list(self.table.partition_by))
-        if check:
-            check(self.spark.read.schema(self.table.schema).parquet(path))
-        self.folder.rename(pending, f"{BATCH}={batch}")
+        with self.folder.publishing(f"{BATCH}={batch}") as path:
+            typed = rows.to(self.table.schema)
+            typed.write.parquet(path, partitionBy=list(self.table.partition_by))
+            if check:
+                check(self.spark.read.schema(self.table.schema).parquet(path))
 
     def highest_id(self) -> int:
         """The id above which new ids must lie: the highest stored one, and at least 0.
