@@ -151,8 +151,9 @@ def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
     )
     sought = F.struct("document", "scope", "cell", (~secret).alias("secret"))
     gap = F.greatest(F.col("other.start") - end, start - F.col("other.end"))
+    nearness = F.when(F.isnotnull("other"), F.struct(gap, "other.start", "other.kind"))
     return (
         seeking.join(offered, (sought == F.col("place")) & gap.between(0, reach), "left")
         .groupBy(*parts.columns)
-        .agg(F.min_by("other", F.struct(gap, "other.start", "other.kind")).alias("partner"))
+        .agg(F.min_by("other", nearness).alias("partner"))
     )
