@@ -9,7 +9,7 @@ re-encoded window begins and ends with the tokens it had before, nothing outside
 from __future__ import annotations
 
 import base64
-import math
+import heapq
 from collections.abc import Mapping
 from functools import lru_cache
 
@@ -24,7 +24,10 @@ from carehouse.llm.rows import whole_text
 from carehouse.llm.word_cache import SPLIT_PATTERN, WordCache
 from carehouse.llm.workers import broadcast_file, text_function
 
-LEAF_BYTES, LEAF_TOKENS = 6, 4096
+LEAF_BYTES, LEAF_TOKENS = 4, 4096
+WINDOW_GROWTH = 3
+# Leaves and windows up to this long recur so often that their encodings are kept.
+REMEMBERED_BYTES = 32
 
 Tokens = tuple[bytes, ...]
 
@@ -39,7 +42,7 @@ class Vocabulary:
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
-        self._merged = lru_cache(2**17)(self._merge)
+        self._remembered = lru_cache(2**17)(self._merge)
         self._words = WordCache(self._encode_word)
 
     def encode(self, text: str) -> np.ndarray:
@@ -57,35 +60,46 @@ class Vocabulary:
 
     def reduce(self, piece: bytes) -> Tokens:
         if len(piece) <= LEAF_BYTES:
-            return self._merged(piece)
-        middle = len(piece) // 2
+            return self._remembered(piece)
+        # Halving at a power of two puts the seam between two tokens in runs of one character.
+        middle = 2 ** ((len(piece) - 1).bit_length() - 1)
         return self.join(self.reduce(piece[:middle]), self.reduce(piece[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two neighbours' bytes, given the encoding of each."""
-        width = 1
+        back = forth = 1
         while True:
-            before, after = left[:-width], right[width:]
-            window = left[-width:] + right[:width]
-            mended = self._merged(b"".join(window))
-            if (not before or mended[0] == window[0]) and (not after or mended[-1] == window[-1]):
+            before, window, after = left[:-back], left[-back:] + right[:forth], right[forth:]
+            data = b"".join(window)
+            mended = self._remembered(data) if len(data) <= REMEMBERED_BYTES else self._merge(data)
+            begins_alike = not before or mended[0] == window[0]
+            ends_alike = not after or mended[-1] == window[-1]
+            if begins_alike and ends_alike:
                 return before + mended + after
-            width *= 2
+            back *= 1 if begins_alike else WINDOW_GROWTH
+            forth *= 1 if ends_alike else WINDOW_GROWTH
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain BPE, for leaves and windows."""
-        rank, never = self.ranks.get, math.inf
-        tokens = [data[at : at + 1] for at in range(len(data))]
-        pairs = [rank(data[at : at + 2], never) for at in range(len(data) - 1)]
-        while (best := min(pairs, default=never)) != never:
-            at = pairs.index(best)
-            tokens[at] += tokens.pop(at + 1)
-            del pairs[at]
-            if at:
-                pairs[at - 1] = rank(tokens[at - 1] + tokens[at], never)
-            if at < len(pairs):
-                pairs[at] = rank(tokens[at] + tokens[at + 1], never)
-        return tuple(tokens)
+        # By position: where the token that starts here ends (0 if none), and where the last began.
+        ends, previous = list(range(1, len(data) + 1)), list(range(-1, len(data)))
+        pairs: list[tuple[int, int, int]] = []
+
+        def offer(start: int, stop: int) -> None:
+            if (rank := self.ranks.get(data[start:stop])) is not None:
+                heapq.heappush(pairs, (rank, start, stop))
+
+        for start in range(len(data) - 1):
+            offer(start, start + 2)
+        while pairs:
+            _, start, stop = heapq.heappop(pairs)
+            if start < (seam := ends[start]) < stop == ends[seam]:
+                ends[start], ends[seam], previous[stop] = stop, 0, start
+                if start:
+                    offer(previous[start], stop)
+                if stop < len(data):
+                    offer(start, ends[stop])
+        return tuple(data[start:stop] for start, stop in enumerate(ends) if stop)
 
     def _encode_word(self, word: str) -> list[int]:
         ids = []
@@ -115,6 +129,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_column: str = "text") ->
         return pa.array([vocabulary.encode(text).tobytes() for text in texts], pa.binary())
 
     ids = text_function(docs.sparkSession, encode, "binary")(whole_text(text_column))
+    # Spark would run a bare Python function again for each use of its column.
     return docs.withColumn("ids", F.coalesce(ids, F.lit(b"")))
 
 

@@ -27,7 +27,9 @@ def vocabulary(rank_file):
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
@@ -68,6 +70,12 @@ def test_joining_is_associative_for_any_ranks(seed):
         assert vocabulary.encode(text).tobytes() == encode(text)
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "=", "ab", "000", "é", "\n"])
+def test_long_runs_whose_seams_never_settle_early(vocabulary, expected_ids, unit):
+    text = f" {unit * 30_001}"
+    assert vocabulary.encode(text).tobytes() == expected_ids(text)
+
+
 def test_the_word_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr("carehouse.llm.word_cache.MAX_WORDS", 8)
     cache, text = WordCache(str.encode), prose(1, 500)
