@@ -126,7 +126,8 @@ def _locate(texts: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:
 def _in_scopes(matches: DataFrame) -> DataFrame:
     """Number the scopes, and drop weak parts that lie inside another part."""
     order = ("start", F.desc("end"), F.desc("strong"), "kind")
-    before = Window.partitionBy("document").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("document").orderBy(*order)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     ends_scope = F.col("kind") == SCOPE_END.name
     return (
         matches.withColumn("scope", F.count_if(ends_scope).over(before))

@@ -33,7 +33,8 @@ class DigestIndex:
         self.spark = spark
         self.folder = Folder(spark, location)
         if not self._numbered("_buckets-"):
-            self.folder.touch(f"_buckets-{buckets or spark.conf.get('spark.sql.shuffle.partitions')}")
+            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self.folder.touch(f"_buckets-{buckets}")
         (self.buckets,) = self._numbered("_buckets-")
         # Spark learns that files are bucketed only from a catalog entry.
         self.table = f"digest_index_{hashlib.sha256(self.folder.path.encode()).hexdigest()[:24]}"

@@ -131,7 +131,8 @@ def _followers(sketches: DataFrame, block_documents: int) -> DataFrame:
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1").hint("shuffle_hash")
     company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
-    members = materialize(skew_join(entries, shared, ["bucket"]).select("bucket", "doc_id", company))
+    sharing = skew_join(entries, shared, ["bucket"])
+    members = materialize(sharing.select("bucket", "doc_id", company))
     leaders = members.groupBy("bucket").agg(F.expr("min_by(doc_id, (-company, doc_id)) AS leader"))
     following = skew_join(members, leaders, ["bucket"]).select("leader", "doc_id").distinct()
 

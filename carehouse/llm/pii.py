@@ -53,7 +53,7 @@ def is_social_security_number(value: str) -> bool:
 
 
 class Recognizer(NamedTuple):
-    """`pattern` is tried on texts that hold `mark`. Matches that pass `confirm` start at `score`."""
+    """`pattern` is tried on texts that hold `mark`. Confirmed matches start out at `score`."""
 
     kind: str
     mark: str
@@ -145,7 +145,8 @@ def personal_spans(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     for span in spans:
         covered[span.start : span.end] = True
     further = (span for recognizer in FURTHER for span in _confirmed(recognizer, text))
-    return spans + [s for s in further if s.score >= min_score and not covered[s.start : s.end].all()]
+    likely = (span for span in further if span.score >= min_score)
+    return spans + [span for span in likely if not covered[span.start : span.end].all()]
 
 
 def redacted(text: str, min_score: float = MIN_SCORE) -> str:
@@ -192,9 +193,12 @@ def _confirmed(recognizer: Recognizer, text: str) -> Iterator[Span]:
         return
     for match in regex.finditer(recognizer.pattern, text):
         if recognizer.confirm(match[0]):
-            start, end = match.span()
-            around = f"{text[max(start - CONTEXT_REACH, 0) : start]} {text[end : end + CONTEXT_REACH]}"
-            words = set(re.findall(r"[^\W\d_]+", around.lower()))
-            support = SUPPORT * (not words.isdisjoint(recognizer.supporting_words.split()))
-            doubt = DOUBT * (not words.isdisjoint(DOUBTING_WORDS))
-            yield Span(recognizer.kind, start, end, round(min(recognizer.score + support - doubt, 1), 2))
+            yield Span(recognizer.kind, *match.span(), _score(recognizer, text, *match.span()))
+
+
+def _score(recognizer: Recognizer, text: str, start: int, end: int) -> float:
+    around = f"{text[max(start - CONTEXT_REACH, 0) : start]} {text[end : end + CONTEXT_REACH]}"
+    words = set(re.findall(r"[^\W\d_]+", around.lower()))
+    support = SUPPORT if words.intersection(recognizer.supporting_words.split()) else 0
+    doubt = DOUBT if words & DOUBTING_WORDS else 0
+    return round(min(recognizer.score + support - doubt, 1), 2)

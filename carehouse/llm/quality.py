@@ -147,7 +147,8 @@ def tree_paths(description: str) -> Iterator[Rule]:
     """The conditions that lead to each node of a tree. Of two like bounds the tighter one stays."""
     path: list[Condition] = []
     for indent, feature, comparison, bound in BRANCH.findall(description):
-        path[len(indent) :] = [Condition(Statistics._fields[int(feature)], comparison, float(bound))]
+        statistic = Statistics._fields[int(feature)]
+        path[len(indent) :] = [Condition(statistic, comparison, float(bound))]
         yield tuple(sorted({condition[:2]: condition for condition in path}.values()))
 
 

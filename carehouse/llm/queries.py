@@ -79,10 +79,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in cost-balanced sequences of 2,048 tokens."""
     tokenizer = vocabulary_file(TOKENIZER, tokenizer_dir)
-    pieces = pack_documents(read_corpus(spark, data_dir), tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    docs = read_corpus(spark, data_dir)
+    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost"
@@ -117,7 +120,9 @@ def token_round_trip(
     )
 
 
-def archive_round_trip(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Archive all pages as WARC files, each distinct payload once, and list what is read back."""
     location = location or new_workspace(spark, "archive")
     archive_pages(read_corpus(spark, data_dir, "pages"), location, min_revisit_bytes=0)

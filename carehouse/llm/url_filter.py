@@ -155,7 +155,8 @@ def best_rules(candidates: pa.Array, mapped: Mapping[int, pa.RecordBatch], shard
     fitting = np.flatnonzero(stored)
     lengths = pc.utf8_length(rules.take(fitting)).to_numpy()
     fitting = fitting[np.argsort(-lengths, kind="stable")]
-    rows, first = np.unique(candidates.value_parent_indices().to_numpy()[fitting], return_index=True)
+    owners = candidates.value_parent_indices().to_numpy()
+    rows, first = np.unique(owners[fitting], return_index=True)
     winners = np.full(len(candidates), -1)
     winners[rows] = fitting[first]
     chosen = pa.array(winners, mask=winners < 0)
@@ -181,4 +182,6 @@ def _candidates(shapes: list[list[int]]) -> Column:
             F.call_function("substring_index", host, F.lit("."), -shape[0]), F.left(path, shape[1])
         ),
     )
-    return F.transform(rules, lambda rule: F.struct(F.xxhash64(rule).alias("key"), rule.alias("rule")))
+    return F.transform(
+        rules, lambda rule: F.struct(F.xxhash64(rule).alias("key"), rule.alias("rule"))
+    )

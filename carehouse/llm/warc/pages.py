@@ -1,4 +1,4 @@
-"""Archive web pages so that each distinct payload is stored once, and list what an archive holds."""
+"""Archive web pages, storing each distinct payload once, and list what an archive holds."""
 
 from __future__ import annotations
 
@@ -51,9 +51,8 @@ def archive_pages(
         F.coalesce(F.col(url_column), F.lit("about:blank")).alias("url"),
         whole_text(html_column).cast("binary").alias("payload"),
     ).withColumns({"page": F.struct("page_id", "url"), "content": F.sha2(payload, 256)})
-    holders = (
-        captures.where(size >= min_revisit_bytes).groupBy("content").agg(F.max("page").alias("holder"))
-    )
+    shareable = captures.where(size >= min_revisit_bytes)
+    holders = shareable.groupBy("content").agg(F.max("page").alias("holder"))
     revisits = F.coalesce(F.col("holder") != F.col("page"), F.lit(False))
     date = F.lit(f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
     records = skew_join(captures, holders.hint("shuffle_hash"), ["content"], "left").select(
@@ -112,4 +111,5 @@ def list_pages(spark: SparkSession, location: str) -> DataFrame:
 def _record_id(page: str, date: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response and a retry repeats itself."""
     name = F.md5(F.concat_ws(" ", date, "content", F.col(page).cast("string")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

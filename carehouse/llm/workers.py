@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -20,22 +21,20 @@ from carehouse.sources.folders import Folder, new_workspace
 
 PACKAGE_ARCHIVE = "carehouse-workers.zip"
 PORTION_BYTES = 4 * 2**20
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's workers, whether or not it is installed."""
     package = Path(__file__).parents[1]
-    shipped = any(name.endswith(PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles)
     # A package that is no folder came in an archive, which the launcher has already handed out.
-    if shipped or not package.is_dir():
+    if not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, new_workspace(spark, "code"))
-    folder.write(PACKAGE_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{PACKAGE_ARCHIVE}")
+    with _SHIPPING:
+        if not any(name.endswith(PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
+            folder = Folder(spark, new_workspace(spark, "code"))
+            folder.write(PACKAGE_ARCHIVE, _zipped(package))
+            spark.sparkContext.addPyFile(f"{folder.path}/{PACKAGE_ARCHIVE}")
 
 
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
@@ -81,3 +80,11 @@ def text_function(
 def list_offsets(lengths: list[int]) -> pa.Array:
     """The offsets of an Arrow list array whose lists have these lengths."""
     return pa.array(np.cumsum([0, *lengths]), pa.int32())
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    return content.getvalue()

@@ -11,9 +11,9 @@ from carehouse.sources.literals import literal_rows
 from tests.support import bag
 
 # Names that the operators use themselves, and one that needs quoting.
-CLASHING = """digest batch keep_id kept identity place _hash component bucket leader tile sketch score
-statistics row label document kind start end personal_data ids decoded pool host path rule verdict
-found fingerprint payload content page holder a.b""".split()
+CLASHING = """digest batch keep_id kept identity place _hash component bucket leader tile sketch
+score statistics row label document kind start end personal_data ids decoded pool host path rule
+verdict found fingerprint payload content page holder a.b""".split()
 
 # Made-up texts in which tokenizers and offsets tend to go wrong.
 AWKWARD_TEXTS = [

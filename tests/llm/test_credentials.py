@@ -12,7 +12,8 @@ from tests.llm.support import corpus, prose
 from tests.support import bag, final_plan
 
 ACCESS, TOKEN = "AKIA" + "MADEUP0" * 3, "MadeUp0Token1For2The3Test"
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+KEYWORD = "(password|passwd|secret|token|api_?key)"
+ASSIGN = rf"""(?ai){KEYWORD}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 
 
@@ -55,7 +56,7 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
         f"{ACCESS} {TOKEN.lower()}": ["access"],
     }
     parts = find_credentials(corpus(spark, enumerate(cases))).orderBy("start").collect()
-    assert [[p.kind for p in parts if p.doc_id == n] for n in range(len(cases))] == [*cases.values()]
+    assert {text: [p.kind for p in parts if p.doc_id == n] for n, text in enumerate(cases)} == cases
 
 
 def test_odd_rows(spark, monkeypatch):

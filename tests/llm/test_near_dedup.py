@@ -98,8 +98,9 @@ def test_boilerplate_and_hot_copies_cost_work_in_proportion(spark, monkeypatch):
 
 def test_odd_rows(spark):
     long = prose(3, 200_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two\x0bWords"), (5, "two words"), (6, "two\xa0words")]
-    rows += [(7, "É"), (8, "é"), (9, long), (10, long + " more"), (None, "é"), (8, "é"), (11, "two")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two\x0bWords"), (5, "two words"), (11, "two")]
+    rows += [(6, "two\xa0words"), (7, "É"), (8, "é"), (8, "é"), (None, "é")]
+    rows += [(9, long), (10, long + " more")]
     docs = corpus(spark, rows)
     found = bag(near_duplicates(docs), "doc_id", "component_id", "kept")
     alone = [(n, n, True) for n in (1, 2, 3, 4, 6, 7, 8, 8, 9, 11, None)]

@@ -20,7 +20,6 @@ from carehouse.llm.packing import (
     pack_documents,
 )
 from tests.llm.support import AWKWARD_TEXTS, corpus, prose
-from tests.support import bag
 
 
 @pytest.fixture(scope="module")

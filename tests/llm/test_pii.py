@@ -76,7 +76,8 @@ def test_context_moves_the_score_but_base_spans_stay():
 
 def test_odd_rows(spark):
     long = "a" * 10**6 + " @ " + "1" * 10**6 + ".1.1.1 + "
-    docs = corpus(spark, [(1, None), (2, ""), (None, "a@b.c"), (None, "a@b.c"), (3, long + "a@b.c")])
+    rows = [(1, None), (2, ""), (None, "a@b.c"), (None, "a@b.c"), (3, long + "a@b.c")]
+    docs = corpus(spark, rows)
     starts = find_personal_data(docs).select("personal_data.start").collect()
     assert [row.start for row in starts] == [[], [], [0], [0], [len(long)]]
     masked = redact_personal_data(docs)

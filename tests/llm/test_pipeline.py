@@ -8,6 +8,8 @@ from tests.llm.test_near_dedup import by_all_pairs
 from tests.llm.test_pii import base_summary
 from tests.support import bag
 
+ODD_ROWS = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "b"), (4, prose(1, 50_000))]
+
 
 def test_each_stage_takes_effect_and_a_finished_run_is_reused(
     spark, sample_dir, sample_texts, location, monkeypatch
@@ -29,7 +31,8 @@ def test_each_stage_takes_effect_and_a_finished_run_is_reused(
     assert stored[-1].where("n_chars <> length(text)").isEmpty()
     assert set(bag(pieces, "doc_id")) == set(masked)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    not_callable = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", not_callable)
     assert corpus_pipeline.run(spark, sample_dir, location).count() == pieces.count()
 
 
@@ -44,7 +47,7 @@ def test_each_stage_takes_effect_and_a_finished_run_is_reused(
 )
 def test_later_stages_take_odd_rows_and_empty_tables(spark, sample_dir, name, expected):
     stage = dict(corpus_pipeline.STAGES)[name]
-    docs = corpus(spark, [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "b"), (4, prose(1, 50_000))])
+    docs = corpus(spark, ODD_ROWS)
     result = stage(spark, docs, sample_dir)
     if name == "packing":
         result = result.where("start = 0")
@@ -55,7 +58,7 @@ def test_later_stages_take_odd_rows_and_empty_tables(spark, sample_dir, name, ex
 
 
 def test_the_quality_stage_takes_odd_rows_and_keeps_all_without_labels(spark, tmp_path):
-    docs = corpus(spark, [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "b"), (4, prose(1, 50_000))])
+    docs = corpus(spark, ODD_ROWS)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     docs.selectExpr("doc_id", "int(NULL) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
     assert bag(corpus_pipeline.filter_quality(spark, docs, str(tmp_path))) == bag(docs)

@@ -4,7 +4,13 @@ import zlib
 import pytest
 
 from carehouse.llm import queries
-from carehouse.llm.quality import RuleEnsemble, drop_low_quality, fit_rules, score_quality, tree_paths
+from carehouse.llm.quality import (
+    RuleEnsemble,
+    drop_low_quality,
+    fit_rules,
+    score_quality,
+    tree_paths,
+)
 from carehouse.llm.text_statistics import measure
 from tests.llm.support import AWKWARD_TEXTS, corpus, prose, read_rows, table
 from tests.support import bag, final_plan

@@ -49,7 +49,7 @@ def test_a_sharded_list_matches_a_scan_of_all_rules(spark, tmp_path):
 
     def address():
         host = ".".join(draw.choices("abc", k=draw.randint(1, 4)))
-        return host, "/"[: draw.randint(0, 9)] and "/" + "".join(draw.choices("xé/", k=draw.randint(0, 4)))
+        return host, "".join(["/", *draw.choices("xé/", k=4)])[: draw.randint(0, 5)]
 
     listed = {address(): draw.choice(["allow", "block"]) for _ in range(300)}
     asked = [address() for _ in range(1000)]
@@ -77,7 +77,8 @@ def test_colliding_keys_are_told_apart_by_their_strings():
 
 
 def test_odd_rules(spark, tmp_path):
-    odd = [("allow", "A.org", None), ("block", "a.org", ""), (None, "b.org", "/"), ("block", None, "")]
+    odd = [("allow", "A.org", None), ("block", "a.org", "")]
+    odd += [(None, "b.org", "/"), ("block", None, "")]
     build_rule_list(rules(spark, odd), f"{tmp_path}/odd")
     judged = judge_urls(pages(spark, ["x://a.org", "x://b.org/", None]), f"{tmp_path}/odd")
     assert bag(judged, "rule", "verdict") == {("a.org", "block"): 1, (None, "allow"): 2}

@@ -53,7 +53,8 @@ def measured(html):
 def test_sample_survives_the_round_trip(spark, sample_dir):
     html = {row["page_id"]: row["html"] for row in read_rows(sample_dir, "pages")}
     holder = {html[n]: n for n in sorted(html)}
-    kinds = {n: ("response", None) if holder[h] == n else ("revisit", holder[h]) for n, h in html.items()}
+    kinds = {n: ("revisit", holder[page]) for n, page in html.items()}
+    kinds |= dict.fromkeys(holder.values(), ("response", None))
     expected = Counter((n, *measured(html[n]), *kinds[n]) for n in html)
     assert bag(queries.archive_round_trip(spark, sample_dir)) == expected
 

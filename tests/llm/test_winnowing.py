@@ -77,7 +77,8 @@ def test_matches_point_to_the_first_document_with_the_passage(spark):
 
 def test_likeness(spark):
     text = prose(1, 3000)
-    pairs = [(text, text), (text, prose(2, 3000)), (text, text[: len(text) // 2]), (None, ""), ("a", "")]
+    pairs = [(text, text), (text, prose(2, 3000)), (text, text[: len(text) // 2])]
+    pairs += [(None, ""), ("a", "")]
     rows = table(spark, "one string, other string", pairs)
     for column in rows.columns:
         rows = fingerprint_texts(rows, text_column=column, output_column=column)
