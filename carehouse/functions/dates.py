@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -33,3 +34,9 @@ def run_time(moment: datetime) -> Column:
 def month_number(day: Column | str) -> Column:
     """Months since the start of the calendar, for counting calendar months between dates."""
     return F.year(day) * 12 + F.month(day) - 1
+
+
+def is_one_of_days(column: str, days: Iterable[date]) -> Column:
+    """Like `isin`, but built with one call into the JVM instead of one per day."""
+    listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+    return F.expr(f"{column} IN ({listed})")

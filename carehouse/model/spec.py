@@ -22,7 +22,8 @@ class Table:
     """A table's layout.
 
     `id` names its generated primary key, which comes before `fields`. `natural_key` is what a load
-    compares to tell whether a row is already stored.
+    compares to tell whether a row is already stored. Stored files are ordered by `sort_by`, so that
+    a filter on it skips most of their pages.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Table:
     id: str | None = None
     natural_key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def field_names(self) -> list[str]:

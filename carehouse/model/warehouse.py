@@ -84,7 +84,7 @@ DIM_DATETIME = Table(
     natural_key=("full_datetime",),
 )
 
-# The last four fields name the visit, so that a bill finds it with one join instead of four.
+# The fields after the keys name the visit, so that a bill finds it with one join instead of four.
 DIM_APPOINTMENT = Table(
     "dim_appointment",
     id="appointment_id",
@@ -99,8 +99,11 @@ DIM_APPOINTMENT = Table(
         date("patient_birthdate"),
         text("doctor_fullname"),
         date("appointment_date"),
+        integer("appointment_year"),
     ),
     natural_key=("appointmentid", "patient_id"),
+    partition_by=("appointment_year",),
+    sort_by=("appointment_date",),
 )
 
 FACT_BILLING = Table(

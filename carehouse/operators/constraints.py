@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carehouse.model.spec import Table
+from carehouse.model.spec import Field, Table
 
 EXAMPLES_IN_ERROR = 5
 
@@ -20,7 +20,7 @@ def violations(rows: DataFrame, table: Table, lengths: bool = True) -> DataFrame
     required = [*key, *(field.name for field in table.fields if field.required)]
     rules = {f"{name} is null": F.isnull(name) for name in required}
     if lengths:
-        rules.update(_length_rules(table))
+        rules |= {_length_rule(field): F.expr(_too_long(field)) for field in _limited(table)}
     broken = F.coalesce(*(F.when(rule, index) for index, rule in enumerate(rules.values())))
     per_key = rows.groupBy(*key).agg(F.count("*").alias("copies"), F.min(broken).alias("broken"))
     rule = F.when(F.col("copies") > 1, "key is repeated").otherwise(
@@ -38,9 +38,43 @@ def enforce_constraints(rows: DataFrame, table: Table, lengths: bool = True) ->
         raise ConstraintError(f"{table.name}: {details}")
 
 
-def _length_rules(table: Table) -> dict[str, Column]:
-    return {
-        f"{field.name} is longer than {field.max_length}": F.length(field.name) > field.max_length
-        for field in table.fields
-        if field.max_length
+def within_limits(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns. Text beyond its limit fails the job that computes them."""
+    checked = {
+        field.name: f"if({_too_long(field)}, raise_error('{table.name}: {_length_rule(field)}'),"
+        f" {field.name}) AS {field.name}"
+        for field in _limited(table)
     }
+    return rows.selectExpr(*(checked.get(name, name) for name in table.columns))
+
+
+def overlong_values(rows: DataFrame, table: Table) -> DataFrame:
+    """Per value beyond its limit: table_name, row_id, column_name, text_length and max_length."""
+    measures = ", ".join(
+        f"('{field.name}' AS column_name, length({field.name}) AS text_length,"
+        f" {field.max_length} AS max_length)"
+        for field in _limited(table)
+    )
+    return (
+        rows.where(" OR ".join(map(_too_long, _limited(table))))
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            f"bigint({table.id}) AS row_id",
+            f"inline(array({measures}))",
+        )
+        .where("text_length > max_length")
+    )
+
+
+def _limited(table: Table) -> list[Field]:
+    return [field for field in table.fields if field.max_length]
+
+
+def _too_long(field: Field) -> str:
+    # The number of bytes is known without reading the text, and it settles nearly every value.
+    name, limit = field.name, field.max_length
+    return f"(octet_length({name}) > {limit} AND length({name}) > {limit})"
+
+
+def _length_rule(field: Field) -> str:
+    return f"{field.name} is longer than {field.max_length}"

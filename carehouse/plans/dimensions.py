@@ -26,6 +26,12 @@ def with_patient_id(rows: DataFrame, dim_patient: DataFrame) -> DataFrame:
     return skew_join(rows, patients, STAGED_PATIENT)
 
 
+def with_namesake_id(rows: DataFrame, dim_patient: DataFrame) -> DataFrame:
+    """Each row once per warehouse patient of its name, for feedback, which has no birth date."""
+    namesakes = dim_patient.selectExpr("patient_id", "fullname AS patient_fullname")
+    return skew_join(rows, namesakes, ["patient_fullname"])
+
+
 def with_doctor_id(rows: DataFrame, dim_doctor: DataFrame) -> DataFrame:
     """Bind each row to the version of its doctor that is current now; orphans drop out."""
     doctors = dim_doctor.where("iscurrent").selectExpr("doctor_id", "fullname AS doctor_fullname")
@@ -63,11 +69,12 @@ def datetime_rows(date_columns: Iterable[DataFrame]) -> DataFrame:
 
 
 def appointment_rows(
-    appointments: DataFrame, dim_patient: DataFrame, dim_doctor: DataFrame, dim_datetime: DataFrame
+    appointments: DataFrame, dim_doctor: DataFrame, dim_datetime: DataFrame
 ) -> DataFrame:
-    """Staged appointments with their patient, doctor and date keys; orphans drop out."""
+    """Add the doctor and date keys to appointments that have their patient's; orphans drop out."""
     dated = with_datetime_id(appointments, dim_datetime, "appointment_date")
-    return with_doctor_id(with_patient_id(dated, dim_patient), dim_doctor)
+    resolved = with_doctor_id(dated, dim_doctor)
+    return resolved.withColumn("appointment_year", F.year("appointment_date"))
 
 
 def latest_of_known_doctors(doctors: DataFrame, dim_doctor: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carehouse.functions.dates import is_one_of_days
 from carehouse.model.staging import STAGED_VISIT
 from carehouse.operators.skew import skew_join
-from carehouse.plans.dimensions import with_datetime_id, with_doctor_id, with_patient_id
+from carehouse.plans.dimensions import with_datetime_id, with_doctor_id
 
 # How a row whose patient is already resolved names a visit.
 PATIENT_VISIT = ("patient_id", "doctor_fullname", "appointment_date")
@@ -33,36 +34,33 @@ def link_appointments(
 
 
 def billing_rows(
-    bills: DataFrame,
-    dim_patient: DataFrame,
-    dim_doctor: DataFrame,
-    dim_datetime: DataFrame,
-    dim_appointment: DataFrame,
+    bills: DataFrame, dim_doctor: DataFrame, dim_datetime: DataFrame, dim_appointment: DataFrame
 ) -> DataFrame:
-    """Each dated bill of a known doctor, once per warehouse patient of its name and birth date.
+    """Of bills that have their patient's key, each dated one of a known doctor.
 
     The date key is that of the billing date. A bill without an appointment stays.
     """
-    dated = with_datetime_id(bills, dim_datetime, "billing_date")
-    resolved = with_doctor_id(with_patient_id(dated, dim_patient), dim_doctor)
+    resolved = with_doctor_id(with_datetime_id(bills, dim_datetime, "billing_date"), dim_doctor)
     linked = link_appointments(resolved, dim_appointment, PATIENT_VISIT)
     return linked.withColumn("billing_year", F.year("billing_date"))
 
 
 def satisfaction_rows(
-    feedback: DataFrame,
-    dim_patient: DataFrame,
-    dim_doctor: DataFrame,
-    dim_datetime: DataFrame,
-    dim_appointment: DataFrame,
+    feedback: DataFrame, dim_doctor: DataFrame, dim_datetime: DataFrame, dim_appointment: DataFrame
 ) -> DataFrame:
-    """Each rating of a known doctor, once per patient of its name and per booking of that visit.
+    """Of ratings that have a patient's key, each of a known doctor, once per booking of its visit.
 
-    Feedback has no birth date, so it reaches every namesake, with a null appointment for those who
-    had no such visit. The date key is that of the feedback date, null without one.
+    The appointment is null for a namesake who had no such visit. The date key is that of the
+    feedback date, null without one.
     """
-    namesakes = dim_patient.selectExpr("patient_id", "fullname AS patient_fullname")
     dated = with_datetime_id(feedback, dim_datetime, "feedback_date", how="left")
-    resolved = with_doctor_id(skew_join(dated, namesakes, ["patient_fullname"]), dim_doctor)
     bookings = dim_appointment.select("appointment_id", *PATIENT_VISIT)
-    return skew_join(resolved, bookings, PATIENT_VISIT, "left")
+    return skew_join(with_doctor_id(dated, dim_doctor), bookings, PATIENT_VISIT, "left")
+
+
+def on_days_of(dim_appointment: DataFrame, visits: DataFrame) -> DataFrame:
+    """Narrow the scan of appointments to the years and days on which `visits` fall."""
+    # One row per calendar day at most.
+    days = [day for (day,) in visits.select("appointment_date").dropna().distinct().collect()]
+    in_years = F.col("appointment_year").isin({day.year for day in days})
+    return dim_appointment.where(in_years & is_one_of_days("appointment_date", days))

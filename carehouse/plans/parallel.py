@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,3 +24,17 @@ def for_each(
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], Result]) -> Iterator[Callable[[], Result]]:
+    """Run `work` beside a block, which gets a function that waits for its result.
+
+    If `work` fails, its error is the one that leaves the block.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(work))
+        try:
+            yield future.result
+        finally:
+            future.result()

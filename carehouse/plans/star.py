@@ -12,7 +12,7 @@ views a row therefore stands for `fact_rows` equal facts, and measures are weigh
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import cached_property
 from typing import Protocol
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from carehouse.model.staging import STAGED_PATIENT, STAGED_VISIT
 from carehouse.model.warehouse import (
+    DEFAULT_SPECIALTIES,
     DIM_APPOINTMENT,
     DIM_DOCTOR,
     DIM_PATIENT,
@@ -112,10 +113,22 @@ class PreviewStar:
     Fan-out is counted instead of expanded, so it costs nothing however many namesakes there are.
     """
 
-    def __init__(self, sources: Mapping[str, DataFrame], as_of: datetime):
-        self.staging = Staging(sources, as_of)
+    def __init__(
+        self,
+        sources: Mapping[str, DataFrame],
+        as_of: datetime,
+        allowed: Collection[str] = DEFAULT_SPECIALTIES,
+    ):
+        self.staging = Staging(sources, as_of, allowed)
         self._pinned: set[str] = set()
 
+    @classmethod
+    def for_warehouse(
+        cls, warehouse: Warehouse, sources: Mapping[str, DataFrame], as_of: datetime
+    ) -> PreviewStar:
+        """The views under a warehouse's stored allow-list, for its audits and live reports."""
+        return cls(sources, as_of, warehouse.allowed_specialties())
+
     @cached_property
     def doctors(self) -> DataFrame:
         staged = self.staging.doctors.select("doctorid", "fullname", "specialty")

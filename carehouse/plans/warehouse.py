@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +13,7 @@ from carehouse.model.warehouse import (
     DIM_DOCTOR,
     WAREHOUSE_TABLES,
 )
-from carehouse.operators.constraints import enforce_constraints
+from carehouse.operators.constraints import enforce_constraints, within_limits
 from carehouse.sources.folders import Folder
 from carehouse.sources.literals import literal_rows
 from carehouse.sources.stored import SnapshotTable, StoredTable
@@ -47,13 +46,21 @@ class Warehouse:
         """A table's rows; `batch` is the run that wrote them."""
         return self.stored[table].read()
 
-    def write(self, table: Table, run: int, rows: DataFrame) -> None:
-        """Store a run's rows, unless a key is repeated or a required column is null.
+    def write(
+        self, table: Table, run: int, rows: DataFrame, admit: Callable[[], None] | None = None
+    ) -> None:
+        """Store a run's rows, unless a key is repeated, a required column is null or text too long.
 
-        Text is not read again to measure it: it is copied from columns with the same limits.
+        `admit` is called last before the rows become visible, and keeps them out by raising.
         """
-        check = partial(enforce_constraints, table=table, lengths=False)
-        self.stored[table].write(run, rows, check)
+
+        def check(written: DataFrame) -> None:
+            # Lengths were measured on the way in, so the text need not be read again.
+            enforce_constraints(written, table, lengths=False)
+            if admit:
+                admit()
+
+        self.stored[table].write(run, within_limits(rows, table), check)
 
     def allowed_specialties(self) -> list[str]:
         """The default specialties and those added to the allow-list."""
@@ -84,6 +91,17 @@ class Warehouse:
     def finish_run(self, run: int) -> None:
         self._runs.touch(f"{run}-{FINISHED}")
 
+    def run_labels(self) -> list[str]:
+        """What each run began under, oldest first."""
+        marks = (mark.partition("-") for mark in self._runs.names())
+        begun = sorted((int(run), label) for run, _, label in marks if label != FINISHED)
+        return [label for _, label in begun]
+
+    def is_complete(self) -> bool:
+        """Whether there has been a run, and the last one finished."""
+        marks = self._runs.names()
+        return f"{_last_run(marks)}-{FINISHED}" in marks
+
     def register(self, prefix: str = "") -> None:
         """Make the tables, as they are now, available to SQL in the session's catalog."""
         for table, stored in self.stored.items():

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 from datetime import datetime
 from enum import Enum
 
@@ -26,10 +27,13 @@ from carehouse.model.warehouse import (
 )
 from carehouse.operators.keys import assign_keys
 from carehouse.operators.rows import absent_from
+from carehouse.operators.skew import skew_join
 from carehouse.plans import dimensions, facts
-from carehouse.plans.parallel import for_each
+from carehouse.plans.admission import refuse_overlong_text
+from carehouse.plans.parallel import for_each, meanwhile
 from carehouse.plans.staging import Staging
 from carehouse.plans.warehouse import Warehouse
+from carehouse.sources.folders import held
 
 
 class Reload(Enum):
@@ -59,6 +63,15 @@ FED_BY = {
 # Dimensions of distinct values, which gain no value twice in any mode.
 VALUE_LISTS = (DIM_SPECIALTY, DIM_DATETIME)
 
+# The tables that refer to patients: their staged rows, and how those find their patients.
+OF_PATIENTS = {
+    DIM_INSURANCE: ("policies", dimensions.with_patient_id),
+    DIM_APPOINTMENT: ("appointments", dimensions.with_patient_id),
+    FACT_BILLING: ("bills", dimensions.with_patient_id),
+    FACT_SATISFACTION: ("feedback", dimensions.with_namesake_id),
+}
+FACT_ROWS = {FACT_BILLING: facts.billing_rows, FACT_SATISFACTION: facts.satisfaction_rows}
+
 
 def load_warehouse(
     spark: SparkSession,
@@ -71,7 +84,8 @@ def load_warehouse(
     """Load the warehouse in `location` from the operational tables in `sources`, as of a run time.
 
     A run that stopped is resumed by calling this again with the same arguments: the tables it had
-    finished are not computed again. Sources must not change while a run lasts.
+    finished are not computed again. Sources must not change while a run lasts. If any of their text
+    is too long, the run raises `OverlongTextError` and no dimension or fact changes.
     """
     warehouse = Warehouse(spark, location)
     run = WarehouseRun(warehouse, sources, as_of, reload)
@@ -105,19 +119,27 @@ class WarehouseRun:
             for table in (ALLOWED_SPECIALTIES, *tables)
             if any(source in self.staging.sources for source in FED_BY[table])
         }
-        first_tier, *later_tiers = TIERS
-        for tier in ((ALLOWED_SPECIALTIES, *first_tier), *later_tiers):
-            for_each(self.warehouse.spark, self._load_table, [t for t in tier if t in fed])
+        if not fed:
+            return
+        spark, (first_tier, *later_tiers) = self.warehouse.spark, TIERS
+        # The sources are measured while the first tables are written, and none shows before that.
+        with meanwhile(spark, lambda: refuse_overlong_text(self.staging.sources)) as admit:
+            for tier in ((ALLOWED_SPECIALTIES, *first_tier), *later_tiers):
+                for_each(spark, lambda t: self._load_table(t, admit), [t for t in tier if t in fed])
 
     def finish(self) -> None:
         self.warehouse.finish_run(self.number)
 
-    def _load_table(self, table: Table) -> None:
+    def _load_table(self, table: Table, admit: Callable[[], None]) -> None:
         if table is ALLOWED_SPECIALTIES:
             self.warehouse.allow_specialties(DEFAULT_SPECIALTIES)
         elif self.number not in self.warehouse.stored[table].batches():
-            rows = self._merged_doctors() if table is DIM_DOCTOR else self._new_rows(table)
-            self.warehouse.write(table, self.number, rows)
+            with ExitStack() as holding:
+                if table is DIM_DOCTOR:
+                    rows = self._merged_doctors()
+                else:
+                    rows = self._keyed(table, holding)
+                self.warehouse.write(table, self.number, rows, admit)
 
     def _merged_doctors(self) -> DataFrame:
         stored, doctors = self.warehouse.stored[DIM_DOCTOR], self.staging.doctors
@@ -125,30 +147,56 @@ class WarehouseRun:
             doctors = dimensions.latest_of_known_doctors(doctors, stored.read())
         return dimensions.merge_doctors(stored.read(), doctors, stored.highest_id())
 
-    def _new_rows(self, table: Table) -> DataFrame:
-        stored, rows = self.warehouse.stored[table], self._candidates(table)
-        if stored.batches() and (table in VALUE_LISTS or self.reload is not Reload.APPEND):
-            rows = absent_from(rows, self._loaded_before(table), table.natural_key)
+    def _keyed(self, table: Table, holding: ExitStack) -> DataFrame:
+        rows = self._patients_rows(table, holding) if table in OF_PATIENTS else self._members(table)
         grain = table.natural_key + (("appointment_id",) if table is FACT_SATISFACTION else ())
-        return assign_keys(rows, table.id, grain, stored.highest_id())
+        return assign_keys(rows, table.id, grain, self.warehouse.stored[table].highest_id())
 
-    def _candidates(self, table: Table) -> DataFrame:
-        """The rows that the sources yield for `table`, loaded before or not."""
-        staging, read = self.staging, self.warehouse.read
+    def _members(self, table: Table) -> DataFrame:
+        """The new rows of a dimension that refers to no other."""
         if table is DIM_SPECIALTY:
-            return dimensions.specialty_rows(staging.doctors)
-        if table is DIM_PATIENT:
-            return staging.patients
-        if table is DIM_DATETIME:
-            return dimensions.datetime_rows(staging.event_dates())
+            rows = dimensions.specialty_rows(self.staging.doctors)
+        elif table is DIM_DATETIME:
+            rows = dimensions.datetime_rows(self.staging.event_dates())
+        else:
+            rows = self.staging.patients
+        return self._not_loaded(rows, table) if self._adds_only_new(table) else rows
+
+    def _patients_rows(self, table: Table, holding: ExitStack) -> DataFrame:
+        """The new rows of a table that stores each source row once per warehouse patient.
+
+        What is new is settled first, on the few columns that name the row, its patient and its
+        visit. Only those rows meet the other dimensions, and only their appointments are shuffled.
+        A highest loaded id would not do, since a newly accepted doctor or patient admits old rows.
+        """
+        read, (source, with_patient) = self.warehouse.read, OF_PATIENTS[table]
+        staged = getattr(self.staging, source)
+        rows = with_patient(staged, read(DIM_PATIENT))
+        bookings = self._linkable_appointments() if table in FACT_ROWS else None
+        if self._adds_only_new(table):
+            source_id = table.natural_key[0]
+            naming = facts.PATIENT_VISIT if table in FACT_ROWS else ["patient_id"]
+            narrow = rows.select(source_id, *naming)
+            new = holding.enter_context(held(self._not_loaded(narrow, table)))
+            rows = staged.join(new.select(*table.natural_key), source_id)
+            if table in FACT_ROWS:
+                if self.reload is Reload.RECENT:
+                    bookings = facts.on_days_of(bookings, new)
+                bookings = skew_join(bookings, new, facts.PATIENT_VISIT, "left_semi")
         if table is DIM_INSURANCE:
-            return dimensions.with_patient_id(staging.policies, read(DIM_PATIENT))
-        shared = read(DIM_PATIENT), read(DIM_DOCTOR), read(DIM_DATETIME)
+            return rows
         if table is DIM_APPOINTMENT:
-            return dimensions.appointment_rows(staging.appointments, *shared)
-        if table is FACT_BILLING:
-            return facts.billing_rows(staging.bills, *shared, self._linkable_appointments())
-        return facts.satisfaction_rows(staging.feedback, *shared, self._linkable_appointments())
+            return dimensions.appointment_rows(rows, read(DIM_DOCTOR), read(DIM_DATETIME))
+        return FACT_ROWS[table](rows, read(DIM_DOCTOR), read(DIM_DATETIME), bookings)
+
+    def _adds_only_new(self, table: Table) -> bool:
+        """False where all source rows are due: in append mode and in a table's first full load."""
+        if self.reload is Reload.APPEND and table not in VALUE_LISTS:
+            return False
+        return self.reload is Reload.RECENT or bool(self.warehouse.stored[table].batches())
+
+    def _not_loaded(self, rows: DataFrame, table: Table) -> DataFrame:
+        return absent_from(rows, self._loaded_before(table), table.natural_key)
 
     def _linkable_appointments(self) -> DataFrame:
         """The appointments that a new fact may refer to.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 from carehouse.functions.measures import total
 from carehouse.model.operational import BILLING, DOCTOR_EXTRACTS, DOCTORS, WAREHOUSE_SOURCES
 from carehouse.model.warehouse import (
+    DIM_APPOINTMENT,
     DIM_DATETIME,
+    DIM_DOCTOR,
     FACT_BILLING,
     FACT_SATISFACTION,
     WAREHOUSE_TABLES,
 )
 from carehouse.operators.rows import union_all
+from carehouse.operators.skew import skew_join
 from carehouse.plans.history import created_by, doctors_on
+from carehouse.plans.repair import repair_duplicates
 from carehouse.plans.star import StoredStar
 from carehouse.plans.warehouse import Warehouse
 from carehouse.plans.warehouse_load import Reload, WarehouseRun, load_warehouse
@@ -101,3 +106,56 @@ def warehouse_load_restart(
         F.count_distinct("doctor_name").alias("doctor_names"),
         total("amount").alias("total_amount"),
     )
+
+
+def allow_list_extension(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    specialties: Sequence[str] = ("Oncology",),
+) -> DataFrame:
+    """Load a warehouse, allow further specialties, and catch up on their doctors' earlier rows.
+
+    Returns each doctor with the run that first accepted them, their specialty then and now, and
+    their billing facts.
+    """
+    location = new_workspace(spark, "warehouse")
+    sources = read_tables(spark, data_dir, WAREHOUSE_SOURCES)
+    load_warehouse(spark, sources, location, as_of).allow_specialties(specialties)
+    warehouse = load_warehouse(spark, sources, location, as_of)
+
+    snapshots = warehouse.stored[DIM_DOCTOR]
+    doctors = (
+        snapshots.read_batches(snapshots.batches())
+        .where("iscurrent")
+        .groupBy(F.col("fullname").alias("doctor_name"))
+        .agg(
+            F.min("batch").alias("load_run"),
+            F.min_by("specialty", "batch").alias("loaded_specialty"),
+            F.max_by("specialty", "batch").alias("current_specialty"),
+        )
+    )
+    bills = StoredStar(warehouse).bills.groupBy("doctor_name")
+    billed = bills.agg(F.count("*").alias("fact_rows"), total("amount").alias("total_amount"))
+    return doctors.join(billed, "doctor_name", "left").fillna(0, "fact_rows")
+
+
+def warehouse_duplicate_repair(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Load the same sources twice in append mode and repair the result; return its billing fact."""
+    location = new_workspace(spark, "warehouse")
+    sources = read_tables(spark, data_dir, WAREHOUSE_SOURCES)
+    load_warehouse(spark, sources, location, as_of, Reload.APPEND)
+    inflated = load_warehouse(spark, sources, location, as_of, Reload.APPEND)
+    repaired = repair_duplicates(inflated, new_workspace(spark, "repaired"))
+
+    visits = repaired.read(DIM_APPOINTMENT).select("appointment_id", "appointment_date")
+    return skew_join(StoredStar(repaired).bills, visits, ["appointment_id"], "left").selectExpr(
+        "billid",
+        "patient_fullname AS patient_name",
+        "patient_birthdate AS birthdate",
+        "doctor_name",
+        "appointment_date",
+        "amount",
+    )

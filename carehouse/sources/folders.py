@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -32,6 +33,32 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._root, name))
+
+    def files(self) -> list[str]:
+        """Relative paths of all files below, but for the success marks of Spark's writers."""
+        if not self._files.exists(self._root):
+            raise FileNotFoundError(f"there is no folder {self.path}")
+        found, folders = [], [("", self._root)]
+        while folders:
+            prefix, folder = folders.pop()
+            for entry in self._files.listStatus(folder):
+                name = entry.getPath().getName()
+                if entry.isDirectory():
+                    folders.append((f"{prefix}{name}/", entry.getPath()))
+                elif name != "_SUCCESS":
+                    found.append(prefix + name)
+        return sorted(found)
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._hadoop_path(self._root, name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def touch(self, name: str) -> None:
         """Create an empty file unless it exists."""
         self._files.createNewFile(self._hadoop_path(self._root, name))
@@ -61,15 +88,17 @@ class Folder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for data that must outlive an executor.
 
-    A local session without the setting gets a temporary folder. On a cluster that would be
-    invisible to the other machines, so there the setting is required.
+    A local session without the setting gets a temporary folder, which goes when the program ends.
+    On a cluster that would be invisible to the other machines, so there the setting is required.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="carehouse-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="carehouse-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    spark.sparkContext.setCheckpointDir(own_folder.name)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -91,3 +120,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_workspace(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once for the length of a block, so that plans know their true size.
+
+    Nothing is left behind, and the part that a lost executor held is computed again.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -53,10 +53,12 @@ class StoredTable:
 
         `check` sees the written rows before anyone else does, and stops the batch by raising.
         """
-        if batch in self.batches():
+        if self.folder.has(f"{BATCH}={batch}"):
             return
         with self.folder.publishing(f"{BATCH}={batch}") as path:
             typed = rows.to(self.table.schema)
+            if self.table.sort_by:
+                typed = typed.sortWithinPartitions(*self.table.partition_by, *self.table.sort_by)
             typed.write.parquet(path, partitionBy=list(self.table.partition_by))
             if check:
                 check(self.spark.read.schema(self.table.schema).parquet(path))
@@ -80,8 +82,13 @@ class StoredTable:
         self.folder.create()
         location = self.folder.path.rpartition("/")[0]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location!r}")
+        if self.spark.catalog.tableExists(f"{database}.{name}"):
+            # The name may point elsewhere. Dropping an external table leaves its files alone.
+            if self.spark.catalog.getTable(f"{database}.{name}").tableType != "EXTERNAL":
+                raise ValueError(f"the name {database}.{name} is taken")
+            self.spark.sql(f"DROP TABLE {database}.{name}")
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {database}.{name}
+            f"""CREATE TABLE {database}.{name}
             ({self.table.schema.toDDL()}, {BATCH} INT) USING parquet
             PARTITIONED BY ({", ".join([BATCH, *self.table.partition_by])})
             LOCATION {self.folder.path!r}"""

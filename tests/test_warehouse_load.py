@@ -1,5 +1,6 @@
 """The warehouse job across runs, stops and bad input."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from carehouse.analytics import doctors, revenue
 from carehouse.cli import main
-from carehouse.model.operational import DOCTORS, WAREHOUSE_SOURCES
+from carehouse.model.operational import BILLING, DOCTORS, WAREHOUSE_SOURCES
 from carehouse.model.warehouse import (
     ALLOWED_SPECIALTIES,
     DIM_DATETIME,
     DIM_DOCTOR,
+    DIM_INSURANCE,
     DIM_PATIENT,
     DIM_SPECIALTY,
     FACT_BILLING,
@@ -21,13 +23,18 @@ from carehouse.model.warehouse import (
 )
 from carehouse.operators.constraints import ConstraintError
 from carehouse.operators.keys import assign_keys
+from carehouse.operators.rows import keep_first
+from carehouse.plans.admission import OverlongTextError
+from carehouse.plans.facts import billing_rows
 from carehouse.plans.parallel import for_each
+from carehouse.plans.repair import repair_duplicates
 from carehouse.plans.star import PreviewStar, StoredStar
 from carehouse.plans.warehouse import Warehouse
-from carehouse.plans.warehouse_load import Reload, WarehouseRun, load_warehouse
+from carehouse.plans.warehouse_load import FACT_ROWS, Reload, WarehouseRun, load_warehouse
+from carehouse.quality.load_audits import rejected_rows
 from carehouse.quality.warehouse_checks import key_coverage
 from carehouse.sources.parquet import read_tables
-from tests.support import NOW, bag, make, make_sources
+from tests.support import NOW, bag, final_plan, make, make_sources
 
 LATER = datetime(2025, 6, 30, 12)
 
@@ -167,13 +174,102 @@ def test_a_batch_that_breaks_a_rule_fails_the_run_and_stays_invisible(
     assert Warehouse(spark, location).read(DIM_PATIENT).isEmpty()
 
 
-def test_the_check_command_finds_text_beyond_its_limit(spark, location):
-    sources = make_sources(spark, patients=[{}, {"gender": "unknown"}])
-    load_warehouse(spark, sources, location, NOW, tables=[DIM_PATIENT])
+def test_overlong_text_refuses_the_whole_load_even_in_a_row_that_would_be_dropped(spark, location):
+    sources = make_sources(
+        spark,
+        patients=[{"gender": "🙂"}, {"gender": "F "}],
+        billing=[{}, {"doctorfullname": "Unknown", "status": "x" * 51}],
+    )
+    with pytest.raises(OverlongTextError, match="gender is longer than 1") as refusal:
+        load_warehouse(spark, sources, location, NOW)
+    assert bag(refusal.value.findings) == Counter(
+        [("patients", 2, "gender", 2, 1), ("billing", 2, "status", 51, 50)]
+    )
+    assert not any(Warehouse(spark, location).stored[t].batches() for t in WAREHOUSE_TABLES)
+    assert load_warehouse(spark, make_sources(spark), location, NOW).read(FACT_BILLING).count() == 1
+
+
+def test_text_beyond_its_limit_fails_any_write_and_the_check_command(spark, location):
+    warehouse = Warehouse(spark, location)
+    rows = make(spark, DIM_PATIENT, {"patientid": 1, "fullname": "Pat", "gender": "unknown"})
+    with pytest.raises(Exception, match="gender is longer than 1"):
+        warehouse.write(DIM_PATIENT, 1, rows)
+    assert not warehouse.stored[DIM_PATIENT].batches()
+
+    warehouse.stored[DIM_PATIENT].write(1, rows)
     with pytest.raises(ConstraintError, match="gender is longer than 1"):
         main(["check", location])
 
 
+def test_a_newly_allowed_doctor_admits_old_rows_for_the_load_and_its_audits(spark, location):
+    both = [{"doctorfullname": "Late"}, {}]
+    sources = make_sources(
+        spark,
+        doctors=[{"fullname": "Late", "specialty": "Oncology"}, {}],
+        appointments=both,
+        billing=both,
+        appointmentfeedback=both,
+    )
+    load_warehouse(spark, sources, location, NOW)
+    main(["allow", location, "Oncology"])
+    warehouse = load_warehouse(spark, sources, location, NOW)
+
+    stored, preview = StoredStar(warehouse), PreviewStar.for_warehouse(warehouse, sources, NOW)
+    for facts in (stored.appointments, stored.bills, stored.ratings):
+        assert bag(facts, "appointmentid", "specialty", "batch") == Counter(
+            [(1, "Oncology", 2), (2, "Cardiology", 1)]
+        )
+    assert bag(doctors.scorecard(preview)) == bag(doctors.scorecard(stored))
+    assert rejected_rows(preview.staging).isEmpty()
+
+
+@pytest.mark.parametrize("reload", [Reload.INCREMENTAL, Reload.RECENT])
+def test_only_a_new_bill_and_its_own_appointments_reach_the_joins(
+    spark, location, monkeypatch, reload
+):
+    visits = [{"appointmentdate": date(2023 + n % 3, 1, 1 + n // 3)} for n in range(60)]
+    load_warehouse(spark, make_sources(spark, appointments=visits, billing=visits), location, NOW)
+    seen = {}
+
+    def watched(bills, dim_doctor, dim_datetime, bookings):
+        seen.update(bills=bag(bills, "billid"), bookings=bag(bookings, "appointmentid"))
+        seen["plan"] = final_plan(bookings)
+        return billing_rows(bills, dim_doctor, dim_datetime, bookings)
+
+    monkeypatch.setitem(FACT_ROWS, FACT_BILLING, watched)
+    new_bill = {"billid": 99, **visits[7]}
+    bills = make(spark, BILLING, *(visits if reload is Reload.INCREMENTAL else []), new_bill)
+    warehouse = load_warehouse(spark, {"billing": bills}, location, NOW, reload)
+
+    assert (seen["bills"], seen["bookings"]) == ({99: 1}, {8: 1})
+    assert re.search("BroadcastHashJoin .*LeftSemi", seen["plan"])
+    one_year = re.search(r"appointment_year#\d+ = 2024", seen["plan"])
+    assert bool(one_year) == (reload is Reload.RECENT)
+    assert bag(StoredStar(warehouse).bills.where("batch = 2"), "appointmentid") == {8: 1}
+
+
+def test_a_repair_leaves_what_one_load_of_unrepeated_patients_gives(spark, odd_sources, tmp_path):
+    load_warehouse(spark, odd_sources, f"{tmp_path}/inflated", NOW, Reload.APPEND)
+    inflated = load_warehouse(spark, odd_sources, f"{tmp_path}/inflated", NOW, Reload.APPEND)
+    repaired = repair_duplicates(inflated, f"{tmp_path}/repaired")
+    patients = keep_first(odd_sources["patients"], ["fullname", "birthdate"], "patientid")
+    clean = load_warehouse(spark, {**odd_sources, "patients": patients}, f"{tmp_path}/clean", NOW)
+
+    views = {"appointments": "status", "bills": "billid", "ratings": "feedbackid"}
+    for view, own_column in views.items():
+        got, wanted = (getattr(StoredStar(warehouse), view) for warehouse in (repaired, clean))
+        columns = own_column, "patientid", "appointmentid"
+        assert bag(got, *columns) == bag(wanted, *columns)
+    before, after = contents(inflated), contents(repaired)
+    assert after[DIM_DOCTOR] == before[DIM_DOCTOR]
+    assert after[DIM_INSURANCE].total() == clean.read(DIM_INSURANCE).count()
+    assert all({row[:2] for row in after[t]} <= {row[:2] for row in before[t]} for t in after)
+    assert key_coverage(repaired).where("dangling_keys > 0").isEmpty()
+    assert contents(repair_duplicates(repaired, f"{tmp_path}/again")) == after
+    with pytest.raises(ValueError, match="already holds"):
+        repair_duplicates(inflated, f"{tmp_path}/clean")
+
+
 def test_dangling_keys_are_counted(spark, location):
     warehouse = Warehouse(spark, location)
     stray = make(spark, FACT_BILLING, {"billid": 1, "doctor_id": 9, "billing_year": 2025})
