@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from carehouse.model.spec import Field, Table
-from carehouse.plans.ingest import load_csv
+from carehouse.plans.ingest import OperationalStore, load_csv
 from carehouse.plans.parallel import for_each
 from carehouse.plans.reports import standard_reports
 from carehouse.plans.warehouse_load import load_warehouse
@@ -25,8 +25,14 @@ def run_nightly(
 
     Each step resumes by itself, so after a failure the whole job is simply started again.
     """
-    spark = records.sparkSession
-    sources = load_csv(records, f"{location}/operational", initial).sources()
+    return refresh_reports(load_csv(records, f"{location}/operational", initial), location, as_of)
+
+
+def refresh_reports(
+    store: OperationalStore, location: str, as_of: datetime
+) -> dict[str, DataFrame]:
+    """Update `warehouse` and `reports` in `location` from the operational tables."""
+    spark, sources = store.spark, store.sources()
     warehouse = load_warehouse(spark, sources, f"{location}/warehouse", as_of)
     reports = standard_reports(sources, warehouse, as_of)
     stored = for_each(

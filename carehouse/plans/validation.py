@@ -35,7 +35,12 @@ def validate_records(records: DataFrame, tables: Sequence[Table] = OPERATIONAL_T
     # As a plain column, the checks would compile into one method too large for the JVM to optimize,
     # and a filter on `problem` would move below them and split each record again for every check.
     verdict = F.inline(F.transform(F.array("csvid"), lambda _: fault))
-    return split.select("csvid", *CSV_FILE, "recordno", "values", verdict)
+    return split.select("csvid", *CSV_FILE, "recordno", record_hash(), "values", verdict)
+
+
+def record_hash() -> Column:
+    """A record's content and place. The sum of these over a file tells its editions apart."""
+    return F.xxhash64("recordno", "rawtext").alias("record_hash")
 
 
 def by_table(tables: Sequence[Table], sql: Callable[[Table], str]) -> Column:

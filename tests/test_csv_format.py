@@ -1,9 +1,11 @@
 """The delivery format. All records are made up, and some are broken on purpose."""
 
+import random
+import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
-from itertools import product
+from itertools import groupby, product
 
 import pytest
 from hypothesis import given
@@ -111,7 +113,8 @@ def test_records_are_reassembled_across_file_splits(spark, tmp_path, line_break)
     texts = [
         'a header with a stray "',
         *(csv_record([n, 'line "one"\r\n\n' * (n % 9)]) for n in range(60)),
-        '"cut\noff',
+        'stray"quote',
+        '"closed"badly,last',
     ]
     (tmp_path / "Doctors_01.CSV").write_bytes(line_break.join(texts).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
@@ -119,6 +122,44 @@ def test_records_are_reassembled_across_file_splits(spark, tmp_path, line_break)
     assert records == Counter(("doctors", "Doctors_01.CSV", *record) for record in enumerate(texts))
 
 
+def records_by_hand(lines):
+    """Number the lines after the header by their record, following the quotes one by one."""
+    state, number = "start", 0
+    for line in lines:
+        if state != "quoted":
+            state, number = "start", number + 1
+        yield number, line
+        for character in line:
+            if state == "quoted":
+                state = "closed" if character == '"' else state
+            elif character == '"' and state != "plain":
+                state = "quoted"
+            else:
+                state = "start" if character == "," else "plain"
+
+
+def test_any_lines_are_cut_into_the_records_that_a_plain_reader_finds(spark, tmp_path):
+    draw, expected = random.Random(1), Counter()
+    for name in (f"doctors {number} %+é.csv" for number in range(12)):
+        lines = ["".join(draw.choices(['"', ",", "a", ',"', '",'], k=3)) for _ in range(60)]
+        (tmp_path / name).write_text("\n".join(["header", *lines]))
+        expected[name, 0, "header"] = 1
+        for number, numbered in groupby(records_by_hand(lines), key=lambda pair: pair[0]):
+            parts = [line for _, line in numbered]
+            orderly = re.fullmatch(r'(("([^"]|"")*"|[^",\n]*),)+', "\n".join(parts) + ",")
+            texts = ["\n".join(parts)] if orderly else parts
+            expected.update((name, number, text) for text in texts)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "90"}):
+        records = read_delivery(spark, str(tmp_path), VISITED)
+    assert bag(records, "filename", "recordno", "rawtext") == expected
+
+
+def test_a_file_without_a_table_is_an_error(spark, tmp_path):
+    (tmp_path / "staff.csv").write_text("header\n,,,\n")
+    with pytest.raises(ValueError, match="staff.csv"):
+        read_delivery(spark, str(tmp_path), VISITED)
+
+
 def test_a_missing_delivery_is_an_error(spark, location):
     with pytest.raises(FileNotFoundError):
         read_delivery(spark, location, VISITED)
