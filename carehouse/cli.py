@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import os
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from importlib import import_module
@@ -13,22 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from carehouse.model.operational import OPERATIONAL_TABLES, WAREHOUSE_SOURCES
 from carehouse.operators.constraints import enforce_constraints
 from carehouse.plans.export import export_tables
-from carehouse.plans.ingest import OperationalStore, load_csv, load_summary
-from carehouse.plans.nightly import run_nightly
+from carehouse.plans.federation import run_statement
+from carehouse.plans.inbox import work_off_inbox
+from carehouse.plans.ingest import OperationalStore, load_summary
+from carehouse.plans.nightly import refresh_reports
 from carehouse.plans.parallel import for_each
+from carehouse.plans.publication import publish_warehouse
+from carehouse.plans.repair import repair_duplicates
 from carehouse.plans.reports import standard_reports
+from carehouse.plans.star import PreviewStar
 from carehouse.plans.synthetic import Inventor
 from carehouse.plans.warehouse import Warehouse
 from carehouse.plans.warehouse_load import Reload, load_warehouse
+from carehouse.quality import load_audits
 from carehouse.quality.warehouse_checks import key_coverage
 from carehouse.session import build_session
-from carehouse.sources.deliveries import read_delivery
 from carehouse.sources.folders import materialize
 from carehouse.sources.parquet import read_tables
 from carehouse.sources.remote import attach_schema
 
-# Credentials come from the environment, because other users can see a command line.
-CREDENTIAL_VARIABLES = {"user": "CAREHOUSE_SOURCE_USER", "password": "CAREHOUSE_SOURCE_PASSWORD"}
+AUDITS = {
+    "rejects": lambda star: load_audits.rejected_rows(star.staging),
+    "billing": load_audits.reconcile_billing,
+    "feedback": load_audits.multiplied_feedback,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,12 +53,24 @@ def _invent(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load one day's delivery of CSV files into the operational tables."""
-    initial = read_tables(spark, options.initial, OPERATIONAL_TABLES) if options.initial else None
-    store = load_csv(read_delivery(spark, options.delivery, options.day), options.store, initial)
+    """Load the new CSV files of a folder into the operational tables, and account for each."""
+    store = OperationalStore(spark, options.store)
+    if options.initial:
+        store.create(read_tables(spark, options.initial, OPERATIONAL_TABLES))
+    _work_off(store, options.day, options)
     load_summary(store).orderBy("table_name").show(truncate=False)
+
+
+def _work_off(store: OperationalStore, day: date, options: argparse.Namespace) -> None:
+    paths = defaultdict(list)
+    for table, _, path in (entry.partition("=") for entry in options.map):
+        paths[table].append(path)
+    files = work_off_inbox(options.delivery, store, day, paths or None)
+    files.groupBy("outcome").count().orderBy("outcome").show()
+    left_out = files.where("outcome IN ('unmapped', 'rejected')")
+    left_out.select("filename", "tablename", "outcome").orderBy("filename").show(truncate=False)
     rejected = store.rejected_files.read()
-    rejected.where(rejected.delivered == options.day).drop("batch").show(truncate=False)
+    rejected.where(rejected.delivered == day).drop("batch").show(truncate=False)
 
 
 def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,18 +110,40 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a delivery, update the warehouse and store the four reports."""
-    records = read_delivery(spark, options.delivery, options.as_of.date())
-    run_nightly(records, options.location, options.as_of)
+    store = OperationalStore(spark, f"{options.location}/operational")
+    _work_off(store, options.as_of.date(), options)
+    refresh_reports(store, options.location, options.as_of)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a statement on the operational tables and on the warehouse, whose database is `dwh`."""
-    if options.warehouse:
-        Warehouse(spark, options.warehouse).register()
-    if options.store:
-        OperationalStore(spark, options.store).register("operational")
-        spark.catalog.setCurrentDatabase("operational")
-    _deliver(spark.sql(options.statement), options)
+    """Run a statement on dwh.<table>, operational.<table> and a database's source_<table>."""
+    remote = options.database, options.schema, _credentials("SOURCE")
+    result = run_statement(spark, options.statement, options.warehouse, options.store, *remote)
+    _deliver(result, options)
+
+
+def _allow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Allow further specialties. The next load admits their doctors and their earlier rows."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.allow_specialties(options.specialties)
+    print(*warehouse.allowed_specialties(), sep="\n")
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show what a warehouse, under its own allow-list, drops from its sources or multiplies."""
+    warehouse = Warehouse(spark, options.warehouse)
+    star = PreviewStar.for_warehouse(warehouse, _sources(spark, options), options.as_of)
+    _deliver(AUDITS[options.audit](star), options)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a copy of a warehouse without its repeated patients and multiplied rows."""
+    repair_duplicates(Warehouse(spark, options.warehouse), options.repaired)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make a schema of a relational database equal to the warehouse."""
+    publish_warehouse(spark, options.warehouse, options.url, options.schema, _credentials("TARGET"))
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,12 +165,13 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, D
         return OperationalStore(spark, options.store).sources()
     if options.parquet:
         return read_tables(spark, options.parquet, OPERATIONAL_TABLES)
-    credentials = {
-        option: os.environ[name]
-        for option, name in CREDENTIAL_VARIABLES.items()
-        if name in os.environ
-    }
-    return attach_schema(spark, options.database, options.schema, credentials)
+    return attach_schema(spark, options.database, options.schema, _credentials("SOURCE"))
+
+
+def _credentials(side: str) -> dict[str, str]:
+    """A login from the environment, because other users can see a command line."""
+    names = {option: f"CAREHOUSE_{side}_{option.upper()}" for option in ("user", "password")}
+    return {option: os.environ[name] for option, name in names.items() if name in os.environ}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -147,6 +191,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--schema", default="public", help="schema of --database")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", help="new folder for the whole result; else its top is shown")
+    routing = argparse.ArgumentParser(add_help=False)
+    routing.add_argument(
+        "--map",
+        action="append",
+        default=[],
+        metavar="TABLE=PATH",
+        help="a file, folder or pattern in the delivery; without any, file names tell the tables",
+    )
 
     def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
@@ -159,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     invent.add_argument("--seed", type=int, default=0)
     invent.add_argument("--today", type=date.fromisoformat, default=date.today())
 
-    csv = add("load-csv", _load_csv)
+    csv = add("load-csv", _load_csv, routing)
     csv.add_argument("delivery")
     csv.add_argument("store")
     csv.add_argument("--day", type=date.fromisoformat, default=date.today(), help="day of delivery")
@@ -179,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("export", _export, source).add_argument("folder")
 
-    nightly = add("nightly", _nightly, clock)
+    nightly = add("nightly", _nightly, clock, routing)
     nightly.add_argument("delivery")
     nightly.add_argument("location")
 
@@ -187,6 +239,25 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--store")
     sql.add_argument("--warehouse")
+    sql.add_argument("--database", help="JDBC URL or catalog name")
+    sql.add_argument("--schema", default="public", help="schema of --database")
+
+    allow = add("allow", _allow)
+    allow.add_argument("warehouse")
+    allow.add_argument("specialties", nargs="*")
+
+    audit = add("audit", _audit, source, clock, output)
+    audit.add_argument("audit", choices=AUDITS)
+    audit.add_argument("warehouse")
+
+    repair = add("repair", _repair)
+    repair.add_argument("warehouse")
+    repair.add_argument("repaired", help="new location")
+
+    publish = add("publish", _publish)
+    publish.add_argument("warehouse")
+    publish.add_argument("url", help="JDBC URL")
+    publish.add_argument("--schema", default="dwh")
 
     job = add("job", _job, output)
     job.add_argument("name")
