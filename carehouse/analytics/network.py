@@ -1,12 +1,13 @@
-"""The network that patients form between doctors by going from one to the next."""
+"""The network that patients form between the doctors they see."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carehouse.functions.conditions import any_null
 from carehouse.model.operational import PATIENT, VISIT
-from carehouse.operators.graphs import label_communities, page_rank, with_ends
+from carehouse.operators.graphs import affiliation_communities, page_rank
 from carehouse.operators.ordered import id_chunk, with_previous
 from carehouse.operators.rows import require_present
 from carehouse.operators.skew import skew_join
@@ -27,27 +28,23 @@ def flow_rank(appointments: DataFrame) -> DataFrame:
 def care_teams(appointments: DataFrame) -> DataFrame:
     """Put each doctor into an informal team of doctors who share many patients.
 
-    Two doctors are tied by the number of patients who booked one right after the other. That grows
-    with the appointments, where listing all pairs of a patient's doctors would explode on a
-    stand-in patient. A `team` is named after its first member by name. `cohesion` is the part of
-    the doctor's ties that stays inside the team, null without ties.
+    Every patient whom two doctors share ties them, in whatever order the visits came. A stand-in
+    patient who has seen everybody, and a duty doctor whom everybody has seen, count for little. A
+    `team` is named after its first member by name. `cohesion` is the part of the doctor's ties that
+    stays inside the team, null without ties.
     """
-    moves = _steps(require_present(appointments, VISIT)).where("source <> target")
-    ties = materialize(
-        moves.groupBy(
-            F.least("source", "target").alias("source"),
-            F.greatest("source", "target").alias("target"),
-        ).agg(F.count_distinct(*PATIENT).alias("weight"))
+    # A visit that does not identify its patient is shared with nobody.
+    nobody_else = F.when(any_null(PATIENT), F.col("doctorfullname"))
+    memberships = require_present(appointments, ["doctorfullname"]).select(
+        F.col("doctorfullname").alias("node"),
+        F.unhex(F.md5(F.to_json(F.struct(*PATIENT, nobody_else)))).alias("group"),
     )
-    doctors = appointments.selectExpr("doctorfullname AS node").where("node IS NOT NULL").distinct()
-    members = label_communities(materialize(doctors), ties)
+    members = affiliation_communities(materialize(memberships.distinct()))
     teams = members.groupBy("community").agg(
         F.min("node").alias("team"), F.count("*").alias("team_size")
     )
-    return (
-        skew_join(members, teams, ["community"])
-        .join(_cohesion(ties, members), "node", "left")
-        .selectExpr("node AS doctor_name", "team", "team_size", "cohesion")
+    return skew_join(members, teams, ["community"]).selectExpr(
+        "node AS doctor_name", "team", "team_size", "cohesion"
     )
 
 
@@ -59,14 +56,5 @@ def _steps(visits: DataFrame) -> DataFrame:
         "target",
         group=PATIENT,
         order=["appointmentdate", "appointmentid"],
-        chunk=["appointmentdate", id_chunk("appointmentid")],
-    )
-
-
-def _cohesion(ties: DataFrame, members: DataFrame) -> DataFrame:
-    return (
-        with_ends(ties, members, "team")
-        .withColumn("node", F.explode(F.array("source", "target")))
-        .groupBy("node")
-        .agg(F.expr("sum(if(source_team = target_team, weight, 0)) / sum(weight) AS cohesion"))
+        chunk=["appointmentdate", id_chunk(visits, "appointmentid")],
     )

@@ -14,11 +14,8 @@ from carehouse.sources.folders import materialize
 LOW_RATING = 2
 LOW_SHARE = "try_divide(sum(low_ratings), sum(ratings))"
 
-# A word recurs if at least this share of the comments, and at least two, contain it.
-RECURRING_SHARE = 0.002
-
-# Words this close together in a comment, not counting stop words, are used together.
-REACH = 6
+# A word recurs if this many comments contain it, however many comments there are.
+RECURRING = 2
 
 # Two words belong together if they meet this many times as often as chance would have it.
 ASSOCIATION = 1.5
@@ -34,23 +31,20 @@ def recurring_themes(feedback: DataFrame, language: str = "english") -> DataFram
 
     A theme is a community of recurring words that are used together, named by its commonest ones in
     `terms`; their number is found, not set. A comment counts for every theme it has a word of.
-    `low_rating_lift` is the theme's share of low ratings over that of all comments.
+    `low_rating_lift` is the theme's share of low ratings over that of all comments that say
+    anything. Comments without a recurring word are counted in a last row, whose theme is null.
     """
     wordings = materialize(_wordings(feedback, language))
-    comments, usual_low_share = wordings.selectExpr("nvl(sum(comments), 0)", LOW_SHARE).first()
+    usual_low_share = wordings.where("size(terms) > 0").selectExpr(LOW_SHARE).first()[0]
 
-    mentions = wordings.withColumn("node", F.explode(F.array_distinct("terms"))).drop("terms")
-    vocabulary = materialize(
-        mentions.groupBy("node")
-        .agg(F.sum("comments").alias("count"))
-        .where(F.col("count") >= max(2, RECURRING_SHARE * comments))
-    )
+    mentions = wordings.withColumn("node", F.explode("terms")).drop("terms")
+    counts = mentions.groupBy("node").agg(F.sum("comments").alias("count"))
+    vocabulary = materialize(counts.where(F.col("count") >= RECURRING))
     themes = label_communities(vocabulary.select("node"), _associations(wordings, vocabulary))
     members = materialize(themes.join(vocabulary, "node"))
+    touched = skew_join(mentions, members, ["node"]).select("wording_id", "community").distinct()
     ratings = (
-        skew_join(mentions, members.drop("count"), ["node"])
-        .drop("node")
-        .distinct()
+        wordings.join(touched, "wording_id", "left")
         .groupBy("community")
         .agg(
             F.expr("sum(comments) AS comments"),
@@ -60,10 +54,10 @@ def recurring_themes(feedback: DataFrame, language: str = "english") -> DataFram
     )
     return (
         _names(members)
-        .join(ratings, "community")
+        .join(ratings, "community", "right")
         .drop("community")
         .withColumn("low_rating_lift", F.try_divide("low_rating_share", F.lit(usual_low_share)))
-        .orderBy(F.desc("low_rating_share"), "theme")
+        .orderBy(F.isnull("theme"), F.desc("low_rating_share"), F.desc("comments"), "theme")
     )
 
 
@@ -81,22 +75,17 @@ def _wordings(feedback: DataFrame, language: str) -> DataFrame:
     stop_words = StopWordsRemover.loadDefaultStopWords(language) + PLACEHOLDERS
     remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words)
     worded = remover.transform(counted.withColumn("words", words("text")))
-    return worded.where("size(terms) > 0").drop("text", "words")
+    return worded.withColumn("terms", F.sort_array(F.array_distinct("terms"))).drop("text", "words")
 
 
 def _associations(wordings: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Edges between recurring words that meet in clearly more comments than chance explains."""
-    # Pairs are text here, because removing repeats from an array of structs takes quadratic time.
-    pairs = f"""array_distinct(flatten(transform(sequence(1, {REACH}), gap -> zip_with(
-        terms, slice(terms, gap + 1, size(terms)),
-        (one, other) -> if(one < other, one || ' ' || other, other || ' ' || one)
-    ))))"""
+    # A comment is one row, so all pairs of its distinct words are made one word at a time.
     counted = (
-        wordings.selectExpr("comments", f"explode({pairs}) AS pair")
-        .groupBy("pair")
+        wordings.selectExpr("comments", "terms", "posexplode(terms) AS (place, source)")
+        .selectExpr("comments", "source", "explode(slice(terms, place + 2, size(terms))) AS target")
+        .groupBy("source", "target")
         .agg(F.sum("comments").alias("weight"))
-        .selectExpr("split_part(pair, ' ', 1) source", "split_part(pair, ' ', 2) target", "weight")
-        .where("source <> target")
     )
     meetings = materialize(with_ends(counted, vocabulary, "count").select(*counted.columns))
     all_meetings = meetings.agg(F.sum("weight")).first()[0] or 1

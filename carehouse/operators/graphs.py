@@ -6,7 +6,10 @@ step at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carehouse.operators.rows import union_all
@@ -77,13 +80,12 @@ def page_rank(
     return masses.groupBy("node").agg(F.sum(blended).alias("score"))
 
 
-def label_communities(nodes: DataFrame, edges: DataFrame, iterations: int = 8) -> DataFrame:
+def label_communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """`node` and `community` for each distinct `node`, by label propagation over weighted edges.
 
     Direction is ignored. An edge votes with its weight relative to the degrees of both ends, so a
     hub that touches everybody pulls nobody into its community. Nodes start out labelled by their
-    strongest edge. In each iteration a different quarter of them keep their label, or the two
-    halves of a community could swap labels for ever.
+    strongest edge, and change labels until none would gain by it.
     """
     # Whole numbers add up the same in any order, so ties fall the same way on every run.
     vote = "ceil(1e9 * weight / sqrt(1D * source_degree * target_degree)) AS vote"
@@ -92,18 +94,90 @@ def label_communities(nodes: DataFrame, edges: DataFrame, iterations: int = 8) -
     ballots = materialize(votes.union(nodes.selectExpr("node", "node", "0L")))
     node_count = nodes.count()
 
+    def cast_votes(labels: DataFrame) -> DataFrame:
+        heard = _with_source_state(ballots, labels.toDF("source", "label"), node_count)
+        return heard.selectExpr("target AS node", "label", "vote", "source = target AS own")
+
     strongest = "max_by(least(source, target), struct(vote, xxhash64(source))) AS label"
     labels = ballots.groupBy("target").agg(F.expr(strongest))
-    for iteration in range(iterations):
-        tallies = (
-            _with_source_state(ballots, labels.toDF("source", "label"), node_count)
-            .groupBy("target", "label")
-            .agg(F.expr("sum(vote) AS votes"), F.expr("any(source = target) AS own"))
+    return _until_stable(labels, cast_votes).select("node", "community")
+
+
+def affiliation_communities(memberships: DataFrame) -> DataFrame:
+    """Communities of nodes that share groups, from distinct rows of `node` and `group`.
+
+    Two nodes are tied by every group they share: less by a large group, and less if they are in
+    many groups. No pairs are listed. A group tells each member how strong that member's label is
+    among the others, and which other label is strongest, so a round is linear in the memberships.
+    `cohesion` is the part of a node's ties that stays in its `community`, null without ties.
+    """
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    degrees = materialize(memberships.groupBy("node").agg(F.count("*").alias("degree")))
+    weighted = skew_join(memberships, sizes.where("size > 1"), ["group"])
+    members = materialize(
+        skew_join(weighted, degrees, ["node"]).selectExpr(
+            "node AS source", "group", "size", "ceil(1e6 / sqrt(degree)) AS voice"
+        )
+    )
+    node_count = degrees.count()
+
+    def vote(voices: str) -> str:
+        return f"ceil(1e3 * ({voices}) / (size - 1))"
+
+    def cast_votes(labels: DataFrame) -> DataFrame:
+        labelled = _with_source_state(members, labels.toDF("source", "label"), node_count)
+        camps = labelled.groupBy("group", "label").agg(F.sum("voice").alias("voices"))
+        by_strength = Window.partitionBy("group").orderBy(F.desc("voices"), F.xxhash64("label"))
+        top_two = (
+            camps.withColumn("place", F.row_number().over(by_strength))
+            .where("place <= 2")
+            .groupBy("group")
+            .agg(F.expr("sort_array(collect_list((place, label, voices))) AS top"))
+        )
+        heard = skew_join(skew_join(labelled, camps, ["group", "label"]), top_two, ["group"])
+        votes = heard.withColumn("rival", F.expr("get(top, int(top[0].label = label))")).selectExpr(
+            "source AS node",
+            f"stack(2, label, {vote('voices - voice')}, true, rival.label, {vote('rival.voices')},"
+            " false) AS (label, vote, own)",
+        )
+        return votes.where("vote > 0").union(labels.selectExpr("*", "0L", "true"))
+
+    stable = _until_stable(degrees.selectExpr("node", "node AS label"), cast_votes)
+    groups = members.groupBy("group").agg(F.sum("voice").alias("voices"))
+    ties = skew_join(members, groups, ["group"]).groupBy(F.col("source").alias("node"))
+    totals = ties.agg(F.expr(f"sum({vote('voices - voice')}) AS all_votes"))
+    return stable.join(totals, "node", "left").selectExpr(
+        "node", "community", "votes / all_votes AS cohesion"
+    )
+
+
+def _until_stable(labels: DataFrame, cast_votes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Move nodes to their best-voted label until none wants to: `node`, `community` and `votes`.
+
+    A node moves only for strictly more votes, and votes are mutual, so a single move always raises
+    their total. Neighbours that move at once could swap labels for ever, which is why a different
+    third of the nodes rests in each round.
+    """
+    for round_number in itertools.count():
+        tallies = cast_votes(labels).groupBy("node", "label")
+        choices = (
+            tallies.agg(F.expr("sum(vote) AS votes"), F.expr("any(own) AS own"))
+            .groupBy("node")
+            .agg(
+                F.expr("max_by(label, own) AS held"),
+                F.expr("max_by(label, struct(votes, own, xxhash64(label))) AS best"),
+                F.expr("max(votes) AS votes"),
+            )
+        )
+        rests = f"pmod(xxhash64({round_number}, node), 3) = 0"
+        state = materialize(
+            choices.selectExpr(
+                "node", f"if({rests}, held, best) AS community", "votes", "held <> best AS restless"
+            )
         )
-        rests = f"pmod(xxhash64({iteration}, target), 4) = 0"
-        winner = f"max_by(label, struct(own AND {rests}, votes, xxhash64(label))) AS label"
-        labels = checkpoint(tallies.groupBy("target").agg(F.expr(winner)))
-    return labels.toDF("node", "community")
+        if state.where("restless").isEmpty():
+            return state
+        labels = state.select("node", "community")
 
 
 def with_degrees(edges: DataFrame) -> DataFrame:

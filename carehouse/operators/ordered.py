@@ -7,6 +7,7 @@ group as a whole is seen through one or two rows per chunk.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,12 +15,26 @@ from pyspark.sql import functions as F
 
 from carehouse.operators.skew import skew_join
 
-ID_CHUNK_BITS = 16
+CHUNKS_PER_PARTITION = 4
 
 
-def id_chunk(serial_id: str) -> Column:
-    """Chunks of at most 2**ID_CHUNK_BITS neighbouring ids."""
-    return F.shiftright(serial_id, ID_CHUNK_BITS)
+def id_chunk(rows: DataFrame, serial_id: str) -> Column:
+    """Chunks of neighbouring ids that hold equal shares of `rows`, however the ids are spaced."""
+    chunks = CHUNKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = ", ".join(f"{chunk / chunks}D" for chunk in range(chunks))
+    quantiles = f"percentile_approx({serial_id}, array({shares}), {10 * chunks})"
+    return range_number(F.col(serial_id), sorted(set(rows.selectExpr(quantiles).first()[0] or [])))
+
+
+def range_number(value: Column, starts: Sequence[int]) -> Column:
+    """The place of the last of the ascending `starts` that is at most `value`, or else 0."""
+    bounds = F.from_json(F.lit(json.dumps(starts)), "array<long>")
+    steps = F.lit([2**power for power in range(len(starts).bit_length(), -1, -1)])
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, found + step) <= value, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def with_previous(

@@ -33,7 +33,7 @@ def merge_versions(
         ]
     )
     order = ["_incoming", "effective_date", sequence]
-    chunk = [F.struct("_incoming", "effective_date", id_chunk(sequence))]
+    chunk = [F.struct("_incoming", "effective_date", id_chunk(changes, sequence))]
     state = F.struct(*tracked)
 
     compared = with_previous(timeline, "_before", state, key, order, chunk)

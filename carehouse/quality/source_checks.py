@@ -23,7 +23,7 @@ from carehouse.model.operational import (
     RECORD,
     VISIT,
 )
-from carehouse.model.spec import Table
+from carehouse.model.spec import Table, text
 from carehouse.operators.rows import keep_last, require_present, union_all
 from carehouse.operators.skew import skew_join
 from carehouse.plans.validation import mark_rejected, typed_values, validate_records
@@ -69,9 +69,14 @@ def repeated_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per natural key that several rows hold. `variants` is 1 if they are plain copies."""
 
     def repeated(table: Table) -> DataFrame:
+        # Free text can be long, so a digest is shuffled in its place.
+        values = [
+            F.sha2(field.name, 256) if field == text(field.name) else field.name
+            for field in table.fields
+        ]
         variants = (
             require_present(sources[table.name], table.natural_key)
-            .groupBy(*table.field_names)
+            .groupBy(*values)
             .agg(F.min(table.id).alias("low"), F.max(table.id).alias("high"), F.expr("count(*) n"))
         )
         keys = variants.groupBy(*table.natural_key).agg(

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import pairwise
+from itertools import count, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest
@@ -107,6 +107,36 @@ def test_planted_teams_are_found_despite_a_duty_doctor_and_a_stand_in_patient(sp
     assert tuple(found["alone"]) == ("alone", "alone", 1, None)
 
 
+def test_teams_stay_apart_when_the_duty_doctor_is_seen_between_all_visits(spark):
+    def teams(paths):
+        rows = [
+            {"patientfullname": str(n), "doctorfullname": doctor, "appointmentdate": day}
+            for n, path in enumerate(paths)
+            for day, doctor in zip((VISITED + timedelta(days) for days in count()), path)
+        ]
+        return bag(care_teams(make(spark, APPOINTMENTS, *rows)), "doctor_name", "team")
+
+    paths = [" duty ".join(f"{team}{n}" for n in range(4)).split() for team in "AB" * 10]
+    found = teams(paths)
+    assert set(found) > {(f"{team}{n}", f"{team}0") for team in "AB" for n in range(4)}
+    assert teams(map(sorted, paths)) == found
+
+
+def test_labels_are_propagated_until_no_node_would_move(spark):
+    draw = random.Random(2)
+    weights = {tuple(sorted(draw.sample(range(150), 2))): draw.randint(1, 9) for _ in range(500)}
+    rows = [(*ends, weight) for ends, weight in weights.items()]
+    edges = spark.createDataFrame(rows, ["source", "target", "weight"])
+    labels = dict(graphs.label_communities(spark.range(150).toDF("node"), edges).collect())
+    degrees, votes = Counter(), defaultdict(Counter)
+    for ends, weight in weights.items():
+        degrees.update(dict.fromkeys(ends, weight))
+    for (a, b), weight in weights.items():
+        votes[a][labels[b]] += weight / (degrees[a] * degrees[b]) ** 0.5
+        votes[b][labels[a]] += weight / (degrees[a] * degrees[b]) ** 0.5
+    assert all(heard[labels[n]] > max(heard.values()) - 1e-6 for n, heard in votes.items())
+
+
 def test_orphans_get_their_nearest_registered_name(spark, data_dir):
     fold = str.maketrans(ascii_uppercase, ascii_lowercase)
     patients = [row for row in read_rows(data_dir, PATIENTS) if row["fullname"] is not None]

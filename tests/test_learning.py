@@ -211,7 +211,8 @@ def test_planted_themes_are_found_with_their_ratings(spark):
         for _ in range(200)
     ]
     rows += [{"comments": text, "rating": 1} for text in ("", "it was", None)]
-    found = themes.recurring_themes(make(spark, FEEDBACK, *rows)).collect()
+    *found, without_theme = themes.recurring_themes(make(spark, FEEDBACK, *rows)).collect()
+    assert without_theme[:4] == (None, None, 2, 1.0)
     assert found[0].theme in planted[1]
     assert {frozenset(row.terms.split(", ")): row[2:] for row in found} == {
         frozenset(planted[1]): (200, 1.0, 1.0, 3.0),
@@ -221,5 +222,14 @@ def test_planted_themes_are_found_with_their_ratings(spark):
     }
 
 
+def test_a_rare_theme_is_found_among_thirty_thousand_comments(spark, data_root):
+    # Made-up complaints.
+    complaint = {"comments": "sepsis overdose negligence", "rating": 1}
+    planted = make(spark, FEEDBACK, *({**complaint, "feedbackid": -n} for n in range(1, 41)))
+    feedback = read_table(spark, f"{data_root}/sf0.1", FEEDBACK).union(planted)
+    worst = themes.recurring_themes(feedback).first()
+    assert worst[1:4] == ("negligence, overdose, sepsis", 40, 1.0)
+
+
 def test_no_comments_give_no_themes(spark, empty_dir):
     assert learning.feedback_topics(spark, empty_dir).collect() == []

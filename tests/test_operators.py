@@ -13,7 +13,7 @@ from carehouse.operators.asof import lookup_as_of
 from carehouse.operators.constraints import ConstraintError, enforce_constraints, violations
 from carehouse.operators.fuzzy import near_matches
 from carehouse.operators.inserts import mark_absent
-from carehouse.operators.ordered import ID_CHUNK_BITS, with_previous, with_running_total
+from carehouse.operators.ordered import with_previous, with_running_total
 from carehouse.operators.rows import absent_from, delete_where, keep_first, with_defaults
 from carehouse.operators.versions import merge_versions
 from tests.support import bag, edit_distance, make
@@ -88,7 +88,7 @@ def test_chunked_windows_equal_plain_ones(spark, chunk_size):
 
 def test_version_merge_equals_applying_changes_one_at_a_time(spark):
     draw = random.Random(3)
-    ids = draw.sample(range(6 << ID_CHUNK_BITS), 900)
+    ids = draw.sample(range(2**62), 900)
     changes = [
         (
             i,

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from carehouse.model.operational import BILLING
-from carehouse.operators.ordered import with_previous
+from carehouse.operators.inserts import mark_absent
+from carehouse.operators.ordered import id_chunk, with_previous
 from carehouse.operators.skew import skew_join
 from carehouse.queries import analytics, csv_loads, quality, reports
 from tests.support import NOW, final_plan, settings
@@ -80,8 +81,26 @@ def test_a_hot_key_is_split_between_two_groupings_by_that_key(spark, hot_rows):
 def test_a_chunked_window_spreads_a_hot_group(spark, hot_rows):
     with settings(spark, AS_IF_LARGE):
         lagged = with_previous(hot_rows, "before", "id", ["k"], ["id"], [F.shiftright("id", 9)])
-        tasks = lagged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("before")).collect()
-    assert max(task[1] for task in tasks) < 90_000 / 20
+        assert largest_task(lagged, "before") < 90_000 / 20
+
+
+def largest_task(rows, computed):
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(computed)).collect()
+    return max(task[1] for task in tasks)
+
+
+def test_a_hot_group_is_spread_even_if_its_ids_lie_far_apart(spark, hot_rows):
+    sparse = hot_rows.withColumn("id", F.expr("id * id * 1000000"))
+    with settings(spark, AS_IF_LARGE):
+        lagged = with_previous(sparse, "before", "id", ["k"], ["id"], [id_chunk(sparse, "id")])
+        assert largest_task(lagged, "before") < 90_000 / 20
+
+
+def test_a_delivery_of_one_repeated_key_is_spread(spark):
+    delivery = spark.range(0, 90_000, numPartitions=1).selectExpr("id", "0 AS k", "1 AS batch")
+    with settings(spark, AS_IF_LARGE):
+        marked = mark_absent(delivery, "absent", delivery.limit(1), ["k"], "batch")
+        assert largest_task(marked, "absent") < 90_000 / 20
 
 
 def test_cleansing_reaches_the_scan(spark, odd_dir):
