@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carehouse.functions.dates import is_one_of_days
 from carehouse.model.spec import Table
 from carehouse.operators.rows import keep_last
-from carehouse.sources.folders import materialize
+from carehouse.sources.folders import Folder, held
+from carehouse.sources.literals import no_rows
 from carehouse.sources.stored import BATCH, StoredTable
 
 BATCHES_PER_FULL_COPY = 32
+PARTS_PER_MERGE = 4
+PART_LIST = "_parts.json"
+
+# For the first day of each month: the batch and the number of rows of its parts, oldest first.
+Parts = dict[str, list[list[int]]]
 
 
 class RunningTotals(StoredTable):
@@ -35,11 +43,11 @@ class RunningTotals(StoredTable):
     def add(self, batch: int, changes: DataFrame) -> None:
         """Add `changes` to the stored measures; those named in `maxima` keep the larger value."""
         stored = self._since_full_copy()
-        if batch % BATCHES_PER_FULL_COPY:
-            # With their size known, few changed keys are broadcast and the others never shuffled.
-            changes = materialize(self._combine(changes))
-            stored = stored.join(changes, self._key, "left_semi")
-        self.write(batch, self._combine(self._newest(stored).unionByName(changes)))
+        # With their size known, few changed keys are broadcast and the others never shuffled.
+        with held(self._combine(changes)) as combined:
+            if batch % BATCHES_PER_FULL_COPY:
+                stored = stored.join(combined, self._key, "left_semi")
+            self.write(batch, self._combine(self._newest(stored).unionByName(combined)))
 
     def _since_full_copy(self) -> DataFrame:
         batches = self.batches()
@@ -56,22 +64,80 @@ class RunningTotals(StoredTable):
         )
 
 
-class DatedLedger(StoredTable):
-    """All rows seen so far, for matching with later rows of the same day."""
+class DatedLedger:
+    """All rows seen so far, by month, for matching with later rows of the same day.
+
+    Each batch adds a part to the months it touches, and takes over a month's newest parts once
+    several of like size have gathered. A month thus has few parts however old the stream is, and a
+    row is rewritten only a few times. Each batch lists the parts that count from then on.
+    """
 
     def __init__(self, spark: SparkSession, location: str, table: Table, day: str):
-        super().__init__(spark, location, table)
-        self._day = day
+        self._spark, self._table, self._day = spark, table, day
+        self._folder = Folder(spark, f"{location}/{table.name}")
+        self._schema = table.schema.add("arrival", "long")
 
     def record(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch in the order of days, and read it back."""
-        self.write(batch, rows.sortWithinPartitions(self._day))
-        return self.read_batches([batch]).drop(BATCH)
+        """Store a batch of dated rows, unless it is stored already, and read it back."""
+        name = f"{BATCH}={batch}"
+        if not self._folder.has(name):
+            with self._folder.publishing(name) as path:
+                self._write(path, batch, rows)
+        stored = self._scan([f"{self._folder.path}/{name}"])
+        return stored.where(F.col("arrival") == batch).select(*self._table.columns)
 
     def earlier(self, batch: int, rows: DataFrame) -> DataFrame:
-        """The rows of earlier batches on the days of `rows`. The scan skips the other days."""
-        batches = [n for n in self.batches() if n < batch]
+        """The rows of earlier batches on the days of `rows`. Only their months are opened."""
+        parts = self._parts_before(batch)
         # One row per calendar day at most.
-        days = rows.select(self._day).distinct().collect() if batches else []
-        listed = ", ".join(f"DATE '{day}'" for (day,) in days) or "NULL"
-        return self.read_batches(batches).where(f"{self._day} IN ({listed})").drop(BATCH)
+        days = [day for (day,) in rows.select(self._day).distinct().collect()] if parts else []
+        months = {str(day.replace(day=1)) for day in days}
+        stored = self._read({month: parts[month] for month in months.intersection(parts)})
+        return stored.where(is_one_of_days(self._day, days)).select(*self._table.columns)
+
+    def _write(self, path: str, batch: int, rows: DataFrame) -> None:
+        parts = self._parts_before(batch)
+        taken = {month: _due_for_merging(listed) for month, listed in parts.items()}
+        (
+            rows.to(self._table.schema)
+            .withColumn("arrival", F.lit(batch).cast("long"))
+            .unionByName(self._read(taken))
+            .withColumn("month", F.trunc(self._day, "month").cast("string"))
+            .hint("rebalance", "month")
+            .sortWithinPartitions("month", self._day)
+            .write.parquet(path, partitionBy="month")
+        )
+        for month, merged in taken.items():
+            parts[month] = [part for part in parts[month] if part not in merged]
+        written = self._spark.read.schema("arrival long, month string").parquet(path)
+        for month, count in written.groupBy("month").count().collect():
+            parts.setdefault(month, []).append([batch, count])
+        Folder(self._spark, path).write(PART_LIST, json.dumps(parts).encode())
+
+    def _parts_before(self, batch: int) -> Parts:
+        for number in reversed(range(batch)):
+            if self._folder.has(f"{BATCH}={number}"):
+                return json.loads(self._folder.read(f"{BATCH}={number}/{PART_LIST}"))
+        return {}
+
+    def _read(self, parts: Parts) -> DataFrame:
+        return self._scan(
+            [
+                f"{self._folder.path}/{BATCH}={batch}/month={month}"
+                for month, listed in parts.items()
+                for batch, _ in listed
+            ]
+        )
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _due_for_merging(parts: list[list[int]]) -> list[list[int]]:
+    """The newest parts, back to the oldest that the later ones outweigh, if they are enough."""
+    for start in range(len(parts) - PARTS_PER_MERGE + 1):
+        if parts[start][1] <= sum(rows for _, rows in parts[start + 1 :]):
+            return parts[start:]
+    return []

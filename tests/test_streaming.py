@@ -1,7 +1,7 @@
 """Streaming jobs end with the batch result, whatever the arrival order and wherever they stop."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import count
 
 import pytest
@@ -22,11 +22,11 @@ from carehouse.model.operational import (
 )
 from carehouse.model.warehouse import DIM_DOCTOR
 from carehouse.plans.ingest import OperationalStore, load_summary
-from carehouse.plans.star import StoredStar
+from carehouse.plans.star import PreviewStar, StoredStar
 from carehouse.plans.warehouse import Warehouse
 from carehouse.plans.warehouse_load import load_warehouse
 from carehouse.queries.analytics import preview
-from carehouse.queries.sql import expected_sql
+from carehouse.queries.sql import expected_sql, with_shared_views
 from carehouse.sources.parquet import read_tables
 from carehouse.streaming import loads, memory
 from carehouse.streaming.feeds import read_feed
@@ -38,7 +38,16 @@ from carehouse.streaming.live_reports import (
 )
 from carehouse.streaming.matching import VisitBillMatches
 from tests.odd_tables import DELIVERY_DAYS, EXTRACT_DAYS
-from tests.support import NOW, assert_matches_sql, bag, fill, read_rows, write_parquet
+from tests.support import (
+    NOW,
+    assert_matches_sql,
+    bag,
+    fill,
+    make,
+    make_sources,
+    read_rows,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -112,14 +121,14 @@ def test_doctor_extracts(spark, location, deliver):
 
 
 def test_billing_facts(spark, odd_dir, location, deliver):
-    warehouse = load_warehouse(
-        spark, read_tables(spark, odd_dir, [DOCTORS, PATIENTS]), location, NOW
-    )
+    dimensions = read_tables(spark, odd_dir, [DOCTORS, PATIENTS, APPOINTMENTS])
+    warehouse = load_warehouse(spark, dimensions, location, NOW)
     bills = read_rows(odd_dir, BILLING)
     for rows, crash in ((bills[:400], True), (bills[400:], False)):
         deliver(lambda feed: loads.follow_bills(feed, location, NOW), {BILLING: rows}, crash)
-    facts = StoredStar(warehouse).bills.select("billing_id", "billid", "patientid", "amount")
-    expected = f"SELECT billid, patientid, amount FROM ({expected_sql('fact_billing_load')})"
+    columns = ["billid", "patientid", "appointmentid", "amount"]
+    facts = StoredStar(warehouse).bills.select("billing_id", *columns)
+    expected = f"SELECT {', '.join(columns)} FROM ({expected_sql('fact_billing_load')})"
     assert_matches_sql(facts, odd_dir, expected, generated_key="billing_id")
 
 
@@ -144,6 +153,19 @@ def test_mean_ratings(spark, odd_dir, location, deliver):
         deliver(lambda feed: report.follow(feed, star), {FEEDBACK: rows}, crash)
     means = report.read().drop("ratings")
     assert_matches_sql(means, odd_dir, expected_sql("report_satisfaction_by_specialty"))
+    counts = """SELECT specialty, count(rating) AS ratings FROM satisfaction_facts
+        WHERE specialty IS NOT NULL GROUP BY specialty"""
+    assert_matches_sql(report.read().drop("avg_rating"), odd_dir, with_shared_views(counts))
+
+
+def test_live_reports_follow_the_warehouses_allow_list(spark, tmp_path, location, deliver):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.allow_specialties(["Oncology"])
+    sources = make_sources(spark, doctors=[{"specialty": "Oncology"}])
+    star = PreviewStar.for_warehouse(warehouse, sources, NOW)
+    report = LiveSatisfaction(spark, location)
+    deliver(lambda feed: report.follow(feed, star), {FEEDBACK: fill(FEEDBACK, [{}])})
+    assert bag(report.read(), "specialty", "ratings") == {("Oncology", 1): 1}
 
 
 def test_weekly_workload(spark, odd_dir, location, deliver):
@@ -205,3 +227,14 @@ def test_totals_store_changed_keys_only_between_full_copies(spark, location, mon
         totals.add(batch, spark.createDataFrame([(name, 1, None)], SPECIALTY_RATINGS.schema))
     assert bag(totals.read_batches(totals.batches()), "batch") == {0: 1, 1: 1, 2: 1, 3: 3, 4: 1}
     assert bag(totals.read()) == Counter([("a", 3, None), ("b", 1, None), ("c", 1, None)])
+
+
+def test_the_files_that_a_ledger_reads_do_not_grow_with_its_age(spark, location):
+    ledger = memory.DatedLedger(spark, location, APPOINTMENTS, "appointmentdate")
+    march, files_read = make(spark, APPOINTMENTS, {}), []
+    for batch in range(24):
+        rows = [{"appointmentid": batch}, {"appointmentdate": date(1, 1, 1)}]
+        assert ledger.record(batch, make(spark, APPOINTMENTS, *rows)).count() == 2
+        files_read.append(len(ledger.earlier(batch, march).inputFiles()))
+    assert max(files_read) <= memory.PARTS_PER_MERGE + 2
+    assert bag(ledger.earlier(23, march), "appointmentid") == Counter(range(23))
