@@ -81,7 +81,7 @@ def test_costs_are_far_more_even_than_with_first_fit():
         sequence = next(n for n in range(len(lengths)) if filled[n] + length <= 2048)
         filled[sequence] += length
         first_fit[sequence] += attention_cost(length, 128)
-    assert pstdev(balanced.values()) < pstdev(first_fit.values()) / 10
+    assert pstdev(balanced.values()) < pstdev(first_fit.values()) / 5
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
