@@ -97,7 +97,7 @@ def test_a_hot_group_is_spread_even_if_its_ids_lie_far_apart(spark, hot_rows):
 
 
 def test_a_delivery_of_one_repeated_key_is_spread(spark):
-    delivery = spark.range(0, 90_000, numPartitions=1).selectExpr("id", "0 AS k", "1 AS batch")
+    delivery = spark.range(0, 90_000, numPartitions=2).selectExpr("id", "id % 1 AS k", "1 AS batch")
     with settings(spark, AS_IF_LARGE):
         marked = mark_absent(delivery, "absent", delivery.limit(1), ["k"], "batch")
         assert largest_task(marked, "absent") < 90_000 / 20
