@@ -17,6 +17,8 @@ from carehouse.llm.workers import text_function
 
 LOWER, UPPER, DIGIT, SPACE, STOP, SYMBOL = CHARACTER_KINDS = range(6)
 SHORT_WORD = 3
+# Distinct words are counted in stretches of this many, or every long text would look repetitive.
+STRETCH_WORDS = 200
 
 
 class Statistics(NamedTuple):
@@ -33,6 +35,7 @@ class Statistics(NamedTuple):
     symbol_share: float
     short_word_share: float
     plain_word_share: float
+    symbol_ending_share: float
     distinct_word_share: float
     top_word_share: float
     doubled_word_share: float
@@ -41,11 +44,13 @@ class Statistics(NamedTuple):
 
 def measure(text: str) -> Statistics:
     code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    kinds = np.bincount(_kind_table().take(code_points), minlength=len(CHARACTER_KINDS))
-    shares = (kinds / max(len(text), 1)).tolist()
+    kinds = _kind_table().take(code_points)
+    shares = (np.bincount(kinds, minlength=len(CHARACTER_KINDS)) / max(len(text), 1)).tolist()
+    before_space = np.append(kinds, SPACE)[1:] == SPACE
     words = text.split()
     counts, word = Counter(words), 1 / max(len(words), 1)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
+    stretches = (words[at : at + STRETCH_WORDS] for at in range(0, len(words), STRETCH_WORDS))
     lines = [line for line in text.splitlines() if line.strip()]
     return Statistics(
         characters=len(text),
@@ -59,7 +64,8 @@ def measure(text: str) -> Statistics:
         symbol_share=shares[SYMBOL],
         short_word_share=np.count_nonzero(lengths <= SHORT_WORD) * word,
         plain_word_share=sum(map(str.isalpha, words)) * word,
-        distinct_word_share=len(counts) * word,
+        symbol_ending_share=np.count_nonzero((kinds == SYMBOL) & before_space) * word,
+        distinct_word_share=sum(len(set(stretch)) for stretch in stretches) * word,
         top_word_share=max(counts.values(), default=0) * word,
         doubled_word_share=sum(map(operator.eq, words, words[1:])) * word,
         repeated_line_share=(len(lines) - len(set(lines))) / max(len(lines), 1),

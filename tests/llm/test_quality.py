@@ -56,10 +56,17 @@ def test_statistics():
     assert (measured.characters, measured.words, measured.words_per_line) == (24, 7, 7 / 3)
     assert (measured.upper_share, measured.digit_share) == (3 / 24, 4 / 24)
     assert measured.distinct_word_share == pytest.approx(5 / 7)
-    assert measured.repeated_line_share == 1 / 3
+    assert (measured.repeated_line_share, measured.symbol_ending_share) == (1 / 3, 1 / 7)
     assert not any(measure(""))
 
 
+def test_a_long_text_looks_no_more_repetitive_than_its_parts():
+    part = prose(1, 1000)
+    assert measure(f"{part} " * 50).distinct_word_share == pytest.approx(
+        measure(part).distinct_word_share
+    )
+
+
 def test_every_path_of_a_tree_is_a_rule():
     description = """DecisionTreeClassificationModel: depth=2
   If (feature 1 <= 9.5)
