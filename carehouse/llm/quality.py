@@ -13,7 +13,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from carehouse.sources.folders import materialize
 
 # One branch in MLlib's description of a tree. Its indentation gives its depth.
 BRANCH = re.compile(r"^  ( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
+LASSO_STEPS, LASSO_TOLERANCE = 10_000, 1e-6
 
 
 class Condition(NamedTuple):
@@ -101,17 +104,41 @@ def fit_rules(
     )
     # The trees draw their rows by position, so the bounded sample is put in a fixed order.
     examples = measured.coalesce(1).sortWithinPartitions("id")
-    bad, good = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    rules = _candidate_rules(examples, trees, depth, seed) if bad and good else []
+    sample = examples.select("label", "statistics.*").toArrow()
+    good = sample["label"].to_numpy() == 1
+    rules = _candidate_rules(examples, trees, depth, seed) if 0 < good.sum() < len(good) else []
     if not rules:
-        return RuleEnsemble(math.log((good + 1) / (bad + 1)))
-
-    holds = ", ".join(f"double({_sql(rule, 'statistics')})" for rule in rules)
-    lasso = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60
-    ).fit(examples.select("label", array_to_vector(F.expr(f"array({holds})")).alias("features")))
-    weights = zip(rules, lasso.coefficients.toArray().tolist())
-    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+        return RuleEnsemble(math.log((good.sum() + 1) / ((~good).sum() + 1)))
+
+    # Of rules that hold for the same examples, the shortest is the least likely to be an accident.
+    longest_first = sorted(rules, key=len, reverse=True)
+    rules = list({_holds(rule, sample).tobytes(): rule for rule in longest_first}.values())
+    holds = np.column_stack([_holds(rule, sample) for rule in rules])
+    intercept, weights = lasso_logistic(holds, good, penalty)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
+
+
+def lasso_logistic(
+    holds: np.ndarray, labels: np.ndarray, penalty: float
+) -> tuple[float, list[float]]:
+    """The intercept and weights for boolean columns, by accelerated proximal gradient descent."""
+    patterns = np.packbits(np.column_stack([holds, labels]), axis=1)
+    _, rows, counts = np.unique(patterns, axis=0, return_index=True, return_counts=True)
+    share = counts / len(labels)
+    means = share @ holds[rows]
+    design = np.column_stack([holds[rows] - means, np.ones(len(rows))])
+    step = 4 / np.linalg.eigvalsh(design.T * share @ design)[-1]
+    shrink = np.append(np.full(len(means), step * penalty), 0)
+
+    weights = ahead = np.zeros(len(shrink))
+    for done in range(LASSO_STEPS):
+        error = (1 + np.tanh(design @ ahead / 2)) / 2 - labels[rows]
+        moved = ahead - step * (share * error) @ design
+        weights, before = moved - np.clip(moved, -shrink, shrink), weights
+        if np.abs(weights - ahead).max() < step * LASSO_TOLERANCE:
+            break
+        ahead = weights + done / (done + 3) * (weights - before)
+    return float(weights[-1] - means @ weights[:-1]), weights[:-1].tolist()
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, text_column: str = "text") -> DataFrame:
@@ -152,5 +179,10 @@ def tree_paths(description: str) -> Iterator[Rule]:
         yield tuple(sorted({condition[:2]: condition for condition in path}.values()))
 
 
+def _holds(rule: Rule, sample: pa.Table) -> np.ndarray:
+    met = [(sample[name].to_numpy() <= bound) == (sign == "<=") for name, sign, bound in rule]
+    return np.logical_and.reduce(met)
+
+
 def _sql(rule: Rule, column: str) -> str:
     return " AND ".join(f"{column}.{name} {sign} {bound!r}D" for name, sign, bound in rule)

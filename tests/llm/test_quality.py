@@ -1,6 +1,7 @@
 import math
 import zlib
 
+import numpy as np
 import pytest
 
 from carehouse.llm import queries
@@ -8,6 +9,7 @@ from carehouse.llm.quality import (
     RuleEnsemble,
     drop_low_quality,
     fit_rules,
+    lasso_logistic,
     score_quality,
     tree_paths,
 )
@@ -85,6 +87,18 @@ def test_every_path_of_a_tree_is_a_rule():
     ]
 
 
+def test_the_lasso_reaches_its_optimum_and_drops_useless_rules():
+    draw = np.random.RandomState(1)
+    holds = draw.rand(5000, 12) < 0.4
+    good = draw.rand(5000) < 1 / (1 + np.exp(1 - 3 * holds[:, 0] + 2 * holds[:, 1]))
+    intercept, weights = lasso_logistic(holds, good, penalty=0.01)
+    error = 1 / (1 + np.exp(-intercept - holds @ weights)) - good
+    slopes = error @ holds / len(good)
+    assert weights[0] > 2 and weights[1] < -1 and not any(weights[2:])
+    assert [error.mean(), *slopes[:2]] == pytest.approx([0, -0.01, 0.01], abs=1e-5)
+    assert np.abs(slopes[2:]).max() < 0.01
+
+
 def test_the_expression_computes_the_rules_on_odd_rows(spark, model):
     def by_hand(text):
         value = measure(text or "")._asdict()
