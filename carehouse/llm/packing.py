@@ -94,9 +94,6 @@ def pack_documents(
     spark = docs.sparkSession
     ship_package(spark)
     definition = broadcast_file(spark, tokenizer_file)
-    # Ids cross the network in the narrowest type that holds them.
-    highest = max(end_id, *Tokenizer.from_buffer(definition.value).get_vocab().values())
-    in_transit = np.dtype("<u2" if highest < 2**16 else "<u4")
 
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text")
@@ -105,7 +102,7 @@ def pack_documents(
     pools = math.ceil((corpus_bytes or 1) / pool_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(definition.value)
+        encode, in_transit = load_encoder(definition.value), _id_type(definition.value, end_id)
         for batch in batches:
             for rows in portions(batch["text"]):
                 encoded = map(encode, python_values(batch["text"][rows]))
@@ -113,6 +110,7 @@ def pack_documents(
                 yield _pieces(batch["doc_id"][rows], documents, capacity)
 
     def fill(pool: pa.Table) -> pa.Table:
+        in_transit = _id_type(definition.value, end_id)
         pool = pool.sort_by([(name, "ascending") for name in pool.column_names])
         pieces = [np.frombuffer(ids, in_transit) for ids in python_values(pool["ids"])]
         placed = balance([len(ids) for ids in pieces], capacity, model_width)
@@ -178,6 +176,13 @@ def load_encoder(definition: bytes) -> Callable[[str], np.ndarray]:
     return WordCache(encode).encode if by_words else lambda text: np.array(encode(text), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _id_type(definition: bytes, end_id: int) -> np.dtype:
+    """The narrowest type that holds all ids, in which they cross the network."""
+    highest = max(end_id, *Tokenizer.from_buffer(definition).get_vocab().values())
+    return np.dtype("<u2" if highest < 2**16 else "<u4")
+
+
 def _pieces(doc_ids: pa.Array, documents: list[np.ndarray], capacity: int) -> pa.RecordBatch:
     cuts = [(row, at) for row, ids in enumerate(documents) for at in range(0, len(ids), capacity)]
     rows, starts = np.array(cuts, np.int64).reshape(-1, 2).T
