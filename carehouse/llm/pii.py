@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carehouse.llm.rows import whole_text
 from carehouse.llm.workers import text_function
@@ -177,15 +178,23 @@ def find_personal_data(
 
 
 def redact_personal_data(
-    docs: DataFrame, text_column: str = "text", min_score: float = MIN_SCORE
+    docs: DataFrame,
+    text_column: str = "text",
+    min_score: float = MIN_SCORE,
+    length_column: str | None = None,
 ) -> DataFrame:
-    """Replace what `find_personal_data` finds. Every row stays, and a null text becomes empty."""
+    """Replace what `find_personal_data` finds, and count `length_column` again in changed rows.
+
+    Every row stays, and one without personal data stays as it is, also if its text is null.
+    """
 
-    def redact(texts: np.ndarray) -> pa.Array:
-        return pa.array([redacted(text, min_score) for text in texts], pa.string())
+    def changes(texts: np.ndarray) -> pa.Array:
+        pairs = ((text, redacted(text, min_score)) for text in texts)
+        return pa.array([None if new == old else new for old, new in pairs], pa.string())
 
-    cleaned = text_function(docs.sparkSession, redact, "string")(whole_text(text_column))
-    return docs.withColumn(text_column, cleaned)
+    changed = text_function(docs.sparkSession, changes, "string")(whole_text(text_column))
+    updates = {text_column: changed} | ({length_column: F.length(changed)} if length_column else {})
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in updates.items()})
 
 
 def _confirmed(recognizer: Recognizer, text: str) -> Iterator[Span]:

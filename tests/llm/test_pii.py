@@ -80,9 +80,12 @@ def test_odd_rows(spark):
     docs = corpus(spark, rows)
     starts = find_personal_data(docs).select("personal_data.start").collect()
     assert [row.start for row in starts] == [[], [], [0], [0], [len(long)]]
-    masked = redact_personal_data(docs)
-    assert masked.columns == docs.columns
-    assert bag(masked, "text") == {"": 2, "<EMAIL>": 2, long + "<EMAIL>": 1}
+    masked = redact_personal_data(docs.selectExpr("*", "-1L AS size"), length_column="size")
+    assert masked.dtypes == [*docs.dtypes, ("size", "bigint")]
+    assert bag(masked, "text", "size") == Counter(
+        [(None, -1), ("", -1), ("<EMAIL>", 7), ("<EMAIL>", 7), (long + "<EMAIL>", len(long) + 7)]
+    )
+    assert final_plan(masked).count("in_portions(") == 1
 
 
 def test_empty_table(spark):
