@@ -45,11 +45,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count `n_chars` again. Every row stays."""
-    masked = redact_personal_data(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders and update `n_chars`. Other rows stay as they are."""
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return redact_personal_data(docs, length_column=length_column)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
