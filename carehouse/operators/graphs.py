@@ -108,7 +108,7 @@ def affiliation_communities(memberships: DataFrame) -> DataFrame:
 
     Two nodes are tied by every group they share: less by a large group, and less if they are in
     many groups. No pairs are listed. A group tells each member how strong that member's label is
-    among the others, and which other label is strongest, so a round is linear in the memberships.
+    among the others, and which other label is strongest, so a step is linear in the memberships.
     `cohesion` is the part of a node's ties that stays in its `community`, null without ties.
     """
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
@@ -156,9 +156,9 @@ def _until_stable(labels: DataFrame, cast_votes: Callable[[DataFrame], DataFrame
 
     A node moves only for strictly more votes, and votes are mutual, so a single move always raises
     their total. Neighbours that move at once could swap labels for ever, which is why a different
-    third of the nodes rests in each round.
+    third of the nodes rests in each iteration.
     """
-    for round_number in itertools.count():
+    for iteration in itertools.count():
         tallies = cast_votes(labels).groupBy("node", "label")
         choices = (
             tallies.agg(F.expr("sum(vote) AS votes"), F.expr("any(own) AS own"))
@@ -169,7 +169,7 @@ def _until_stable(labels: DataFrame, cast_votes: Callable[[DataFrame], DataFrame
                 F.expr("max(votes) AS votes"),
             )
         )
-        rests = f"pmod(xxhash64({round_number}, node), 3) = 0"
+        rests = f"pmod(xxhash64({iteration}, node), 3) = 0"
         state = materialize(
             choices.selectExpr(
                 "node", f"if({rests}, held, best) AS community", "votes", "held <> best AS restless"

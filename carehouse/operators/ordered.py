@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from carehouse.operators.skew import skew_join
 
 CHUNKS_PER_PARTITION = 4
+# Enough for every core of a large cluster, and few enough for their bounds to sit in a plan.
+MOST_CHUNKS = 2**14
 
 
 def id_chunk(rows: DataFrame, serial_id: str) -> Column:
     """Chunks of neighbouring ids that hold equal shares of `rows`, however the ids are spaced."""
-    chunks = CHUNKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = min(CHUNKS_PER_PARTITION * partitions, MOST_CHUNKS)
     shares = ", ".join(f"{chunk / chunks}D" for chunk in range(chunks))
     quantiles = f"percentile_approx({serial_id}, array({shares}), {10 * chunks})"
     return range_number(F.col(serial_id), sorted(set(rows.selectExpr(quantiles).first()[0] or [])))
