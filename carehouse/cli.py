@@ -55,7 +55,9 @@ def _invent(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the new CSV files of a folder into the operational tables, and account for each."""
     store = OperationalStore(spark, options.store)
-    if options.initial:
+    if options.adopt:
+        store.adopt(options.adopt)
+    elif options.initial:
         store.create(read_tables(spark, options.initial, OPERATIONAL_TABLES))
     _work_off(store, options.day, options)
     load_summary(store).orderBy("table_name").show(truncate=False)
@@ -215,7 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     csv.add_argument("delivery")
     csv.add_argument("store")
     csv.add_argument("--day", type=date.fromisoformat, default=date.today(), help="day of delivery")
-    csv.add_argument("--initial", help="folder of <table>.parquet to start missing tables from")
+    start = csv.add_mutually_exclusive_group()
+    start.add_argument("--initial", help="folder of <table>.parquet to start missing tables from")
+    start.add_argument("--adopt", help="like --initial, but its files are read in place ever after")
 
     warehouse = add("load-warehouse", _load_warehouse, source, clock)
     warehouse.add_argument("warehouse")

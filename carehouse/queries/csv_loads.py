@@ -27,6 +27,7 @@ from carehouse.quality.profiles import profile_columns
 from carehouse.quality.source_checks import ignored_changes
 from carehouse.sources.folders import new_workspace
 from carehouse.sources.parquet import read_table, read_tables
+from carehouse.sources.stored import INITIAL_BATCH
 
 
 def operational_csv_load(
@@ -42,16 +43,16 @@ def operational_csv_load_restart(spark: SparkSession, data_dir: str) -> DataFram
     Returns the rows that each day added to each table, which are those of an uninterrupted load.
     """
     records = read_table(spark, data_dir, CSV_RECORDS)
-    initial = read_tables(spark, data_dir, OPERATIONAL_TABLES)
     location = new_workspace(spark, "operational")
+    ingest.OperationalStore(spark, location).adopt(data_dir)
     last_day = records.agg(F.max("delivered")).first()[0]
 
-    stopped = ingest.load_csv(records.where(F.col("delivered") < last_day), location, initial)
+    stopped = ingest.load_csv(records.where(F.col("delivered") < last_day), location)
     ingest.journal_deliveries(records, stopped)
     ingest.publish_journal(stopped, OPERATIONAL_TABLES[::2])
 
-    ingest.load_csv(records, location, initial)
-    return ingest.delivery_summary(ingest.load_csv(records, location, initial))
+    ingest.load_csv(records, location)
+    return ingest.delivery_summary(ingest.load_csv(records, location))
 
 
 def load_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +127,10 @@ def _load(
 ) -> ingest.OperationalStore:
     records = read_table(spark, data_dir, CSV_RECORDS)
     location = location or new_workspace(spark, "operational")
-    return ingest.load_csv(records, location, read_tables(spark, data_dir, tables), tables)
+    ingest.OperationalStore(spark, location, tables).adopt(data_dir)
+    return ingest.load_csv(records, location, tables=tables)
 
 
 def _added_rows(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     stored = _load(spark, data_dir, [table]).read(table)
-    return stored.where(F.col("batch") > ingest.INITIAL_BATCH).select("csvid", *table.columns)
+    return stored.where(F.col("batch") > INITIAL_BATCH).select("csvid", *table.columns)

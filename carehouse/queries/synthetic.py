@@ -25,7 +25,7 @@ from carehouse.plans.export import export_tables
 from carehouse.plans.parallel import for_each
 from carehouse.plans.synthetic import Inventor, Parents
 from carehouse.queries import SNAPSHOT_TIME
-from carehouse.sources.folders import new_workspace
+from carehouse.sources.folders import materialize, new_workspace
 from carehouse.sources.parquet import read_table
 
 SEED = 1
@@ -107,6 +107,7 @@ def _parents(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> lis
 
 def _export(spark: SparkSession, made: Mapping[Table, DataFrame]) -> DataFrame:
     """Write the tables as CSV, and return all their rows under a `table_name`."""
-    by_name = {table.name: rows for table, rows in made.items()}
+    stored = for_each(spark, materialize, made.values())
+    by_name = {table.name: rows for table, rows in zip(made, stored)}
     export_tables(spark, by_name, new_workspace(spark, "invented"))
     return union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in by_name.items())

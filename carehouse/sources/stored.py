@@ -17,6 +17,8 @@ from carehouse.sources.folders import Folder
 from carehouse.sources.literals import no_rows
 
 BATCH = "batch"
+INITIAL_BATCH = 0
+POINTER = "_adopted"
 
 
 class StoredTable:
@@ -82,11 +84,7 @@ class StoredTable:
         self.folder.create()
         location = self.folder.path.rpartition("/")[0]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location!r}")
-        if self.spark.catalog.tableExists(f"{database}.{name}"):
-            # The name may point elsewhere. Dropping an external table leaves its files alone.
-            if self.spark.catalog.getTable(f"{database}.{name}").tableType != "EXTERNAL":
-                raise ValueError(f"the name {database}.{name} is taken")
-            self.spark.sql(f"DROP TABLE {database}.{name}")
+        self._release(f"{database}.{name}")
         self.spark.sql(
             f"""CREATE TABLE {database}.{name}
             ({self.table.schema.toDDL()}, {BATCH} INT) USING parquet
@@ -95,6 +93,48 @@ class StoredTable:
         )
         self.spark.catalog.recoverPartitions(f"{database}.{name}")
 
+    def _release(self, name: str) -> None:
+        """Free a catalog name that may point elsewhere. No file is touched by that."""
+        if self.spark.catalog.tableExists(name):
+            kind = self.spark.catalog.getTable(name).tableType
+            if kind not in ("EXTERNAL", "VIEW"):
+                raise ValueError(f"the name {name} is taken")
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
+class AdoptingTable(StoredTable):
+    """A table whose initial batch may be Parquet files that exist elsewhere, and stay there."""
+
+    def adopt(self, path: str) -> None:
+        """Start a table that has no batch yet from these files. Columns that they lack are null."""
+        if not self.batches():
+            with self.folder.publishing(f"{BATCH}={INITIAL_BATCH}") as pending:
+                Folder(self.spark, pending).write(POINTER, Folder(self.spark, path).path.encode())
+
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        if INITIAL_BATCH not in batches or not (path := self._adopted_path()):
+            return super().read_batches(batches)
+        adopted = self.spark.read.schema(self.table.schema).parquet(path)
+        added = super().read_batches([batch for batch in batches if batch != INITIAL_BATCH])
+        return added.unionByName(adopted.withColumn(BATCH, F.lit(INITIAL_BATCH)))
+
+    def register(self, database: str) -> None:
+        if not (path := self._adopted_path()):
+            return super().register(database)
+        name = f"{database}.{self.table.name}"
+        self._register_batches(database, f"{self.table.name}_added")
+        self._release(f"{name}_adopted")
+        self.spark.catalog.createTable(f"{name}_adopted", path, "parquet", self.table.schema)
+        self._release(name)
+        self.spark.sql(
+            f"""CREATE VIEW {name} AS
+            SELECT * FROM {name}_added UNION ALL SELECT *, {INITIAL_BATCH} FROM {name}_adopted"""
+        )
+
+    def _adopted_path(self) -> str | None:
+        pointer = f"{BATCH}={INITIAL_BATCH}/{POINTER}"
+        return self.folder.read(pointer).decode() if self.folder.has(pointer) else None
+
 
 class SnapshotTable(StoredTable):
     """A table whose rows can change: each batch holds its whole content at that time."""
