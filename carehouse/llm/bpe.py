@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from carehouse.llm.rows import whole_text
+from carehouse.llm.rows import spare_name, whole_text
 from carehouse.llm.word_cache import SPLIT_PATTERN, WordCache
 from carehouse.llm.workers import broadcast_file, text_function
 
@@ -143,3 +143,23 @@ def decode_ids(rows: DataFrame, rank_file: str, ids_column: str = "ids") -> Data
 
     ids = F.coalesce(F.col(ids_column), F.lit(b""))
     return rows.withColumn("decoded", text_function(rows.sparkSession, decode, "binary")(ids))
+
+
+def encode_and_decode(docs: DataFrame, rank_file: str, text_column: str = "text") -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one Python worker per task instead of two."""
+    ranks = broadcast_file(docs.sparkSession, rank_file)
+
+    def round_trip(texts: np.ndarray) -> pa.Array:
+        vocabulary = load_vocabulary(ranks.value)
+        runs = [vocabulary.encode(text) for text in texts]
+        columns = (map(np.ndarray.tobytes, runs), map(vocabulary.decode, runs))
+        arrays = [pa.array(column, pa.binary()) for column in columns]
+        return pa.StructArray.from_arrays(arrays, ["ids", "decoded"])
+
+    both = spare_name(docs, "both")
+    coded = text_function(docs.sparkSession, round_trip, "ids binary, decoded binary")
+    return (
+        docs.withColumn(both, coded(whole_text(text_column)))
+        .withColumns({name: F.col(both)[name] for name in ("ids", "decoded")})
+        .drop(both)
+    )

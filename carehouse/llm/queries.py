@@ -112,7 +112,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of BPE tokens, a digest of them, and a digest of their decoding."""
     ranks = vocabulary_file(RANKS, tokenizer_dir)
-    return bpe.decode_ids(bpe.encode_texts(read_corpus(spark, data_dir), ranks), ranks).select(
+    return bpe.encode_and_decode(read_corpus(spark, data_dir), ranks).select(
         "doc_id",
         F.expr("octet_length(ids) DIV 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -10,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from carehouse.llm import queries
-from carehouse.llm.bpe import Vocabulary, decode_ids, encode_texts, load_vocabulary
+from carehouse.llm.bpe import (
+    Vocabulary,
+    decode_ids,
+    encode_and_decode,
+    encode_texts,
+    load_vocabulary,
+)
 from carehouse.llm.word_cache import SPLIT_PATTERN, WordCache
 from tests.llm.support import AWKWARD_TEXTS, corpus, prose
 from tests.support import bag, final_plan
@@ -45,7 +51,7 @@ def test_sample_matches_tiktoken_and_decodes(spark, sample_dir, sample_texts, ex
 
     result = queries.token_round_trip(spark, sample_dir)
     assert bag(result) == Counter((n, *summary(text)) for n, text in sample_texts.items())
-    assert final_plan(result).count("in_portions(") == 2
+    assert final_plan(result).count("in_portions(") == 1
 
 
 @settings(max_examples=500, deadline=None)
@@ -92,6 +98,8 @@ def test_odd_rows(spark, rank_file, expected_ids):
     docs = corpus(spark, [(None, text) for text in texts])
     coded = decode_ids(encode_texts(docs, rank_file), rank_file).select("ids", "decoded")
     assert bag(coded) == Counter((expected_ids(t or ""), (t or "").encode()) for t in texts)
+    assert final_plan(coded).count("in_portions(") == 2
+    assert bag(encode_and_decode(docs, rank_file), "ids", "decoded") == bag(coded)
 
 
 def test_empty_table(spark, rank_file):
