@@ -24,8 +24,8 @@ from carehouse.llm.rows import spare_name, whole_text
 from carehouse.llm.word_cache import SPLIT_PATTERN, WordCache
 from carehouse.llm.workers import broadcast_file, text_function
 
-LEAF_BYTES, LEAF_TOKENS = 4, 4096
-WINDOW_GROWTH = 3
+LEAF_BYTES, LEAF_TOKENS = 8, 4096
+WINDOW_GROWTH = 2
 # Leaves and windows up to this long recur so often that their encodings are kept.
 REMEMBERED_BYTES = 32
 
