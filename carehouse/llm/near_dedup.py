@@ -11,9 +11,12 @@ unseen link is compared block against block, so a crowd loses no link either.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -27,6 +30,7 @@ from carehouse.sources.folders import materialize
 BLOCK_DOCUMENTS = 256
 # A longer document counts as several when blocks are sized.
 ORDINARY_SHINGLES = 2048
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def near_duplicates(
@@ -49,29 +53,8 @@ def near_duplicates(
         whole_text(text_column).cast("binary").alias("text"),
     )
     sketches = materialize(_sketches(texts, minhash))
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-
-    # Only the first document of each distinct set takes part in the search.
-    firsts = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
-    copies = materialize(
-        skew_join(linkable, firsts, ["set_digest"])
-        .where("doc_id <> first_id")
-        .select("doc_id", "first_id", "set_digest")
-    )
-    distinct = linkable.join(copies.hint("shuffle_hash"), ["doc_id", "set_digest"], "left_anti")
-    followers = materialize(_followers(distinct, block_documents))
-    wanted = followers.select("doc_id").distinct().hint("shuffle_hash")
-    candidates = materialize(texts.join(wanted, "doc_id", "left_semi").distinct())
-
-    links = _links_within(_tiles_with_leader(followers), candidates, minhash)
-    components = materialize(connected_components(links.union(copies.drop("set_digest"))))
-    crowds = followers.where("blocks > 1 AND doc_id <> leader").drop("blocks")
-    if not crowds.isEmpty():
-        unsettled = materialize(_unsettled(_labelled(crowds, components), candidates, minhash))
-        links = materialize(_links_within(_tiles_of_two_blocks(unsettled), candidates, minhash))
-        if not links.isEmpty():
-            components = materialize(connected_components(components.union(links)))
-
+    with _releasing_shuffles(docs.sparkSession):
+        components = _components(sketches, texts, minhash, block_documents)
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     named = skew_join(components, smallest, ["component"]).select("node", "smallest")
     return _labelled(sketches, named).select(
@@ -122,6 +105,46 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return hashed.select("doc_id", "text_hash", "sketch.*")
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _components(
+    sketches: DataFrame, texts: DataFrame, minhash: MinHash, block_documents: int
+) -> DataFrame:
+    """`node` and `component` for each linked document. Every step is stored as a table."""
+    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+
+    # Only the first document of each distinct set takes part in the search.
+    firsts = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
+    copies = materialize(
+        skew_join(linkable, firsts, ["set_digest"])
+        .where("doc_id <> first_id")
+        .select("doc_id", "first_id", "set_digest")
+    )
+    distinct = linkable.join(copies.hint("shuffle_hash"), ["doc_id", "set_digest"], "left_anti")
+    followers = materialize(_followers(distinct, block_documents))
+    wanted = followers.select("doc_id").distinct().hint("shuffle_hash")
+    candidates = materialize(texts.join(wanted, "doc_id", "left_semi").distinct())
+
+    links = _links_within(_tiles_with_leader(followers), candidates, minhash)
+    components = materialize(connected_components(links.union(copies.drop("set_digest"))))
+    crowds = followers.where("blocks > 1 AND doc_id <> leader").drop("blocks")
+    if not crowds.isEmpty():
+        unsettled = materialize(_unsettled(_labelled(crowds, components), candidates, minhash))
+        links = materialize(_links_within(_tiles_of_two_blocks(unsettled), candidates, minhash))
+        if not links.isEmpty():
+            components = materialize(connected_components(components.union(links)))
+    return components
+
+
 def _followers(sketches: DataFrame, block_documents: int) -> DataFrame:
     """Each leader's documents, their `load` as a share of a block, and the `blocks` they fill.
 
