@@ -157,10 +157,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 @lru_cache(maxsize=1)
 def load_encoder(definition: bytes) -> Callable[[str], np.ndarray]:
     """A function from text to ids, which goes word by word if the tokenizer is known to."""
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = _tokenizer(definition)
 
     def encode(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
@@ -176,10 +173,19 @@ def load_encoder(definition: bytes) -> Callable[[str], np.ndarray]:
     return WordCache(encode).encode if by_words else lambda text: np.array(encode(text), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: bytes) -> Tokenizer:
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 @lru_cache(maxsize=1)
 def _id_type(definition: bytes, end_id: int) -> np.dtype:
     """The narrowest type that holds all ids, in which they cross the network."""
-    highest = max(end_id, *Tokenizer.from_buffer(definition).get_vocab().values())
+    highest = max(end_id, *_tokenizer(definition).get_vocab().values())
     return np.dtype("<u2" if highest < 2**16 else "<u4")
 
 
