@@ -27,7 +27,7 @@ from carehouse.operators.graphs import connected_components
 from carehouse.operators.skew import skew_join
 from carehouse.sources.folders import materialize
 
-BLOCK_DOCUMENTS = 256
+BLOCK_DOCUMENTS = 128
 # A longer document counts as several when blocks are sized.
 ORDINARY_SHINGLES = 2048
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
