@@ -52,8 +52,11 @@ def with_previous(
 
     `chunk` runs from coarse to fine, such as a day and then a range of ids. A first pass settles
     all rows inside the finest chunks. Each further pass drops a level and lines up only the rows
-    that are still the first or last of their chunk.
+    that are still the first or last of their chunk. Groups known to be small need no `chunk`.
     """
+    if not chunk:
+        whole_group = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumn(column, F.lag(value).over(whole_group))
     marked = rows.withColumns({column: F.lit(None), "_first": F.lit(True), "_last": F.lit(True)})
     settled_in = F.when(F.expr("NOT (_first OR _last)"), F.struct(*chunk))
     window = Window.partitionBy(*group, "_chunk").orderBy(*order)

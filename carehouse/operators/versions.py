@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from carehouse.operators.ordered import id_chunk, with_previous
 from carehouse.operators.rows import union_all
 
+# Up to this many changes fit one task even if they all have one key.
+TASK_ROWS = 2**16
+
 
 def merge_versions(
     dimension: DataFrame,
@@ -17,6 +20,8 @@ def merge_versions(
     key: Sequence[str],
     tracked: Sequence[str],
     sequence: str,
+    drawn_from: DataFrame | None = None,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """The whole dimension after applying `changes` by `effective_date`, then by `sequence`.
 
@@ -25,6 +30,9 @@ def merge_versions(
     version ends on the day the next one opens, so every key has exactly one current version, and
     keys without changes stay as they are. In new versions, the columns that `changes` lacks, such
     as the surrogate key, are null.
+
+    Beyond `task_rows` changes, each key's are cut into chunks for several tasks. If the changes
+    were selected from rows that are cheaper to count and cut, give those as `drawn_from`.
     """
     timeline = union_all(
         [
@@ -33,8 +41,11 @@ def merge_versions(
         ]
     )
     order = ["_incoming", "effective_date", sequence]
-    chunk = [F.struct("_incoming", "effective_date", id_chunk(changes, sequence))]
     state = F.struct(*tracked)
+    measured, chunk = changes if drawn_from is None else drawn_from, []
+    if measured.count() > task_rows:
+        timeline = timeline.withColumn("_ids", id_chunk(measured, sequence))
+        chunk = [F.struct("_incoming", "effective_date", "_ids")]
 
     compared = with_previous(timeline, "_before", state, key, order, chunk)
     opened = compared.where(~state.eqNullSafe(F.col("_before")))

@@ -88,8 +88,13 @@ def latest_of_known_doctors(doctors: DataFrame, dim_doctor: DataFrame) -> DataFr
     return keep_last(marked, ["fullname", "known"], "doctorid").drop("known")
 
 
-def merge_doctors(dim_doctor: DataFrame, doctors: DataFrame, above: int) -> DataFrame:
-    """The whole doctor dimension after staged `doctors`, with new versions keyed beyond `above`."""
+def merge_doctors(
+    dim_doctor: DataFrame, doctors: DataFrame, above: int, source: DataFrame | None = None
+) -> DataFrame:
+    """The whole doctor dimension after staged `doctors`, with new versions keyed beyond `above`.
+
+    Given the uncleansed `source` of the doctors, the merge is sized without cleansing them twice.
+    """
     changes = doctors.select("doctorid", "fullname", *TRACKED_DOCTOR_COLUMNS, "effective_date")
     versions = merge_versions(
         dim_doctor.select(*DIM_DOCTOR.columns),
@@ -97,6 +102,7 @@ def merge_doctors(dim_doctor: DataFrame, doctors: DataFrame, above: int) -> Data
         key=DIM_DOCTOR.natural_key,
         tracked=TRACKED_DOCTOR_COLUMNS,
         sequence="doctorid",
+        drawn_from=source,
     )
     keyed = assign_keys(versions, "new_id", ["doctorid", "effective_date", "doctor_id"], above)
     return keyed.withColumn("doctor_id", F.coalesce("doctor_id", "new_id")).drop("new_id")

@@ -45,7 +45,7 @@ def merge_extracts(warehouse: Warehouse, extracts: DataFrame, every_row: bool =
     newer = delete_where(
         skew_join(doctors, current, ["fullname"], "left"), F.expr("effective_date <= current_since")
     )
-    warehouse.write(DIM_DOCTOR, run, merge_doctors(dimension, newer, stored.highest_id()))
+    warehouse.write(DIM_DOCTOR, run, merge_doctors(dimension, newer, stored.highest_id(), extracts))
     warehouse.finish_run(run)
 
 

@@ -15,7 +15,7 @@ from carehouse.operators.fuzzy import near_matches
 from carehouse.operators.inserts import mark_absent
 from carehouse.operators.ordered import with_previous, with_running_total
 from carehouse.operators.rows import absent_from, delete_where, keep_first, with_defaults
-from carehouse.operators.versions import merge_versions
+from carehouse.operators.versions import TASK_ROWS, merge_versions
 from tests.support import bag, edit_distance, make
 
 
@@ -86,7 +86,8 @@ def test_chunked_windows_equal_plain_ones(spark, chunk_size):
     assert {row.n: (row.before, row.so_far) for row in summed.collect()} == expected
 
 
-def test_version_merge_equals_applying_changes_one_at_a_time(spark):
+@pytest.mark.parametrize("task_rows", [0, TASK_ROWS])
+def test_version_merge_equals_applying_changes_one_at_a_time(spark, task_rows):
     draw = random.Random(3)
     ids = draw.sample(range(2**62), 900)
     changes = [
@@ -110,7 +111,8 @@ def test_version_merge_equals_applying_changes_one_at_a_time(spark):
     frame = spark.createDataFrame(changes, layout)
     dimension = spark.createDataFrame([], f"{layout}, expiration_date date, iscurrent boolean")
     for part in (F.col("effective_date") < day(2), F.col("effective_date") >= day(2)):
-        dimension = merge_versions(dimension, frame.where(part), ["k"], ["v"], "id")
+        due = frame.where(part)
+        dimension = merge_versions(dimension, due, ["k"], ["v"], "id", task_rows=task_rows)
     assert bag(dimension) == Counter(tuple(v) for versions in history.values() for v in versions)
 
 

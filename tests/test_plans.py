@@ -9,6 +9,7 @@ from carehouse.model.operational import BILLING
 from carehouse.operators.inserts import mark_absent
 from carehouse.operators.ordered import id_chunk, with_previous
 from carehouse.operators.skew import skew_join
+from carehouse.operators.versions import merge_versions
 from carehouse.queries import analytics, csv_loads, quality, reports
 from tests.support import NOW, final_plan, settings
 
@@ -96,6 +97,16 @@ def test_a_hot_group_is_spread_even_if_its_ids_lie_far_apart(spark, hot_rows):
         assert largest_task(lagged, "before") < 90_000 / 20
 
 
+def test_many_changes_of_one_key_are_spread_and_few_are_shuffled_once(spark, hot_rows):
+    changes = hot_rows.selectExpr("id", "k", "id AS v", "DATE '2025-01-01' AS effective_date")
+    empty = changes.selectExpr("*", "date(NULL) AS expiration_date", "true AS iscurrent").limit(0)
+    with settings(spark, AS_IF_LARGE):
+        many = merge_versions(empty, changes.where("k = 0"), ["k"], ["v"], "id", changes)
+        assert largest_task(many, "expiration_date") < 90_000 / 20
+        few = merge_versions(empty, changes.where("id < 100"), ["k"], ["v"], "id")
+        assert planned(few).count("Exchange") == 1
+
+
 def test_a_delivery_of_one_repeated_key_is_spread(spark):
     delivery = spark.range(0, 90_000, numPartitions=2).selectExpr("id", "id % 1 AS k", "1 AS batch")
     with settings(spark, AS_IF_LARGE):
