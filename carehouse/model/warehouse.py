@@ -140,11 +140,14 @@ FACT_SATISFACTION = Table(
     natural_key=("feedbackid", "patient_id"),
 )
 
-# Tables of one tier refer only to tables of earlier tiers.
-TIERS = (
-    (DIM_SPECIALTY, DIM_DOCTOR, DIM_PATIENT, DIM_DATETIME),
-    (DIM_INSURANCE, DIM_APPOINTMENT),
-    (FACT_BILLING, FACT_SATISFACTION),
+# Each table refers only to earlier ones.
+WAREHOUSE_TABLES = (
+    DIM_SPECIALTY,
+    DIM_DOCTOR,
+    DIM_PATIENT,
+    DIM_DATETIME,
+    DIM_INSURANCE,
+    DIM_APPOINTMENT,
+    FACT_BILLING,
+    FACT_SATISFACTION,
 )
-
-WAREHOUSE_TABLES = tuple(table for tier in TIERS for table in tier)

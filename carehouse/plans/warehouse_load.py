@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection, Mapping
 from contextlib import ExitStack
 from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from carehouse.model.warehouse import (
     DIM_SPECIALTY,
     FACT_BILLING,
     FACT_SATISFACTION,
-    TIERS,
     WAREHOUSE_TABLES,
 )
 from carehouse.operators.keys import assign_keys
@@ -30,7 +30,7 @@ from carehouse.operators.rows import absent_from
 from carehouse.operators.skew import skew_join
 from carehouse.plans import dimensions, facts
 from carehouse.plans.admission import refuse_overlong_text
-from carehouse.plans.parallel import for_each, meanwhile
+from carehouse.plans.parallel import meanwhile
 from carehouse.plans.staging import Staging
 from carehouse.plans.warehouse import Warehouse
 from carehouse.sources.folders import held
@@ -111,25 +111,38 @@ class WarehouseRun:
         self.number = warehouse.stopped_run(label) or warehouse.begin_run(label)
         allowed = warehouse.allowed_specialties() if "doctors" in sources else ()
         self.staging = Staging(sources, as_of, allowed)
+        self._waits: dict[Table, Callable[[], None]] = {}
 
     def load(self, tables: Collection[Table] = WAREHOUSE_TABLES) -> None:
-        """Write those of `tables` that this run has not written yet, independent ones together."""
-        fed = {
-            table
-            for table in (ALLOWED_SPECIALTIES, *tables)
-            if any(source in self.staging.sources for source in FED_BY[table])
-        }
+        """Write those of `tables` that this run has not written yet.
+
+        All start together, and each waits only when it comes to read a table that it refers to.
+        """
+        wanted = [ALLOWED_SPECIALTIES, *(table for table in WAREHOUSE_TABLES if table in tables)]
+        fed = [t for t in wanted if any(source in self.staging.sources for source in FED_BY[t])]
         if not fed:
             return
-        spark, (first_tier, *later_tiers) = self.warehouse.spark, TIERS
-        # The sources are measured while the first tables are written, and none shows before that.
-        with meanwhile(spark, lambda: refuse_overlong_text(self.staging.sources)) as admit:
-            for tier in ((ALLOWED_SPECIALTIES, *first_tier), *later_tiers):
-                for_each(spark, lambda t: self._load_table(t, admit), [t for t in tier if t in fed])
+        with ExitStack() as running:
+
+            def start(work: Callable[..., None], *arguments: object) -> Callable[[], None]:
+                job = meanwhile(self.warehouse.spark, partial(work, *arguments))
+                return running.enter_context(job)
+
+            # The sources are measured while the first tables are written; none shows before that.
+            admit = start(refuse_overlong_text, self.staging.sources)
+            self._waits.clear()
+            for table in fed:
+                self._waits[table] = start(self._load_table, table, admit)
 
     def finish(self) -> None:
         self.warehouse.finish_run(self.number)
 
+    def _when_loaded(self, table: Table) -> DataFrame:
+        """Another table's rows, with all that this run adds to it."""
+        if wait := self._waits.get(table):
+            wait()
+        return self.warehouse.read(table)
+
     def _load_table(self, table: Table, admit: Callable[[], None]) -> None:
         if table is ALLOWED_SPECIALTIES:
             self.warehouse.allow_specialties(DEFAULT_SPECIALTIES)
@@ -143,14 +156,16 @@ class WarehouseRun:
 
     def _merged_doctors(self) -> DataFrame:
         stored, doctors = self.warehouse.stored[DIM_DOCTOR], self.staging.doctors
+        dimension, source = stored.read(), self.staging.sources["doctors"]
         if stored.batches() and self.reload is not Reload.APPEND:
-            doctors = dimensions.latest_of_known_doctors(doctors, stored.read())
-        return dimensions.merge_doctors(stored.read(), doctors, stored.highest_id())
+            doctors = dimensions.latest_of_known_doctors(doctors, dimension)
+        return dimensions.merge_doctors(dimension, doctors, stored.highest_id(), source)
 
     def _keyed(self, table: Table, holding: ExitStack) -> DataFrame:
+        highest_id = self.warehouse.stored[table].highest_id()
         rows = self._patients_rows(table, holding) if table in OF_PATIENTS else self._members(table)
         grain = table.natural_key + (("appointment_id",) if table is FACT_SATISFACTION else ())
-        return assign_keys(rows, table.id, grain, self.warehouse.stored[table].highest_id())
+        return assign_keys(rows, table.id, grain, highest_id)
 
     def _members(self, table: Table) -> DataFrame:
         """The new rows of a dimension that refers to no other."""
@@ -169,25 +184,21 @@ class WarehouseRun:
         visit. Only those rows meet the other dimensions, and only their appointments are shuffled.
         A highest loaded id would not do, since a newly accepted doctor or patient admits old rows.
         """
-        read, (source, with_patient) = self.warehouse.read, OF_PATIENTS[table]
+        read, (source, with_patient) = self._when_loaded, OF_PATIENTS[table]
         staged = getattr(self.staging, source)
-        rows = with_patient(staged, read(DIM_PATIENT))
-        bookings = self._linkable_appointments() if table in FACT_ROWS else None
+        rows, new = with_patient(staged, read(DIM_PATIENT)), None
         if self._adds_only_new(table):
             source_id = table.natural_key[0]
             naming = facts.PATIENT_VISIT if table in FACT_ROWS else ["patient_id"]
             narrow = rows.select(source_id, *naming)
             new = holding.enter_context(held(self._not_loaded(narrow, table)))
             rows = staged.join(new.select(*table.natural_key), source_id)
-            if table in FACT_ROWS:
-                if self.reload is Reload.RECENT:
-                    bookings = facts.on_days_of(bookings, new)
-                bookings = skew_join(bookings, new, facts.PATIENT_VISIT, "left_semi")
         if table is DIM_INSURANCE:
             return rows
+        days, doctors = read(DIM_DATETIME), read(DIM_DOCTOR)
         if table is DIM_APPOINTMENT:
-            return dimensions.appointment_rows(rows, read(DIM_DOCTOR), read(DIM_DATETIME))
-        return FACT_ROWS[table](rows, read(DIM_DOCTOR), read(DIM_DATETIME), bookings)
+            return dimensions.appointment_rows(rows, doctors, days)
+        return FACT_ROWS[table](rows, doctors, days, self._linkable_appointments(new))
 
     def _adds_only_new(self, table: Table) -> bool:
         """False where all source rows are due: in append mode and in a table's first full load."""
@@ -198,17 +209,21 @@ class WarehouseRun:
     def _not_loaded(self, rows: DataFrame, table: Table) -> DataFrame:
         return absent_from(rows, self._loaded_before(table), table.natural_key)
 
-    def _linkable_appointments(self) -> DataFrame:
-        """The appointments that a new fact may refer to.
+    def _linkable_appointments(self, visits: DataFrame | None) -> DataFrame:
+        """The appointments that a new fact may refer to: those of `visits`, if these are known.
 
         An append run stores each anew under its doctor's current version. Other runs store it only
         once, so a late bill must find it under whichever version the doctor had then.
         """
-        appointments = self.warehouse.read(DIM_APPOINTMENT)
-        if self.reload is not Reload.APPEND:
+        appointments = self._when_loaded(DIM_APPOINTMENT)
+        if self.reload is Reload.APPEND:
+            current = self._when_loaded(DIM_DOCTOR).where("iscurrent")
+            return appointments.join(current, "doctor_id", "left_semi")
+        if visits is None:
             return appointments
-        current = self.warehouse.read(DIM_DOCTOR).where("iscurrent")
-        return appointments.join(current, "doctor_id", "left_semi")
+        if self.reload is Reload.RECENT:
+            appointments = facts.on_days_of(appointments, visits)
+        return skew_join(appointments, visits, facts.PATIENT_VISIT, "left_semi")
 
     def _loaded_before(self, table: Table) -> DataFrame:
         """The stored rows that this run's sources could repeat."""

@@ -174,6 +174,23 @@ def test_a_batch_that_breaks_a_rule_fails_the_run_and_stays_invisible(
     assert Warehouse(spark, location).read(DIM_PATIENT).isEmpty()
 
 
+def test_a_failed_dimension_holds_back_only_the_tables_that_refer_to_it(
+    spark, location, monkeypatch
+):
+    def failing(*_):
+        raise RuntimeError("made-up failure")
+
+    sources = make_sources(spark)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up failure"):
+        patch.setattr("carehouse.plans.dimensions.merge_doctors", failing)
+        load_warehouse(spark, sources, location, NOW)
+    stored = Warehouse(spark, location).stored
+    written = {table for table in WAREHOUSE_TABLES if stored[table].batches()}
+    assert written == {DIM_SPECIALTY, DIM_PATIENT, DIM_DATETIME, DIM_INSURANCE}
+    resumed = StoredStar(load_warehouse(spark, sources, location, NOW))
+    assert bag(resumed.bills, "appointmentid", "batch") == {(1, 1): 1}
+
+
 def test_overlong_text_refuses_the_whole_load_even_in_a_row_that_would_be_dropped(spark, location):
     sources = make_sources(
         spark,
