@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from carehouse.llm.rows import whole_text
+from carehouse.llm.rows import number_copies, whole_text
 from carehouse.llm.word_cache import WordCache
 from carehouse.llm.workers import broadcast_file, portions, python_values, ship_package
 
 # What a row weighs besides its text when pools are sized, so that empty texts fill pools too.
 ROW_BYTES = 64
+# A corpus with more pools than this per shuffle partition gets more tasks instead of larger ones.
+POOLS_PER_TASK = 32
 
 
 class Placement(NamedTuple):
@@ -88,8 +90,8 @@ def pack_documents(
     is its ids from a `tokenizers` JSON file, with special tokens' spellings read as ordinary text,
     and then `end_id`. Each pool of about `pool_bytes` of text pads less than one sequence.
 
-    Every row is packed, also one that is repeated or has a null id. A null or empty text is just
-    `end_id`.
+    Every row is packed, also one that is repeated or has a null id. Repeats that would swell a pool
+    are spread over all pools. A null or empty text is just `end_id`.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -98,8 +100,10 @@ def pack_documents(
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text")
     )
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0]
-    pools = math.ceil((corpus_bytes or 1) / pool_bytes)
+    corpus_bytes, repeated_bytes = _weights(texts)
+    pools = max(math.ceil(corpus_bytes / pool_bytes), 1)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(pools, max(partitions, math.ceil(pools / POOLS_PER_TASK)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, in_transit = load_encoder(definition.value), _id_type(definition.value, end_id)
@@ -130,9 +134,12 @@ def pack_documents(
             }
         )
 
+    pieces = texts.mapInArrow(cut, "doc_id long, start long, doc_tokens long, ids binary")
+    if repeated_bytes > pool_bytes:
+        pieces = number_copies(pieces, "copy")
     return (
-        texts.mapInArrow(cut, "doc_id long, start long, doc_tokens long, ids binary")
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
+        pieces.withColumn("pool", F.pmod(F.xxhash64(*pieces.columns), F.lit(pools)).cast("int"))
+        .repartitionById(tasks, "pool")
         .groupBy("pool")
         .applyInArrow(
             fill,
@@ -189,6 +196,13 @@ def _id_type(definition: bytes, end_id: int) -> np.dtype:
     return np.dtype("<u2" if highest < 2**16 else "<u4")
 
 
+def _weights(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that any id has beyond those of its largest row."""
+    weight = F.octet_length("text").cast("long") + ROW_BYTES
+    ids = texts.groupBy("doc_id").agg(F.sum(weight).alias("total"), F.max(weight).alias("largest"))
+    return tuple(ids.selectExpr("nvl(sum(total), 0)", "nvl(max(total - largest), 0)").first())
+
+
 def _pieces(doc_ids: pa.Array, documents: list[np.ndarray], capacity: int) -> pa.RecordBatch:
     cuts = [(row, at) for row, ids in enumerate(documents) for at in range(0, len(ids), capacity)]
     rows, starts = np.array(cuts, np.int64).reshape(-1, 2).T

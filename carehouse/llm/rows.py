@@ -7,6 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Copies of one row are numbered in runs of this many, which go to different tasks.
+RUN_OF_COPIES = 1024
+
 
 def whole_text(column: str) -> Column:
     """A text column with null read as empty."""
@@ -33,6 +36,16 @@ def once_each(rows: DataFrame, *key: str) -> DataFrame:
     return rows.withColumn(place, F.row_number().over(by_content)).where(f"{place} = 1").drop(place)
 
 
+def number_copies(rows: DataFrame, column: str) -> DataFrame:
+    """Add `column`, which numbers equal rows from 0. They are counted, never gathered."""
+    counted = rows.selectExpr("struct(*) AS row").groupBy("row").agg(F.count("*").alias("copies"))
+    runs = counted.selectExpr("*", f"explode(sequence(0, copies - 1, {RUN_OF_COPIES})) AS first")
+    # A stated number of tasks keeps Spark from merging the runs, which look small until expanded.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.expr(f"sequence(first, least(first + {RUN_OF_COPIES}, copies) - 1)")
+    return runs.repartition(tasks, "row", "first").select("row.*", F.explode(numbers).alias(column))
+
+
 def keep_rows(rows: DataFrame, identity: Column, kept: DataFrame) -> DataFrame:
     """One row for each `identity` that the only column of `kept` lists. Texts move once."""
     key = spare_name(rows, "identity")

@@ -13,12 +13,15 @@ from tokenizers import Tokenizer
 
 from carehouse.llm import queries
 from carehouse.llm.packing import (
+    POOLS_PER_TASK,
+    ROW_BYTES,
     assemble_sequences,
     attention_cost,
     balance,
     load_encoder,
     pack_documents,
 )
+from tests import support
 from tests.llm.support import AWKWARD_TEXTS, corpus, prose
 
 
@@ -105,6 +108,30 @@ def test_pools_are_bounded_and_ignore_partitioning(spark, tokenizer_file):
     assert max(filled) == 64 and len(filled) < sum(filled) / 64 + 10
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_much_repeated_row_is_spread_over_the_pools(spark, tokenizer_file, doc_id):
+    rows = [(doc_id, "same")] * 3000 + [(n, "rest") for n in range(100, 6100)]
+    docs, pools = corpus(spark, rows), 30
+
+    def pack(docs):
+        pool_bytes = len(rows) * (4 + ROW_BYTES) // pools
+        return pack_documents(docs, tokenizer_file, 1, capacity=64, pool_bytes=pool_bytes).collect()
+
+    pieces = pack(docs)
+    assert Counter(p.doc_id for p in pieces if p.start == 0) == Counter(n for n, _ in rows)
+    assert max(gapless_lengths(pieces, "sequence_id", "offset").values()) <= 64
+    assert max(Counter(p.sequence_id % pools for p in pieces).values()) < 1.3 * len(rows) / pools
+    assert Counter(pieces) == Counter(pack(docs.repartition(3)))
+
+
+def test_tasks_grow_in_number_and_ids_are_shuffled_once(spark, tokenizer_file):
+    docs = corpus(spark, [(n, "") for n in range(3 * POOLS_PER_TASK)])
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        pieces = pack_documents(docs, tokenizer_file, 1, pool_bytes=ROW_BYTES)
+        assert support.final_plan(pieces).count("Exchange") == 1
+        assert pieces.selectExpr("spark_partition_id()").distinct().count() == 3
+
+
 def test_odd_rows(spark, tokenizer_file):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, prose(1, 50_000))]
     pieces = pack_documents(corpus(spark, rows), tokenizer_file, 70_000)
