@@ -122,20 +122,17 @@ def _components(
     """`node` and `component` for each linked document. Every step is stored as a table."""
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
-    # Only the first document of each distinct set takes part in the search.
-    firsts = linkable.groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
-    copies = materialize(
-        skew_join(linkable, firsts, ["set_digest"])
-        .where("doc_id <> first_id")
-        .select("doc_id", "first_id", "set_digest")
-    )
-    distinct = linkable.join(copies.hint("shuffle_hash"), ["doc_id", "set_digest"], "left_anti")
+    # Each distinct set takes part in the search once, as its first document.
+    sets = linkable.groupBy("set_digest", "n_shingles", "buckets")
+    distinct = materialize(sets.agg(F.min("doc_id").alias("doc_id")))
+    firsts = distinct.selectExpr("set_digest", "doc_id AS first_id").hint("shuffle_hash")
+    copies = skew_join(linkable, firsts, ["set_digest"]).select("doc_id", "first_id")
     followers = materialize(_followers(distinct, block_documents))
     wanted = followers.select("doc_id").distinct().hint("shuffle_hash")
     candidates = materialize(texts.join(wanted, "doc_id", "left_semi").distinct())
 
     links = _links_within(_tiles_with_leader(followers), candidates, minhash)
-    components = materialize(connected_components(links.union(copies.drop("set_digest"))))
+    components = materialize(connected_components(links.union(copies)))
     crowds = followers.where("blocks > 1 AND doc_id <> leader").drop("blocks")
     if not crowds.isEmpty():
         unsettled = materialize(_unsettled(_labelled(crowds, components), candidates, minhash))

@@ -96,6 +96,20 @@ def test_boilerplate_and_hot_copies_cost_work_in_proportion(spark, monkeypatch):
     assert max(with_leader) <= 40 and not block_against_block
 
 
+def test_a_much_repeated_row_enters_the_search_once(spark, monkeypatch):
+    text, searched, followers = prose(1, 60), [], near_dedup._followers
+
+    def counting(sketches, *others):
+        searched.append(bag(sketches, "doc_id"))
+        return followers(sketches, *others)
+
+    monkeypatch.setattr(near_dedup, "_followers", counting)
+    docs = corpus(spark, [(2, text)] * 2000 + [(3, text.upper()), (1, f"{text} more")])
+    found = bag(near_duplicates(docs), "doc_id", "component_id")
+    assert found == {(1, 1): 1, (2, 1): 2000, (3, 1): 1}
+    assert searched == [{1: 1, 2: 1}]
+
+
 def test_odd_rows(spark):
     long = prose(3, 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two\x0bWords"), (5, "two words"), (11, "two")]
