@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Mapping
+import struct
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -43,11 +44,11 @@ class Vocabulary:
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
         self._remembered = lru_cache(2**17)(self._merge)
-        self._words = WordCache(self._encode_word)
+        self._words = WordCache(self._encode_words)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. Each match of `SPLIT_PATTERN` is a tree of its own."""
-        return self._words.encode(text)
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text. Each match of `SPLIT_PATTERN` is a tree of its own."""
+        return self._words.encode(texts)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of a run of ids, concatenated up the tree. An unknown id is an error."""
@@ -101,12 +102,18 @@ class Vocabulary:
                     offer(start, ends[stop])
         return tuple(data[start:stop] for start, stop in enumerate(ends) if stop)
 
-    def _encode_word(self, word: str) -> list[int]:
-        ids = []
-        for match, _ in self._splitter.pre_tokenize_str(word):
-            piece = match.encode()
-            ids += map(self.ranks.get, (piece,) if piece in self.ranks else self.reduce(piece))
-        return ids
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for word in words:
+            ids = []
+            for piece in map(str.encode, self._matches(word)):
+                ids += map(self.ranks.get, (piece,) if piece in self.ranks else self.reduce(piece))
+            yield struct.pack(f"<{len(ids)}I", *ids)
+
+    def _matches(self, word: str) -> list[str]:
+        # Most words are a space and ASCII letters, which the pattern leaves whole.
+        if word.isascii() and word.removeprefix(" ").isalpha():
+            return [word]
+        return [match for match, _ in self._splitter.pre_tokenize_str(word)]
 
 
 @lru_cache(maxsize=1)
@@ -126,7 +133,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_column: str = "text") ->
 
     def encode(texts: np.ndarray) -> pa.Array:
         vocabulary = load_vocabulary(ranks.value)
-        return pa.array([vocabulary.encode(text).tobytes() for text in texts], pa.binary())
+        return pa.array(map(np.ndarray.tobytes, vocabulary.encode(texts)), pa.binary())
 
     ids = text_function(docs.sparkSession, encode, "binary")(whole_text(text_column))
     # Spark would run a bare Python function again for each use of its column.
@@ -151,7 +158,7 @@ def encode_and_decode(docs: DataFrame, rank_file: str, text_column: str = "text"
 
     def round_trip(texts: np.ndarray) -> pa.Array:
         vocabulary = load_vocabulary(ranks.value)
-        runs = [vocabulary.encode(text) for text in texts]
+        runs = vocabulary.encode(texts)
         columns = (map(np.ndarray.tobytes, runs), map(vocabulary.decode, runs))
         arrays = [pa.array(column, pa.binary()) for column in columns]
         return pa.StructArray.from_arrays(arrays, ["ids", "decoded"])

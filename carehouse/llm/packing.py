@@ -11,6 +11,7 @@ import heapq
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from carehouse.llm.rows import number_copies, whole_text
-from carehouse.llm.word_cache import WordCache
+from carehouse.llm.word_cache import ID_TYPE, WordCache
 from carehouse.llm.workers import broadcast_file, portions, python_values, ship_package
 
 # What a row weighs besides its text when pools are sized, so that empty texts fill pools too.
@@ -109,7 +110,7 @@ def pack_documents(
         encode, in_transit = load_encoder(definition.value), _id_type(definition.value, end_id)
         for batch in batches:
             for rows in portions(batch["text"]):
-                encoded = map(encode, python_values(batch["text"][rows]))
+                encoded = encode(python_values(batch["text"][rows]))
                 documents = [np.append(ids, end_id).astype(in_transit) for ids in encoded]
                 yield _pieces(batch["doc_id"][rows], documents, capacity)
 
@@ -162,12 +163,19 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def load_encoder(definition: bytes) -> Callable[[str], np.ndarray]:
-    """A function from text to ids, which goes word by word if the tokenizer is known to."""
+def load_encoder(definition: bytes) -> Callable[[Sequence[str]], list[np.ndarray]]:
+    """A function from texts to their ids, which goes word by word if the tokenizer is known to."""
     tokenizer = _tokenizer(definition)
 
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    def encode_whole(texts: Sequence[str]) -> list[np.ndarray]:
+        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE).tobytes()
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
+        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
 
     splitter = tokenizer.pre_tokenizer
     by_words = (
@@ -177,7 +185,7 @@ def load_encoder(definition: bytes) -> Callable[[str], np.ndarray]:
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
-    return WordCache(encode).encode if by_words else lambda text: np.array(encode(text), "<u4")
+    return WordCache(encode_words).encode if by_words else encode_whole
 
 
 @lru_cache(maxsize=1)

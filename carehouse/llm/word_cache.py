@@ -1,42 +1,92 @@
-"""Encode each distinct word once per worker, for tokenizers that split by `SPLIT_PATTERN`."""
+"""Encode each distinct word once per worker, for tokenizers that split by `SPLIT_PATTERN`.
+
+Texts are cut into words and put together again by array operations, so Python sees a word once per
+portion of texts, however often it occurs there.
+"""
 
 from __future__ import annotations
 
-import re
-import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+
+from carehouse.llm.workers import python_values
 
 # How byte-level BPE vocabularies cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Unicode's white space, which is what `\s` means in that pattern.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A word ends where a Latin letter meets other ASCII, or else before white space. No piece reaches
-# across either place and the pattern never looks back, so words can be split and encoded alone.
-WORD = re.compile(rf"[{_SPACE}]*+(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])|[^{_SPACE}]*+)")
-
+ID_TYPE = np.dtype("<u4")
 MAX_WORDS, MAX_WORD_LENGTH = 2**19, 40
+WORDS_PER_CALL = 1024
+
+
+class WordCache:
+    """The token ids of recent words, in bounded memory.
+
+    `encode_words` gives the ids of each word of a list, as the bytes of an array of `ID_TYPE`.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
+        self._encode_words = encode_words
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        text_bounds, data = _bounds_and_bytes(pa.array(texts, pa.large_string()))
+        bounds = word_bounds(data, text_bounds)
+        words = pa.LargeStringArray.from_buffers(
+            len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
+        ).dictionary_encode()
+        distinct = pa.array(self._look_up(python_values(words.dictionary)), pa.large_binary())
+        id_bounds, ids = _bounds_and_bytes(distinct.take(words.indices))
+        of_texts = id_bounds[np.searchsorted(bounds, text_bounds)].tolist()
+        return [ids[start:stop].view(ID_TYPE) for start, stop in pairwise(of_texts)]
+
+    def _look_up(self, words: np.ndarray) -> list[bytes]:
+        found = list(map(self.known.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for start in range(0, len(missing), WORDS_PER_CALL):
+            places = missing[start : start + WORDS_PER_CALL]
+            new = words[places].tolist()
+            for place, word, ids in zip(places, new, self._encode_words(new), strict=True):
+                found[place] = ids
+                if len(word) <= MAX_WORD_LENGTH:
+                    self.known[word] = ids
+            if len(self.known) > MAX_WORDS:
+                # Frequent words turn up early, so the newest entries are the ones to forget.
+                for _ in range(len(self.known) - MAX_WORDS * 3 // 4):
+                    self.known.popitem()
+        return found
+
+
+def word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where words begin and end in the UTF-8 bytes of texts that lie end to end.
+
+    A word ends where an ASCII letter meets other ASCII, and where white space begins. No piece
+    reaches across either place and the pattern never looks back, so words can be encoded alone.
+    """
 
+    def within(values: np.ndarray, low: int, high: int) -> np.ndarray:
+        return (values >= low) & (values <= high)
 
-class WordCache(dict):
-    """The packed token ids of recent words, in bounded memory."""
+    letter = within(data | 0x20, ord("a"), ord("z"))
+    space = within(data, ord("\t"), ord("\r")) | (data == ord(" "))
+    # White space beyond ASCII is two bytes that start with C2, or three that start with E1 to E3.
+    may_end_space = space.copy()
+    may_end_space[1:] |= data[:-1] == 0xC2
+    may_end_space[2:] |= within(data[:-2], 0xE1, 0xE3)
 
-    def __init__(self, encode_word: Callable[[str], Sequence[int]]):
-        super().__init__()
-        self._encode_word = encode_word
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    is_bound[1:-1] |= space[1:] & ~may_end_space[:-1]
+    is_bound[text_bounds] = True
+    return np.flatnonzero(is_bound)
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, WORD.findall(text))), "<u4")
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_word(word)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= MAX_WORDS:
-            # Frequent words turn up early, so the newest entries are the ones to forget.
-            for _ in range(MAX_WORDS // 4):
-                self.popitem()
-        if len(word) <= MAX_WORD_LENGTH:
-            self[word] = packed
-        return packed
+def _bounds_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the content of a new array of large strings or large binaries."""
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return bounds, np.frombuffer(content, np.uint8, bounds[-1])

@@ -1,10 +1,12 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,10 +19,12 @@ from carehouse.llm.bpe import (
     encode_texts,
     load_vocabulary,
 )
-from carehouse.llm.word_cache import SPLIT_PATTERN, WordCache
+from carehouse.llm.word_cache import SPLIT_PATTERN, WordCache, word_bounds
 from tests.llm.support import AWKWARD_TEXTS, corpus, prose
 from tests.support import bag, final_plan
 
+MATCHES = regex.compile(SPLIT_PATTERN)
+
 
 @pytest.fixture(scope="module")
 def rank_file():
@@ -55,10 +59,21 @@ def test_sample_matches_tiktoken_and_decodes(spark, sample_dir, sample_texts, ex
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text() | st.text(" \n\t\xa0\x1c'stlé×1!中", max_size=30))
-def test_any_text_matches_tiktoken(vocabulary, expected_ids, text):
-    assert vocabulary.encode(text).tobytes() == expected_ids(text)
-    assert vocabulary.decode(vocabulary.encode(text)) == text.encode()
+@given(st.lists(st.text() | st.text(" \n\t\xa0\u3000\x1c'stlé×1!中", max_size=30), max_size=5))
+def test_any_texts_match_tiktoken(vocabulary, expected_ids, texts):
+    runs = vocabulary.encode(texts)
+    assert [ids.tobytes() for ids in runs] == list(map(expected_ids, texts))
+    assert list(map(vocabulary.decode, runs)) == list(map(str.encode, texts))
+
+
+def test_words_are_cut_only_between_matches_of_the_pattern():
+    spaces = regex.findall(r"\s", "".join(map(chr, range(0xD800))))
+    for characters in product([*spaces, *"'sZ@[1é©…中я😀"], repeat=3):
+        text = "".join(characters) + "s"
+        data = text.encode()
+        bounds = word_bounds(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+        words = [data[start:stop].decode() for start, stop in zip(bounds, bounds[1:])]
+        assert sum(map(MATCHES.findall, words), []) == MATCHES.findall(text)
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -73,19 +88,19 @@ def test_joining_is_associative_for_any_ranks(seed):
         a, b, c = map(vocabulary.reduce, parts)
         assert join(join(a, b), c) == join(a, join(b, c)) == vocabulary.reduce(b"".join(parts))
         text = b"".join(parts).decode()
-        assert vocabulary.encode(text).tobytes() == encode(text)
+        assert vocabulary.encode([text])[0].tobytes() == encode(text)
 
 
 @pytest.mark.parametrize("unit", ["a", " ", "=", "ab", "000", "é", "\n"])
 def test_long_runs_whose_seams_never_settle_early(vocabulary, expected_ids, unit):
     text = f" {unit * 30_001}"
-    assert vocabulary.encode(text).tobytes() == expected_ids(text)
+    assert vocabulary.encode([text])[0].tobytes() == expected_ids(text)
 
 
 def test_the_word_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr("carehouse.llm.word_cache.MAX_WORDS", 8)
-    cache, text = WordCache(str.encode), prose(1, 500)
-    assert cache.encode(text).tolist() == list(text.encode()) and len(cache) <= 8
+    cache, text = WordCache(lambda words: [w.encode("utf-32-le") for w in words]), prose(1, 3000)
+    assert cache.encode([text])[0].tolist() == list(text.encode()) and len(cache.known) <= 8
 
 
 def test_an_unknown_id_is_an_error(vocabulary):

@@ -93,7 +93,8 @@ def test_encoders_match_the_library(name):
     encode, expected = load_encoder(Path(file).read_bytes()), library_encoder(file)
     draw = random.Random(1)
     drawn = ["".join(draw.choices(" \n\t\xa0\x1c'stlé×1!中", k=20)) for _ in range(1000)]
-    assert all(encode(text).tolist() == expected(text) for text in [*AWKWARD_TEXTS, *drawn])
+    texts = [*AWKWARD_TEXTS, *drawn]
+    assert [ids.tolist() for ids in encode(texts)] == list(map(expected, texts))
 
 
 def test_pools_are_bounded_and_ignore_partitioning(spark, tokenizer_file):
