@@ -16,7 +16,7 @@ from carehouse.model.warehouse import (
 from carehouse.operators.constraints import enforce_constraints, within_limits
 from carehouse.sources.folders import Folder
 from carehouse.sources.literals import literal_rows
-from carehouse.sources.stored import SnapshotTable, StoredTable
+from carehouse.sources.stored import MergingTable, SnapshotTable, StoredTable
 
 FINISHED = "finished"
 
@@ -33,7 +33,7 @@ class Warehouse:
         self._runs = Folder(spark, f"{location}/runs")
         self.stored: dict[Table, StoredTable] = {}
         for table in (*WAREHOUSE_TABLES, ALLOWED_SPECIALTIES):
-            kind = SnapshotTable if table is DIM_DOCTOR else StoredTable
+            kind = SnapshotTable if table is DIM_DOCTOR else MergingTable
             self.stored[table] = kind(spark, f"{location}/{_namespace(table)}", table)
 
     def create(self) -> None:

@@ -36,6 +36,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._hadoop_path(self._root, name)).getLength()
+
     def files(self) -> list[str]:
         """Relative paths of all files below, but for the success marks of Spark's writers."""
         if not self._files.exists(self._root):

@@ -7,7 +7,7 @@ Stored files are never changed or removed. A table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from carehouse.sources.literals import no_rows
 BATCH = "batch"
 INITIAL_BATCH = 0
 POINTER = "_adopted"
+MERGED = "_merged"
+# This many neighbouring parts are merged into one, if none of them is larger than this.
+FAN_IN, SMALL_PART_BYTES = 8, 64 * 2**20
 
 
 class StoredTable:
@@ -70,12 +73,14 @@ class StoredTable:
 
         Ids rise from batch to batch, so only the newest batch that has rows is scanned.
         """
-        for batch in reversed(self.batches()):
-            ids = self.read_batches([batch]).select(self.table.id)
-            if highest := ids.orderBy(F.desc(self.table.id)).first():
+        for rows in self._newest_first():
+            if highest := rows.select(self.table.id).orderBy(F.desc(self.table.id)).first():
                 return max(highest[0], 0)
         return 0
 
+    def _newest_first(self) -> Iterator[DataFrame]:
+        return (self.read_batches([batch]) for batch in reversed(self.batches()))
+
     def register(self, database: str) -> None:
         """Make the batches stored by now available to SQL as `<database>.<table>`."""
         self._register_batches(database, self.table.name)
@@ -102,6 +107,66 @@ class StoredTable:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
+class MergingTable(StoredTable):
+    """A table that stays quick to read when a stream adds many small batches to it.
+
+    It is read in *parts*: single batches, and copies of `FAN_IN` small parts that follow each other
+    and hold equally many batches. So the number of parts grows with the logarithm of the number of
+    small batches. Large batches are never copied. The copies lie in a hidden folder, and other
+    Parquet readers see the batches as before.
+    """
+
+    def read(self) -> DataFrame:
+        return self._read_parts(self._parts())
+
+    def write(
+        self, batch: int, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        super().write(batch, rows, check)
+        while self._are_due(newest := self._parts()[-FAN_IN:]):
+            layout = self.table.partition_by
+            merged = self._read_parts(newest).hint("rebalance", *layout)
+            ordered = merged.sortWithinPartitions(*layout, *self.table.sort_by, BATCH)
+            with self._merged().publishing(_merged_name(sum(newest, []))) as path:
+                ordered.write.parquet(path, partitionBy=list(layout))
+
+    def _newest_first(self) -> Iterator[DataFrame]:
+        return (self._read_parts([part]) for part in reversed(self._parts()))
+
+    def _merged(self) -> Folder:
+        return Folder(self.spark, f"{self.folder.path}/{MERGED}")
+
+    def _parts(self) -> list[list[int]]:
+        """The batches, grouped by the widest copy that holds them."""
+        batches, parts, start = self.batches(), [], 0
+        copies = set(self._merged().names()) if len(batches) >= FAN_IN else set()
+        while start < len(batches):
+            part = batches[start : start + 1]
+            while (wider := batches[start : start + FAN_IN * len(part)]) != part:
+                if _merged_name(wider) not in copies:
+                    break
+                part = wider
+            parts.append(part)
+            start += len(part)
+        return parts
+
+    def _are_due(self, parts: list[list[int]]) -> bool:
+        if len(parts) < FAN_IN or len(set(map(len, parts))) > 1:
+            return False
+        return all(self.folder.size(_part_path(part)) <= SMALL_PART_BYTES for part in parts)
+
+    def _read_parts(self, parts: list[list[int]]) -> DataFrame:
+        rows = self.read_batches([part[0] for part in parts if len(part) == 1])
+        paths = [f"{self.folder.path}/{_part_path(part)}" for part in parts if len(part) > 1]
+        if not paths:
+            return rows
+        reader = self.spark.read.schema(rows.schema).option("basePath", self._merged().path)
+        # As in a read of batches, the columns that name folders come last.
+        last = [BATCH, *self.table.partition_by]
+        columns = [*(column for column in self.table.columns if column not in last), *last]
+        return reader.parquet(*paths).select(*columns).unionByName(rows)
+
+
 class AdoptingTable(StoredTable):
     """A table whose initial batch may be Parquet files that exist elsewhere, and stay there."""
 
@@ -150,3 +215,12 @@ class SnapshotTable(StoredTable):
             f"""CREATE OR REPLACE VIEW {database}.{name} AS
             SELECT * FROM {database}.{name}_snapshots WHERE {BATCH} = {self.next_batch() - 1}"""
         )
+
+
+def _merged_name(batches: Sequence[int]) -> str:
+    """With the count in the name, a copy goes out of use if a batch is later put into its span."""
+    return f"batches={len(batches)}-from-{batches[0]}-to-{batches[-1]}"
+
+
+def _part_path(batches: Sequence[int]) -> str:
+    return f"{MERGED}/{_merged_name(batches)}" if len(batches) > 1 else f"{BATCH}={batches[0]}"

@@ -1,13 +1,18 @@
 import os
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
 from carehouse.model.operational import DOCTORS
+from carehouse.model.spec import Table, integer
+from carehouse.sources import stored
 from carehouse.sources.folders import Folder, shared_folder
-from carehouse.sources.stored import SnapshotTable, StoredTable
+from carehouse.sources.stored import MergingTable, SnapshotTable, StoredTable
 from tests.support import bag, make
 
+YEARLY = Table("yearly", (integer("year"),), id="id", partition_by=("year",))
+
 
 def test_a_batch_is_written_once_and_earlier_reads_do_not_see_later_batches(spark, location):
     table = StoredTable(spark, location, DOCTORS)
@@ -23,6 +28,43 @@ def test_a_batch_is_written_once_and_earlier_reads_do_not_see_later_batches(spar
     assert bag(spark.read.parquet(table.folder.path), "doctorid", "batch") == {(5, 1): 1, (7, 2): 1}
 
 
+def test_small_batches_are_read_from_few_files(spark, location, monkeypatch):
+    monkeypatch.setattr(stored, "FAN_IN", 2)
+    table, expected = MergingTable(spark, location, YEARLY), Counter()
+    for batch in range(1, 10):
+        table.write(batch, make(spark, YEARLY, {"id": batch, "year": 2025}))
+        expected[batch, 2025, batch] = 1
+        assert bag(table.read(), "id", "year", "batch") == expected
+        assert len(table.read().inputFiles()) == batch.bit_count()
+    table.register("merging")
+    for rows in (spark.read.parquet(table.folder.path), spark.table("merging.yearly")):
+        assert bag(rows, "id", "year", "batch") == expected
+
+
+def test_merging_loses_neither_empty_nor_late_batches(spark, location, monkeypatch):
+    monkeypatch.setattr(stored, "FAN_IN", 2)
+    table = MergingTable(spark, location, YEARLY)
+    table.write(1, make(spark, YEARLY, {"id": 7, "year": None}))
+    columns = table.read().columns
+    for batch in (3, 4, 5, 6, 7):
+        table.write(batch, make(spark, YEARLY))
+    assert table.highest_id() == 7 and table.read().columns == columns
+    table.write(2, make(spark, YEARLY, {"id": 8, "year": 2024}))
+    assert bag(table.read(), "id", "year", "batch") == {(7, None, 1): 1, (8, 2024, 2): 1}
+
+
+def test_large_batches_are_not_copied(spark, location, monkeypatch):
+    monkeypatch.setattr(stored, "FAN_IN", 2)
+    monkeypatch.setattr(stored, "SMALL_PART_BYTES", 10_000)
+    table = MergingTable(spark, location, YEARLY)
+    table.write(1, spark.range(-50_000, 0).selectExpr("id", "2025 AS year"))
+    first_load = set(table.read().inputFiles())
+    for batch in (2, 3):
+        table.write(batch, make(spark, YEARLY, {"id": batch, "year": 2025}))
+    assert len(first_load.symmetric_difference(table.read().inputFiles())) == 1
+    assert table.read().count() == 50_002
+
+
 def test_a_snapshot_table_shows_its_newest_batch(spark, location):
     table = SnapshotTable(spark, location, DOCTORS)
     table.write(1, make(spark, DOCTORS, {"phone": "old"}))

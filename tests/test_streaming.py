@@ -20,7 +20,7 @@ from carehouse.model.operational import (
     PATIENTS,
     VISIT,
 )
-from carehouse.model.warehouse import DIM_DOCTOR
+from carehouse.model.warehouse import DIM_DOCTOR, FACT_BILLING
 from carehouse.plans.ingest import OperationalStore, load_summary
 from carehouse.plans.star import PreviewStar, StoredStar
 from carehouse.plans.warehouse import Warehouse
@@ -120,7 +120,8 @@ def test_doctor_extracts(spark, location, deliver):
     )
 
 
-def test_billing_facts(spark, odd_dir, location, deliver):
+def test_billing_facts(spark, odd_dir, location, deliver, monkeypatch):
+    monkeypatch.setattr("carehouse.sources.stored.FAN_IN", 2)
     dimensions = read_tables(spark, odd_dir, [DOCTORS, PATIENTS, APPOINTMENTS])
     warehouse = load_warehouse(spark, dimensions, location, NOW)
     bills = read_rows(odd_dir, BILLING)
@@ -130,6 +131,7 @@ def test_billing_facts(spark, odd_dir, location, deliver):
     facts = StoredStar(warehouse).bills.select("billing_id", *columns)
     expected = f"SELECT {', '.join(columns)} FROM ({expected_sql('fact_billing_load')})"
     assert_matches_sql(facts, odd_dir, expected, generated_key="billing_id")
+    assert any("/_merged/" in file for file in warehouse.read(FACT_BILLING).inputFiles())
 
 
 def test_billing_totals(spark, odd_dir, location, deliver):
