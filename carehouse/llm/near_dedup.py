@@ -194,9 +194,12 @@ def _unsettled(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
         .select("component", F.explode(shingles).alias("shingle"))
         .distinct()
     )
-    holders = held.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*"))
+    holders = held.groupBy("shingle").agg(
+        F.min("component").alias("component"), F.count("*").alias("holders")
+    )
+    # Both sides read `shingle`, so they share one shuffle of `held` and the texts are cut once.
     tally = held.selectExpr("component", "if(shingle IS NULL, 0, 1) AS change").union(
-        holders.where("`count(1)` = 1").selectExpr("component", "-1")
+        holders.where("holders = 1").selectExpr("component", "-1")
     )
     outside = tally.groupBy("component").agg(F.sum("change").alias("found_outside"))
 
