@@ -29,6 +29,7 @@ LEAF_BYTES, LEAF_TOKENS = 8, 4096
 WINDOW_GROWTH = 2
 # Leaves and windows up to this long recur so often that their encodings are kept.
 REMEMBERED_BYTES = 32
+REMEMBERED_WORDS = 2**19
 
 Tokens = tuple[bytes, ...]
 
@@ -44,7 +45,7 @@ class Vocabulary:
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
         self._remembered = lru_cache(2**17)(self._merge)
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache(self._encode_words, REMEMBERED_WORDS)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. Each match of `SPLIT_PATTERN` is a tree of its own."""

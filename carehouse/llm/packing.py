@@ -29,6 +29,7 @@ from carehouse.llm.workers import broadcast_file, portions, python_values, ship_
 ROW_BYTES = 64
 # A corpus with more pools than this per shuffle partition gets more tasks instead of larger ones.
 POOLS_PER_TASK = 32
+REMEMBERED_WORDS = 2**18
 
 
 class Placement(NamedTuple):
@@ -185,7 +186,7 @@ def load_encoder(definition: bytes) -> Callable[[Sequence[str]], list[np.ndarray
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
-    return WordCache(encode_words).encode if by_words else encode_whole
+    return WordCache(encode_words, REMEMBERED_WORDS).encode if by_words else encode_whole
 
 
 @lru_cache(maxsize=1)

@@ -12,28 +12,34 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from carehouse.llm.workers import python_values
+from carehouse.llm.workers import portions, python_values
 
 # How byte-level BPE vocabularies cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID_TYPE = np.dtype("<u4")
-MAX_WORDS, MAX_WORD_LENGTH = 2**19, 40
+MAX_WORD_LENGTH = 40
 WORDS_PER_CALL = 1024
+# The working arrays weigh many times their text, so portions are smaller here than elsewhere.
+PORTION_BYTES = 2**19
 
 
 class WordCache:
-    """The token ids of recent words, in bounded memory.
+    """The token ids of up to `max_words` words, which take about 150 bytes each.
 
     `encode_words` gives the ids of each word of a list, as the bytes of an array of `ID_TYPE`.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], max_words: int):
+        self._encode_words, self._max_words = encode_words, max_words
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
+        parts = portions(pa.array(texts, pa.large_string()), PORTION_BYTES)
+        return [ids for rows in parts for ids in self._encode_portion(texts[rows])]
+
+    def _encode_portion(self, texts: Sequence[str]) -> list[np.ndarray]:
         text_bounds, data = _bounds_and_bytes(pa.array(texts, pa.large_string()))
         bounds = word_bounds(data, text_bounds)
         words = pa.LargeStringArray.from_buffers(
@@ -54,9 +60,9 @@ class WordCache:
                 found[place] = ids
                 if len(word) <= MAX_WORD_LENGTH:
                     self.known[word] = ids
-            if len(self.known) > MAX_WORDS:
+            if len(self.known) > self._max_words:
                 # Frequent words turn up early, so the newest entries are the ones to forget.
-                for _ in range(len(self.known) - MAX_WORDS * 3 // 4):
+                for _ in range(len(self.known) - self._max_words * 3 // 4):
                     self.known.popitem()
         return found
 

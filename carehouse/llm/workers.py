@@ -53,9 +53,9 @@ def broadcast_file(spark: SparkSession, location: str) -> Broadcast:
         return spark.sparkContext.broadcast(stream.read())
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of rows that hold about `PORTION_BYTES` of text, or one longer text and few others."""
-    portion_of_row = np.cumsum(pc.binary_length(texts).to_numpy()) // PORTION_BYTES
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Ranges of rows that hold about `size` bytes of text, or one longer text and few others."""
+    portion_of_row = np.cumsum(pc.binary_length(texts).to_numpy()) // size
     bounds = [0, *(np.flatnonzero(np.diff(portion_of_row)) + 1).tolist(), len(texts)]
     return map(slice, bounds, bounds[1:])
 

@@ -98,9 +98,11 @@ def test_long_runs_whose_seams_never_settle_early(vocabulary, expected_ids, unit
 
 
 def test_the_word_cache_stays_bounded(monkeypatch):
-    monkeypatch.setattr("carehouse.llm.word_cache.MAX_WORDS", 8)
-    cache, text = WordCache(lambda words: [w.encode("utf-32-le") for w in words]), prose(1, 3000)
-    assert cache.encode([text])[0].tolist() == list(text.encode()) and len(cache.known) <= 8
+    monkeypatch.setattr("carehouse.llm.word_cache.PORTION_BYTES", 1000)
+    cache = WordCache(lambda words: [word.encode("utf-32-le") for word in words], max_words=8)
+    texts = [prose(1, 3000), "", *(prose(seed, 50) for seed in range(20))]
+    assert [ids.tolist() for ids in cache.encode(texts)] == [list(t.encode()) for t in texts]
+    assert len(cache.known) <= 8
 
 
 def test_an_unknown_id_is_an_error(vocabulary):
