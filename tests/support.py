@@ -138,6 +138,16 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled(spark, work, unit="Bytes"):
+    """How many bytes, or `Records`, a local session writes to shuffles while `work` runs."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    registry = metrics.getSourcesByName("executor").head().metricRegistry()
+    counter = registry.getCounters()[f"shuffle{unit}Written"]
+    before = counter.getCount()
+    work()
+    return counter.getCount() - before
+
+
 def edit_distance(one, other):
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):
