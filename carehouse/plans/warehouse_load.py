@@ -27,6 +27,7 @@ from carehouse.model.warehouse import (
 )
 from carehouse.operators.keys import assign_keys
 from carehouse.operators.rows import absent_from
+from carehouse.operators.sieve import possibly_among
 from carehouse.operators.skew import skew_join
 from carehouse.plans import dimensions, facts
 from carehouse.plans.admission import refuse_overlong_text
@@ -186,13 +187,16 @@ class WarehouseRun:
         """
         read, (source, with_patient) = self._when_loaded, OF_PATIENTS[table]
         staged = getattr(self.staging, source)
-        rows, new = with_patient(staged, read(DIM_PATIENT)), None
+        patients, new = read(DIM_PATIENT), None
         if self._adds_only_new(table):
             source_id = table.natural_key[0]
             naming = facts.PATIENT_VISIT if table in FACT_ROWS else ["patient_id"]
-            narrow = rows.select(source_id, *naming)
+            narrow = with_patient(staged, patients).select(source_id, *naming)
             new = holding.enter_context(held(self._not_loaded(narrow, table)))
-            rows = staged.join(new.select(*table.natural_key), source_id)
+            likely = possibly_among(staged, new, [source_id])
+            rows = likely.join(new.select(*table.natural_key), source_id)
+        else:
+            rows = with_patient(staged, patients)
         if table is DIM_INSURANCE:
             return rows
         days, doctors = read(DIM_DATETIME), read(DIM_DOCTOR)

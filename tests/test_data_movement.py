@@ -6,11 +6,14 @@ from collections import Counter
 import pytest
 
 from carehouse.model.operational import MEDICAL_RECORDS
+from carehouse.model.warehouse import FACT_SATISFACTION
 from carehouse.operators import sieve
 from carehouse.operators.keys import number_records, number_rows
 from carehouse.plans.ingest import OperationalStore, load_csv
+from carehouse.plans.warehouse import Warehouse
+from carehouse.plans.warehouse_load import load_warehouse
 from carehouse.sources.deliveries import read_delivery
-from tests.support import VISITED, bag, settings, shuffled
+from tests.support import NOW, VISITED, bag, make_sources, settings, shuffled
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -70,3 +73,16 @@ def test_quotes_are_followed_from_one_batch_of_lines_to_the_next(spark, tmp_path
         records = read_delivery(spark, str(tmp_path), VISITED)
     expected = Counter((name, *record) for name in names for record in enumerate(texts))
     assert bag(records, "filename", "recordno", "rawtext") == expected
+
+
+def test_a_rerun_does_not_shuffle_the_text_of_loaded_rows(spark, location):
+    feedback = [{"comments": text} for text in noise(200, 10_000)]
+    load_warehouse(spark, make_sources(spark, appointmentfeedback=feedback[:-1]), location, NOW)
+    sources = make_sources(spark, appointmentfeedback=feedback)
+
+    def rerun():
+        load_warehouse(spark, sources, location, NOW, tables=[FACT_SATISFACTION])
+
+    with settings(spark, NO_BROADCAST):
+        assert shuffled(spark, rerun) < 200 * 10_000 / 10
+    assert bag(Warehouse(spark, location).read(FACT_SATISFACTION), "batch") == {1: 199, 2: 1}
