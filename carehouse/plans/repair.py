@@ -15,6 +15,7 @@ from carehouse.model.warehouse import (
     FACT_BILLING,
     FACT_SATISFACTION,
 )
+from carehouse.operators.sieve import possibly_among
 from carehouse.operators.skew import skew_join
 from carehouse.plans.parallel import for_each
 from carehouse.plans.warehouse import Warehouse
@@ -50,18 +51,23 @@ def repair_duplicates(inflated: Warehouse, location: str) -> Warehouse:
     )
 
     def staying(table: Table, keys: DataFrame) -> DataFrame:
-        return read(table).join(keys.where(f"{table.id} = survivor"), table.id, "left_semi")
+        kept = keys.where(f"{table.id} = survivor")
+        return possibly_among(read(table), kept, [table.id]).join(kept, table.id, "left_semi")
+
+    def bookings_of(fact: Table) -> DataFrame:
+        linked = read(fact).where("appointment_id IS NOT NULL")
+        return possibly_among(appointment_keys, linked, ["appointment_id"])
 
     policies = _first_copy(read(DIM_INSURANCE), ["insuranceid"], F.col("insurance_id"))
     # A copy that found its appointment is worth more than an earlier one that did not.
     linked_first = F.expr("(isnull(appointment_id), billing_id)")
     bills = _first_copy(read(FACT_BILLING), ["billid"], linked_first)
-    ratings = _redirected(read(FACT_SATISFACTION), patient_keys, appointment_keys)
+    ratings = _redirected(read(FACT_SATISFACTION), patient_keys, bookings_of(FACT_SATISFACTION))
     tables = {table: read(table) for table in repaired.stored} | {
         DIM_PATIENT: staying(DIM_PATIENT, patient_keys),
         DIM_APPOINTMENT: _redirected(staying(DIM_APPOINTMENT, appointment_keys), patient_keys),
         DIM_INSURANCE: _redirected(policies, patient_keys),
-        FACT_BILLING: _redirected(bills, patient_keys, appointment_keys),
+        FACT_BILLING: _redirected(bills, patient_keys, bookings_of(FACT_BILLING)),
         FACT_SATISFACTION: _single_ratings(ratings),
     }
     for_each(inflated.spark, lambda table: repaired.write(table, 1, tables[table]), tables)
@@ -91,5 +97,8 @@ def _single_ratings(ratings: DataFrame) -> DataFrame:
     """One copy per appointment. A copy without one stays only if no other copy found any."""
     rating = ["feedbackid", "patient_id"]
     copies = _first_copy(ratings, [*rating, "appointment_id"], F.col("satisfaction_id"))
+    # Each of the three uses below would otherwise redirect and group the ratings anew.
+    copies = materialize(copies, compact=True)
     linked = copies.where("appointment_id IS NOT NULL")
-    return linked.unionByName(copies.join(linked.select(*rating), rating, "left_anti"))
+    unlinked = copies.where("appointment_id IS NULL")
+    return linked.unionByName(unlinked.join(linked.select(*rating), rating, "left_anti"))

@@ -6,14 +6,15 @@ from collections import Counter
 import pytest
 
 from carehouse.model.operational import MEDICAL_RECORDS
-from carehouse.model.warehouse import FACT_SATISFACTION
+from carehouse.model.warehouse import DIM_APPOINTMENT, DIM_PATIENT, FACT_SATISFACTION
 from carehouse.operators import sieve
 from carehouse.operators.keys import number_records, number_rows
 from carehouse.plans.ingest import OperationalStore, load_csv
+from carehouse.plans.repair import repair_duplicates
 from carehouse.plans.warehouse import Warehouse
 from carehouse.plans.warehouse_load import load_warehouse
 from carehouse.sources.deliveries import read_delivery
-from tests.support import NOW, VISITED, bag, make_sources, settings, shuffled
+from tests.support import NOW, VISITED, bag, make, make_sources, settings, shuffled
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -86,3 +87,16 @@ def test_a_rerun_does_not_shuffle_the_text_of_loaded_rows(spark, location):
     with settings(spark, NO_BROADCAST):
         assert shuffled(spark, rerun) < 200 * 10_000 / 10
     assert bag(Warehouse(spark, location).read(FACT_SATISFACTION), "batch") == {1: 199, 2: 1}
+
+
+def test_a_repair_does_not_shuffle_the_text_of_the_copies_it_drops(spark, tmp_path):
+    inflated = Warehouse(spark, f"{tmp_path}/inflated")
+    inflated.write(DIM_PATIENT, 1, make(spark, DIM_PATIENT, {"patientid": 1, "fullname": "Pat"}))
+    copy = {"appointmentid": 1, "patient_id": 1, "appointment_year": 2025}
+    copies = [{**copy, "doctor_fullname": text} for text in noise(200, 10_000)]
+    inflated.write(DIM_APPOINTMENT, 1, make(spark, DIM_APPOINTMENT, *copies))
+    with settings(spark, NO_BROADCAST):
+        moved = shuffled(spark, lambda: repair_duplicates(inflated, f"{tmp_path}/repaired"))
+    assert moved < 200 * 10_000 / 10
+    repaired = Warehouse(spark, f"{tmp_path}/repaired").read(DIM_APPOINTMENT)
+    assert bag(repaired, "appointment_id", "patient_id") == {(1, 1): 1}
