@@ -12,13 +12,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carehouse.operators.keys import number_rows
 from carehouse.operators.rows import union_all
+from carehouse.operators.sieve import possibly_among
 from carehouse.operators.skew import skew_join
 from carehouse.sources.folders import checkpoint, materialize
 
 # Per-node state of up to this many rows is broadcast, which spares shuffling the edges.
 BROADCAST_NODES = 200_000
 
+# The members of a group up to this size meet in one task. Larger groups are spread over many.
+SMALL_GROUP = 2**16
+# Votes are corrected instead of counted anew if the moved nodes hold less of the memberships.
+FEW_MOVES = 0.1
+
 ENDS = ("source", "target")
 
 
@@ -109,46 +116,106 @@ def affiliation_communities(memberships: DataFrame) -> DataFrame:
     Two nodes are tied by every group they share: less by a large group, and less if they are in
     many groups. No pairs are listed. A group tells each member how strong that member's label is
     among the others, and which other label is strongest, so a step is linear in the memberships.
+    Once few nodes move, only their groups vote again: they take back their old votes and cast new
+    ones. Nodes move and rest as in `_until_stable`.
+
     `cohesion` is the part of a node's ties that stays in its `community`, null without ties.
     """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    degrees = materialize(memberships.groupBy("node").agg(F.count("*").alias("degree")))
-    weighted = skew_join(memberships, sizes.where("size > 1"), ["group"])
-    members = materialize(
-        skew_join(weighted, degrees, ["node"]).selectExpr(
-            "node AS source", "group", "size", "ceil(1e6 / sqrt(degree)) AS voice"
+    nodes, members = _numbered(memberships)
+    node_count = nodes.count()
+    member_count, largest = members.selectExpr("count(*)", "nvl(max(size), 0)").first()
+
+    def votes_of(voters: DataFrame, labels: DataFrame, copies: int = 1) -> DataFrame:
+        state = labels.toDF("source", "label", "sign")
+        return _group_votes(_with_source_state(voters, state, copies * node_count), largest)
+
+    state = nodes.selectExpr("node", "node AS community")
+    votes = votes_of(members, state.selectExpr("*", "1"))
+    for iteration in itertools.count():
+        summed = votes.groupBy("node", "label").agg(F.sum("vote").alias("vote"))
+        tallies = materialize(summed.where("vote > 0"), compact=True)
+        own = state.selectExpr("node", "community", "0L", "true")
+        choices = _choices(tallies.selectExpr("*", "false AS own").union(own), "label")
+        state = materialize(
+            choices.join(nodes, "node").selectExpr(
+                "node", _next_label(iteration, "name"), "held", "best", "votes", "degree"
+            )
         )
-    )
-    node_count = degrees.count()
+        restless, moved_ties = state.selectExpr(
+            "count_if(held <> best)", "sum(if(held <> community, degree, 0))"
+        ).first()
+        if not restless:
+            break
+        if moved_ties < FEW_MOVES * member_count:
+            moved = state.where("held <> community").selectExpr("node AS source")
+            touched = possibly_among(members, moved, ["source"], moved_ties)
+            voters = possibly_among(members, touched, ["group"], moved_ties)
+            both = state.selectExpr("node", "stack(2, held, -1, community, 1)")
+            votes = tallies.union(votes_of(voters, both, copies=2))
+        else:
+            votes = votes_of(members, state.selectExpr("node", "community", "1"))
 
-    def vote(voices: str) -> str:
-        return f"ceil(1e3 * ({voices}) / (size - 1))"
+    groups = members.groupBy("group").agg(F.sum("voice").alias("voices"))
+    ties = skew_join(members, groups, ["group"]).groupBy(F.col("source").alias("node"))
+    totals = ties.agg(F.expr(f"sum({_vote('voices - voice')}) AS all_votes"))
+    founders = nodes.selectExpr("node AS community", "name AS founder")
+    stable = state.join(totals, "node", "left").join(nodes, "node")
+    named = skew_join(stable, founders, ["community"])
+    return named.selectExpr("name AS node", "founder AS community", "votes / all_votes AS cohesion")
 
-    def cast_votes(labels: DataFrame) -> DataFrame:
-        labelled = _with_source_state(members, labels.toDF("source", "label"), node_count)
-        camps = labelled.groupBy("group", "label").agg(F.sum("voice").alias("voices"))
-        by_strength = Window.partitionBy("group").orderBy(F.desc("voices"), F.xxhash64("label"))
+
+def _numbered(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes and the members of shared groups under numbers, which are cheaper to move than names.
+
+    Nodes are numbered in the order of their hashes, which is the order that settles tied votes.
+    """
+    degrees = memberships.groupBy(F.col("node").alias("name")).agg(F.count("*").alias("degree"))
+    ranked = number_rows(degrees.withColumn("lot", F.xxhash64("name")), "node", ["lot", "name"])
+    nodes = materialize(ranked.drop("lot"))
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    groups = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
+    shared = skew_join(memberships.withColumnRenamed("node", "name"), groups, ["group"])
+    members = skew_join(shared, nodes, ["name"]).selectExpr(
+        "node AS source", "number AS group", "size", "ceil(1e6 / sqrt(degree)) AS voice"
+    )
+    return nodes, materialize(members)
+
+
+def _group_votes(labelled: DataFrame, largest: int) -> DataFrame:
+    """What groups tell their members, times `sign`. Rows of different signs do not meet."""
+    poll, camp = ["group", "sign"], ["group", "sign", "label"]
+    in_poll = Window.partitionBy(*poll)
+    heard = (
+        labelled.where(F.col("size") <= SMALL_GROUP)
+        .repartition(*poll)
+        .withColumn("voices", F.sum("voice").over(in_poll.orderBy("label").rangeBetween(0, 0)))
+        .withColumn("camp", F.expr("(-voices AS rank, label, voices)"))
+        .withColumn("first", F.min("camp").over(in_poll))
+        .withColumn("second", F.min(F.expr("if(label = first.label, NULL, camp)")).over(in_poll))
+    )
+    if largest > SMALL_GROUP:
+        large = labelled.where(F.col("size") > SMALL_GROUP)
+        camps = large.groupBy(*camp).agg(F.sum("voice").alias("voices"))
+        by_strength = in_poll.orderBy(F.desc("voices"), "label")
         top_two = (
             camps.withColumn("place", F.row_number().over(by_strength))
             .where("place <= 2")
-            .groupBy("group")
-            .agg(F.expr("sort_array(collect_list((place, label, voices))) AS top"))
-        )
-        heard = skew_join(skew_join(labelled, camps, ["group", "label"]), top_two, ["group"])
-        votes = heard.withColumn("rival", F.expr("get(top, int(top[0].label = label))")).selectExpr(
-            "source AS node",
-            f"stack(2, label, {vote('voices - voice')}, true, rival.label, {vote('rival.voices')},"
-            " false) AS (label, vote, own)",
+            .groupBy(*poll)
+            .agg(F.expr("sort_array(collect_list((-voices AS rank, label, voices))) AS top"))
+            .selectExpr(*poll, "top[0] AS first", "get(top, 1) AS second")
         )
-        return votes.where("vote > 0").union(labels.selectExpr("*", "0L", "true"))
-
-    stable = _until_stable(degrees.selectExpr("node", "node AS label"), cast_votes)
-    groups = members.groupBy("group").agg(F.sum("voice").alias("voices"))
-    ties = skew_join(members, groups, ["group"]).groupBy(F.col("source").alias("node"))
-    totals = ties.agg(F.expr(f"sum({vote('voices - voice')}) AS all_votes"))
-    return stable.join(totals, "node", "left").selectExpr(
-        "node", "community", "votes / all_votes AS cohesion"
+        heard = union_all([heard, skew_join(skew_join(large, camps, camp), top_two, poll)])
+    votes = heard.withColumn("rival", F.expr("if(label = first.label, second, first)")).selectExpr(
+        "source AS node",
+        "sign",
+        f"stack(2, label, {_vote('voices - voice')}, rival.label, {_vote('rival.voices')})"
+        " AS (label, vote)",
     )
+    return votes.where("vote > 0").selectExpr("node", "label", "sign * vote AS vote")
+
+
+def _vote(voices: str) -> str:
+    return f"ceil(1e3 * ({voices}) / (size - 1))"
 
 
 def _until_stable(labels: DataFrame, cast_votes: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -159,20 +226,10 @@ def _until_stable(labels: DataFrame, cast_votes: Callable[[DataFrame], DataFrame
     third of the nodes rests in each iteration.
     """
     for iteration in itertools.count():
-        tallies = cast_votes(labels).groupBy("node", "label")
-        choices = (
-            tallies.agg(F.expr("sum(vote) AS votes"), F.expr("any(own) AS own"))
-            .groupBy("node")
-            .agg(
-                F.expr("max_by(label, own) AS held"),
-                F.expr("max_by(label, struct(votes, own, xxhash64(label))) AS best"),
-                F.expr("max(votes) AS votes"),
-            )
-        )
-        rests = f"pmod(xxhash64({iteration}, node), 3) = 0"
+        choices = _choices(cast_votes(labels), "xxhash64(label)")
         state = materialize(
             choices.selectExpr(
-                "node", f"if({rests}, held, best) AS community", "votes", "held <> best AS restless"
+                "node", _next_label(iteration, "node"), "votes", "held <> best AS restless"
             )
         )
         if state.where("restless").isEmpty():
@@ -180,6 +237,24 @@ def _until_stable(labels: DataFrame, cast_votes: Callable[[DataFrame], DataFrame
         labels = state.select("node", "community")
 
 
+def _choices(votes: DataFrame, lot: str) -> DataFrame:
+    """Per node: its `held` and its `best` label, by `votes`, then its own, then by `lot`."""
+    return (
+        votes.groupBy("node", "label")
+        .agg(F.expr("sum(vote) AS votes"), F.expr("any(own) AS own"))
+        .groupBy("node")
+        .agg(
+            F.expr("max_by(label, own) AS held"),
+            F.expr(f"max_by(label, struct(votes, own, {lot})) AS best"),
+            F.expr("max(votes) AS votes"),
+        )
+    )
+
+
+def _next_label(iteration: int, name: str) -> str:
+    return f"if(pmod(xxhash64({iteration}, {name}), 3) = 0, held, best) AS community"
+
+
 def with_degrees(edges: DataFrame) -> DataFrame:
     """Add `source_degree` and `target_degree`: the summed `weight` of all edges at each end."""
     return with_ends(edges, _both_ways(edges).groupBy("source").sum("weight"), "degree")

@@ -7,7 +7,7 @@ import pytest
 
 from carehouse.model.operational import MEDICAL_RECORDS
 from carehouse.model.warehouse import DIM_APPOINTMENT, DIM_PATIENT, FACT_SATISFACTION
-from carehouse.operators import sieve
+from carehouse.operators import graphs, sieve
 from carehouse.operators.keys import number_records, number_rows
 from carehouse.plans.ingest import OperationalStore, load_csv
 from carehouse.plans.repair import repair_duplicates
@@ -100,3 +100,24 @@ def test_a_repair_does_not_shuffle_the_text_of_the_copies_it_drops(spark, tmp_pa
     assert moved < 200 * 10_000 / 10
     repaired = Warehouse(spark, f"{tmp_path}/repaired").read(DIM_APPOINTMENT)
     assert bag(repaired, "appointment_id", "patient_id") == {(1, 1): 1}
+
+
+def memberships_of(spark, names):
+    draw = random.Random(3)
+    rows = [(name, group) for group in range(60) for name in draw.sample(names, 2 + group % 3)]
+    return spark.createDataFrame(rows, "node string, group long")
+
+
+def test_communities_are_found_without_shuffling_names_in_every_step(spark):
+    memberships = memberships_of(spark, noise(20, 40_000))
+    moved = shuffled(spark, lambda: graphs.affiliation_communities(memberships).collect())
+    assert moved < 3 * memberships.count() * 40_000
+
+
+def test_corrected_votes_and_spread_groups_give_the_same_communities(spark, monkeypatch):
+    memberships = memberships_of(spark, noise(20, 8))
+    monkeypatch.setattr(graphs, "FEW_MOVES", 0)
+    counted_anew = bag(graphs.affiliation_communities(memberships))
+    monkeypatch.setattr(graphs, "FEW_MOVES", 2)
+    monkeypatch.setattr(graphs, "SMALL_GROUP", 3)
+    assert bag(graphs.affiliation_communities(memberships)) == counted_anew
