@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ class Folder:
     """A folder, which need not exist yet. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -49,14 +50,21 @@ class Folder:
         found, folders = [], [("", self._root)]
         while folders:
             prefix, folder = folders.pop()
-            for entry in self._files.listStatus(folder):
-                name = entry.getPath().getName()
-                if entry.isDirectory():
-                    folders.append((f"{prefix}{name}/", entry.getPath()))
+            entries = self._files.listStatus(folder)
+            flat = self._files.getContentSummary(folder).getDirectoryCount() <= 1
+            for place, name in enumerate(self._names_of(entries)):
+                if not flat and entries[place].isDirectory():
+                    folders.append((f"{prefix}{name}/", entries[place].getPath()))
                 elif name != "_SUCCESS":
                     found.append(prefix + name)
         return sorted(found)
 
+    def _names_of(self, entries: Sequence) -> list[str]:
+        """The names in a listing, fetched from the JVM at once instead of one by one."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
     def read(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self._root, name))

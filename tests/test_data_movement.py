@@ -14,6 +14,7 @@ from carehouse.plans.repair import repair_duplicates
 from carehouse.plans.warehouse import Warehouse
 from carehouse.plans.warehouse_load import load_warehouse
 from carehouse.sources.deliveries import read_delivery
+from carehouse.sources.folders import Folder
 from tests.support import NOW, VISITED, bag, make, make_sources, settings, shuffled
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -121,3 +122,20 @@ def test_corrected_votes_and_spread_groups_give_the_same_communities(spark, monk
     monkeypatch.setattr(graphs, "FEW_MOVES", 2)
     monkeypatch.setattr(graphs, "SMALL_GROUP", 3)
     assert bag(graphs.affiliation_communities(memberships)) == counted_anew
+
+
+def test_listing_a_folder_takes_no_call_into_the_jvm_per_file(spark, tmp_path, monkeypatch):
+    names = sorted(f"file {n} %+é.csv" for n in range(500))
+    for name in [*names, "_SUCCESS"]:
+        (tmp_path / name).touch()
+    folder, calls = Folder(spark, str(tmp_path)), []
+    client = spark.sparkContext._gateway._gateway_client
+    send = client.send_command
+
+    def counted(command, *arguments, **options):
+        calls.append(command.startswith("c\n"))
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    assert folder.files() == names
+    assert 0 < sum(calls) < 50
