@@ -2,17 +2,19 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
-from carehouse.model.operational import MEDICAL_RECORDS
+from carehouse.model.operational import BILLING, MEDICAL_RECORDS
 from carehouse.model.warehouse import DIM_APPOINTMENT, DIM_PATIENT, FACT_SATISFACTION
 from carehouse.operators import graphs, sieve
 from carehouse.operators.keys import number_records, number_rows
 from carehouse.plans.ingest import OperationalStore, load_csv
 from carehouse.plans.repair import repair_duplicates
+from carehouse.plans.star import StoredStar
 from carehouse.plans.warehouse import Warehouse
-from carehouse.plans.warehouse_load import load_warehouse
+from carehouse.plans.warehouse_load import Reload, load_warehouse
 from carehouse.sources.deliveries import read_delivery
 from carehouse.sources.folders import Folder
 from tests.support import NOW, VISITED, bag, make, make_sources, settings, shuffled
@@ -139,3 +141,21 @@ def test_listing_a_folder_takes_no_call_into_the_jvm_per_file(spark, tmp_path, m
     monkeypatch.setattr(client, "send_command", counted)
     assert folder.files() == names
     assert 0 < sum(calls) < 50
+
+
+def rows_shuffled_for_one_bill(spark, location, reload):
+    """The bill is for the first of 5,000 stored appointments."""
+    visits = [{"appointmentdate": VISITED - timedelta(n % 1_000)} for n in range(5_000)]
+    load_warehouse(spark, make_sources(spark, appointments=visits), location, NOW)
+    bill = {"billing": make(spark, BILLING, {"billid": 99})}
+    with settings(spark, NO_BROADCAST):
+        rows = shuffled(
+            spark, lambda: load_warehouse(spark, bill, location, NOW, reload), "Records"
+        )
+    bills = StoredStar(Warehouse(spark, location)).bills
+    assert bag(bills.where("batch = 2"), "billid", "appointmentid") == {(99, 1): 1}
+    return rows
+
+
+def test_an_append_run_shuffles_only_the_appointments_of_its_bills(spark, location):
+    assert rows_shuffled_for_one_bill(spark, location, Reload.APPEND) < 2_500
