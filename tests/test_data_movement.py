@@ -2,11 +2,11 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
-from carehouse.model.operational import BILLING, MEDICAL_RECORDS
+from carehouse.model.operational import BILLING, CSV_RECORDS, DOCTORS, MEDICAL_RECORDS
 from carehouse.model.warehouse import DIM_APPOINTMENT, DIM_PATIENT, FACT_SATISFACTION
 from carehouse.operators import graphs, sieve
 from carehouse.operators.keys import number_records, number_rows
@@ -159,3 +159,23 @@ def rows_shuffled_for_one_bill(spark, location, reload):
 
 def test_an_append_run_shuffles_only_the_appointments_of_its_bills(spark, location):
     assert rows_shuffled_for_one_bill(spark, location, Reload.APPEND) < 2_500
+
+
+def many_doctors(spark):
+    columns = [f"string(id) AS {name}" for name in DOCTORS.field_names]
+    return spark.range(50_000).selectExpr("id AS doctorid", *columns)
+
+
+def a_known_and_a_new_doctor(spark):
+    file = {"delivered": date(2025, 5, 1), "tablename": "doctors", "filename": "a.csv"}
+    texts = enumerate(["header", "7,,,", "New,,,"])
+    return make(spark, CSV_RECORDS, *({**file, "recordno": n, "rawtext": t} for n, t in texts))
+
+
+def test_a_load_shuffles_only_the_stored_keys_that_were_delivered_again(spark, location):
+    store = OperationalStore(spark, location, [DOCTORS])
+    store.create({"doctors": many_doctors(spark)})
+    records = a_known_and_a_new_doctor(spark)
+    with settings(spark, NO_BROADCAST):
+        assert shuffled(spark, lambda: load_csv(records, location), "Records") < 1_000
+    assert bag(store.journal.read(), "csvid", "outcome") == {(2, "skipped"): 1, (3, "inserted"): 1}
