@@ -230,7 +230,8 @@ class WarehouseRun:
             return appointments
         if self.reload is Reload.RECENT:
             appointments = facts.on_days_of(appointments, visits)
-        return skew_join(appointments, visits, facts.PATIENT_VISIT, "left_semi")
+        likely = possibly_among(appointments, visits, facts.PATIENT_VISIT)
+        return skew_join(likely, visits, facts.PATIENT_VISIT, "left_semi")
 
     def _loaded_before(self, table: Table) -> DataFrame:
         """The stored rows that this run's sources could repeat."""

@@ -179,3 +179,7 @@ def test_a_load_shuffles_only_the_stored_keys_that_were_delivered_again(spark, l
     with settings(spark, NO_BROADCAST):
         assert shuffled(spark, lambda: load_csv(records, location), "Records") < 1_000
     assert bag(store.journal.read(), "csvid", "outcome") == {(2, "skipped"): 1, (3, "inserted"): 1}
+
+
+def test_an_incremental_run_shuffles_only_the_appointments_of_new_bills(spark, location):
+    assert rows_shuffled_for_one_bill(spark, location, Reload.INCREMENTAL) < 2_500
