@@ -20,6 +20,7 @@ BATCH = "batch"
 INITIAL_BATCH = 0
 POINTER = "_adopted"
 MERGED = "_merged"
+CODEC = "zstd"
 # This many neighbouring parts are merged into one, if none of them is larger than this.
 FAN_IN, SMALL_PART_BYTES = 8, 64 * 2**20
 
@@ -64,7 +65,7 @@ class StoredTable:
             typed = rows.to(self.table.schema)
             if self.table.sort_by:
                 typed = typed.sortWithinPartitions(*self.table.partition_by, *self.table.sort_by)
-            typed.write.parquet(path, partitionBy=list(self.table.partition_by))
+            typed.write.parquet(path, partitionBy=list(self.table.partition_by), compression=CODEC)
             if check:
                 check(self.spark.read.schema(self.table.schema).parquet(path))
 
@@ -128,7 +129,7 @@ class MergingTable(StoredTable):
             merged = self._read_parts(newest).hint("rebalance", *layout)
             ordered = merged.sortWithinPartitions(*layout, *self.table.sort_by, BATCH)
             with self._merged().publishing(_merged_name(sum(newest, []))) as path:
-                ordered.write.parquet(path, partitionBy=list(layout))
+                ordered.write.parquet(path, partitionBy=list(layout), compression=CODEC)
 
     def _newest_first(self) -> Iterator[DataFrame]:
         return (self._read_parts([part]) for part in reversed(self._parts()))

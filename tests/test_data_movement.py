@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from carehouse.model.operational import BILLING, CSV_RECORDS, DOCTORS, MEDICAL_RECORDS
@@ -17,6 +18,8 @@ from carehouse.plans.warehouse import Warehouse
 from carehouse.plans.warehouse_load import Reload, load_warehouse
 from carehouse.sources.deliveries import read_delivery
 from carehouse.sources.folders import Folder
+from carehouse.streaming.feeds import read_feed
+from carehouse.streaming.loads import follow_deliveries
 from tests.support import NOW, VISITED, bag, make, make_sources, settings, shuffled
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -183,3 +186,19 @@ def test_a_load_shuffles_only_the_stored_keys_that_were_delivered_again(spark, l
 
 def test_an_incremental_run_shuffles_only_the_appointments_of_new_bills(spark, location):
     assert rows_shuffled_for_one_bill(spark, location, Reload.INCREMENTAL) < 2_500
+
+
+def test_a_streamed_load_shuffles_few_keys_and_stores_compact_files(spark, tmp_path, location):
+    store = OperationalStore(spark, location)
+    store.create({"doctors": many_doctors(spark)})
+    a_known_and_a_new_doctor(spark).write.parquet(f"{tmp_path}/feed")
+    feed = read_feed(spark, f"{tmp_path}/feed", CSV_RECORDS)
+
+    def follow():
+        follow_deliveries(feed, location).awaitTermination()
+
+    with settings(spark, NO_BROADCAST):
+        assert shuffled(spark, follow, "Records") < 1_000
+    assert store.read(DOCTORS).count() == 50_001
+    files = [pq.read_metadata(path) for path in (tmp_path / "store").rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
