@@ -192,7 +192,8 @@ class WarehouseRun:
         if self._adds_only_new(table):
             source_id = table.natural_key[0]
             naming = facts.PATIENT_VISIT if table in FACT_ROWS else ["patient_id"]
-            narrow = with_patient(staged, patients).select(source_id, *naming)
+            due = staged if table is DIM_INSURANCE else self._of_likely_doctors(staged)
+            narrow = with_patient(due, patients).select(source_id, *naming)
             new = holding.enter_context(held(self._not_loaded(narrow, table)))
             likely = possibly_among(staged, new, [source_id])
             rows = likely.join(new.select(*table.natural_key), source_id)
@@ -205,6 +206,12 @@ class WarehouseRun:
             return dimensions.appointment_rows(rows, doctors, days)
         return FACT_ROWS[table](rows, doctors, days, self._linkable_appointments(staged, new))
 
+    def _of_likely_doctors(self, staged: DataFrame) -> DataFrame:
+        """Rows of unknown doctors are never stored, and would seem new in every run."""
+        current = self._when_loaded(DIM_DOCTOR).where("iscurrent")
+        names = current.selectExpr("fullname AS doctor_fullname")
+        return possibly_among(staged, names, ["doctor_fullname"])
+
     def _adds_only_new(self, table: Table) -> bool:
         """False where all source rows are due: in append mode and in a table's first full load."""
         if self.reload is Reload.APPEND and table not in VALUE_LISTS:

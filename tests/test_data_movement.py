@@ -202,3 +202,19 @@ def test_a_streamed_load_shuffles_few_keys_and_stores_compact_files(spark, tmp_p
     assert store.read(DOCTORS).count() == 50_001
     files = [pq.read_metadata(path) for path in (tmp_path / "store").rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_rows_of_refused_doctors_are_not_shuffled_until_these_are_allowed(spark, location):
+    feedback = [{"doctorfullname": "Late", "comments": text} for text in noise(200, 10_000)]
+    doctors = [{}, {"fullname": "Late", "specialty": "Oncology"}]
+    sources = make_sources(spark, doctors=doctors, appointmentfeedback=feedback)
+    warehouse = load_warehouse(spark, sources, location, NOW)
+
+    def rerun():
+        load_warehouse(spark, sources, location, NOW, tables=[FACT_SATISFACTION])
+
+    with settings(spark, NO_BROADCAST):
+        assert shuffled(spark, rerun) < 200 * 10_000 / 10
+    warehouse.allow_specialties(["Oncology"])
+    load_warehouse(spark, sources, location, NOW)
+    assert bag(warehouse.read(FACT_SATISFACTION), "batch") == {3: 200}
