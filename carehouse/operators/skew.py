@@ -14,10 +14,10 @@ def skew_join(
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
 
     Spark leaves a skewed join whole if it shares its partitioning with a neighbouring step, as it
-    does when `lookup` was just grouped by `key` or the result is grouped by it next. Joining on the
-    key's hash as well matches the same rows under a partitioning that nothing else uses. A `lookup`
-    that turns out small is still broadcast.
+    does when `lookup` was just grouped by `key` or the result is grouped by it next. Joining on a
+    bit of the key's hash as well matches the same rows under a partitioning that nothing else uses.
+    Unlike a whole hash, that bit compresses away. A `lookup` that is small is still broadcast.
     """
-    key_hash = F.xxhash64(*key)
+    key_hash = F.xxhash64(*key).bitwiseAND(1)
     left, right = rows.withColumn("_hash", key_hash), lookup.withColumn("_hash", key_hash)
-    return left.join(right, ["_hash", *key], how).drop("_hash")
+    return left.join(right, [*key, "_hash"], how).drop("_hash")

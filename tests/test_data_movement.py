@@ -11,6 +11,7 @@ from carehouse.model.operational import BILLING, CSV_RECORDS, DOCTORS, MEDICAL_R
 from carehouse.model.warehouse import DIM_APPOINTMENT, DIM_PATIENT, FACT_SATISFACTION
 from carehouse.operators import graphs, sieve
 from carehouse.operators.keys import number_records, number_rows
+from carehouse.operators.skew import skew_join
 from carehouse.plans.ingest import OperationalStore, load_csv
 from carehouse.plans.repair import repair_duplicates
 from carehouse.plans.star import StoredStar
@@ -218,3 +219,10 @@ def test_rows_of_refused_doctors_are_not_shuffled_until_these_are_allowed(spark,
     warehouse.allow_specialties(["Oncology"])
     load_warehouse(spark, sources, location, NOW)
     assert bag(warehouse.read(FACT_SATISFACTION), "batch") == {3: 200}
+
+
+def test_a_splittable_join_shuffles_little_more_than_a_plain_one(spark):
+    rows = spark.range(100_000).selectExpr("xxhash64(id) AS k")
+    with settings(spark, NO_BROADCAST):
+        plain = shuffled(spark, rows.join(rows, "k").count)
+        assert shuffled(spark, skew_join(rows, rows, ["k"]).count) < 1.3 * plain
